@@ -76,7 +76,9 @@ def _lag(value: str, rows: int, by: Sequence[str]) -> str:
 
 def _full_frame(function: str, value: str, rows: int, by: Sequence[str], delay: int = 0) -> str:
     over = _over(by, f"ROWS BETWEEN {delay + rows - 1} PRECEDING AND {delay} PRECEDING")
-    return f"if(count({value}) {over} = {rows}, {function}(double({value})) {over}, NULL)"
+    # A missing value enters as NaN and spoils its frames, which is cheaper than counting in each.
+    result = f"nanvl({function}(coalesce(double({value}), double('NaN'))) {over}, NULL)"
+    return f"if(row_number() {_over(by)} >= {delay + rows}, {result}, NULL)"
 
 
 def _blocks(rows: int, delay: int) -> Iterator[tuple[int, int]]:

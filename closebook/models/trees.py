@@ -58,8 +58,6 @@ def fit_trees(samples: DataFrame, variants: Mapping[str, Trees] | None = None) -
             F.count("*").alias("n"),
             F.sum(clip(F.col("label"), -_LABEL_LIMIT, _LABEL_LIMIT)).alias("total"),
         )
-        .repartition(1)
-        .sortWithinPartitions("cell", "quarter", "end_quarter")
     )
     bins = (f"double(cell div {place} % {_INNER_BINS + 2})" for place in _place_values())
     features = array_to_vector(F.expr(f"array({', '.join(bins)})"))
@@ -70,7 +68,6 @@ def fit_trees(samples: DataFrame, variants: Mapping[str, Trees] | None = None) -
         name, quarter = task
         training = (
             cells.where(F.col("end_quarter") < quarter)
-            .coalesce(1)
             .groupBy("cell")
             .agg(F.expr("double(sum(n)) AS weight"), F.expr("sum(total) / sum(n) AS label"))
         )

@@ -7,7 +7,7 @@ from closebook.functions.numeric import finite, or_zero
 from closebook.functions.performance import ANNUALIZER, TRADING_DAYS, max_drawdown_pct, sharpe
 from closebook.functions.rolling import history, so_far
 from closebook.operators.curves import MIN_DEVIATION, QUARTER_ROWS, with_drawdown, with_net_returns
-from closebook.operators.joins import calendar_sized
+from closebook.operators.joins import calendar_sized, shuffled
 from closebook.operators.keys import latest_rows
 
 ARCHIVED_RUN = ("run_id",)
@@ -49,7 +49,7 @@ def beside_baselines(curves: DataFrame) -> DataFrame:
     )
     paired = "map_zip_with(points, baseline_points, (date, own, base) -> struct(own, base))"
     return (
-        packed.join(baselines.hint("shuffle_hash"), "baseline_run_id")
+        packed.join(shuffled(baselines), "baseline_run_id")
         .selectExpr("*", f"explode({paired}) AS (date, pair)")
         .selectExpr(
             "run_id",
@@ -73,7 +73,7 @@ def relative_performance(curves: DataFrame) -> DataFrame:
     solvent = curves.where("equity > 0")
     baselines = solvent.selectExpr("run_id AS baseline_run_id", "date", "equity AS baseline_equity")
     rows = history("run_id")
-    returns = solvent.join(baselines, ["baseline_run_id", "date"]).select(
+    returns = solvent.join(shuffled(baselines), ["baseline_run_id", "date"]).select(
         "run_id",
         "baseline_run_id",
         (F.col("equity") / F.lag("equity").over(rows) - 1).alias("own"),

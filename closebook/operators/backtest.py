@@ -13,8 +13,10 @@ from closebook.functions.numeric import finite
 from closebook.functions.performance import simple_return
 from closebook.functions.rolling import history, so_far
 from closebook.operators.joins import calendar_sized
+from closebook.operators.keys import require
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS, settle
 from closebook.operators.panel import closing_prices, trading_calendar
+from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
 
 RUN = ("strategy", "schedule", "cost_bps")
@@ -132,18 +134,21 @@ def _legs(panel: DataFrame, strategies: Mapping[str, str], timetable: DataFrame)
     weights = {f"weight_{index}": finite(column) for index, column in enumerate(strategies.values())}
     reach = timetable.groupBy("date", "day_no").agg(F.max("next_rebalance").alias("reach"))
     rows = (
-        panel.select("ticker", "date", "close", *(w.alias(name) for name, w in weights.items()))
+        panel.select(*BAR_KEY, "close", *(w.alias(name) for name, w in weights.items()))
         .join(calendar_sized(reach), "date", "left")
         .select(
-            "ticker",
+            *BAR_KEY,
             *weights,
+            "reach",
             F.last("close", ignorenulls=True).over(so_far("ticker")).alias("price"),
             F.col("day_no").alias("row_day"),
-            F.least("reach", F.lead("day_no").over(history("ticker")) - 1).alias("last_day"),
+            F.lead("day_no").over(history("ticker")).alias("next_day"),
         )
     )
     filled = (
-        rows.withColumn("day_no", F.expr("explode(sequence(row_day, last_day))"))
+        require(rows, F.expr("(next_day = row_day) IS NOT TRUE"), "Conflicting rows", BAR_KEY)
+        .withColumn("day_no", F.expr("explode(sequence(row_day, least(reach, next_day - 1)))"))
+        .drop("date")
         .join(calendar_sized(timetable), "day_no")
         .withColumn("can_buy", F.expr("is_rebalance AND day_no = row_day AND price > 0"))
         .withColumns({name: F.expr(f"if(can_buy, coalesce({name}, 0), 0d)") for name in weights})

@@ -92,12 +92,12 @@ def panel_changes(panel: DataFrame, versions: DataFrame) -> DataFrame:
 def with_broken_rules(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """Each delivered bar once and unchanged, with the names of the rules it breaks."""
     listed = universe.select("ticker").distinct().withColumn("is_listed", F.lit(True))
-    verdicts = ", ".join(f"if({test}, '{name}', NULL)" for name, test in VALIDATION_RULES.items())
+    verdicts = ", ".join(f"if({test}, '{name}', '')" for name, test in VALIDATION_RULES.items())
     return (
         with_trading_date(deliveries.distinct())
         .join(listed, "ticker", "left")
         .withColumn("price", F.struct(*(finite(name).alias(name) for name in PRICE_COLUMNS)))
-        .selectExpr(*deliveries.columns, f"array_compact(array({verdicts})) AS broken_rules")
+        .selectExpr(*deliveries.columns, f"array_remove(array({verdicts}), '') AS broken_rules")
     )
 
 

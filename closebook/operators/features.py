@@ -16,8 +16,10 @@ from closebook.functions import rolling
 from closebook.functions.numeric import varies
 from closebook.operators.joins import calendar_sized, touched_by
 from closebook.operators.keys import require
+from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS
+from closebook.sources.scratch import materialize
 
 FeatureSet = Callable[[str], dict[str, Column]]
 
@@ -64,6 +66,15 @@ def with_features(panel: DataFrame) -> DataFrame:
     return delay_features(panel).withColumns(standard_features())
 
 
+def feature_panel(bars: DataFrame, *names: str) -> DataFrame:
+    """The closes of raw bars with the named standard features, computed once for several reads.
+
+    Strategies read their input twice, for each date's totals and then for the rows.
+    """
+    features = standard_features()
+    return materialize(closing_prices(bars).withColumns({name: features[name] for name in names}))
+
+
 def repair_features(features: DataFrame, changed_bars: DataFrame) -> DataFrame:
     """The feature rows that new or corrected bars make necessary.
 

@@ -9,6 +9,9 @@ from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+SLICE_ROWS = 50_000
+
+_BUSIEST_TICKERS = 10_000
 
 
 def calendar_sized(rows: DataFrame) -> DataFrame:
@@ -22,7 +25,16 @@ def calendar_sized(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a materialized table of narrow rows; broadcast it if small, else let it shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if rows.count() <= max_rows else shuffled(rows)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out broadcasting a join side that grows with the data.
+
+    Spark judges size by the compressed files, and millions of bars or weights can fit in a few
+    megabytes.
+    """
+    return rows.hint("merge")
 
 
 def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,30 +59,45 @@ def with_date_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     return rows.join(calendar_sized(per_date), "date", "left").select(*rows.columns, *totals)
 
 
-def join_latest_bar(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Attach the values of the ticker's latest bar on or before each row's date."""
-    return _asof_join(rows, bars, F.asc("date"), F.isnull("_bar"))
+def join_latest_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) -> DataFrame:
+    """Attach the values of the ticker's latest bar on or before each row's date.
+
+    The result is partitioned by ``ticker`` and a new column ``slice``, which is the same for
+    rows that agree in the ``slice_by`` columns.
+    """
+    return _asof_join(rows, bars, slice_by, F.asc("date"), F.isnull("_bar"))
 
 
-def join_next_bar(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Attach the values of the ticker's first bar after each row's date."""
-    return _asof_join(rows, bars, F.desc("date"), F.isnotnull("_bar"))
+def join_next_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) -> DataFrame:
+    """Like :func:`join_latest_bar`, but with the ticker's first bar after each row's date."""
+    return _asof_join(rows, bars, slice_by, F.desc("date"), F.isnotnull("_bar"))
 
 
-def _asof_join(rows: DataFrame, bars: DataFrame, *order: Column) -> DataFrame:
-    """Look up each distinct ticker and date once, then join the answers back.
+def _asof_join(
+    rows: DataFrame, bars: DataFrame, slice_by: Sequence[str], *order: Column
+) -> DataFrame:
+    """Sort rows in among their ticker's bars, and carry each bar forward in that order.
 
-    ``bars`` has one row per ticker and date, so a ticker's window holds at most two rows per
-    date however many rows ask for it.
+    A benchmark may stand in most rows, so the busiest tickers are salted into slices that each
+    get a copy of the bars. Every other ticker has less than ``1 / _BUSIEST_TICKERS`` of the rows
+    and makes one slice.
     """
-    values = F.struct(*(name for name in bars.columns if name not in BAR_KEY))
-    timeline = bars.select(*BAR_KEY, values.alias("_bar")).unionByName(
-        rows.select(*BAR_KEY).distinct(), allowMissingColumns=True
+    demand = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_slices"))
+    busiest = F.broadcast(demand.orderBy(F.desc("_slices"), "ticker").limit(_BUSIEST_TICKERS))
+    n_slices = F.coalesce("_slices", F.lit(1))
+    values = F.struct(*(name for name in bars.columns if name not in BAR_KEY)).alias("_bar")
+
+    asking = rows.join(busiest, "ticker", "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*slice_by), n_slices).alias("slice")
+    )
+    offered = bars.join(busiest, "ticker", "left").select(
+        *BAR_KEY, values, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice")
     )
-    seen = Window.partitionBy("ticker").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        timeline.withColumn("_match", F.last("_bar", ignorenulls=True).over(seen))
+    seen = Window.partitionBy("ticker", "slice").orderBy(*order)
+    match = F.last("_bar", ignorenulls=True).over(seen.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .withColumn("_match", match)
         .where("_bar IS NULL")
-        .select(*BAR_KEY, "_match.*")
+        .select(*asking.columns, "_match.*")
     )
-    return rows.join(answers, list(BAR_KEY), "left")

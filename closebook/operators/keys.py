@@ -15,21 +15,26 @@ def require(rows: DataFrame, condition: Column, problem: str, key: Sequence[str]
 
     The check rides along with the job that reads the rows and costs no pass of its own.
     """
-    message = F.concat(F.lit(f"{problem}: "), F.to_json(F.struct(*key)))
-    return rows.where(F.isnull(F.assert_true(condition, message)))
+    return rows.where(F.when(condition, True).otherwise(_failure(problem, key)))
 
 
 def unique_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key. Exact repeats count once; rows that disagree fail the job."""
+    """One row per key. Exact repeats count once; reading a value of rows that disagree fails.
+
+    Since the check sits in the values, Catalyst can skip all of this work for a step that needs
+    only the distinct dates or tickers.
+    """
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
     content = F.xxhash64(*values, *map(F.isnull, values))
     merged = rows.groupBy(*key).agg(
         *(F.first(name).alias(name) for name in values),
-        (F.min(content) == F.max(content)).alias("_agree"),
+        (F.min(content) != F.max(content)).alias("_disagree"),
     )
-    return require(merged, F.col("_agree"), "Conflicting rows", key).select(*rows.columns)
+    guard = F.when(F.col("_disagree"), _failure("Conflicting rows", key))
+    checked = merged.withColumns({name: guard.otherwise(F.col(name)) for name in values})
+    return checked.select(*rows.columns)
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,3 +42,8 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     others = [name for name in rows.columns if name not in (*key, *order)]
     latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*key, "_latest.*").select(*rows.columns)
+
+
+def _failure(problem: str, key: Sequence[str]) -> Column:
+    template = f"{problem}: {', '.join(f'{name} %s' for name in key)}"
+    return F.raise_error(F.format_string(template, *(F.col(name).cast("string") for name in key)))

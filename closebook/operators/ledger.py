@@ -18,8 +18,7 @@ however many tickers a run holds. That step also verifies that no lot mixed buys
 run where one did is netted again around the values just found.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -44,6 +43,7 @@ _TOLERANCE = 1e-13
 _MIN_RADIUS = 1e-14
 
 _DRIFTED = "if(held_weight = 0, 0, held_weight * (price / held_price))"
+_DAY_COLUMNS = ["is_first", "opening_equity", "is_rebalance", "cost_bps", "gain", "closed_out"]
 _LOT_COLUMNS = ["target", "current", "first_turn", "last_turn"]
 _AMOUNTS = ("pre_trade_value", "traded_value", "held_value", "previous_equity", "netting_error")
 
@@ -57,8 +57,8 @@ def settle(legs: DataFrame, sessions: DataFrame, run: Sequence[str]) -> DataFram
             ``held_price`` of the previous rebalance. It may lack some ``run`` columns; runs that
             differ only in those, such as cost variants, share their legs.
         sessions: A row per run and ``date``, with ``is_rebalance``, ``cost_bps`` and the run's
-            ``opening_equity``. Holdings brought into the first date have their value in money
-            as ``held_weight``.
+            ``opening_equity``. On the first date, ``held_weight`` is a share of that equity,
+            or of 1 if it is 0.
         run: The columns that identify a run.
 
     Returns:
@@ -70,21 +70,25 @@ def settle(legs: DataFrame, sessions: DataFrame, run: Sequence[str]) -> DataFram
     legs = legs.selectExpr(*day_key, "weight", "held_weight", f"{_DRIFTED} AS drifted")
     days = materialize(_daily_totals(legs, sessions, run, day_key))
     schema = StructType([*days.schema, *(StructField(name, DoubleType()) for name in _AMOUNTS)])
-    is_exact = F.col("netting_error") <= _TOLERANCE
 
     settled = []
     for _ in range(_MAX_PASSES):
         lots = _net_into_lots(legs, days, run, day_key)
-        days_and_lots = days.unionByName(lots, allowMissingColumns=True)
-        books = materialize(days_and_lots.groupBy(*run).applyInArrow(_compound, schema))
-        settled.append(books.where(is_exact))
-        if books.where(~is_exact).count() == 0:
-            return _statement(reduce(DataFrame.union, settled), sessions.columns)
+        books = materialize(
+            days.unionByName(lots, allowMissingColumns=True)
+            .repartition(*run)
+            .sortWithinPartitions(*run, "date", F.asc_nulls_last("first_turn"))
+            .mapInArrow(_compound, schema)
+        )
+        inexact = books.where(F.col("netting_error") > _TOLERANCE).select(*run)
+        if inexact.count() == 0:
+            return _statement(reduce(DataFrame.unionByName, settled, books), sessions.columns)
+        settled.append(books.join(inexact, list(run), "left_anti"))
         closer = {
             "expected_growth": F.expr("try_divide(pre_trade_value, held_value)"),
             "radius": F.expr(f"greatest(radius / {_LOTS}, {_MIN_RADIUS})"),
         }
-        days = books.where(~is_exact).withColumns(closer).drop(*_AMOUNTS)
+        days = books.join(inexact, list(run), "left_semi").withColumns(closer).select(*days.columns)
     raise ConvergenceError(f"The ledger did not settle in {_MAX_PASSES} passes.")
 
 
@@ -106,6 +110,7 @@ def _daily_totals(
     doubt = F.expr("abs(cost_bps) / 1e4 * exposure * (abs(gain) + abs(cost_bps) / 1e4 * exposure)")
     rebalances = history(*run).orderBy("is_rebalance", "date")
     expectation = {
+        "is_first": F.row_number().over(history(*run)) == 1,
         "expected_growth": F.expr("1 + gain") - F.lag(rough_cost, 1, 0.0).over(rebalances),
         "radius": F.lag(doubt, 1, 0.0).over(rebalances) * 2 + _MIN_RADIUS,
     }
@@ -117,8 +122,9 @@ def _net_into_lots(
     legs: DataFrame, days: DataFrame, run: Sequence[str], day_key: list[str]
 ) -> DataFrame:
     """Add up positions with similar turning points. A short counts as its mirror image."""
+    margin = "radius * greatest(abs(expected_growth), 1)"
     ranges = days.selectExpr(
-        *run, "date", "expected_growth - radius AS low", "expected_growth + radius AS high"
+        *run, "date", f"expected_growth - {margin} AS low", f"expected_growth + {margin} AS high"
     )
     return (
         legs.where("weight != 0")
@@ -135,39 +141,48 @@ def _net_into_lots(
     )
 
 
-def _compound(days_and_lots: pa.Table) -> pa.Table:
-    """Carry one run's value through its dates, and bound the error that netting caused."""
-    ordered = days_and_lots.sort_by([("date", "ascending"), ("first_turn", "ascending")])
-    days = ordered.filter(ordered["target"].is_null()).drop_columns(_LOT_COLUMNS)
-    lots_by_date = defaultdict(list)
-    for date, *lot in _rows(ordered.filter(ordered["target"].is_valid()), "date", *_LOT_COLUMNS):
-        lots_by_date[date].append(lot)
-
-    booked_equity = days["opening_equity"][0].as_py()
-    held_value, equity, error = 1.0, 0.0, 0.0
-    amounts = []
-    for date, is_rebalance, cost_bps, gain, closed_out in _rows(
-        days, "date", "is_rebalance", "cost_bps", "gain", "closed_out"
-    ):
-        value = booked_equity + held_value * gain
-        traded = abs(held_value) * closed_out if is_rebalance else 0.0
-        for target, current, first_turn, last_turn in lots_by_date[date]:
-            traded += abs(target * value - current * held_value)
-            first, last = value - first_turn * held_value, value - last_turn * held_value
-            if first * last < 0:
-                mixed = 2 * target * min(abs(first), abs(last))
-                error = max(error, mixed / max(abs(value), abs(held_value)))
-        amounts.append((value, traded, held_value, equity))
-        equity = value - traded * cost_bps / 1e4
-        if is_rebalance:
-            booked_equity, held_value = equity, value
-
-    columns = (*np.array(amounts).T, np.full(len(days), error))
-    return pa.table([*days.columns, *columns], names=[*days.column_names, *_AMOUNTS])
-
-
-def _rows(table: pa.Table, *names: str) -> zip:
-    return zip(*(table[name].to_numpy().tolist() for name in names), strict=True)
+def _compound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry each run's value through its dates. A date's lots come just before its own row."""
+    lots = []
+    for batch in batches:
+        is_day = batch["target"].is_null()
+        days = batch.filter(is_day).drop_columns(_LOT_COLUMNS)
+        day_rows = _rows(days, *_DAY_COLUMNS)
+        amounts = []
+        for ends_date, lot in zip(is_day.to_pylist(), _rows(batch, *_LOT_COLUMNS), strict=True):
+            if not ends_date:
+                lots.append(lot)
+                continue
+            is_first, opening_equity, is_rebalance, cost_bps, gain, closed_out = next(day_rows)
+            if is_first:
+                booked_equity, held_value, equity = opening_equity, opening_equity or 1.0, 0.0
+            value = booked_equity + held_value * gain
+            traded, error = _trade(lots, closed_out, value, held_value) if is_rebalance else (0, 0)
+            amounts.append((value, traded, held_value, equity, error))
+            equity = value - traded * cost_bps / 1e4
+            if is_rebalance:
+                booked_equity, held_value = equity, value
+            lots.clear()
+        columns = np.array(amounts, float).reshape(-1, len(_AMOUNTS)).T
+        yield pa.record_batch([*days.columns, *columns], names=[*days.schema.names, *_AMOUNTS])
+
+
+def _trade(
+    lots: list[tuple], closed_out: float, value: float, held_value: float
+) -> tuple[float, float]:
+    """A date's traded value, and the most that netting may have hidden, as a share of value."""
+    traded, hidden = abs(held_value) * closed_out, 0.0
+    for target, current, first_turn, last_turn in lots:
+        traded += abs(target * value - current * held_value)
+        first, last = value - first_turn * held_value, value - last_turn * held_value
+        if (first < 0) != (last < 0):
+            hidden += 2 * target * min(abs(first), abs(last)) / max(abs(value), abs(held_value))
+    return traded, hidden
+
+
+def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
+    return zip(*columns, strict=True)
 
 
 def _statement(books: DataFrame, session_columns: Sequence[str]) -> DataFrame:

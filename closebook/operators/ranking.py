@@ -40,10 +40,10 @@ def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Sort a whole table and number it from 1 as ``row_no``, without a single-task window.
 
     Each range of the order is numbered on its own and shifted by the sizes of the ranges before
-    it. A salt lets a long run of equal rows span several ranges.
+    it. Salting by input partition lets a long run of equal rows span several ranges.
     """
     ranges = materialize(
-        rows.withColumn("_salt", F.monotonically_increasing_id())
+        rows.withColumn("_salt", F.spark_partition_id())
         .orderBy(*order, "_salt")
         .select(
             *rows.columns,

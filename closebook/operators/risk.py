@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip
 from closebook.functions.rolling import history
-from closebook.operators.joins import calendar_sized
+from closebook.operators.joins import calendar_sized, shuffled
 from closebook.operators.panel import closing_prices, trading_calendar
 from closebook.operators.strategies import MIN_VOLATILITY
 from closebook.operators.weights import SESSION, in_every_shard, in_own_shard
-from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
 
 MAX_TILE_ASSETS = 256
@@ -44,26 +43,25 @@ def recent_returns(
         .distinct()
     )
 
-    histories = (
+    returns = (
         closing_prices(bars)
         .withColumn("previous", F.lag("close").over(history("ticker")))
         .where("close > 0 AND previous > 0")
-        .selectExpr(*BAR_KEY, "close / previous - 1 AS value")
         .join(calendar_sized(calendar), "date")
-        .groupBy("ticker")
-        .agg(F.expr("collect_list(struct(day_no, value)) AS history"))
+        .selectExpr("ticker", "day_no", "close / previous - 1 AS value")
     )
-    in_span = f"filter(history, day -> day.day_no - first_day BETWEEN 0 AND {days - 1})"
-    filled = f"transform(sequence(first_day, first_day + {days - 1}), n -> coalesce(known[n], 0))"
+    absent = f"array_except(sequence(first_day, first_day + {days - 1}), known.day_no)"
+    zeros = f"transform({absent}, n -> struct(n AS day_no, 0d AS value))"
     series = (
-        holdings.select("ticker", "first_day")
-        .distinct()
-        .join(histories, "ticker")
-        .withColumn("known", F.expr(f"map_from_entries({in_span})"))
+        returns.join(shuffled(holdings.select("ticker", "first_day").distinct()), "ticker")
+        .where(f"day_no - first_day BETWEEN 0 AND {days - 1}")
+        .groupBy("ticker", "first_day")
+        .agg(F.expr("collect_list(struct(day_no, value)) AS known"))
         .where(F.size("known") >= min_returns)
-        .selectExpr("ticker", "first_day", f"{filled} AS returns")
+        .selectExpr("ticker", "first_day", f"sort_array(known || {zeros}).value AS returns")
     )
-    return holdings.join(series, ["ticker", "first_day"]).select("portfolio_id", "ticker", "returns")
+    assets = holdings.join(shuffled(series), ["ticker", "first_day"])
+    return assets.select("portfolio_id", "ticker", "returns")
 
 
 def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> DataFrame:
@@ -80,7 +78,7 @@ def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> Da
     shards = centred.groupBy("portfolio_id").agg(
         F.ceil(F.count("*") / max_tile_assets).alias("n_shards")
     )
-    sides = in_every_shard(in_own_shard(centred.join(shards, "portfolio_id")), "other")
+    sides = in_every_shard(in_own_shard(centred.join(shards, "portfolio_id", "left")), "other")
     rows, columns = (
         sides.selectExpr(
             "portfolio_id",
@@ -91,7 +89,7 @@ def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> Da
         for own, other in ("ab", "ba")
     )
     entries = (
-        rows.join(columns.hint("shuffle_hash"), ["portfolio_id", "tile_a", "tile_b"])
+        rows.join(shuffled(columns), ["portfolio_id", "tile_a", "tile_b"])
         .where("ticker_a <= ticker_b")
         .withColumn("covariance", dot("moves_a", "moves_b") / (F.size("moves_a") - 1))
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import rolling
 from closebook.functions.numeric import correlation, finite, varies
-from closebook.operators.joins import calendar_sized, join_next_bar
+from closebook.operators.joins import calendar_sized, join_next_bar, shuffled
 from closebook.operators.keys import latest_rows
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_KEY
@@ -30,17 +30,23 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def with_delayed_scores(panel: DataFrame, scores: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Add a column per signal with the previous row's score, if it was out before this day."""
-    rows = panel.withColumn("_previous", F.lag("date").over(rolling.history("ticker")))
-    sessions = rows.selectExpr("ticker", "_previous AS date", "date AS used_on")
-    version = F.struct(*_VERSION_ORDER)
-    known = (
-        usable_scores(scores.where(F.col("signal_name").isin(*signals)))
-        .join(sessions, list(BAR_KEY))
-        .where("date(published_at) < used_on")
-        .groupBy("ticker", F.col("used_on").alias("date"))
-        .agg(*(F.max(F.when(F.col("signal_name") == s, version))["score"].alias(s) for s in signals))
+    published = (
+        _daily_versions(scores.where(F.col("signal_name").isin(*signals)))
+        .groupBy("ticker", F.col("date").alias("_previous"))
+        .agg(F.expr("collect_list(struct(published_on, score, signal_name)) AS _versions"))
+    )
+
+    def known_score(signal: str) -> Column:
+        known = F.filter(
+            "_versions", lambda v: (v.signal_name == signal) & (v.published_on < F.col("date"))
+        )
+        return F.array_max(known)["score"].alias(signal)
+
+    return (
+        panel.withColumn("_previous", F.lag("date").over(rolling.history("ticker")))
+        .join(shuffled(published), ["ticker", "_previous"], "left")
+        .select(*panel.columns, *map(known_score, signals))
     )
-    return panel.join(known, list(BAR_KEY), "left")
 
 
 def timing_audit(scores: DataFrame, bars: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def timing_audit(scores: DataFrame, bars: DataFrame) -> DataFrame:
              ELSE 'on_time' END"""
     classes = ("early", "unmatched", "late", "on_time")
     return (
-        join_next_bar(usable_scores(scores).distinct(), sessions)
+        join_next_bar(usable_scores(scores).distinct(), sessions, slice_by=scores.columns)
         .withColumn("timing", F.expr(timing))
         .groupBy("signal_name", F.trunc("date", "month").alias("month_start"))
         .agg(
@@ -70,10 +76,11 @@ def score_outcomes(scores: DataFrame, panel: DataFrame, horizon: int = 5) -> Dat
         F.col("date").alias("entry_date"),
         rolling.log_return("close", horizon, delay=-horizon).alias("outcome"),
     )
-    tradable = join_next_bar(usable_scores(scores), entries).where(
-        "outcome IS NOT NULL AND date(published_at) < entry_date"
+    tradable = join_next_bar(_daily_versions(scores), entries, CROSS_SECTION).where(
+        "outcome IS NOT NULL AND published_on < entry_date"
     )
-    return latest_scores(tradable.drop("entry_date")).select(*_SCORE_KEY, "score", "outcome")
+    latest = (F.max_by(name, "published_on").alias(name) for name in ("score", "outcome"))
+    return tradable.groupBy(*_SCORE_KEY, "slice").agg(*latest).drop("slice")
 
 
 def rank_correlations(outcomes: DataFrame) -> DataFrame:
@@ -170,3 +177,9 @@ def with_macro_series(rows: DataFrame, releases: DataFrame, series: Sequence[str
         .select("date", *(F.max(s).over(rolling.so_far())["reading"].alias(s) for s in series))
     )
     return rows.join(calendar_sized(known), "date", "left").select(*rows.columns, *series)
+
+
+def _daily_versions(scores: DataFrame) -> DataFrame:
+    """Each score as it stood at the end of every day, ``published_on``, that brought a version."""
+    dated = usable_scores(scores).withColumn("published_on", F.col("published_at").cast("date"))
+    return latest_rows(dated, (*_SCORE_KEY, "published_on"), _VERSION_ORDER).drop("published_at")

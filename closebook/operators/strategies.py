@@ -13,6 +13,7 @@ from closebook.functions import rolling
 from closebook.functions.numeric import or_zero
 from closebook.functions.performance import ANNUALIZER
 from closebook.operators.joins import calendar_sized, with_date_totals
+from closebook.sources.scratch import materialize
 
 Strategy = Callable[[DataFrame], DataFrame]
 
@@ -90,20 +91,26 @@ def inverse_volatility(features: DataFrame) -> DataFrame:
     return allocate(features, {"target_weight": claim})
 
 
-def with_ensemble_votes(features: DataFrame) -> DataFrame:
-    """Add a 0 or 1 ``vote_<component>`` and ``inverse_volatility``; null on ineligible rows."""
-    is_eligible = rolling.all_positive("close", WARM_UP_ROWS, delay=1) & (
-        F.col("volatility_20d") > MIN_VOLATILITY
-    )
+def with_ensemble_votes(panel: DataFrame) -> DataFrame:
+    """Add a 0 or 1 ``vote_<component>`` and ``inverse_volatility``; null on ineligible rows.
+
+    The result is materialized, because allocating reads it twice.
+    """
+    inputs = {
+        "_warmed_up": rolling.all_positive("close", WARM_UP_ROWS, delay=1),
+        "_volatility": rolling.volatility("close", 20, delay=1),
+    }
     votes = {
         f"vote_{name}": is_bullish(rolling.average_ratio("close", short, long, delay=1))
         for name, (short, long) in ENSEMBLE_COMPONENTS.items()
     }
-    return features.withColumns({"_eligible": is_eligible, **votes}).selectExpr(
-        *(f"`{name}`" for name in features.columns),
-        *(f"if(_eligible, double({name}), NULL) AS {name}" for name in votes),
-        "if(_eligible, 1 / volatility_20d, NULL) AS inverse_volatility",
+    is_eligible = f"_warmed_up AND _volatility > {MIN_VOLATILITY}"
+    voted = panel.withColumns({**inputs, **votes}).select(
+        *panel.columns,
+        *(F.expr(f"if({is_eligible}, double({name}), NULL) AS {name}") for name in votes),
+        F.expr(f"if({is_eligible}, 1 / _volatility, NULL) AS inverse_volatility"),
     )
+    return materialize(voted)
 
 
 def mean_vote(components: Sequence[str] = tuple(ENSEMBLE_COMPONENTS)) -> str:
@@ -111,10 +118,10 @@ def mean_vote(components: Sequence[str] = tuple(ENSEMBLE_COMPONENTS)) -> str:
     return f"({' + '.join(f'vote_{name}' for name in components)}) / {len(components)}"
 
 
-def trend_ensemble(features: DataFrame) -> DataFrame:
+def trend_ensemble(panel: DataFrame) -> DataFrame:
     """Start from inverse-volatility weights and keep the share that trend signals vote for."""
     return allocate(
-        with_ensemble_votes(features).withColumn("score", F.expr(mean_vote())),
+        with_ensemble_votes(panel).withColumn("score", F.expr(mean_vote())),
         claims={"target_weight": "score * inverse_volatility"},
         bases={"target_weight": "inverse_volatility"},
     )

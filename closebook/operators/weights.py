@@ -5,16 +5,19 @@ that form after :func:`clean_weights`, so they can be chained and then backteste
 without a row on one of its portfolio's dates has weight 0.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip, finite, or_zero
 from closebook.functions.rolling import history
-from closebook.operators.joins import join_latest_bar
+from closebook.operators.joins import join_latest_bar, shuffled
 from closebook.operators.keys import unique_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_KEY
+from closebook.sources.scratch import materialize
 
 SESSION = ("portfolio_id", "date")
 POSITION = (*SESSION, "ticker")
@@ -22,24 +25,30 @@ POSITION = (*SESSION, "ticker")
 MAX_SHARD_CELLS = 250_000
 
 
-def clean_weights(weights: DataFrame, owner: str = "portfolio_id") -> DataFrame:
-    """One row per owner, date and ticker, with missing weights as 0. Conflicts fail the job."""
+def clean_weights(weights: DataFrame) -> DataFrame:
+    """One row per portfolio, date and ticker, with missing weights as 0. Conflicts fail the job."""
     if "target_weight" not in weights.columns:
         raise ValueError("The input has no 'target_weight' column; apply a strategy first.")
-    key = (owner, "date", "ticker")
-    return unique_rows(weights.select(*key, or_zero(finite("target_weight")).alias("target_weight")), key)
+    weight = or_zero(finite("target_weight")).alias("target_weight")
+    return unique_rows(weights.select(*POSITION, weight), POSITION)
 
 
-def with_prices(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add ``price``: the ticker's latest close on or before the date, however old."""
+def with_prices(
+    rows: DataFrame, bars: DataFrame, owner: Sequence[str] = ("portfolio_id",)
+) -> DataFrame:
+    """Add ``price``, the ticker's latest close through the date however old, and ``slice``."""
     quotes = closing_prices(bars).where("close IS NOT NULL")
-    return join_latest_bar(rows, quotes.selectExpr(*BAR_KEY, "close AS price"))
+    return join_latest_bar(rows, quotes.selectExpr(*BAR_KEY, "close AS price"), owner)
 
 
 def count_shards(weights: DataFrame, max_cells: int = MAX_SHARD_CELLS) -> DataFrame:
     """Into how many sets of tickers to cut each portfolio, to keep their grids this small."""
-    cells = F.approx_count_distinct("date", 0.2) * F.approx_count_distinct("ticker", 0.2)
-    return weights.groupBy("portfolio_id").agg(F.ceil(cells / max_cells).alias("n_shards"))
+    n_dates, n_tickers = (
+        weights.groupBy("portfolio_id").agg(F.count_distinct(name).alias(f"n_{name}s"))
+        for name in ("date", "ticker")
+    )
+    n_shards = F.ceil(F.expr("n_dates * n_tickers") / max_cells).alias("n_shards")
+    return n_dates.join(n_tickers, "portfolio_id").select("portfolio_id", n_shards)
 
 
 def in_own_shard(rows: DataFrame) -> DataFrame:
@@ -57,11 +66,20 @@ def fill_grid(weights: DataFrame, max_cells: int = MAX_SHARD_CELLS) -> DataFrame
 
     The grid of a wide portfolio is built shard by shard.
     """
-    shards = count_shards(weights, max_cells)
-    tickers = weights.select("portfolio_id", "ticker").distinct().join(shards, "portfolio_id")
-    dates = weights.select(*SESSION).distinct().join(shards, "portfolio_id")
-    grid = in_own_shard(tickers).join(in_every_shard(dates), ["portfolio_id", "shard"])
-    return grid.select(*POSITION).join(weights, list(POSITION), "left").fillna(0, "target_weight")
+    shards = materialize(count_shards(weights, max_cells))
+    tickers = weights.select("portfolio_id", "ticker").distinct().join(shards, "portfolio_id", "left")
+    dates = weights.select(*SESSION).distinct().join(shards, "portfolio_id", "left")
+    # A stated number of partitions keeps these small inputs of a large output from being merged.
+    n_tasks = 2 * weights.sparkSession.sparkContext.defaultParallelism
+    shard = ["portfolio_id", "shard"]
+    return (
+        in_own_shard(tickers)
+        .repartition(n_tasks, *shard)
+        .join(shuffled(in_every_shard(dates)), shard)
+        .select(*POSITION)
+        .join(shuffled(weights), list(POSITION), "left")
+        .fillna(0, "target_weight")
+    )
 
 
 def constrain(
@@ -94,7 +112,7 @@ def redistribute(weights: DataFrame, cap: float = 0.25) -> DataFrame:
     totals = longs.groupBy(*SESSION).agg(F.sum(weight).alias("total"))
     left_to_share = F.col("total") - cap * (rank["size"] - rank["through"])
     factors = (
-        longs.join(totals, list(SESSION))
+        longs.join(totals, list(SESSION), "left")
         .groupBy(*SESSION)
         .agg(
             F.when(F.max(weight) > cap, F.max(left_to_share / rank["sum_through"])).alias("factor"),
@@ -124,7 +142,7 @@ def smooth(weights: DataFrame, dates: int = 5) -> DataFrame:
     steps = Window.partitionBy("portfolio_id", "ticker").orderBy("step")
     until_next_row = F.least(F.lead("step").over(steps) - F.col("step"), F.lit(dates))
     filled = (
-        weights.join(sessions, list(SESSION))
+        weights.join(sessions, list(SESSION), "left")
         .withColumn("coming", F.slice("coming", 1, until_next_row))
         .select("portfolio_id", "ticker", "step", "target_weight", F.posexplode("coming"))
         .selectExpr(

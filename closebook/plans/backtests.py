@@ -3,6 +3,7 @@
 import datetime
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from closebook.operators.backtest import backtest_panel
 from closebook.operators.curves import summarize_runs
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
-from closebook.operators.panel import clean_bars
 from closebook.operators.portfolios import backtest_portfolios
 from closebook.operators.strategies import Strategy, strategy_named
 from closebook.operators.weights import SESSION, clean_weights
@@ -23,6 +23,14 @@ log = logging.getLogger(__name__)
 DAILY_RESULTS = ("equity", "turnover", "net_ret", "cumulative_net")
 
 
+@dataclass(frozen=True)
+class Backtests:
+    """Some strategies' stored daily results, and each one's four headline metrics."""
+
+    daily: DataFrame
+    metrics: DataFrame
+
+
 def run_strategies(
     spark: SparkSession,
     features_path: str,
@@ -32,7 +40,7 @@ def run_strategies(
     capital: float = DEFAULT_CAPITAL,
     schedule: str = "daily",
     tag: str | None = None,
-) -> DataFrame:
+) -> Backtests:
     """Backtest strategies on the stored features, and replace their stored daily results.
 
     ``strategies`` names built-in ones, or maps names of your own to functions that add a
@@ -44,7 +52,7 @@ def run_strategies(
         strategies = {name: strategy_named(name) for name in strategies}
     features = read_features(spark, features_path)
 
-    panel, columns = clean_bars(features), {}
+    panel, columns = features, {}
     for index, (name, strategy) in enumerate(strategies.items()):
         weighted = strategy(panel)
         if "target_weight" not in weighted.columns:
@@ -57,9 +65,10 @@ def run_strategies(
 
     store = ResultStore(spark, results_path)
     store.publish(ledger.select("strategy", "date", *DAILY_RESULTS), tag)
-    results = store.read(*strategies)
+    daily = store.read(*strategies)
+    results = Backtests(daily, summarize_runs(daily, ["strategy"]))
     if log.isEnabledFor(logging.INFO):
-        for metrics in summarize_runs(results, ["strategy"]).collect():
+        for metrics in results.metrics.collect():
             log.info("Finished a backtest: %s", metrics.asDict())
     return results
 

@@ -27,8 +27,9 @@ def store_features(
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    """The stored feature table."""
-    return read_stored(spark, features_path, made_by="features")
+    """The stored features as a clean panel. Those that another tool wrote are cleaned here."""
+    features = read_stored(spark, features_path, made_by="features")
+    return features if Table(spark, features_path).exists() else clean_bars(features)
 
 
 def read_ticker_features(spark: SparkSession, features_path: str, ticker: str) -> DataFrame:

@@ -15,6 +15,7 @@ from closebook.plans.notices import warn_about
 from closebook.schemas import BAR_COLUMNS
 from closebook.sources import vendor_csv
 from closebook.sources.inputs import read_as
+from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -91,7 +92,10 @@ def ingest_downloads(
     and ``body``.
     """
     files = vendor_csv.read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
-    lines = vendor_csv.split_lines(files)
+    # Text compresses so well that a scan may yield too few tasks for the work of parsing it.
+    cores = spark.sparkContext.defaultParallelism
+    spread = files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+    lines = materialize(vendor_csv.split_lines(spread))
     bars = Table(spark, f"{output_dir}/bars").overwrite(vendor_csv.parsed_bars(lines))
     rejected = Table(spark, f"{output_dir}/rejected_lines").overwrite(vendor_csv.rejected_lines(lines))
     empty = Table(spark, f"{output_dir}/empty_files").overwrite(

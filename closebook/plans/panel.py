@@ -21,15 +21,14 @@ def merge_deliveries(
 ) -> DataFrame:
     """Merge new and corrected bars into the stored panel, writing only those that differ.
 
-    Returns the whole panel afterwards, with each row's ``action``: ``inserted``, ``updated`` or
-    ``unchanged``. A second merge of the same deliveries finds nothing to change.
+    Returns those bars with their ``action``, ``inserted`` or ``updated``. A second merge of the
+    same deliveries finds nothing to change.
     """
     table = Table(delivered.sparkSession, panel_path, BAR_KEY, made_by="ingestion")
     versions = deliveries.latest_versions(deliveries.dated_deliveries(delivered, start))
     changes = materialize(deliveries.panel_changes(table.read(), versions))
     table.upsert(changes.select(*BAR_COLUMNS))
-    actions = changes.select(*BAR_KEY, "action")
-    return table.read().join(actions, list(BAR_KEY), "left").fillna("unchanged", "action")
+    return changes.select(*BAR_COLUMNS, "action")
 
 
 def store_coverage(bars: DataFrame, path: str) -> DataFrame:

@@ -76,4 +76,4 @@ def ensemble_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_backtest(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     features_path = new_feature_table(spark, data_dir)
-    return run_strategies(spark, features_path, scratch_folder(spark, "results"), strategy)
+    return run_strategies(spark, features_path, scratch_folder(spark, "results"), strategy).daily

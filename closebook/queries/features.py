@@ -19,11 +19,6 @@ SIGNALS = ("analyst_tone", "crowd_buzz", "quality_grade", "short_pressure")
 MACRO_SERIES = ("price_index", "jobless_rate", "output_growth", "credit_spread", "freight_index")
 
 
-def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes and standard features of the stored panel. Unused features are not computed."""
-    return features.with_features(load_closes(spark, data_dir))
-
-
 def new_feature_table(spark: SparkSession, data_dir: str) -> str:
     """Run the feature job on the stored panel, and return the path of its table."""
     path = scratch_folder(spark, "features")
@@ -50,7 +45,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """The start of every history, where the features are still warming up."""
-    opening = features.with_features(load_closes(spark, data_dir)).transform(first_rows, count)
+    opening = first_rows(load_closes(spark, data_dir), count).withColumns(features.standard_features())
     return opening.select("ticker", "row_no", "date", "close", "return_1d", "volatility_20d")
 
 
@@ -70,7 +65,7 @@ def cross_sectional_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns are cut to ten decimals, so that equal moves tie.
     """
-    returns = load_features(spark, data_dir).where("return_20d IS NOT NULL")
+    returns = features.with_features(load_closes(spark, data_dir)).where("return_20d IS NOT NULL")
     returns = returns.select(*BAR_KEY, F.round("return_20d", 10).alias("return_20d"))
     return features.standardize_by_date(returns, "return_20d")
 

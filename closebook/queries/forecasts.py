@@ -6,8 +6,8 @@ from closebook.models.quantiles import LEVELS, predict_quantiles
 from closebook.models.ridge import fit_ridge, predict_ridge
 from closebook.models.trees import fit_trees, predict_trees
 from closebook.models.walk_forward import describe_folds, prepare_samples
+from closebook.operators.features import with_features
 from closebook.plans import forecasting
-from closebook.queries.features import load_features
 from closebook.queries.panel import load_closes
 from closebook.schemas import BAR_KEY
 
@@ -57,4 +57,4 @@ def select_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_samples(load_features(spark, data_dir))
+    return prepare_samples(with_features(load_closes(spark, data_dir)))

@@ -7,6 +7,7 @@ from closebook.operators import deliveries
 from closebook.operators.panel import clean_bars
 from closebook.plans.ingestion import ingest, ingest_downloads, validate_deliveries
 from closebook.plans.panel import merge_deliveries
+from closebook.schemas import BAR_KEY
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.table import Table
@@ -27,8 +28,10 @@ def ingest_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the panel after merging the deliveries, so history need not be fetched again."""
     copy = Table(spark, scratch_folder(spark, "panel"))
-    copy.overwrite(clean_bars(load(spark, data_dir, "daily_bars")))
-    return merge_deliveries(load(spark, data_dir, "vendor_bars"), copy.path)
+    before = copy.overwrite(clean_bars(load(spark, data_dir, "daily_bars")))
+    changed = merge_deliveries(load(spark, data_dir, "vendor_bars"), copy.path)
+    unchanged = before.join(changed, list(BAR_KEY), "left_anti")
+    return unchanged.withColumn("action", F.lit("unchanged")).unionByName(changed)
 
 
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import scores, strategies
-from closebook.queries.features import load_features
+from closebook.operators.features import feature_panel
 from closebook.queries.panel import load_closes
 from closebook.schemas import BAR_KEY
 from closebook.sources.inputs import load
@@ -12,7 +12,8 @@ from closebook.sources.scratch import materialize
 
 def baseline_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the equal-weight and trend strategies hold on each date, and why."""
-    return strategies.with_baseline_weights(load_features(spark, data_dir)).select(
+    trends = feature_panel(load(spark, data_dir, "daily_bars"), "sma_ratio_20_200")
+    return strategies.with_baseline_weights(trends).select(
         *BAR_KEY, "is_eligible", "is_bullish", "n_eligible", "n_bullish", "equal_weight", "trend_weight"
     )
 
@@ -24,13 +25,14 @@ def momentum_12_1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote of three trend signals, as positions sized by inverse volatility."""
-    weighted = strategies.trend_ensemble(load_features(spark, data_dir))
+    weighted = strategies.trend_ensemble(load_closes(spark, data_dir))
     return weighted.select(*BAR_KEY, "score", "target_weight")
 
 
 def inverse_volatility_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights under which calm and wild assets carry about the same risk."""
-    weighted = strategies.inverse_volatility(load_features(spark, data_dir))
+    risks = feature_panel(load(spark, data_dir, "daily_bars"), "volatility_20d")
+    weighted = strategies.inverse_volatility(risks)
     return weighted.selectExpr(*BAR_KEY, "volatility_20d AS volatility", "target_weight")
 
 

@@ -69,9 +69,10 @@ class Table:
         snapshot, *changes = map(self._read_version, versions)
         if not changes:
             return snapshot
-        newest = changes[0] if len(changes) == 1 else self._newest_per_key(changes)
-        changed_keys = reduce(DataFrame.union, (rows.select(*self.key) for rows in changes))
-        kept = snapshot.join(changed_keys, list(self.key), "left_anti")
+        key = self._marker(versions[-1])["key"]
+        newest = changes[0] if len(changes) == 1 else _newest_per_key(changes, key)
+        changed_keys = reduce(DataFrame.union, (rows.select(*key) for rows in changes))
+        kept = snapshot.join(changed_keys, key, "left_anti")
         return kept.unionByName(newest).select(*snapshot.columns)
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ class Table:
         latest = next(self._location.names_descending(_VERSION_PATTERN), "0-")
         name = f"{int(latest.partition('-')[0]) + 1:08d}-{kind}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        marker = {"schema": rows.schema.jsonValue(), "tag": tag}
+        marker = {"schema": rows.schema.jsonValue(), "key": list(self.key), "tag": tag}
         self._location.create_text(f"{name}/{_MARKER}", json.dumps(marker))
         return name
 
@@ -111,16 +112,6 @@ class Table:
     def _read_version(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._schema(name)).parquet(f"{self.path}/{name}")
 
-    def _newest_per_key(self, changes: list[DataFrame]) -> DataFrame:
-        numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
-
 
 def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> DataFrame:
     """Read a :class:`Table`, or a plain Parquet file or folder that another tool wrote.
@@ -135,3 +126,14 @@ def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> D
     if location.exists("_temporary") or not any(location.names_descending("[^_.]*")):
         raise MissingInputError(path, made_by)
     return spark.read.parquet(path)
+
+
+def _newest_per_key(changes: list[DataFrame], key: list[str]) -> DataFrame:
+    numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes))
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .withColumn("_age", F.rank().over(newest_first))
+        .where("_age = 1")
+        .drop("_version", "_age")
+    )
