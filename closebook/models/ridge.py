@@ -61,7 +61,7 @@ def fit_ridge(samples: DataFrame, variants: Mapping[str, Ridge] | None = None) -
     for name, model in (variants or {"ridge": Ridge()}).items():
         for quarter in sorted({row.quarter for row in months}):
             start = _months_before(quarter, model.train_months)
-            usable = [row.sums for row in labelled if row.end_quarter < quarter and row.month >= start]
+            usable = [m.sums for m in labelled if m.end_quarter < quarter and m.month >= start]
             if sum(row[0] for row in usable) >= MIN_TRAINING_SAMPLES:
                 fitted = _solve(np.sum(usable, axis=0), model)
                 models.append({"variant": name, "quarter": quarter, **fitted})

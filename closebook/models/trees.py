@@ -79,13 +79,16 @@ def fit_trees(samples: DataFrame, variants: Mapping[str, Trees] | None = None) -
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         scored = list(pool.map(inheritable_thread_target(spark)(fit), product(variants, sizes)))
-    nothing = cells.selectExpr("'' AS variant", "quarter", "cell", "n AS n_train", "0d AS prediction")
-    return materialize(reduce(DataFrame.union, scored, nothing.limit(0)).distinct())
+    nothing = cells.limit(0).selectExpr(
+        "'' AS variant", "quarter", "cell", "n AS n_train", "0d AS prediction"
+    )
+    return materialize(reduce(DataFrame.union, scored, nothing).distinct())
 
 
 def predict_trees(samples: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add each variant's ``prediction`` for the row's quarter and cell; null without a model."""
-    return _with_cell(samples).join(broadcast_if_small(predictions), ["quarter", "cell"], "left").drop("cell")
+    lookup = broadcast_if_small(predictions)
+    return _with_cell(samples).join(lookup, ["quarter", "cell"], "left").drop("cell")
 
 
 def _place_values() -> list[int]:

@@ -41,7 +41,9 @@ def prepare_samples(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def training_sizes(samples: DataFrame) -> dict[datetime.date, int]:
     """The quarters that get a model, each with its number of training samples."""
-    counts = samples.where("quarter IS NOT NULL").groupBy("quarter", "end_quarter").count().collect()
+    groups = samples.where("quarter IS NOT NULL").groupBy("quarter", "end_quarter")
+    # A few rows per quarter, however many samples there are.
+    counts = groups.count().collect()
     sizes = {
         quarter: sum(n for _, ended, n in counts if ended and ended < quarter)
         for quarter in sorted({row.quarter for row in counts})

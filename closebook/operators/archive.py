@@ -98,7 +98,9 @@ def relative_performance(curves: DataFrame) -> DataFrame:
     )
 
 
-def best_runs_by_quarter(curves: DataFrame, places: int = 10, min_rows: int = QUARTER_ROWS) -> DataFrame:
+def best_runs_by_quarter(
+    curves: DataFrame, places: int = 10, min_rows: int = QUARTER_ROWS
+) -> DataFrame:
     """Each quarter's top runs by their Sharpe ratio before it, and their Sharpe ratio in it.
 
     A candidate has ``min_rows`` earlier rows and was still running in the previous quarter.

@@ -94,11 +94,13 @@ def buy_and_hold(
             F.expr("coalesce(sum((close - previous) / paid), 0) AS moves"),
             F.expr("count_if(paid > 0 AND previous IS NULL) AS n_bought"),
         )
-        .withColumns({"moves": F.sum("moves").over(so_far()), "n_held": F.max("n_bought").over(so_far())})
+        .withColumn("moves", F.sum("moves").over(so_far()))
+        .withColumn("n_held", F.max("n_bought").over(so_far()))
     )
+    growth = F.expr(f"if(n_held > 0, 1 + moves / n_held - {cost_bps} / 1e4, 1)")
     curve = daily.select(
         "date",
-        (F.expr(f"if(n_held > 0, 1 + moves / n_held - {cost_bps} / 1e4, 1)") * capital).alias("equity"),
+        (growth * capital).alias("equity"),
         F.expr("double(n_bought > 0) AS turnover"),
     )
     return curve.withColumns(
@@ -131,7 +133,7 @@ def _legs(panel: DataFrame, strategies: Mapping[str, str], timetable: DataFrame)
     Where a ticker's rows have a gap, filler rows reach only to the next rebalance, by which it
     is sold.
     """
-    weights = {f"weight_{index}": finite(column) for index, column in enumerate(strategies.values())}
+    weights = {f"weight_{n}": finite(column) for n, column in enumerate(strategies.values())}
     reach = timetable.groupBy("date", "day_no").agg(F.max("next_rebalance").alias("reach"))
     rows = (
         panel.select(*BAR_KEY, "close", *(w.alias(name) for name, w in weights.items()))

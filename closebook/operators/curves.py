@@ -58,7 +58,8 @@ def summarize_runs(
 
 def by_month(curves: DataFrame, run: Sequence[str]) -> DataFrame:
     """Each calendar month's return and summed turnover; the first starts at ``initial_capital``."""
-    months = curves.groupBy(*run, "initial_capital", F.trunc("date", "month").alias("month_start")).agg(
+    month_start = F.trunc("date", "month").alias("month_start")
+    months = curves.groupBy(*run, "initial_capital", month_start).agg(
         F.count("*").alias("n_days"),
         F.max_by("equity", "date").alias("equity"),
         F.sum("turnover").alias("turnover"),

@@ -40,7 +40,8 @@ def with_volatility(panel: DataFrame, window: int = 20) -> DataFrame:
 
 def with_trend_ratio(panel: DataFrame, short: int = 20, long: int = 200) -> DataFrame:
     """Add the undelayed ``sma_ratio_<short>_<long>``."""
-    return panel.withColumn(f"sma_ratio_{short}_{long}", rolling.average_ratio("close", short, long))
+    ratio = rolling.average_ratio("close", short, long)
+    return panel.withColumn(f"sma_ratio_{short}_{long}", ratio)
 
 
 def delay_features(panel: DataFrame) -> DataFrame:

@@ -104,7 +104,9 @@ def _daily_totals(
         "exposure": "abs(drifted)",
         "rough_turnover": "abs(weight - drifted)",
     }
-    totals = legs.groupBy(*day_key).agg(*(F.expr(f"sum({e}) AS {name}") for name, e in sums.items()))
+    totals = legs.groupBy(*day_key).agg(
+        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+    )
     # The rough turnover takes V / U as 1. Its error, times the cost rate, carries into the next V.
     rough_cost = F.expr("cost_bps / 1e4 * rough_turnover")
     doubt = F.expr("abs(cost_bps) / 1e4 * exposure * (abs(gain) + abs(cost_bps) / 1e4 * exposure)")

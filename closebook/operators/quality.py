@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions import rolling
 from closebook.operators.joins import calendar_sized
-from closebook.operators.panel import MAX_FILL_ROWS, closing_prices, trading_calendar
-from closebook.schemas import BAR_KEY
+from closebook.operators.panel import (
+    MAX_FILL_ROWS,
+    closing_prices,
+    fill_short_gaps,
+    trading_calendar,
+)
+from closebook.schemas import BAR_KEY, VALUE_COLUMNS
 
 MIN_CLOSES = 200
 MIN_COVERAGE = 0.9
@@ -45,6 +50,23 @@ def count_missing(rows: DataFrame) -> DataFrame:
     return rows.agg(*counts).unpivot([], rows.columns, "column_name", "n_missing")
 
 
+def count_fills(panel: DataFrame) -> DataFrame:
+    """Per ticker and value column, how many cells exist, get filled and stay missing."""
+    marked = panel.withColumn("given", F.struct(*VALUE_COLUMNS))
+    counts = (
+        f"""struct('{name}' AS column_name, count(given.{name}) AS n_delivered,
+                   count({name}) - count(given.{name}) AS n_filled,
+                   count(*) - count({name}) AS n_missing)"""
+        for name in VALUE_COLUMNS
+    )
+    return (
+        fill_short_gaps(marked)
+        .groupBy("ticker")
+        .agg(F.array(*map(F.expr, counts)).alias("counts"))
+        .select("ticker", F.inline("counts"))
+    )
+
+
 def coverage(bars: DataFrame, min_closes: int = MIN_CLOSES) -> DataFrame:
     """Each ticker's span, and the share of that span's calendar dates that have a close."""
     return (
@@ -145,6 +167,23 @@ def outliers(panel: DataFrame, window: int = 20, max_z: float = 5.0) -> DataFram
     )
 
 
+def adjustment_events(panel: DataFrame, min_gap: float = 0.05) -> DataFrame:
+    """Days on which ``close`` and ``adj_close`` part by more than ``min_gap`` in log terms.
+
+    ``factor`` is what one share turned into, so 2 for a two-for-one split. Rows that lack either
+    price are skipped, and the comparison reaches back to ``previous_date``.
+    """
+    previous = F.lag(F.struct("date", "close", "adj_close")).over(rolling.history("ticker"))
+    moves = panel.where("close > 0 AND adj_close > 0").withColumn("previous", previous)
+    return moves.selectExpr(
+        *BAR_KEY,
+        "previous.date AS previous_date",
+        "close / previous.close - 1 AS quoted_return",
+        "adj_close / previous.adj_close - 1 AS adjusted_return",
+        "(adj_close / close) / (previous.adj_close / previous.close) AS factor",
+    ).where(F.abs(F.ln("factor")) > min_gap)
+
+
 def return_quantiles(panel: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Approximate quantiles of all daily log returns in each month.
 

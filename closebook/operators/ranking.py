@@ -102,4 +102,5 @@ def _rank_by_range(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
         (F.col("_sum_before") + F.sum("_sum").over(in_range)).alias("sum_through"),
         F.col("_size").alias("size"),
     )
-    return levels.join(starts, [*group, "_range"]).select(*group, value, rank.alias(f"{value}_rank"))
+    placed = levels.join(starts, [*group, "_range"])
+    return placed.select(*group, value, rank.alias(f"{value}_rank"))

@@ -124,7 +124,8 @@ def with_long_weights(scores: DataFrame) -> DataFrame:
 
 def with_neutral_weights(scores: DataFrame) -> DataFrame:
     """Add ``neutral_weight``: centred scores whose absolute values sum to 1."""
-    means = scores.groupBy(*CROSS_SECTION).agg(F.when(varies("score"), F.avg("score")).alias("_mean"))
+    mean = F.when(varies("score"), F.avg("score"))
+    means = scores.groupBy(*CROSS_SECTION).agg(mean.alias("_mean"))
     centred = scores.join(means, list(CROSS_SECTION), "left")
     totals = centred.groupBy(*CROSS_SECTION).agg(F.expr("sum(abs(score - _mean)) AS _total"))
     return centred.join(totals, list(CROSS_SECTION), "left").selectExpr(

@@ -52,7 +52,8 @@ def is_bullish(ratio: Column) -> Column:
 def with_baseline_flags(features: DataFrame) -> DataFrame:
     """Add ``is_eligible``, true once the trend feature exists, and ``is_bullish``."""
     ratio = F.col("sma_ratio_20_200")
-    return features.withColumns({"is_eligible": F.isnotnull(ratio), "is_bullish": is_bullish(ratio)})
+    flags = {"is_eligible": F.isnotnull(ratio), "is_bullish": is_bullish(ratio)}
+    return features.withColumns(flags)
 
 
 def equal_weight(features: DataFrame) -> DataFrame:
@@ -136,15 +137,15 @@ def volatility_targeted(
     is_eligible = rolling.all_positive("close", WARM_UP_ROWS, delay=1)
     members = panel.withColumn("_return", F.when(is_eligible, last_return))
 
+    realized = rolling.moving_stddev("_basket", window, by=()) * ANNUALIZER
     risk = F.col("basket_volatility")
+    exposure = F.when(risk > MIN_VOLATILITY, F.least(target / risk, F.lit(max_leverage)))
     basket = (
         members.groupBy("date")
         .agg(F.avg("_return").alias("_basket"), F.count("_return").alias("_size"))
         .where("_size > 0")
-        .withColumn("basket_volatility", rolling.moving_stddev("_basket", window, by=()) * ANNUALIZER)
-        .withColumn(
-            "exposure", F.when(risk > MIN_VOLATILITY, F.least(target / risk, F.lit(max_leverage)))
-        )
+        .withColumn("basket_volatility", realized)
+        .withColumn("exposure", exposure)
     )
     return members.join(calendar_sized(basket), "date", "left").select(
         *panel.columns,
@@ -169,3 +170,13 @@ def strategy_named(name: str) -> Strategy:
     if name not in STRATEGIES:
         raise ValueError(f"Unknown strategy {name!r}; choose from {', '.join(STRATEGIES)}.")
     return STRATEGIES[name]
+
+
+def with_strategy_weights(features: DataFrame, strategies: Mapping[str, Strategy]) -> DataFrame:
+    """Add each strategy's weights side by side, as a column of the given name."""
+    for column, strategy in strategies.items():
+        weighted = strategy(features)
+        if "target_weight" not in weighted.columns:
+            raise ValueError(f"The strategy {strategy!r} added no 'target_weight' column.")
+        features = weighted.select(*features.columns, F.col("target_weight").alias(column))
+    return features

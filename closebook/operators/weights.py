@@ -67,8 +67,10 @@ def fill_grid(weights: DataFrame, max_cells: int = MAX_SHARD_CELLS) -> DataFrame
     The grid of a wide portfolio is built shard by shard.
     """
     shards = materialize(count_shards(weights, max_cells))
-    tickers = weights.select("portfolio_id", "ticker").distinct().join(shards, "portfolio_id", "left")
-    dates = weights.select(*SESSION).distinct().join(shards, "portfolio_id", "left")
+    tickers, dates = (
+        weights.select("portfolio_id", name).distinct().join(shards, "portfolio_id", "left")
+        for name in ("ticker", "date")
+    )
     # A stated number of partitions keeps these small inputs of a large output from being merged.
     n_tasks = 2 * weights.sparkSession.sparkContext.defaultParallelism
     shard = ["portfolio_id", "shard"]
@@ -124,7 +126,8 @@ def redistribute(weights: DataFrame, cap: float = 0.25) -> DataFrame:
         .when(F.col("all_capped"), cap)
         .otherwise(F.least(weight * F.col("factor"), F.lit(cap)))
     )
-    return weights.join(factors, list(SESSION), "left").select(*POSITION, capped.alias("target_weight"))
+    scaled = weights.join(factors, list(SESSION), "left").withColumn("target_weight", capped)
+    return scaled.select(*POSITION, "target_weight")
 
 
 def smooth(weights: DataFrame, dates: int = 5) -> DataFrame:

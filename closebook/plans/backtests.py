@@ -12,7 +12,7 @@ from closebook.operators.backtest import backtest_panel
 from closebook.operators.curves import summarize_runs
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
 from closebook.operators.portfolios import backtest_portfolios
-from closebook.operators.strategies import Strategy, strategy_named
+from closebook.operators.strategies import Strategy, strategy_named, with_strategy_weights
 from closebook.operators.weights import SESSION, clean_weights
 from closebook.plans.features import read_features
 from closebook.sources.results import ResultStore
@@ -52,13 +52,8 @@ def run_strategies(
         strategies = {name: strategy_named(name) for name in strategies}
     features = read_features(spark, features_path)
 
-    panel, columns = features, {}
-    for index, (name, strategy) in enumerate(strategies.items()):
-        weighted = strategy(panel)
-        if "target_weight" not in weighted.columns:
-            raise ValueError(f"The strategy {name!r} added no 'target_weight' column.")
-        columns[name] = f"_weight_{index}"
-        panel = weighted.select(*panel.columns, F.col("target_weight").alias(columns[name]))
+    columns = {name: f"_weight_{index}" for index, name in enumerate(strategies)}
+    panel = with_strategy_weights(features, {columns[name]: strategies[name] for name in columns})
     ledger = backtest_panel(
         panel, columns, dates=features, schedules=[schedule], costs_bps=[cost_bps], capital=capital
     )
@@ -105,7 +100,8 @@ def advance_portfolios(
         pending = pending.where(F.col("date") <= through)
     if state is not None:
         reached = state.groupBy("portfolio_id").agg(F.max("date").alias("reached"))
-        pending = pending.join(reached, "portfolio_id", "left").where("reached IS NULL OR date > reached")
+        pending = pending.join(reached, "portfolio_id", "left")
+        pending = pending.where("reached IS NULL OR date > reached")
 
     books = backtest_portfolios(pending, bars, portfolios, state)
     is_resumed = F.lit(state is not None).alias("is_resumed")

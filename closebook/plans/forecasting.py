@@ -91,7 +91,8 @@ def trade_best_model(
     forecast quarter, and a change of model pays for its trades. Returns a row per traded date.
     """
     scored = samples
-    for variants, fit, predict in ((linear, fit_ridge, predict_ridge), (trees, fit_trees, predict_trees)):
+    families = ((linear, fit_ridge, predict_ridge), (trees, fit_trees, predict_trees))
+    for variants, fit, predict in families:
         models = fit(samples, variants) if variants else None
         for name in variants:
             predicted = predict(scored, models.where(F.col("variant") == name))
@@ -105,7 +106,11 @@ def trade_best_model(
     winners = calendar_sized(materialize(_best_so_far(paper)))
     test_start = F.trunc("date", "quarter").alias("test_start")
     weight = F.coalesce(*(F.when(F.col("model") == name, F.col(c)) for name, c in columns.items()))
-    chosen = panel.select("*", test_start).join(winners, "test_start", "left").withColumn("weight", weight)
+    chosen = (
+        panel.select("*", test_start)
+        .join(winners, "test_start", "left")
+        .withColumn("weight", weight)
+    )
     ledger = backtest_panel(chosen, {"best": "weight"}, dates=_from_first(chosen, "model"))
     return (
         ledger.select("*", test_start)

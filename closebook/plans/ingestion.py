@@ -91,13 +91,16 @@ def ingest_downloads(
     ``downloads`` is a folder of ``<ticker>.csv`` files, or a table of ``file_id``, ``ticker``
     and ``body``.
     """
-    files = vendor_csv.read_download_folder(spark, downloads) if isinstance(downloads, str) else downloads
+    is_folder = isinstance(downloads, str)
+    files = vendor_csv.read_download_folder(spark, downloads) if is_folder else downloads
     # Text compresses so well that a scan may yield too few tasks for the work of parsing it.
     cores = spark.sparkContext.defaultParallelism
     spread = files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
     lines = materialize(vendor_csv.split_lines(spread))
     bars = Table(spark, f"{output_dir}/bars").overwrite(vendor_csv.parsed_bars(lines))
-    rejected = Table(spark, f"{output_dir}/rejected_lines").overwrite(vendor_csv.rejected_lines(lines))
+    rejected = Table(spark, f"{output_dir}/rejected_lines").overwrite(
+        vendor_csv.rejected_lines(lines)
+    )
     empty = Table(spark, f"{output_dir}/empty_files").overwrite(
         files.drop("body").join(bars.select("file_id").distinct(), "file_id", "left_anti")
     )

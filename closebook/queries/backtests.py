@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from closebook.functions.performance import ANNUALIZER
 from closebook.functions.rolling import moving_stddev
 from closebook.operators.backtest import backtest_panel, buy_and_hold
-from closebook.operators.curves import QUARTER_ROWS
-from closebook.operators.strategies import volatility_targeted
+from closebook.operators.curves import QUARTER_ROWS, summarize_runs
+from closebook.operators.strategies import STRATEGIES, volatility_targeted
 from closebook.plans import studies
 from closebook.plans.backtests import run_strategies
 from closebook.plans.research import ResearchConfig, ResearchRun
@@ -16,6 +16,15 @@ from closebook.queries.panel import load_closes
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
 
+SCORECARD_METRICS = (
+    "cagr_pct",
+    "volatility_pct",
+    "sharpe",
+    "sortino",
+    "max_drawdown_pct",
+    "avg_turnover_pct",
+)
+
 
 def backtest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily results of holding all assets in an uptrend, rebalanced daily."""
@@ -37,6 +46,12 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return ResearchRun(spark, config).run()
 
 
+def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All built-in strategies on one page: growth, risk and turnover after the same costs."""
+    daily = _stored_backtest(spark, data_dir, *STRATEGIES)
+    return summarize_runs(daily, ["strategy"], SCORECARD_METRICS)
+
+
 def backtest_buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest baseline: buy everything once and let the weights drift."""
     return buy_and_hold(load(spark, data_dir, "daily_bars"))
@@ -50,7 +65,8 @@ def backtest_volatility_targeted(spark: SparkSession, data_dir: str) -> DataFram
         dates=load(spark, data_dir, "daily_bars"),
     )
     realized = moving_stddev("net_ret", QUARTER_ROWS, by=["strategy"]) * ANNUALIZER
-    return ledger.select("date", "equity", "turnover", "net_ret", realized.alias("realized_volatility"))
+    daily = ledger.withColumn("realized_volatility", realized)
+    return daily.select("date", "equity", "turnover", "net_ret", "realized_volatility")
 
 
 def backtest_rebalance_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +90,6 @@ def ensemble_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablate_ensemble(load(spark, data_dir, "daily_bars"))
 
 
-def _stored_backtest(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
+def _stored_backtest(spark: SparkSession, data_dir: str, *strategies: str) -> DataFrame:
     features_path = new_feature_table(spark, data_dir)
-    return run_strategies(spark, features_path, scratch_folder(spark, "results"), strategy).daily
+    return run_strategies(spark, features_path, scratch_folder(spark, "results"), strategies).daily

@@ -10,7 +10,14 @@ from closebook.queries.common_sql import (
     trend_ratio,
 )
 from closebook.queries.ingestion_sql import CLEAN_PANEL
-from closebook.queries.signals_sql import ENSEMBLE_VOTES, VOLATILITY_TARGETED_WEIGHTS
+from closebook.queries.signals_sql import (
+    BASELINE_WEIGHTS,
+    ENSEMBLE_VOTES,
+    ENSEMBLE_WEIGHTS,
+    INVERSE_VOLATILITY_WEIGHTS,
+    MOMENTUM_WEIGHTS,
+    VOLATILITY_TARGETED_WEIGHTS,
+)
 
 _BASELINES = {
     "trend": equal_parts("sma_ratio_20_200 > 1 + 1e-12"),
@@ -52,6 +59,30 @@ SELECT run AS strategy, {metric_list("n_days", "first_date", "last_date", "final
 FROM ledger GROUP BY run
 """
 
+_FURTHER_STRATEGIES = {
+    "momentum": MOMENTUM_WEIGHTS,
+    "inverse_volatility": INVERSE_VOLATILITY_WEIGHTS,
+    "trend_ensemble": ENSEMBLE_WEIGHTS,
+    "volatility_targeted": VOLATILITY_TARGETED_WEIGHTS,
+}
+_JOINS = (
+    f"JOIN ({sql}) by_{name} USING (ticker, date)" for name, sql in _FURTHER_STRATEGIES.items()
+)
+_ALL_WEIGHTS = {
+    "trend": "trend_weight",
+    "equal_weight": "equal_weight",
+    **{name: f"by_{name}.target_weight" for name in _FURTHER_STRATEGIES},
+}
+_SIDE_BY_SIDE = f"""(
+    SELECT ticker, date, {", ".join(f"{weight} AS {name}" for name, weight in _ALL_WEIGHTS.items())}
+    FROM ({BASELINE_WEIGHTS}) {" ".join(_JOINS)})"""
+METRICS_BY_STRATEGY = f"""
+{_panel_ledger({name: name for name in _ALL_WEIGHTS}, _SIDE_BY_SIDE)}
+SELECT run AS strategy, {metric_list("cagr_pct", "volatility_pct", "sharpe", "sortino")},
+       {metric_list("max_drawdown_pct", "avg_turnover_pct")}
+FROM ledger GROUP BY run
+"""
+
 BUY_AND_HOLD_RESULTS = f"""
 {_panel_ledger({"hold": equal_parts("close > 0")}, trades="date = min(date) OVER ()")}
 SELECT {_DAILY_RESULTS} FROM ledger

@@ -111,6 +111,11 @@ _METRICS = {
     "total_return_pct": "100 * (arg_max(cumulative_net, date) - 1)",
     "volatility_pct": "100 * sqrt(252) * coalesce(stddev_samp(net_ret), 0)",
     "sharpe": "coalesce(sqrt(252) * avg(net_ret) / nullif(stddev_samp(net_ret), 0), 0)",
+    "sortino": (
+        "sqrt(252) * avg(net_ret) / sqrt(sum(net_ret * net_ret) FILTER (net_ret < 0) / count(*))"
+    ),
+    "cagr_pct": """if(arg_max(equity, date) > 0,
+                      100 * (pow(arg_max(cumulative_net, date), 252 / count(*)) - 1), NULL)""",
     "avg_turnover_pct": "100 * avg(turnover)",
     "max_drawdown_pct": "100 * min(drawdown)",
     "total_cost": "sum(cost)",

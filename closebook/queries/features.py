@@ -28,10 +28,13 @@ def new_feature_table(spark: SparkSession, data_dir: str) -> str:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: each bar with five features known before its own close."""
-    return store_features(spark, input_path(data_dir, "daily_bars"), scratch_folder(spark, "features"))
+    panel_path = input_path(data_dir, "daily_bars")
+    return store_features(spark, panel_path, scratch_folder(spark, "features"))
 
 
-def explore_ticker_features(spark: SparkSession, data_dir: str, ticker: str = BENCHMARK) -> DataFrame:
+def explore_ticker_features(
+    spark: SparkSession, data_dir: str, ticker: str = BENCHMARK
+) -> DataFrame:
     """One asset's price, return, risk and trend series, for inspection."""
     return read_ticker_features(spark, new_feature_table(spark, data_dir), ticker)
 
@@ -45,10 +48,26 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """The start of every history, where the features are still warming up."""
-    opening = first_rows(load_closes(spark, data_dir), count).withColumns(features.standard_features())
+    opening = first_rows(load_closes(spark, data_dir), count)
+    opening = opening.withColumns(features.standard_features())
     return opening.select("ticker", "row_no", "date", "close", "return_1d", "volatility_20d")
 
 
+def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close's log return over 1, 5 and 20 rows, before the delay that makes it tradable."""
+    return features.with_log_returns(load_closes(spark, data_dir))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deviation of the 20 daily returns that end at each close, undelayed."""
+    return features.with_volatility(load_closes(spark, data_dir))
+
+
+def sma_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-row over the 200-row average that end at each close, undelayed."""
+    return features.with_trend_ratio(load_closes(spark, data_dir))
+
+
 def indicator_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undelayed indicators at four lookbacks, as raw material for new features."""
     return features.indicators(load_closes(spark, data_dir))

@@ -35,6 +35,25 @@ SELECT ticker, (row_number() OVER ({BY_TICKER}))::INT AS row_no, date, close, re
 FROM {FEATURES} QUALIFY row_no <= 25
 """
 
+LOG_RETURNS = f"""
+SELECT ticker, date, close, {log_ratio(0, 1)} AS return_1d, {log_ratio(0, 5)} AS return_5d,
+       {log_ratio(0, 20)} AS return_20d
+FROM {BARS}
+"""
+
+VOLATILITIES = f"""
+SELECT ticker, date, close, return_1d,
+       {trailing("stddev_samp", "return_1d", 20, 0)} AS volatility_20d
+FROM ({LOG_RETURNS})
+"""
+
+TREND_RATIOS = f"""
+SELECT ticker, date, close,
+       {trailing("avg", "close", 20, 0)} / nullif({trailing("avg", "close", 200, 0)}, 0)
+           AS sma_ratio_20_200
+FROM {BARS}
+"""
+
 INDICATORS = " UNION ALL ".join(
     f"""SELECT ticker, date, {n} AS lookback, {log_ratio(0, n)} AS log_return,
                {trailing("stddev_samp", "step", n, 0)} AS volatility,

@@ -33,7 +33,8 @@ def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample ranges that should hold four returns in five, and their medians."""
-    return predict_quantiles(_samples(spark, data_dir)).select(*BAR_KEY, "n_train", "label", *LEVELS)
+    predicted = predict_quantiles(_samples(spark, data_dir))
+    return predicted.select(*BAR_KEY, "n_train", "label", *LEVELS)
 
 
 def train_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators import deliveries
+from closebook.operators import deliveries, quality
 from closebook.operators.panel import clean_bars
 from closebook.plans.ingestion import ingest, ingest_downloads, validate_deliveries
 from closebook.plans.panel import merge_deliveries
-from closebook.schemas import BAR_KEY
+from closebook.schemas import BAR_COLUMNS, BAR_KEY
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.table import Table
 
 
+def scan_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingestion starts from: all landed versions of the universe's bars, by local day."""
+    universe = load(spark, data_dir, "universe")
+    landed = deliveries.in_universe(_in_date_range(spark, data_dir), universe)
+    return landed.select("bar_id", *BAR_COLUMNS)
+
+
 def ingest_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean daily panel of the configured universe, as the ingestion job stores it."""
     landing, universe = input_path(data_dir, "vendor_bars"), load(spark, data_dir, "universe")
@@ -36,10 +43,14 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured tickers without a delivery in the date range, which are often typing errors."""
-    delivered = deliveries.dated_deliveries(
-        load(spark, data_dir, "vendor_bars"), deliveries.HISTORY_START, deliveries.HISTORY_END
-    )
-    return deliveries.tickers_without_data(load(spark, data_dir, "universe"), delivered)
+    universe = load(spark, data_dir, "universe")
+    return deliveries.tickers_without_data(universe, _in_date_range(spark, data_dir))
+
+
+def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each ingested history is carried forward and was never a real quote."""
+    versions = deliveries.latest_versions(_in_date_range(spark, data_dir))
+    return quality.count_fills(deliveries.in_universe(versions, load(spark, data_dir, "universe")))
 
 
 def validate_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +68,8 @@ def conflicting_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many tickers and ticker-days the feed covers, without a distinct shuffle."""
     return deliveries.estimate_coverage(load(spark, data_dir, "vendor_bars"))
+
+
+def _in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = load(spark, data_dir, "vendor_bars")
+    return deliveries.dated_deliveries(landed, deliveries.HISTORY_START, deliveries.HISTORY_END)

@@ -13,6 +13,11 @@ from closebook.schemas import VENDOR_FIELDS
 
 _IN_RANGE = "date >= DATE '2015-01-01' AND date < DATE '2024-01-01'"
 
+LANDED_BARS = f"""
+SELECT bar_id, ticker, {leading_date("bar_time")} AS date, {", ".join(VALUES)} FROM vendor_bars
+WHERE {_IN_RANGE} AND ticker IN (SELECT ticker FROM universe)
+"""
+
 CLEAN_PANEL = f"""
 SELECT ticker, date, {", ".join(f"last_value({c} IGNORE NULLS) OVER recent AS {c}" for c in VALUES)}
 FROM {NEWEST_DELIVERIES}
@@ -20,6 +25,14 @@ WHERE {_IN_RANGE} AND ticker IN (SELECT ticker FROM universe)
 WINDOW recent AS ({BY_TICKER} ROWS 5 PRECEDING)
 """
 
+FILL_COUNTS = " UNION ALL ".join(
+    f"""SELECT ticker, '{name}' AS column_name, count(d.{name}) AS n_delivered,
+               count(p.{name}) - count(d.{name}) AS n_filled,
+               count(*) - count(p.{name}) AS n_missing
+        FROM ({CLEAN_PANEL}) p JOIN {NEWEST_DELIVERIES} d USING (ticker, date) GROUP BY ticker"""
+    for name in VALUES
+)
+
 _CELLS = ", ".join(f"fields[list_position(header, '{f}')] AS {c}" for c, f in VENDOR_FIELDS.items())
 _DECIMALS = ", ".join(
     rf"if(regexp_full_match({c}, '-?[0-9]+(\.[0-9]+)?'), {c}, NULL)::DOUBLE AS {c}" for c in PRICES

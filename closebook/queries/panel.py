@@ -27,6 +27,11 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.count_missing(load(spark, data_dir, "daily_bars"))
 
 
+def ffill_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with up to five missing cells of each gap filled from the last known value."""
+    return panel.fill_short_gaps(panel.clean_bars(load(spark, data_dir, "daily_bars")))
+
+
 def align_calendar_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's latest close on every date, so that holdings can always be valued."""
     return panel.align_to_calendar(load(spark, data_dir, "daily_bars"))
@@ -75,6 +80,12 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outliers(load_closes(spark, data_dir))
 
 
+def price_adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and large payouts, which features and backtests on raw closes take for real moves."""
+    prices = load(spark, data_dir, "daily_bars").select("ticker", "date", "close", "adj_close")
+    return quality.adjustment_events(panel.clean_bars(prices))
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's median and tails of daily returns, for setting limits on price moves."""
     return quality.return_quantiles(load_closes(spark, data_dir))

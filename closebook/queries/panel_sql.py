@@ -1,6 +1,14 @@
 """DuckDB statements of the results of :mod:`closebook.queries.panel`."""
 
-from closebook.queries.common_sql import BARS, BY_TICKER, CALENDAR, PRICES, log_ratio, trailing
+from closebook.queries.common_sql import (
+    BARS,
+    BY_TICKER,
+    CALENDAR,
+    PRICES,
+    VALUES,
+    log_ratio,
+    trailing,
+)
 
 SUMMARY = """
 SELECT count(DISTINCT ticker) AS n_assets,
@@ -16,6 +24,12 @@ MISSING_CELLS = " UNION ALL ".join(
     for name in ("ticker", "date", *PRICES, "volume")
 )
 
+_NEAREST = {c: ", ".join(f"lag({c}, {n}) OVER earlier" for n in range(6)) for c in VALUES}
+FILLED_PANEL = f"""
+SELECT ticker, date, {", ".join(f"coalesce({cells}) AS {c}" for c, cells in _NEAREST.items())}
+FROM {BARS} WINDOW earlier AS ({BY_TICKER})
+"""
+
 _GRID = f"""(
     FROM (SELECT ticker, min(date) AS first_date, max(date) AS last_date
           FROM daily_bars GROUP BY ticker)
@@ -82,3 +96,12 @@ FROM (SELECT *, {trailing("avg", "log_return", 20, 1)} AS m,
       FROM (SELECT *, {log_ratio(0, 1)} AS log_return FROM {BARS}))
 WHERE close <= 0 OR abs(z_score) > 5
 """
+
+ADJUSTMENT_EVENTS = f"""
+SELECT ticker, date, lag(date) OVER earlier AS previous_date,
+       close / lag(close) OVER earlier - 1 AS quoted_return,
+       adj_close / lag(adj_close) OVER earlier - 1 AS adjusted_return,
+       (1 + adjusted_return) / (1 + quoted_return) AS factor
+FROM {BARS} WHERE close > 0 AND adj_close > 0
+WINDOW earlier AS ({BY_TICKER}) QUALIFY abs(ln(factor)) > 0.05
+"""

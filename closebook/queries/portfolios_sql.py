@@ -1,7 +1,11 @@
 """DuckDB statements of the results of :mod:`closebook.queries.portfolios`."""
 
 from closebook.queries.common_sql import BARS, CALENDAR, WEIGHTS, ledger_of, metric_list
-from closebook.queries.weights_sql import CONSTRAINED_WEIGHTS
+from closebook.queries.weights_sql import (
+    CONSTRAINED_WEIGHTS,
+    SMOOTHED_WEIGHTS,
+    TURNOVER_CAPPED_WEIGHTS,
+)
 
 
 def _portfolio_ledger(weights: str = WEIGHTS) -> str:
@@ -62,6 +66,17 @@ SELECT run AS portfolio_id, date, traded AS traded_value, cost,
 FROM ledger
 """
 
+HELD_EXPOSURES = f"""
+{_HOLDINGS}
+SELECT portfolio_id, date, count(*) FILTER (is_held) AS n_positions,
+       sum(abs(shares * price)) / worth AS gross_exposure,
+       sum(shares * price) / worth AS net_exposure, cash / worth AS cash_share
+FROM holdings
+JOIN (SELECT run AS portfolio_id, date, cash, if(equity > 0, equity, NULL) AS worth FROM ledger)
+    USING (portfolio_id, date)
+GROUP BY portfolio_id, date, cash, worth
+"""
+
 PROFITS = f"""
 {_HOLDINGS}
 SELECT portfolio_id, ticker, coalesce(sum(old_shares * move), 0) AS gross_profit,
@@ -78,6 +93,10 @@ FROM ledger
 
 METRICS_UNDER_CONSTRAINTS = _metrics_by_variant(constrained=CONSTRAINED_WEIGHTS)
 
+METRICS_UNDER_TURNOVER_CONTROL = _metrics_by_variant(
+    smoothed=SMOOTHED_WEIGHTS, capped=TURNOVER_CAPPED_WEIGHTS
+)
+
 _TRADE_DATES = f"""(
     SELECT signal_name AS run, c.date, max(s.date) AS score_date
     FROM (SELECT DISTINCT signal_name, date FROM signal_scores) s

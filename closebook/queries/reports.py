@@ -22,8 +22,10 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's daily return and growth, and how far it stands below its peak."""
-    return curves.with_drawdown(_curves(spark, data_dir), ARCHIVED_RUN).selectExpr(
-        "run_id", "date", "net_ret", "cumulative_net", "peak_equity / initial_capital AS peak", "drawdown"
+    return (
+        curves.with_drawdown(_curves(spark, data_dir), ARCHIVED_RUN)
+        .selectExpr("*", "peak_equity / initial_capital AS peak")
+        .select("run_id", "date", "net_ret", "cumulative_net", "peak", "drawdown")
     )
 
 

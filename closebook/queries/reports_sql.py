@@ -22,13 +22,8 @@ FROM curves GROUP BY ALL
 
 PERFORMANCE_REPORT = f"""
 {_CURVES}
-SELECT run_id, strategy,
-       if(arg_max(equity, date) > 0,
-          100 * (pow(arg_max(cumulative_net, date), 252 / count(*)) - 1), NULL) AS cagr_pct,
-       sqrt(252) * avg(net_ret) / sqrt(sum(net_ret * net_ret) FILTER (net_ret < 0) / count(*))
-           AS sortino,
-       100 * min(drawdown) AS max_drawdown_pct, 100 * max(net_ret) AS best_day_pct,
-       100 * min(net_ret) AS worst_day_pct
+SELECT run_id, strategy, {metric_list("cagr_pct", "sortino", "max_drawdown_pct")},
+       100 * max(net_ret) AS best_day_pct, 100 * min(net_ret) AS worst_day_pct
 FROM curves GROUP BY ALL
 """
 

@@ -13,9 +13,7 @@ from closebook.sources.scratch import materialize
 def baseline_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the equal-weight and trend strategies hold on each date, and why."""
     trends = feature_panel(load(spark, data_dir, "daily_bars"), "sma_ratio_20_200")
-    return strategies.with_baseline_weights(trends).select(
-        *BAR_KEY, "is_eligible", "is_bullish", "n_eligible", "n_bullish", "equal_weight", "trend_weight"
-    )
+    return strategies.with_baseline_weights(trends).drop("close", "sma_ratio_20_200")
 
 
 def momentum_12_1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,8 @@ def scores_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scores would leak if they were used by their date, not by their publication."""
-    return scores.timing_audit(load(spark, data_dir, "signal_scores"), load(spark, data_dir, "daily_bars"))
+    published = load(spark, data_dir, "signal_scores")
+    return scores.timing_audit(published, load(spark, data_dir, "daily_bars"))
 
 
 def signal_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +63,5 @@ def signal_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.score_outcomes(load(spark, data_dir, "signal_scores"), load_closes(spark, data_dir))
+    published = load(spark, data_dir, "signal_scores")
+    return scores.score_outcomes(published, load_closes(spark, data_dir))

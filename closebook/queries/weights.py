@@ -75,4 +75,5 @@ def _as_weight(rows: DataFrame) -> DataFrame:
 
 
 def _latest_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.recent_returns(load(spark, data_dir, "target_weights"), load(spark, data_dir, "daily_bars"))
+    named = load(spark, data_dir, "target_weights")
+    return risk.recent_returns(named, load(spark, data_dir, "daily_bars"))

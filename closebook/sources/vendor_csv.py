@@ -72,7 +72,8 @@ def parsed_bars(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines among :func:`split_lines`' rows that hold no bar."""
-    return lines.where("reason IS NOT NULL").select("file_id", "line_no", "ticker", "reason", "line")
+    rejected = lines.where("reason IS NOT NULL")
+    return rejected.select("file_id", "line_no", "ticker", "reason", "line")
 
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:

@@ -63,6 +63,7 @@ class FeedHealth(StreamingJob):
             F.isnull(finite("close")).alias("lacks_close"),
         )
         added = self.seen.upsert(facts.distinct())
+        age = F.datediff("fetch_date", "date")
         counts = (
             touched_by(self.seen.read(), added, _HOUR)
             .groupBy(*_HOUR)
@@ -71,7 +72,7 @@ class FeedHealth(StreamingJob):
                 F.count_distinct("ticker").alias("n_tickers"),
                 F.count_if(F.isnull("date")).alias("n_undated"),
                 F.count_if("lacks_close").alias("n_missing_close"),
-                F.count_if(F.datediff("fetch_date", "date") > self.backfill_days).alias("n_backfilled"),
+                F.count_if(age > self.backfill_days).alias("n_backfilled"),
             )
         )
         self.output.upsert(counts)

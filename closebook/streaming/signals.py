@@ -73,17 +73,17 @@ class NextSessionWeights(StreamingJob):
             f"aggregate(slice(recent.close, 1, {n}), 0d, (total, close) -> total + close) / {n}"
             for n in (self.short, self.long)
         )
+        ratio = f"if(size(recent) = {self.long}, try_divide({short}, {long}), NULL)"
         return (
             closes.groupBy("ticker")
             .agg(F.max("date").alias("last_date"), recent.alias("recent"))
-            .selectExpr(
-                "*", f"if(size(recent) = {self.long}, try_divide({short}, {long}), NULL) AS sma_ratio"
-            )
+            .withColumn("sma_ratio", F.expr(ratio))
         )
 
     def _weights(self, trends: DataFrame) -> DataFrame:
         age = F.datediff(trends.agg(F.max("last_date")).scalar(), "last_date")
-        flagged = trends.withColumn("is_held", is_bullish(F.col("sma_ratio")) & (age <= self.max_age_days))
+        is_held = is_bullish(F.col("sma_ratio")) & (age <= self.max_age_days)
+        flagged = trends.withColumn("is_held", is_held)
         n_held = flagged.agg(F.count_if("is_held")).scalar()
         weight = F.when(F.col("is_held"), F.try_divide(F.lit(1.0), n_held)).otherwise(0.0)
         return flagged.withColumn("target_weight", weight).drop("is_held")

@@ -122,7 +122,8 @@ def _target_weights(chance: random.Random) -> Iterator[tuple]:
         for step in range(chance.randint(10, 40)):
             date = start + datetime.timedelta(days=step * stride)
             for ticker in chance.sample(tickers, chance.randint(1, len(tickers))):
-                weight = chance.choice([0, 0.005, 0.01, 0.25, 0.6, round(chance.gauss(0.1, 0.2), 3)])
+                usual = round(chance.gauss(0.1, 0.2), 3)
+                weight = chance.choice([0, 0.005, 0.01, 0.25, 0.6, usual])
                 yield portfolio_id, date, ticker, _spoiled(chance, weight, 0.05)
     # This one is ruined by leverage and trades on with negative value.
     for n in range(255, 470, 5):

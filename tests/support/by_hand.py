@@ -29,7 +29,8 @@ def keep_books(
 def hold_equally(panel: pd.DataFrame, flag: pd.Series, start: pd.Timestamp) -> pd.DataFrame:
     """The books of holding the flagged rows of each date in equal parts, from ``start`` on."""
     weight = flag / flag.groupby(panel.date).transform("sum")
-    wide = panel.assign(weight=weight).pivot(index="date", columns="ticker", values=["close", "weight"])
+    long = panel.assign(weight=weight)
+    wide = long.pivot(index="date", columns="ticker", values=["close", "weight"])
     return keep_books(wide["close"], wide["weight"].loc[start:])
 
 

@@ -28,7 +28,8 @@ def assert_same_rows(
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
-    for name, left, right in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
         if pa.types.is_nested(left.type):
             assert left.to_pylist() == right.to_pylist(), name
             continue

@@ -62,7 +62,9 @@ def bar(ticker: str, number: int, close: float | None) -> tuple:
     return (ticker, day(number), *[close] * 5, 100)
 
 
-def delivery(bar_id: int, ticker: str, when: int | str | None, close: float, hour: int = 0) -> tuple:
+def delivery(
+    bar_id: int, ticker: str, when: int | str | None, close: float | None, hour: int = 0
+) -> tuple:
     """A row of ``vendor_bars`` for a day number or a raw time stamp, fetched at ``hour``."""
     bar_time = str(day(when)) if isinstance(when, int) else when
     return (bar_id, ticker, bar_time, *[close] * 5, 100, at(day(500), hour))

@@ -25,7 +25,8 @@ from tests.support.tables import closes, day, delivery, write
 
 
 def test_baselines_share_the_portfolio_among_their_picks(spark):
-    ratios = closes(spark, A=[1.1], B=[1.0], C=[0.9], D=[None]).toDF("ticker", "date", "sma_ratio_20_200")
+    panel = closes(spark, A=[1.1], B=[1.0], C=[0.9], D=[None])
+    ratios = panel.withColumnRenamed("close", "sma_ratio_20_200")
     assert column(equal_weight(ratios), "target_weight", "ticker") == [1 / 3, 1 / 3, 1 / 3, 0]
     assert column(trend_following(ratios), "target_weight", "ticker") == [1, 0, 0, 0]
 
@@ -59,8 +60,8 @@ def test_all_strategies_run_together_and_a_rerun_replaces_only_its_own(
     assert_same_rows(store.read().where("strategy != 'trend'"), first.where("strategy != 'trend'"))
 
 
-def test_where_and_how_often_backtests_stop_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    inputs = [load(spark, awkward_dir, name) for name in ("portfolios", "target_weights", "daily_bars")]
+def test_where_backtests_stop_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    inputs = [load(spark, awkward_dir, n) for n in ("portfolios", "target_weights", "daily_bars")]
     advance_portfolios(*inputs, str(tmp_path), through=day(262))
 
     def fail_on_state(table, rows, store=Table.upsert):
@@ -84,7 +85,7 @@ def config(tmp_path):
     return ResearchConfig(str(tmp_path / "landing"), str(tmp_path / "out"), tickers=["A"])
 
 
-def test_a_restart_reuses_finished_stages_until_their_input_changes(spark, config, tmp_path, monkeypatch):
+def test_finished_stages_are_reused_until_their_input_changes(spark, config, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 
@@ -107,7 +108,9 @@ def test_a_restart_reuses_finished_stages_until_their_input_changes(spark, confi
     assert written() == ["2", "2", "3"]
 
 
-def test_stages_run_alone_from_the_command_line(spark, config, tmp_path, capsys, caplog, monkeypatch):
+def test_stages_run_alone_from_the_command_line(
+    spark, config, tmp_path, capsys, caplog, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     caplog.set_level(logging.INFO, "closebook")
     path = tmp_path / "study.json"

@@ -61,7 +61,8 @@ def test_each_training_window_is_fitted_on_its_own_samples(spark, data_dir):
         for months in (12, 3, 6, None)
         for _, rows in scored(ridge_forecasts(panel, months=months)).groupby("quarter")
     ]
-    actual = in_order(forecasts.train_window_sensitivity(spark, data_dir), "train_window", "test_start")
+    errors = forecasts.train_window_sensitivity(spark, data_dir)
+    actual = in_order(errors, "train_window", "test_start")
     np.testing.assert_allclose(actual[["n_train", "n_test", "mse", "baseline_mse"]], expected)
 
 
@@ -70,13 +71,18 @@ def test_each_ablation_is_fitted_without_its_feature(spark, data_dir):
     assert sorted(row.dropped for row in actual) == sorted(["none", *FEATURE_COLUMNS])
     for dropped, *scores in actual:
         rows = scored(ridge_forecasts(panel, [name for name in FEATURE_COLUMNS if name != dropped]))
-        assert scores == pytest.approx([len(rows), squared_error(rows), rows.prediction.corr(rows.label)])
+        correlation = rows.prediction.corr(rows.label)
+        assert scores == pytest.approx([len(rows), squared_error(rows), correlation])
 
 
 def test_forecast_and_baselines_are_traded_over_the_same_dates(spark, data_dir):
     panel = ridge_forecasts(labelled_panel(data_dir))
     start, ratio = panel.date[panel.prediction.notna()].min(), panel.sma_ratio_20_200
-    flags = {"equal_weight": ratio.notna(), "forecast": panel.prediction > 0, "trend": ratio > 1 + 1e-12}
+    flags = {
+        "equal_weight": ratio.notna(),
+        "forecast": panel.prediction > 0,
+        "trend": ratio > 1 + 1e-12,
+    }
     actual = sorted(forecasts.forecast_strategy_vs_baselines(spark, data_dir).collect())
     for row, (name, flag) in zip(actual, flags.items(), strict=True):
         books = hold_equally(panel, flag, start)
@@ -153,7 +159,10 @@ def test_each_quarter_trades_the_model_with_the_best_earlier_record(spark, data_
     }
     first, *quarters = sorted(panel.quarter[predictions["all"].notna()].unique())
     paper = {name: hold_equally(panel, p > 0, first).net_ret for name, p in predictions.items()}
-    winners = {q: max((sharpe(r[r.index < q]), name) for name, r in paper.items()) for q in quarters}
+    winners = {
+        quarter: max((sharpe(r[r.index < quarter]), name) for name, r in paper.items())
+        for quarter in quarters
+    }
     picks = sum((panel.quarter == q) & (predictions[name] > 0) for q, (_, name) in winners.items())
     books = hold_equally(panel, picks, quarters[0])
 

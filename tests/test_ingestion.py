@@ -21,8 +21,9 @@ def test_ingestion_stacks_tickers_whose_files_lack_columns(spark, tmp_path, capl
     schema = "bar_id bigint, ticker string, bar_time string, close double, fetched_at timestamp_ntz"
     rows = [(n, ("AAA", "BBB")[n % 2], str(day(n // 2)), 100.0 + n, at(day(9))) for n in range(8)]
     landing = write(tmp_path / "landing.parquet", schema, rows)
+    tickers, panel_path = ["AAA", "BBB", "CCC"], str(tmp_path / "panel")
     with caplog.at_level(logging.INFO, "closebook"):
-        result = ingest(spark, landing, ["AAA", "BBB", "CCC"], str(tmp_path / "panel"), day(0), day(3))
+        result = ingest(spark, landing, tickers, panel_path, start=day(0), end=day(3))
 
     assert tuple(result.summary.first()) == (2, ["AAA", "BBB"], day(0), day(2), 6, 6)
     assert dict(result.missing_values.collect())["adj_close"] == 6
@@ -77,7 +78,8 @@ def test_frames_saved_by_pandas_keep_their_local_day(spark, tmp_path):
     for name, saved in frames.items():
         saved.to_parquet(tmp_path / name)
     panel = union_bars(
-        normalize_bars(spark.read.parquet(str(tmp_path / name)), name, "Asia/Tokyo") for name in frames
+        normalize_bars(spark.read.parquet(str(tmp_path / name)), name, "Asia/Tokyo")
+        for name in frames
     )
     assert set(column(panel, "date")) == {datetime.date(2024, 1, 2)}
     assert sorted(panel.select("ticker", "close", "adj_close", "volume").collect()) == [
@@ -92,7 +94,8 @@ def test_every_bar_is_either_accepted_or_quarantined_unchanged(spark, awkward_di
     bars = load(spark, awkward_dir, "vendor_bars")
     result = validate_deliveries(bars, load(spark, awkward_dir, "universe"), str(tmp_path))
     assert not result.accepted.isEmpty() and not result.quarantined.isEmpty()
-    assert_same_rows(result.accepted.union(result.quarantined.drop("broken_rules")), bars.distinct())
+    both = result.accepted.union(result.quarantined.drop("broken_rules"))
+    assert_same_rows(both, bars.distinct())
 
 
 def test_merging_writes_only_changes_and_only_once(spark, tmp_path):

@@ -35,7 +35,10 @@ def test_ranks_count_ties_whether_or_not_a_group_is_split(spark, max_sort_rows):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(portfolio_trades, portfolios_sql.TRADES), (signal_quintile_returns, signals_sql.QUINTILE_RETURNS)],
+    [
+        (portfolio_trades, portfolios_sql.TRADES),
+        (signal_quintile_returns, signals_sql.QUINTILE_RETURNS),
+    ],
     ids=["latest bar", "next bar"],
 )
 def test_busy_tickers_cut_into_slices_find_the_same_bars(
@@ -60,7 +63,8 @@ def test_a_grid_built_in_shards_is_whole(spark, awkward_dir):
 
 
 def test_a_covariance_matrix_built_in_tiles_is_whole(spark, awkward_dir):
-    assets = risk.recent_returns(*(load(spark, awkward_dir, n) for n in ("target_weights", "daily_bars")))
+    bars = load(spark, awkward_dir, "daily_bars")
+    assets = risk.recent_returns(load_weights(spark, awkward_dir), bars)
     tiled = risk.covariances(assets, max_tile_assets=2)
     assert_same_rows(tiled, run_sql(awkward_dir, weights_sql.COVARIANCES))
 

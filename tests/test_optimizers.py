@@ -73,6 +73,7 @@ def test_assets_outside_the_shortlist_are_brought_in(spark, solver, check):
     returns = np.random.default_rng(0).normal(0, 0.05, (120, 60))
     tickers = [f"T{n:03d}" for n in range(120)]
     assets = pa.table({"portfolio_id": [1] * 120, "ticker": tickers, "returns": list(returns)})
-    result = optimize(spark.createDataFrame(assets), solver, shortlist=10).orderBy("ticker").toPandas()
+    optimal = optimize(spark.createDataFrame(assets), solver, shortlist=10)
+    result = optimal.orderBy("ticker").toPandas()
     assert set(np.flatnonzero(result.weight)) - set(returns.mean(axis=1).argsort()[-10:])
     check(returns, result.weight.to_numpy(), result.objective[0])

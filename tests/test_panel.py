@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebook.operators.panel import align_to_calendar, clean_bars, pivot_wide, rebase
+from closebook.operators.quality import adjustment_events
 from closebook.plans.panel import store_coverage, store_research_panel, store_sorted
 from closebook.queries.common_sql import BARS, DELIVERIES, log_ratio
 from closebook.queries.ingestion import approx_feed_coverage
@@ -21,7 +22,9 @@ def test_repeats_count_once_and_non_finite_numbers_are_missing(spark):
     assert column(clean_bars(panel), "close") == [1.0, None, None]
 
 
-@pytest.mark.parametrize("step", [clean_bars, align_to_calendar, lambda bars: pivot_wide(bars, ["A"])])
+@pytest.mark.parametrize(
+    "step", [clean_bars, align_to_calendar, lambda bars: pivot_wide(bars, ["A"])]
+)
 @pytest.mark.parametrize("other", [2.0, None])
 def test_conflicting_rows_fail_and_are_named(spark, step, other):
     with pytest.raises(Exception, match="Conflicting rows: ticker A, date 2022-01-03"):
@@ -30,8 +33,9 @@ def test_conflicting_rows_fail_and_are_named(spark, step, other):
 
 def test_a_value_in_another_column_is_a_conflict(spark):
     rows = [("A", day(0), 1.0, None), ("A", day(0), None, 1.0)]
+    bars = frame(spark, "ticker string, date date, open double, close double", rows)
     with pytest.raises(Exception, match="Conflicting rows"):
-        clean_bars(frame(spark, "ticker string, date date, open double, close double", rows)).collect()
+        clean_bars(bars).collect()
 
 
 def test_a_late_listing_has_no_base(spark):
@@ -68,6 +72,13 @@ def test_short_and_thin_histories_are_reported(spark, tmp_path, caplog):
     assert "Short histories: 3" in caplog.text
 
 
+def test_a_split_is_found_across_a_row_without_prices(spark):
+    prices = [(100.0, 50.0), (102.0, 51.0), (None, None), (51.0, 51.0), (25.0, 25.0)]
+    rows = [("A", day(n), *pair) for n, pair in enumerate(prices)]
+    panel = frame(spark, "ticker string, date date, close double, adj_close double", rows)
+    assert adjustment_events(panel).collect() == [("A", day(3), day(1), -0.5, 0, 2)]
+
+
 def test_return_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     statement = f"""
         SELECT date_trunc('month', date)::DATE, list(r ORDER BY r)

@@ -27,14 +27,17 @@ from closebook.queries import (
 from tests.support.compare import assert_same_rows, run_sql
 
 STATED_QUERIES = [
+    (ingestion.scan_universe, ingestion_sql.LANDED_BARS),
     (ingestion.ingest_universe, ingestion_sql.CLEAN_PANEL),
     (ingestion.ingest_vendor_files, ingestion_sql.CSV_BARS),
     (ingestion.upsert_daily_bars, ingestion_sql.MERGED_PANEL),
     (ingestion.missing_tickers, ingestion_sql.TICKERS_WITHOUT_DATA),
+    (ingestion.fill_audit, ingestion_sql.FILL_COUNTS),
     (ingestion.validate_vendor_bars, ingestion_sql.BROKEN_RULES),
     (ingestion.conflicting_bar_keys, ingestion_sql.REPEATED_KEYS),
     (panel.dataset_summary, panel_sql.SUMMARY),
     (panel.missing_value_counts, panel_sql.MISSING_CELLS),
+    (panel.ffill_bounded, panel_sql.FILLED_PANEL),
     (panel.align_calendar_prices, panel_sql.ALIGNED_PRICES),
     (panel.rebase_prices, panel_sql.REBASED_PRICES),
     (panel.pivot_close_matrix, panel_sql.CLOSE_MATRIX),
@@ -44,10 +47,14 @@ STATED_QUERIES = [
     (panel.long_gap_report, panel_sql.LONG_GAPS),
     (panel.stale_price_runs, panel_sql.STALE_RUNS),
     (panel.return_outliers, panel_sql.OUTLIERS),
+    (panel.price_adjustment_events, panel_sql.ADJUSTMENT_EVENTS),
     (features.build_features, features_sql.FEATURE_TABLE),
     (features.explore_ticker_features, features_sql.BENCHMARK_FEATURES),
     (features.refresh_features, features_sql.REFRESHED_FEATURES),
     (features.preview_first_rows, features_sql.FIRST_ROWS),
+    (features.log_returns, features_sql.LOG_RETURNS),
+    (features.rolling_volatility, features_sql.VOLATILITIES),
+    (features.sma_ratio, features_sql.TREND_RATIOS),
     (features.indicator_grid, features_sql.INDICATORS),
     (features.volume_features, features_sql.VOLUME_FEATURES),
     (features.cross_sectional_features, features_sql.STANDARDIZED_RETURNS),
@@ -75,6 +82,7 @@ STATED_QUERIES = [
     (backtests.backtest_trend, backtests_sql.TREND_RESULTS),
     (backtests.backtest_equal_weight, backtests_sql.EQUAL_WEIGHT_RESULTS),
     (backtests.research_run_end_to_end, backtests_sql.RESEARCH_SUMMARY),
+    (backtests.strategy_scorecard, backtests_sql.METRICS_BY_STRATEGY),
     (backtests.backtest_buy_and_hold, backtests_sql.BUY_AND_HOLD_RESULTS),
     (backtests.backtest_volatility_targeted, backtests_sql.VOLATILITY_TARGETED_RESULTS),
     (backtests.backtest_rebalance_schedules, backtests_sql.RESULTS_BY_SCHEDULE),
@@ -85,9 +93,11 @@ STATED_QUERIES = [
     (portfolios.portfolio_positions, portfolios_sql.POSITIONS),
     (portfolios.portfolio_trades, portfolios_sql.TRADES),
     (portfolios.gross_and_net_returns, portfolios_sql.GROSS_AND_NET),
+    (portfolios.realized_exposure, portfolios_sql.HELD_EXPOSURES),
     (portfolios.profit_by_ticker, portfolios_sql.PROFITS),
     (portfolios.resume_backtests, portfolios_sql.UNINTERRUPTED_RESULTS),
     (portfolios.constraint_impact, portfolios_sql.METRICS_UNDER_CONSTRAINTS),
+    (portfolios.turnover_control_impact, portfolios_sql.METRICS_UNDER_TURNOVER_CONTROL),
     (portfolios.backtest_signal_scores, portfolios_sql.SIGNAL_RESULTS),
     (reports.run_metrics, reports_sql.HEADLINE_METRICS),
     (reports.performance_report, reports_sql.PERFORMANCE_REPORT),

@@ -51,8 +51,9 @@ def test_upsert_refuses_other_columns(spark, table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     rows = frame(spark, PAIRS, [("a", 1), ("b", 2)])
     table.overwrite(rows, tag="first")
+    stop = F.expr("if(value = 2, raise_error('stopped'), 9)")
     with pytest.raises(Exception, match="stopped"):
-        table.overwrite(rows.withColumn("value", F.expr("if(value = 2, raise_error('stopped'), 9)")))
+        table.overwrite(rows.withColumn("value", stop))
     assert (table.tag(), content(table.read())) == ("first", [("a", 1), ("b", 2)])
 
     table.upsert(frame(spark, PAIRS, [("a", 5)]))

@@ -38,7 +38,8 @@ def test_shuffled_batches_and_stops_give_the_batch_result(
         pq.write_table(rows.take(next(batches)), landing / f"{name}.parquet")
 
     def catch_up():
-        job = job_type(spark, str(tmp_path / "job"), *(load(spark, awkward_dir, n) for n in lookups))
+        tables = (load(spark, awkward_dir, name) for name in lookups)
+        job = job_type(spark, str(tmp_path / "job"), *tables)
         return job.catch_up(stream_as(spark, str(landing), source, files_per_batch=1))
 
     def stop_at_output(after_writing, write=Table._write):
