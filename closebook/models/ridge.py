@@ -49,6 +49,7 @@ class Ridge:
 def fit_ridge(samples: DataFrame, variants: Mapping[str, Ridge] | None = None) -> DataFrame:
     """A model per ``variant`` and ``quarter`` that has enough earlier samples."""
     sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_TERMS, 2))
+    # A few rows per month, however many samples there are.
     months = (
         samples.where("quarter IS NOT NULL")
         .groupBy("quarter", F.trunc("date", "month").alias("month"), "end_quarter")

@@ -42,9 +42,9 @@ _CONCURRENT_FITS = 10
 class Trees:
     """Settings of one boosted model. Returns are mostly noise, so leaves are kept large."""
 
-    n_trees: int = 8
+    n_trees: int = 5
     depth: int = 2
-    step: float = 0.3
+    step: float = 0.5
     min_leaf_share: float = 0.1
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,23 @@ log = logging.getLogger(__name__)
 
 
 def store_features(
-    spark: SparkSession, panel_path: str, features_path: str, tag: str | None = None
+    spark: SparkSession,
+    panel_path: str,
+    features_path: str,
+    columns: Sequence[str] = (),
+    tag: str | None = None,
 ) -> DataFrame:
-    """Replace the stored feature table with the features of the stored panel."""
-    panel = clean_bars(read_stored(spark, panel_path, made_by="ingestion"))
-    features = Table(spark, features_path).overwrite(with_features(panel), tag)
+    """Replace the stored feature table with the stored panel and its features.
+
+    Naming ``columns`` stores only those beside the key and the close, and computes no others.
+    """
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        kept = {*BAR_KEY, "close", *(columns or rows.columns)}
+        return rows.drop(*(name for name in rows.columns if name not in kept))
+
+    panel = clean_bars(narrowed(read_stored(spark, panel_path, made_by="ingestion")))
+    features = Table(spark, features_path).overwrite(narrowed(with_features(panel)), tag)
     if log.isEnabledFor(logging.INFO):
         log.info("Stored features: %d rows, %d columns", features.count(), len(features.columns))
     return features

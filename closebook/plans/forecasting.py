@@ -27,7 +27,7 @@ LINEAR_CANDIDATES = {
     "ridge_strong": Ridge(penalty=3.0),
     "ridge_recent": Ridge(train_months=6),
 }
-TREE_CANDIDATES = {"stumps": Trees(n_trees=5, depth=1), "trees": Trees(n_trees=5, depth=2)}
+TREE_CANDIDATES = {"stumps": Trees(depth=1), "trees": Trees()}
 
 _SQUARED_ERROR = "pow(prediction - label, 2)"
 

@@ -94,7 +94,7 @@ class ResearchRun:
 
     def build_features(self) -> None:
         """Store the features of the stored panel."""
-        store_features(self.spark, self.panel.path, self.features.path, self._features_tag())
+        store_features(self.spark, self.panel.path, self.features.path, tag=self._features_tag())
 
     def backtest(self) -> None:
         """Store each strategy's daily results on the stored features."""

@@ -1,5 +1,7 @@
 """Queries that backtest strategies on the whole panel, after trading costs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ SCORECARD_METRICS = (
 
 def backtest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily results of holding all assets in an uptrend, rebalanced daily."""
-    return _stored_backtest(spark, data_dir, "trend")
+    return _stored_backtest(spark, data_dir, ["trend"], "sma_ratio_20_200")
 
 
 def backtest_equal_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily results of holding all assets with enough history, rebalanced daily."""
-    return _stored_backtest(spark, data_dir, "equal_weight")
+    return _stored_backtest(spark, data_dir, ["equal_weight"], "sma_ratio_20_200")
 
 
 def research_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All built-in strategies on one page: growth, risk and turnover after the same costs."""
-    daily = _stored_backtest(spark, data_dir, *STRATEGIES)
+    daily = _stored_backtest(spark, data_dir, [*STRATEGIES], "sma_ratio_20_200", "volatility_20d")
     return summarize_runs(daily, ["strategy"], SCORECARD_METRICS)
 
 
@@ -90,6 +92,8 @@ def ensemble_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablate_ensemble(load(spark, data_dir, "daily_bars"))
 
 
-def _stored_backtest(spark: SparkSession, data_dir: str, *strategies: str) -> DataFrame:
-    features_path = new_feature_table(spark, data_dir)
+def _stored_backtest(
+    spark: SparkSession, data_dir: str, strategies: Sequence[str], *features: str
+) -> DataFrame:
+    features_path = new_feature_table(spark, data_dir, *features)
     return run_strategies(spark, features_path, scratch_folder(spark, "results"), strategies).daily

@@ -19,10 +19,10 @@ SIGNALS = ("analyst_tone", "crowd_buzz", "quality_grade", "short_pressure")
 MACRO_SERIES = ("price_index", "jobless_rate", "output_growth", "credit_spread", "freight_index")
 
 
-def new_feature_table(spark: SparkSession, data_dir: str) -> str:
+def new_feature_table(spark: SparkSession, data_dir: str, *columns: str) -> str:
     """Run the feature job on the stored panel, and return the path of its table."""
     path = scratch_folder(spark, "features")
-    store_features(spark, input_path(data_dir, "daily_bars"), path)
+    store_features(spark, input_path(data_dir, "daily_bars"), path, columns)
     return path
 
 
@@ -36,7 +36,7 @@ def explore_ticker_features(
     spark: SparkSession, data_dir: str, ticker: str = BENCHMARK
 ) -> DataFrame:
     """One asset's price, return, risk and trend series, for inspection."""
-    return read_ticker_features(spark, new_feature_table(spark, data_dir), ticker)
+    return read_ticker_features(spark, new_feature_table(spark, data_dir, *FEATURE_COLUMNS), ticker)
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
