@@ -101,16 +101,19 @@ def repair_features(features: DataFrame, changed_bars: DataFrame) -> DataFrame:
 
 def indicators(panel: DataFrame, lookbacks: Sequence[int] = (5, 20, 60, 200)) -> DataFrame:
     """Undelayed return, volatility and moving average, with a row per bar and lookback."""
-    variants = (
-        F.struct(
-            F.lit(n).alias("lookback"),
-            rolling.log_return("close", n).alias("log_return"),
-            rolling.volatility("close", n).alias("volatility"),
-            rolling.moving_average("close", n).alias("moving_average"),
-        )
+    measures = {
+        "log_return": rolling.log_return,
+        "volatility": rolling.volatility,
+        "moving_average": rolling.moving_average,
+    }
+    wide = panel.withColumns(
+        {f"{name}_{n}": measures[name]("close", n) for name in measures for n in lookbacks}
+    )
+    rows = (
+        F.struct(F.lit(n).alias("lookback"), *(F.col(f"{m}_{n}").alias(m) for m in measures))
         for n in lookbacks
     )
-    return panel.withColumn("variants", F.array(*variants)).select(*BAR_KEY, F.inline("variants"))
+    return wide.select(*BAR_KEY, F.inline(F.array(*rows)))
 
 
 def with_volume_features(panel: DataFrame, window: int = 20) -> DataFrame:

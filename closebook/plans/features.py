@@ -12,6 +12,7 @@ from closebook.operators.panel import clean_bars, select_ticker
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS
 from closebook.sources.scratch import materialize
 from closebook.sources.table import Table, read_stored
+from closebook.sources.vendor_frames import normalize_bars
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +26,16 @@ def store_features(
 ) -> DataFrame:
     """Replace the stored feature table with the stored panel and its features.
 
-    Naming ``columns`` stores only those beside the key and the close, and computes no others.
+    The panel may also be a Parquet file that pandas saved with the vendor's column names. Naming
+    ``columns`` stores only those beside the key and the close, and computes no others.
     """
 
     def narrowed(rows: DataFrame) -> DataFrame:
         kept = {*BAR_KEY, "close", *(columns or rows.columns)}
         return rows.drop(*(name for name in rows.columns if name not in kept))
 
-    panel = clean_bars(narrowed(read_stored(spark, panel_path, made_by="ingestion")))
+    bars = normalize_bars(read_stored(spark, panel_path, made_by="ingestion"))
+    panel = clean_bars(narrowed(bars))
     features = Table(spark, features_path).overwrite(narrowed(with_features(panel)), tag)
     if log.isEnabledFor(logging.INFO):
         log.info("Stored features: %d rows, %d columns", features.count(), len(features.columns))

@@ -30,6 +30,10 @@ class Location:
         for index in reversed(range(len(matches))):
             yield matches[index].getPath().getName()
 
+    def size(self, name: str) -> int:
+        """The bytes in all files of the named entry."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def signature(self) -> tuple[int, int, int]:
         """File count, total size and time of the last change, to notice new deliveries."""
         content = self._system.getContentSummary(self._path)

@@ -12,7 +12,8 @@ class ResultStore:
     """Daily results keyed by ``strategy``. Each strategy's rows lie in a folder of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, ["strategy"], partition_by=[_FOLDER], made_by="backtest")
+        key = ["strategy", _FOLDER]
+        self.table = Table(spark, path, key, partition_by=[_FOLDER], made_by="backtest")
 
     def publish(self, results: DataFrame, tag: str | None = None) -> None:
         """Replace all rows of the strategies in ``results`` and leave the others as they are."""

@@ -6,8 +6,9 @@ Every write goes to a new numbered folder, which counts only once its marker fil
     panel/00000002-changes/     rows that replace those with the same key
 
 A merge therefore writes only the changed rows, a job may read the table that it is replacing,
-and nothing is ever deleted. Folders before the latest snapshot are no longer read, so the
-storage's own retention rules may expire them. A table has one writer at a time.
+and nothing is ever deleted. The marker lists the earlier folders that its own builds on; all
+others are no longer read, so the storage's retention rules may expire them. A table has one
+writer at a time.
 """
 
 import json
@@ -24,6 +25,7 @@ from closebook.sources.files import Location
 
 _VERSION_PATTERN = "[0-9]*-{snapshot,changes}"
 _MARKER = "_FINISHED"
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class Table:
     """A table at ``path``.
 
     ``key`` names the non-null columns by which :meth:`upsert` replaces rows, and ``made_by`` the
-    stage to run when the table is missing. After ``max_changes`` merges the table is rewritten
-    as one snapshot, which keeps reads cheap.
+    stage to run when the table is missing. Every ``max_changes`` merges are compacted into one,
+    which keeps reads cheap.
     """
 
     spark: SparkSession
@@ -48,13 +50,10 @@ class Table:
 
     def versions(self) -> list[str]:
         """The folders that make up the table: its latest snapshot, then the later changes."""
-        found = []
         for name in self._location.names_descending(_VERSION_PATTERN):
             if self._location.exists(f"{name}/{_MARKER}"):
-                found.append(name)
-                if name.endswith("snapshot"):
-                    break
-        return found[::-1]
+                return [*self._marker(name)["builds_on"], name]
+        return []
 
     def tag(self) -> str | None:
         """The note that the latest finished write left, by which a restart recognizes it."""
@@ -70,14 +69,13 @@ class Table:
         if not changes:
             return snapshot
         key = self._marker(versions[-1])["key"]
-        newest = changes[0] if len(changes) == 1 else _newest_per_key(changes, key)
         changed_keys = reduce(DataFrame.union, (rows.select(*key) for rows in changes))
         kept = snapshot.join(changed_keys, key, "left_anti")
-        return kept.unionByName(newest).select(*snapshot.columns)
+        return kept.unionByName(_newest_per_key(changes, key)).select(*snapshot.columns)
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace all rows, and return them as stored."""
-        return self._read_version(self._write(rows, "snapshot", tag))
+        return self._read_version(self._write(rows, [], tag))
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace all rows of each key that ``rows`` holds, and return ``rows`` as stored."""
@@ -86,20 +84,34 @@ class Table:
         versions = self.versions()
         if versions and set(rows.columns) != set(self._schema(versions[0]).names):
             raise ValueError(f"Columns {rows.columns} do not match the table at {self.path}.")
-        written = self._write(rows, "changes" if versions else "snapshot", tag)
+        written = self._write(rows, versions, tag)
         if len(versions) >= self.max_changes:
-            self._write(self.read(), "snapshot", tag)
+            self._compact(tag)
         return self._read_version(written)
 
     @cached_property
     def _location(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> str:
+    def _compact(self, tag: str | None) -> None:
+        """Merge the changes into one folder, or into a new snapshot once they rival its size."""
+        snapshot, *changes = self.versions()
+        if sum(map(self._location.size, changes)) > _REWRITE_SHARE * self._location.size(snapshot):
+            self._write(self.read(), [], tag)
+        else:
+            merged = _newest_per_key(list(map(self._read_version, changes)), self.key)
+            self._write(merged, [snapshot], tag)
+
+    def _write(self, rows: DataFrame, builds_on: list[str], tag: str | None) -> str:
         latest = next(self._location.names_descending(_VERSION_PATTERN), "0-")
-        name = f"{int(latest.partition('-')[0]) + 1:08d}-{kind}"
+        name = f"{int(latest.partition('-')[0]) + 1:08d}-{'changes' if builds_on else 'snapshot'}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        marker = {"schema": rows.schema.jsonValue(), "key": list(self.key), "tag": tag}
+        marker = {
+            "builds_on": builds_on,
+            "key": list(self.key),
+            "schema": rows.schema.jsonValue(),
+            "tag": tag,
+        }
         self._location.create_text(f"{name}/{_MARKER}", json.dumps(marker))
         return name
 
@@ -128,7 +140,9 @@ def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> D
     return spark.read.parquet(path)
 
 
-def _newest_per_key(changes: list[DataFrame], key: list[str]) -> DataFrame:
+def _newest_per_key(changes: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(changes) == 1:
+        return changes[0]
     numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes))
     newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
     return (

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "4g",
+            # Many short jobs on small data: favour quick starts over peak speed.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -37,7 +41,7 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 

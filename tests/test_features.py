@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -78,6 +79,15 @@ def test_the_feature_job_names_the_stage_that_it_needs(spark, tmp_path):
         store_features(spark, str(tmp_path / "panel"), str(tmp_path / "features"))
 
 
+def test_the_feature_job_reads_a_panel_that_pandas_saved(spark, tmp_path):
+    dates = pd.date_range(day(0), periods=3)
+    saved = pd.DataFrame({"Date": dates, "Close": [1.0, 2.0, 3.0], "Adj Close": 1.0, "Ticker": "A"})
+    saved.to_parquet(tmp_path / "panel.parquet", index=False)
+    built = store_features(spark, str(tmp_path / "panel.parquet"), str(tmp_path / "features"))
+    last = built.select("date", "ticker", "close", "adj_close", "return_1d").orderBy("date").tail(1)
+    assert last == [(day(2), "A", 3.0, 1.0, pytest.approx(math.log(2)))]
+
+
 def test_a_refresh_equals_a_rebuild_of_the_merged_panel(spark, tmp_path):
     panel, refreshed, rebuilt = (str(tmp_path / name) for name in ("panel", "refreshed", "rebuilt"))
     bars = [bar(ticker, n, 50.0 + n % 7) for ticker in "AB" for n in range(230) if n != 100]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from closebook.queries import (
@@ -118,8 +120,22 @@ STATED_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, running a few at a time because none keeps the cores busy alone."""
+    tests = [item for item in request.session.items if item.module is request.module]
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
 )
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_matches_its_statement(results, data_dir, query, statement):
+    assert_same_rows(results[query].result(), run_sql(data_dir, statement))

@@ -42,6 +42,17 @@ def test_upsert_replaces_all_rows_of_a_key_and_is_compacted_in_time(spark, table
     assert (len(table.versions()), content(table.read())) == (1, expected)
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, table):
+    table.overwrite(spark.range(20_000).selectExpr("string(id) AS name", "id AS value"))
+    for value in (-1, -2, -3):
+        table.upsert(frame(spark, PAIRS, [("0", value), (str(value), value)]))
+
+    assert table.versions() == ["00000001-snapshot", "00000005-changes"]
+    rows = read_stored(spark, table.path)
+    assert content(rows.where("value <= 0")) == [("-1", -1), ("-2", -2), ("-3", -3), ("0", -3)]
+    assert rows.count() == 20_003
+
+
 def test_upsert_refuses_other_columns(spark, table):
     table.overwrite(frame(spark, PAIRS, [("a", 1)]))
     with pytest.raises(ValueError, match="do not match"):
