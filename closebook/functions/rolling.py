@@ -90,8 +90,9 @@ def _blocks(rows: int, delay: int) -> Iterator[tuple[int, int]]:
 
 
 def _log_return(price: str, rows: int, delay: int) -> str:
-    end, start = (_lag(price, n, _BY_TICKER) for n in (delay, delay + rows))
-    return f"if({end} > 0 AND {start} > 0, ln({end} / {start}), NULL)"
+    positive = f"if({price} > 0, {price}, NULL)"
+    end, start = (_lag(positive, n, _BY_TICKER) for n in (delay, delay + rows))
+    return f"ln({end} / {start})"
 
 
 def _mean(value: str, rows: int, delay: int, by: Sequence[str]) -> str:

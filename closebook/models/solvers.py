@@ -10,7 +10,7 @@ _STEPS_PER_VARIABLE = 50
 
 
 class Optimum(NamedTuple):
-    """The best weights, with the test by which any further asset can be judged.
+    """The best weights, with a test for any further asset.
 
     An asset that was left out would improve the result exactly if its returns, weighted by
     ``day_prices``, sum to more than ``hurdle``.

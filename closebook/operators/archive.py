@@ -7,10 +7,11 @@ from closebook.functions.numeric import finite, or_zero
 from closebook.functions.performance import ANNUALIZER, TRADING_DAYS, max_drawdown_pct, sharpe
 from closebook.functions.rolling import history, so_far
 from closebook.operators.curves import MIN_DEVIATION, QUARTER_ROWS, with_drawdown, with_net_returns
-from closebook.operators.joins import calendar_sized, shuffled
+from closebook.operators.joins import calendar_sized, salt_busiest, shuffled
 from closebook.operators.keys import latest_rows
 
 ARCHIVED_RUN = ("run_id",)
+SLICE_RUNS = 100
 
 
 def usable_curves(runs: DataFrame, records: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def usable_curves(runs: DataFrame, records: DataFrame) -> DataFrame:
 def beside_baselines(curves: DataFrame) -> DataFrame:
     """Each run's growth and drawdown beside its baseline's, on every date that either has.
 
-    A curve travels as one row, which the calendar bounds. A baseline that many runs share is
-    then a plain lookup that adaptive execution can split, and not a join that multiplies rows
-    inside one task.
+    A curve travels as one row, which the calendar bounds. The runs that share one baseline are
+    salted into slices, which spreads them over the cluster.
     """
     point = "struct(date, struct(cumulative_net AS growth, drawdown))"
     packed = (
@@ -47,9 +47,10 @@ def beside_baselines(curves: DataFrame) -> DataFrame:
     baselines = packed.selectExpr(
         "run_id AS baseline_run_id", "points AS baseline_points", "worst AS baseline_worst"
     )
+    runs, baselines = salt_busiest(packed, baselines, "baseline_run_id", ARCHIVED_RUN, SLICE_RUNS)
     paired = "map_zip_with(points, baseline_points, (date, own, base) -> struct(own, base))"
     return (
-        packed.join(shuffled(baselines), "baseline_run_id")
+        runs.join(shuffled(baselines), ["baseline_run_id", "slice"])
         .selectExpr("*", f"explode({paired}) AS (date, pair)")
         .selectExpr(
             "run_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import trading_date
 from closebook.functions.numeric import finite
+from closebook.operators.joins import join_by_ticker
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import nullify_non_finite
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
@@ -53,14 +54,19 @@ def dated_deliveries(
     return dated.where("date IS NOT NULL")
 
 
-def in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows whose ticker stands in the universe, exactly as typed."""
-    return rows.join(universe.select("ticker"), "ticker", "left_semi")
+def in_universe(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
+    """The deliveries whose ticker stands in the universe, exactly as typed."""
+    return join_by_ticker(deliveries, universe.select("ticker"), ["bar_id"], "left_semi")
 
 
-def latest_versions(dated: DataFrame) -> DataFrame:
-    """The newest delivery of each ticker and date, whole, with non-finite numbers as null."""
-    return nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, VERSION_ORDER))
+def latest_versions(dated: DataFrame, universe: DataFrame | None = None) -> DataFrame:
+    """The newest delivery of each ticker and date, whole, with non-finite numbers as null.
+
+    A ``universe`` keeps only its tickers. By then no ticker has more rows than dates, so that
+    join needs no salt.
+    """
+    newest = nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, VERSION_ORDER))
+    return newest if universe is None else newest.join(universe, "ticker", "left_semi")
 
 
 def tickers_without_data(universe: DataFrame, bars: DataFrame) -> DataFrame:
@@ -94,8 +100,8 @@ def with_broken_rules(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     listed = universe.select("ticker").distinct().withColumn("is_listed", F.lit(True))
     verdicts = ", ".join(f"if({test}, '{name}', '')" for name, test in VALIDATION_RULES.items())
     return (
-        with_trading_date(deliveries.distinct())
-        .join(listed, "ticker", "left")
+        join_by_ticker(deliveries.distinct(), listed, slice_by=["bar_id"])
+        .transform(with_trading_date)
         .withColumn("price", F.struct(*(finite(name).alias(name) for name in PRICE_COLUMNS)))
         .selectExpr(*deliveries.columns, f"array_remove(array({verdicts}), '') AS broken_rules")
     )

@@ -1,4 +1,4 @@
-"""Joins that several operators share, and the two conditions for broadcasting a side."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from closebook.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 500_000
 SLICE_ROWS = 50_000
 
-_BUSIEST_TICKERS = 10_000
+_BUSIEST_KEYS = 10_000
 
 
 def calendar_sized(rows: DataFrame) -> DataFrame:
@@ -23,20 +23,52 @@ def calendar_sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a materialized table of narrow rows; broadcast it if small, else let it shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else shuffled(rows)
-
-
 def shuffled(rows: DataFrame) -> DataFrame:
-    """Rule out broadcasting a join side that grows with the data.
+    """Rule out broadcasting in a join of two sides that grow with the data.
 
-    Spark judges size by the compressed files, and millions of bars or weights can fit in a few
-    megabytes.
+    Spark estimates size from the compressed files, and millions of bars or weights can fit in a
+    few megabytes.
     """
     return rows.hint("merge")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows; broadcast it if it is small, else shuffle it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else shuffled(rows)
+
+
+def salt_busiest(
+    rows: DataFrame, table: DataFrame, key: str, slice_by: Sequence[str], slice_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``slice`` column to both sides of a lookup, to be matched along with ``key``.
+
+    The ``rows`` of a busy key are cut into slices of about ``slice_rows`` by the ``slice_by``
+    columns, and each slice gets its own copy of that key's part of ``table``. A key that is not
+    among the busiest has less than ``1 / _BUSIEST_KEYS`` of the rows and makes one slice.
+    """
+    demand = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    busiest = F.broadcast(
+        demand.where("_slices > 1").orderBy(F.desc("_slices"), key).limit(_BUSIEST_KEYS)
+    )
+    n_slices = F.coalesce("_slices", F.lit(1))
+    own_slice = F.pmod(F.xxhash64(*slice_by), n_slices)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    return (
+        rows.join(busiest, key, "left").select(*rows.columns, own_slice.alias("slice")),
+        table.join(busiest, key, "left").select(*table.columns, every_slice.alias("slice")),
+    )
+
+
+def join_by_ticker(
+    rows: DataFrame, per_ticker: DataFrame, slice_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Look up each row's ticker: by broadcast if ``per_ticker`` is small, else salted."""
+    if per_ticker.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_ticker), "ticker", how)
+    rows, per_ticker = salt_busiest(rows, per_ticker, "ticker", slice_by, SLICE_ROWS)
+    return rows.join(shuffled(per_ticker), ["ticker", "slice"], how).drop("slice")
+
+
 def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large stored table that share their ``key`` with a row of ``changes``.
 
@@ -62,8 +94,7 @@ def with_date_totals(rows: DataFrame, **totals: Column) -> DataFrame:
 def join_latest_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) -> DataFrame:
     """Attach the values of the ticker's latest bar on or before each row's date.
 
-    The result is partitioned by ``ticker`` and a new column ``slice``, which is the same for
-    rows that agree in the ``slice_by`` columns.
+    The result is partitioned by ``ticker`` and the ``slice`` column of :func:`salt_busiest`.
     """
     return _asof_join(rows, bars, slice_by, F.asc("date"), F.isnull("_bar"))
 
@@ -76,28 +107,14 @@ def join_next_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) ->
 def _asof_join(
     rows: DataFrame, bars: DataFrame, slice_by: Sequence[str], *order: Column
 ) -> DataFrame:
-    """Sort rows in among their ticker's bars, and carry each bar forward in that order.
-
-    A benchmark may stand in most rows, so the busiest tickers are salted into slices that each
-    get a copy of the bars. Every other ticker has less than ``1 / _BUSIEST_TICKERS`` of the rows
-    and makes one slice.
-    """
-    demand = rows.groupBy("ticker").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_slices"))
-    busiest = F.broadcast(demand.orderBy(F.desc("_slices"), "ticker").limit(_BUSIEST_TICKERS))
-    n_slices = F.coalesce("_slices", F.lit(1))
+    """Sort rows in among their ticker's bars, and carry each bar forward in that order."""
     values = F.struct(*(name for name in bars.columns if name not in BAR_KEY)).alias("_bar")
-
-    asking = rows.join(busiest, "ticker", "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*slice_by), n_slices).alias("slice")
-    )
-    offered = bars.join(busiest, "ticker", "left").select(
-        *BAR_KEY, values, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice")
-    )
+    rows, bars = salt_busiest(rows, bars.select(*BAR_KEY, values), "ticker", slice_by, SLICE_ROWS)
     seen = Window.partitionBy("ticker", "slice").orderBy(*order)
     match = F.last("_bar", ignorenulls=True).over(seen.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        asking.unionByName(offered, allowMissingColumns=True)
+        rows.unionByName(bars, allowMissingColumns=True)
         .withColumn("_match", match)
         .where("_bar IS NULL")
-        .select(*asking.columns, "_match.*")
+        .select(*rows.columns, "_match.*")
     )

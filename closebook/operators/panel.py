@@ -46,7 +46,7 @@ def fill_short_gaps(panel: DataFrame, max_rows: int = MAX_FILL_ROWS) -> DataFram
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
     """Every date on which any ticker has a row, numbered from 0 as ``day_no``."""
-    dates = bars.agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    dates = bars.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
     return dates.select(F.posexplode("dates").alias("day_no", "date"))
 
 
@@ -107,7 +107,10 @@ def first_rows(panel: DataFrame, count: int) -> DataFrame:
 
 
 def pivot_wide(bars: DataFrame, tickers: Sequence[str], value: str = "close") -> DataFrame:
-    """A row per calendar date and a column per requested ticker, for charts and exports."""
+    """A row per calendar date and a column per requested ticker, for charts and exports.
+
+    Only the requested tickers' values are read, and conflicts among those fail the job.
+    """
     wanted = clean_bars(bars.where(F.col("ticker").isin(*tickers)).select(*BAR_KEY, value))
     matrix = wanted.groupBy("date").pivot("ticker", list(tickers)).agg(F.max(value))
     return bars.select("date").distinct().join(matrix, "date", "left")

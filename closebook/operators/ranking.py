@@ -20,7 +20,7 @@ def with_ranks(
     - ``below``: the number of rows with a lower value
     - ``through``: the number of rows with a lower or equal value
     - ``sum_through``: the sum of those rows' values
-    - ``size``: the number of rows in the group
+    - ``size`` and ``sum``: the number of rows in the group and the sum of their values
 
     Groups are counted first. If none exceeds ``max_sort_rows`` each is sorted by one task;
     otherwise groups are cut into ranges of values.
@@ -69,6 +69,7 @@ def _rank_by_window(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
         F.count("*").over(through).alias("through"),
         F.sum(value).over(through).alias("sum_through"),
         F.count("*").over(whole).alias("size"),
+        F.sum(value).over(whole).alias("sum"),
     )
     return rows.withColumn(f"{value}_rank", rank)
 
@@ -92,6 +93,7 @@ def _rank_by_range(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
             F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
             F.sum("_n").over(whole).alias("_size"),
+            F.sum("_sum").over(whole).alias("_total"),
         )
     )
     in_range = Window.partitionBy(*group, "_range").orderBy(value)
@@ -101,6 +103,7 @@ def _rank_by_range(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
         through.alias("through"),
         (F.col("_sum_before") + F.sum("_sum").over(in_range)).alias("sum_through"),
         F.col("_size").alias("size"),
+        F.col("_total").alias("sum"),
     )
     placed = levels.join(starts, [*group, "_range"])
     return placed.select(*group, value, rank.alias(f"{value}_rank"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip, finite, or_zero
 from closebook.functions.rolling import history
-from closebook.operators.joins import join_latest_bar, shuffled
+from closebook.operators.joins import join_by_ticker, join_latest_bar, shuffled
 from closebook.operators.keys import unique_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
@@ -112,15 +112,10 @@ def redistribute(weights: DataFrame, cap: float = 0.25) -> DataFrame:
     weights = materialize(weights)
     weight, rank = F.col("target_weight"), F.col("target_weight_rank")
     longs = with_ranks(weights.where(weight > 0).drop("ticker"), SESSION, "target_weight")
-    totals = longs.groupBy(*SESSION).agg(F.sum(weight).alias("total"))
-    left_to_share = F.col("total") - cap * (rank["size"] - rank["through"])
-    factors = (
-        longs.join(totals, list(SESSION), "left")
-        .groupBy(*SESSION)
-        .agg(
-            F.when(F.max(weight) > cap, F.max(left_to_share / rank["sum_through"])).alias("factor"),
-            (F.count("*") * cap <= F.max("total")).alias("all_capped"),
-        )
+    factor = (rank["sum"] - cap * (rank["size"] - rank["through"])) / rank["sum_through"]
+    factors = longs.groupBy(*SESSION).agg(
+        F.when(F.max(weight) > cap, F.max(factor)).alias("factor"),
+        (F.count("*") * cap <= F.sum(weight)).alias("all_capped"),
     )
     capped = (
         F.when((weight <= 0) | F.isnull("factor"), weight)
@@ -137,11 +132,11 @@ def smooth(weights: DataFrame, dates: int = 5) -> DataFrame:
     A dropped ticker gets rows only for as long as it fades out.
     """
     in_order = history("portfolio_id")
-    sessions = weights.select(*SESSION).distinct().withColumns(
-        {
-            "step": F.row_number().over(in_order),
-            "coming": F.collect_list("date").over(in_order.rowsBetween(0, dates - 1)),
-        }
+    sessions = (
+        weights.select(*SESSION)
+        .distinct()
+        .withColumn("step", F.row_number().over(in_order))
+        .withColumn("coming", F.collect_list("date").over(in_order.rowsBetween(0, dates - 1)))
     )
     steps = Window.partitionBy("portfolio_id", "ticker").orderBy("step")
     until_next_row = F.least(F.lead("step").over(steps) - F.col("step"), F.lit(dates))
@@ -178,7 +173,7 @@ def class_exposures(weights: DataFrame, universe: DataFrame) -> DataFrame:
     """Mean and peak exposure to each asset class over all of a portfolio's dates."""
     classes = universe.groupBy("ticker").agg(F.min("asset_class").alias("asset_class"))
     daily = (
-        weights.join(classes, "ticker", "left")
+        join_by_ticker(weights, classes, slice_by=SESSION)
         .fillna("unknown", "asset_class")
         .groupBy(*SESSION, "asset_class")
         .agg(F.expr("sum(target_weight) AS net"), F.expr("sum(abs(target_weight)) AS gross"))

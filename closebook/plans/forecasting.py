@@ -1,4 +1,4 @@
-"""Judging walk-forward forecasts out of sample, by their error and by trading them.
+"""Assessing walk-forward forecasts out of sample, by their error and by trading them.
 
 ``samples`` is the result of :func:`closebook.models.walk_forward.prepare_samples`.
 """

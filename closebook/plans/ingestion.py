@@ -65,11 +65,13 @@ def ingest(
     if not isinstance(universe, DataFrame):
         universe = spark.createDataFrame([(ticker,) for ticker in universe], "ticker string")
     landed = deliveries.dated_deliveries(read_as(spark, landing_path, "vendor_bars"), start, end)
-    if deliveries.in_universe(landed.select("ticker").distinct(), universe).isEmpty():
-        raise NoDataError(f"No configured ticker has bars from {start} to before {end}.")
+    bars = fill_short_gaps(deliveries.latest_versions(landed, universe).select(*BAR_COLUMNS))
 
-    bars = deliveries.in_universe(deliveries.latest_versions(landed), universe)
-    panel = Table(spark, panel_path).overwrite(fill_short_gaps(bars.select(*BAR_COLUMNS)), tag)
+    def require_data(written: DataFrame) -> None:
+        if written.isEmpty():
+            raise NoDataError(f"No configured ticker has bars from {start} to before {end}.")
+
+    panel = Table(spark, panel_path).overwrite(bars, tag, check=require_data)
     result = Ingestion(
         panel,
         quality.summarize(panel),

@@ -49,8 +49,8 @@ def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ingested history is carried forward and was never a real quote."""
-    versions = deliveries.latest_versions(_in_date_range(spark, data_dir))
-    return quality.count_fills(deliveries.in_universe(versions, load(spark, data_dir, "universe")))
+    landed, universe = _in_date_range(spark, data_dir), load(spark, data_dir, "universe")
+    return quality.count_fills(deliveries.latest_versions(landed, universe))
 
 
 def validate_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:

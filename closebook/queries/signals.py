@@ -1,4 +1,4 @@
-"""Queries that turn features and outside scores into target weights, and judge those scores."""
+"""Queries that turn features and outside scores into target weights, and assess those scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 

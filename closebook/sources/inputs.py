@@ -12,7 +12,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet with the schema of the named table. Columns that a file lacks are null."""
+    """Read Parquet with the schema of the named table. Columns that a file lacks are null.
+
+    Null weights count as 0, so weight files without their weight column are refused.
+    """
+    if name == "target_weights" and "target_weight" not in spark.read.parquet(path).columns:
+        raise ValueError(f"The weights at {path} have no 'target_weight' column.")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -12,7 +12,7 @@ writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from closebook.errors import MissingInputError
 from closebook.sources.files import Location
 
+Check = Callable[[DataFrame], None]
+
 _VERSION_PATTERN = "[0-9]*-{snapshot,changes}"
 _MARKER = "_FINISHED"
 _REWRITE_SHARE = 0.25
@@ -73,9 +75,14 @@ class Table:
         kept = snapshot.join(changed_keys, key, "left_anti")
         return kept.unionByName(_newest_per_key(changes, key)).select(*snapshot.columns)
 
-    def overwrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Replace all rows, and return them as stored."""
-        return self._read_version(self._write(rows, [], tag))
+    def overwrite(
+        self, rows: DataFrame, tag: str | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Replace all rows, and return them as stored.
+
+        ``check`` sees the written rows before they count, and rejects them by raising an error.
+        """
+        return self._write(rows, [], tag, check)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace all rows of each key that ``rows`` holds, and return ``rows`` as stored."""
@@ -87,7 +94,7 @@ class Table:
         written = self._write(rows, versions, tag)
         if len(versions) >= self.max_changes:
             self._compact(tag)
-        return self._read_version(written)
+        return written
 
     @cached_property
     def _location(self) -> Location:
@@ -102,10 +109,15 @@ class Table:
             merged = _newest_per_key(list(map(self._read_version, changes)), self.key)
             self._write(merged, [snapshot], tag)
 
-    def _write(self, rows: DataFrame, builds_on: list[str], tag: str | None) -> str:
+    def _write(
+        self, rows: DataFrame, builds_on: list[str], tag: str | None, check: Check | None = None
+    ) -> DataFrame:
         latest = next(self._location.names_descending(_VERSION_PATTERN), "0-")
         name = f"{int(latest.partition('-')[0]) + 1:08d}-{'changes' if builds_on else 'snapshot'}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        if check:
+            check(written)
         marker = {
             "builds_on": builds_on,
             "key": list(self.key),
@@ -113,7 +125,7 @@ class Table:
             "tag": tag,
         }
         self._location.create_text(f"{name}/{_MARKER}", json.dumps(marker))
-        return name
+        return written
 
     def _marker(self, name: str) -> dict:
         return json.loads(self._location.read_text(f"{name}/{_MARKER}"))

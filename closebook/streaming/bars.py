@@ -25,8 +25,7 @@ class LatestBars(StreamingJob):
         undated = deliveries.with_trading_date(batch).where("date IS NULL").drop("date")
         self.quarantine.upsert(deliveries.in_universe(undated.distinct(), self.universe))
 
-        versions = deliveries.latest_versions(deliveries.dated_deliveries(batch))
-        newest = deliveries.in_universe(versions, self.universe)
+        newest = deliveries.latest_versions(deliveries.dated_deliveries(batch), self.universe)
         if self.output.exists():
             newest = self._newer_than_stored(materialize(newest))
         self.output.upsert(newest)

@@ -48,9 +48,13 @@ def test_ridge_from_sums_equals_ridge_from_rows(spark, data_dir):
     np.testing.assert_allclose(actual.prediction, expected.prediction, rtol=1e-9, atol=1e-13)
 
 
-def test_constant_features_are_left_out(spark):
-    samples = prepare_samples(with_features(closes(spark, A=[100.1] * 400, B=[0.3] * 400)))
-    predicted = predict_ridge(samples, fit_ridge(samples)).dropna(subset="prediction")
+@pytest.mark.parametrize("other", [0.3, 100.1])
+@pytest.mark.parametrize(
+    ("fit", "predict"), [(fit_ridge, predict_ridge), (fit_trees, predict_trees)]
+)
+def test_constant_prices_are_forecast_to_stay(spark, fit, predict, other):
+    samples = prepare_samples(with_features(closes(spark, A=[100.1] * 400, B=[other] * 400)))
+    predicted = predict(samples, fit(samples)).dropna(subset="prediction")
     assert {row.prediction for row in predicted.collect()} == {0}
 
 

@@ -2,15 +2,16 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from closebook.operators import joins, risk, weights
+from closebook.operators import archive, joins, risk, weights
 from closebook.operators.ranking import with_ranks
 from closebook.operators.turnover import cap_turnover
-from closebook.queries import portfolios_sql, signals_sql, weights_sql
+from closebook.queries import ingestion_sql, portfolios_sql, reports_sql, signals_sql, weights_sql
+from closebook.queries.ingestion import scan_universe, validate_vendor_bars
 from closebook.queries.portfolios import portfolio_trades
+from closebook.queries.reports import compare_strategies
 from closebook.queries.signals import signal_quintile_returns
-from closebook.queries.weights import load_weights
+from closebook.queries.weights import asset_class_exposure, load_weights
 from closebook.sources.inputs import load
 from tests.support.compare import assert_same_rows, plan_of, run_sql
 from tests.support.tables import frame
@@ -30,25 +31,31 @@ def test_ranks_count_ties_whether_or_not_a_group_is_split(spark, max_sort_rows):
     assert len(ranked) == 501
     for name, x, rank in ranked:
         xs = groups[name]
-        assert rank == pytest.approx(((xs < x).sum(), (xs <= x).sum(), xs[xs <= x].sum(), len(xs)))
-
-
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (portfolio_trades, portfolios_sql.TRADES),
-        (signal_quintile_returns, signals_sql.QUINTILE_RETURNS),
-    ],
-    ids=["latest bar", "next bar"],
-)
-def test_busy_tickers_cut_into_slices_find_the_same_bars(
-    spark, awkward_dir, monkeypatch, settings, query, statement
+        expected = ((xs < x).sum(), (xs <= x).sum(), xs[xs <= x].sum(), len(xs), xs.sum())
+        assert rank == pytest.approx(expected)
+
+
+SALTED_QUERIES = {
+    portfolio_trades: portfolios_sql.TRADES,
+    signal_quintile_returns: signals_sql.QUINTILE_RETURNS,
+    scan_universe: ingestion_sql.LANDED_BARS,
+    validate_vendor_bars: ingestion_sql.BROKEN_RULES,
+    asset_class_exposure: weights_sql.CLASS_EXPOSURES,
+    compare_strategies: reports_sql.TEARSHEET,
+}
+
+
+@pytest.mark.parametrize("query", SALTED_QUERIES)
+def test_busy_keys_cut_into_slices_find_the_same_rows(
+    spark, awkward_dir, monkeypatch, settings, query
 ):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "SLICE_ROWS", 15)
-    monkeypatch.setattr(joins, "_BUSIEST_TICKERS", 10)
+    monkeypatch.setattr(joins, "_BUSIEST_KEYS", 10)
+    monkeypatch.setattr(archive, "SLICE_RUNS", 2)
     # Small batches also make the ledger carry its state from one to the next.
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, statement))
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, SALTED_QUERIES[query]))
 
 
 def test_shards_of_a_portfolio_agree_on_the_turnover_cap(spark, awkward_dir):
@@ -70,6 +77,7 @@ def test_a_covariance_matrix_built_in_tiles_is_whole(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(9, False), (10, True)])
-def test_a_side_is_broadcast_only_up_to_its_limit(spark, max_rows, is_broadcast):
-    side = joins.broadcast_if_small(spark.range(10).withColumn("x", F.lit(1)), max_rows)
+def test_a_side_is_broadcast_only_up_to_its_limit(spark, monkeypatch, max_rows, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    side = joins.broadcast_if_small(spark.range(10))
     assert ("Broadcast" in plan_of(spark.range(99).join(side, "id"))) == is_broadcast

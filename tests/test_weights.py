@@ -5,8 +5,9 @@ import pytest
 
 from closebook.operators import weights
 from closebook.operators.turnover import cap_turnover
+from closebook.sources.inputs import load
 from tests.support.compare import column
-from tests.support.tables import day, frame
+from tests.support.tables import day, frame, write
 
 
 def portfolio(spark, *days):
@@ -26,6 +27,13 @@ def test_weights_must_be_present_and_agree(spark):
         weights.clean_weights(portfolio(spark, [1]).union(portfolio(spark, [2]))).collect()
 
 
+def test_a_file_without_weights_is_not_read_as_all_cash(spark, tmp_path):
+    schema = "portfolio_id bigint, date date, ticker string, weight double"
+    write(tmp_path / "target_weights.parquet", schema, [(1, day(0), "A", 1.0)])
+    with pytest.raises(ValueError, match="no 'target_weight' column"):
+        load(spark, str(tmp_path), "target_weights")
+
+
 def test_limits_apply_in_order(spark):
     limited = weights.constrain(portfolio(spark, [0.009, 0.9, -0.9, 0.25, 0.25, 0.25]))
     assert weights_of(limited) == pytest.approx([0, 0.2, -0.2, 0.2, 0.2, 0.2])
