@@ -1,15 +1,16 @@
-"""Run the stages of a research configuration from the command line or ``spark-submit``."""
+"""Run the stages of a study, or a ready-made query, from the command line or spark-submit."""
 
 import argparse
 import dataclasses
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from closebook.errors import MissingInputError, NoDataError
 from closebook.operators.backtest import SCHEDULES
 from closebook.operators.strategies import STRATEGIES
 from closebook.plans.research import ResearchConfig, ResearchRun
+from closebook.queries.catalog import Query, all_queries
 from closebook.session import build_session
 
 STAGES = {
@@ -22,25 +23,56 @@ STAGES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one stage, or with ``run`` all that are due, and return the exit status."""
-    parser = argparse.ArgumentParser("closebook", description=__doc__)
-    parser.add_argument("stage", choices=STAGES)
-    parser.add_argument("--config", required=True, help="a JSON or YAML file")
-    parser.add_argument("--strategy", dest="strategies", action="append", choices=STRATEGIES)
-    parser.add_argument("--cost-bps", type=float, help="trading cost in basis points")
-    parser.add_argument("--capital", type=float, help="starting cash")
-    parser.add_argument("--schedule", choices=SCHEDULES, help="how often to rebalance")
-    options = vars(parser.parse_args(arguments))
-    stage, config = STAGES[options.pop("stage")], ResearchConfig.from_file(options.pop("config"))
-    overrides = {name: value for name, value in options.items() if value is not None}
-
+    """Run one command and return the exit status."""
+    options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("closebook").setLevel(logging.INFO)
     try:
-        summary = stage(ResearchRun(build_session(), dataclasses.replace(config, **overrides)))
+        options.pop("command")(**options)
     except (MissingInputError, NoDataError) as error:
         print(error, file=sys.stderr)
         return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("closebook", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    for name, stage in STAGES.items():
+        command = commands.add_parser(
+            name, help=_purpose(stage), argument_default=argparse.SUPPRESS
+        )
+        command.set_defaults(command=_run_stage, stage=stage)
+        command.add_argument("--config", required=True, help="a JSON or YAML file")
+        command.add_argument("--strategy", dest="strategies", action="append", choices=STRATEGIES)
+        command.add_argument("--cost-bps", type=float, help="trading cost in basis points")
+        command.add_argument("--capital", type=float, help="starting cash")
+        command.add_argument("--schedule", choices=SCHEDULES, help="how often to rebalance")
+
+    query_command = commands.add_parser("query", help="Run a ready-made query on a data folder.")
+    names = query_command.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        command = names.add_parser(name, help=_purpose(query))
+        command.set_defaults(command=_run_query, query=query)
+        command.add_argument("--data", required=True, help="the folder of input tables")
+        command.add_argument("--output", help="a new folder for the rows; else a few are shown")
+    return parser
+
+
+def _purpose(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def _run_stage(stage: Callable, config: str, **overrides: object) -> None:
+    settings = dataclasses.replace(ResearchConfig.from_file(config), **overrides)
+    summary = stage(ResearchRun(build_session(), settings))
     if summary is not None:
         summary.orderBy("strategy").show(truncate=False, vertical=True)
-    return 0
+
+
+def _run_query(query: Query, data: str, output: str | None) -> None:
+    rows = query(build_session(), data)
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()

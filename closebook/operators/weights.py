@@ -97,7 +97,7 @@ def constrain(
         F.when(F.abs(weight) < min_weight, 0.0).otherwise(clip(weight, -max_weight, max_weight)),
     )
     excess = limited.groupBy(*SESSION).agg((F.sum(F.abs(weight)) / max_gross).alias("excess"))
-    return limited.join(excess, list(SESSION), "left").selectExpr(
+    return limited.join(excess, list(SESSION)).selectExpr(
         *POSITION, "target_weight / greatest(excess, 1) AS target_weight"
     )
 

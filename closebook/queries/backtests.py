@@ -13,8 +13,7 @@ from closebook.operators.strategies import STRATEGIES, volatility_targeted
 from closebook.plans import studies
 from closebook.plans.backtests import run_strategies
 from closebook.plans.research import ResearchConfig, ResearchRun
-from closebook.queries.features import new_feature_table
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes, new_feature_table
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
 

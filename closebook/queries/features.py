@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.operators import features, scores
 from closebook.operators.panel import clean_bars, first_rows
 from closebook.plans.features import read_ticker_features, refresh_stored_features, store_features
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes, new_feature_table
 from closebook.schemas import BAR_KEY, FEATURE_COLUMNS
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
@@ -19,13 +19,6 @@ SIGNALS = ("analyst_tone", "crowd_buzz", "quality_grade", "short_pressure")
 MACRO_SERIES = ("price_index", "jobless_rate", "output_growth", "credit_spread", "freight_index")
 
 
-def new_feature_table(spark: SparkSession, data_dir: str, *columns: str) -> str:
-    """Run the feature job on the stored panel, and return the path of its table."""
-    path = scratch_folder(spark, "features")
-    store_features(spark, input_path(data_dir, "daily_bars"), path, columns)
-    return path
-
-
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: each bar with five features known before its own close."""
     panel_path = input_path(data_dir, "daily_bars")

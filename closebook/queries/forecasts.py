@@ -8,7 +8,7 @@ from closebook.models.trees import fit_trees, predict_trees
 from closebook.models.walk_forward import describe_folds, prepare_samples
 from closebook.operators.features import with_features
 from closebook.plans import forecasting
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes
 from closebook.schemas import BAR_KEY
 
 

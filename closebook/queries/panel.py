@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import panel, quality
 from closebook.plans.panel import store_coverage, store_research_panel, store_sorted
+from closebook.queries.common import load_closes
 from closebook.sources.inputs import load
 from closebook.sources.scratch import scratch_folder
 
 CORE_TICKERS = ("ZZMARKET", "ZZTECH", "ZZBOND", "ZZMETAL")
 
 
-def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean closes of the stored panel."""
-    return panel.closing_prices(load(spark, data_dir, "daily_bars"))
-
-
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel at a glance: its assets, date range and size."""
     return quality.summarize(load(spark, data_dir, "daily_bars"))

@@ -101,7 +101,7 @@ ADJUSTMENT_EVENTS = f"""
 SELECT ticker, date, lag(date) OVER earlier AS previous_date,
        close / lag(close) OVER earlier - 1 AS quoted_return,
        adj_close / lag(adj_close) OVER earlier - 1 AS adjusted_return,
-       (1 + adjusted_return) / (1 + quoted_return) AS factor
+       adj_close / close / lag(adj_close / close) OVER earlier AS factor
 FROM {BARS} WHERE close > 0 AND adj_close > 0
 WINDOW earlier AS ({BY_TICKER}) QUALIFY abs(ln(factor)) > 0.05
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import scores, strategies
 from closebook.operators.features import feature_panel
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes
 from closebook.schemas import BAR_KEY
 from closebook.sources.inputs import load
 from closebook.sources.scratch import materialize

@@ -7,14 +7,10 @@ from closebook.models import solvers
 from closebook.models.optimize import optimize
 from closebook.operators import risk, weights
 from closebook.operators.turnover import cap_turnover
+from closebook.queries.common import load_weights
 from closebook.sources.inputs import load
 
 
-def load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean weights of all portfolios."""
-    return weights.clean_weights(load(spark, data_dir, "target_weights"))
-
-
 def align_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's weights on all its dates and tickers, beside the prices they trade at."""
     grid = weights.fill_grid(load_weights(spark, data_dir))

@@ -15,7 +15,7 @@ from closebook.plans import research
 from closebook.plans.backtests import advance_portfolios, run_strategies
 from closebook.plans.research import ResearchConfig, ResearchRun
 from closebook.queries.backtests_sql import VOLATILITY_TARGETED_RESULTS
-from closebook.queries.features import new_feature_table
+from closebook.queries.common import new_feature_table
 from closebook.queries.portfolios_sql import UNINTERRUPTED_RESULTS
 from closebook.sources.inputs import load
 from closebook.sources.results import ResultStore
@@ -124,6 +124,14 @@ def test_stages_run_alone_from_the_command_line(
     assert "final_equity     | 521.1" in capsys.readouterr().out
 
 
+def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    caplog.set_level(logging.INFO, "closebook")
+    output = str(tmp_path / "rows")
+    assert cli.main(["query", "missing_tickers", "--data", awkward_dir, "--output", output]) == 0
+    assert dict(spark.read.parquet(output).collect()) == {"ABSENT": 2, "ANCIENT": 1, "HALTED": 1}
+
+
 def test_a_configuration_is_read_from_yaml_and_needs_one_universe(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "study.yaml"

@@ -13,7 +13,7 @@ from closebook.models.walk_forward import prepare_samples
 from closebook.operators.features import with_features
 from closebook.plans import forecasting
 from closebook.queries import forecasts
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes
 from closebook.schemas import FEATURE_COLUMNS
 from tests.support.by_hand import hold_equally, labelled_panel, ridge_forecasts, sharpe
 from tests.support.compare import assert_same_rows

@@ -7,11 +7,12 @@ from closebook.operators import archive, joins, risk, weights
 from closebook.operators.ranking import with_ranks
 from closebook.operators.turnover import cap_turnover
 from closebook.queries import ingestion_sql, portfolios_sql, reports_sql, signals_sql, weights_sql
+from closebook.queries.common import load_weights
 from closebook.queries.ingestion import scan_universe, validate_vendor_bars
 from closebook.queries.portfolios import portfolio_trades
 from closebook.queries.reports import compare_strategies
 from closebook.queries.signals import signal_quintile_returns
-from closebook.queries.weights import asset_class_exposure, load_weights
+from closebook.queries.weights import asset_class_exposure
 from closebook.sources.inputs import load
 from tests.support.compare import assert_same_rows, plan_of, run_sql
 from tests.support.tables import frame

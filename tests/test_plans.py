@@ -8,7 +8,7 @@ from closebook.operators.features import with_features
 from closebook.operators.strategies import trend_following
 from closebook.plans.features import read_ticker_features
 from closebook.queries import features, ingestion, panel, reports, signals, weights
-from closebook.queries.panel import load_closes
+from closebook.queries.common import load_closes, new_feature_table
 from tests.support.compare import plan_of
 
 
@@ -33,7 +33,7 @@ def test_weights_compute_only_what_they_need_and_gather_no_date(spark, sample_di
 
 
 def test_ticker_filters_reach_the_scan(spark, sample_dir):
-    stored = read_ticker_features(spark, features.new_feature_table(spark, sample_dir), "ZZTECH")
+    stored = read_ticker_features(spark, new_feature_table(spark, sample_dir), "ZZTECH")
     assert "EqualTo(ticker,ZZTECH)" in plan_of(stored)
     assert "In(ticker" in plan_of(panel.pivot_close_matrix(spark, sample_dir))
 
