@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.backtest import backtest_panel
 from closebook.operators.curves import summarize_runs
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
 from closebook.operators.portfolios import backtest_portfolios
 from closebook.operators.strategies import Strategy, strategy_named, with_strategy_weights
@@ -95,15 +96,13 @@ def advance_portfolios(
     saved = Table(spark, f"{output_dir}/state", ["portfolio_id"])
     state = saved.read() if saved.exists() else None
 
-    pending = clean_weights(weights)
-    if through:
-        pending = pending.where(F.col("date") <= through)
+    pending = weights.where(F.col("date") <= through) if through else weights
     if state is not None:
         reached = state.groupBy("portfolio_id").agg(F.max("date").alias("reached"))
-        pending = pending.join(reached, "portfolio_id", "left")
+        pending = pending.join(broadcast_if_small(reached), "portfolio_id", "left")
         pending = pending.where("reached IS NULL OR date > reached")
 
-    books = backtest_portfolios(pending, bars, portfolios, state)
+    books = backtest_portfolios(clean_weights(pending), bars, portfolios, state)
     is_resumed = F.lit(state is not None).alias("is_resumed")
     results.upsert(books.ledger.select(*SESSION, "equity", "turnover", is_resumed))
     saved.upsert(books.closing_state())
