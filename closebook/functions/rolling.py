@@ -20,7 +20,8 @@ _BY_TICKER = ("ticker",)
 def history(*by: str) -> WindowSpec:
     """The rows of each ``by`` key in date order.
 
-    With one row per date, the calendar bounds the size of every such group.
+    With one row per date, the calendar bounds the size of every such group. Leave out ``by``
+    only for a table that is already aggregated to one row per date.
     """
     return Window.partitionBy(*by).orderBy("date")
 

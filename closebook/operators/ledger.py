@@ -123,7 +123,10 @@ def _daily_totals(
 def _net_into_lots(
     legs: DataFrame, days: DataFrame, run: Sequence[str], day_key: list[str]
 ) -> DataFrame:
-    """Add up positions with similar turning points. A short counts as its mirror image."""
+    """Add up positions with similar turning points. A short counts as its mirror image.
+
+    A lot has its summed ``target`` and ``current`` weights, and the range of its turning points.
+    """
     margin = "radius * greatest(abs(expected_growth), 1)"
     ranges = days.selectExpr(
         *run, "date", f"expected_growth - {margin} AS low", f"expected_growth + {margin} AS high"

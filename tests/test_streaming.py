@@ -12,7 +12,7 @@ from closebook.streaming.bars import FeedHealth, LatestBars
 from closebook.streaming.runs import RunMonitor
 from closebook.streaming.signals import LiveFeatures, NextSessionWeights
 from tests.support.compare import assert_same_rows, column, run_sql
-from tests.support.tables import delivery, frame
+from tests.support.tables import day, delivery, frame, write
 
 JOBS = [
     (LatestBars, "vendor_bars", ["universe"], streams_sql.NEWEST_BARS),
@@ -74,6 +74,27 @@ def test_an_old_version_never_wins_and_undated_rows_are_kept_once(spark, tmp_pat
     assert job.quarantine.read().select("bar_id", "bar_time").collect() == [(3, "soon")]
 
 
+def test_a_running_query_publishes_after_each_landing(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = RunMonitor(spark, str(tmp_path / "job"))
+    query = job.start(stream_as(spark, str(landing), "run_equity"), every="100 milliseconds")
+    breaches = []
+    try:
+        # The second record is late, and raises the peak before the first.
+        for number, equity in ((1, 80.0), (0, 100.0)):
+            file = tmp_path / f"{number}.parquet"
+            write(file, "run_equity", [(1, day(number), equity, 0.0)])
+            (landing / file.name).hardlink_to(file)
+            # The first wait may end on a look at the folder from just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            breaches.append(job.output.read().first().first_breach_date)
+    finally:
+        query.stop()
+    assert breaches == [None, day(1)]
+
+
 def test_a_stream_without_files_has_an_empty_output(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     stream = stream_as(spark, str(tmp_path / "landing"), "run_equity")
