@@ -47,7 +47,7 @@ def beside_baselines(curves: DataFrame) -> DataFrame:
     baselines = packed.selectExpr(
         "run_id AS baseline_run_id", "points AS baseline_points", "worst AS baseline_worst"
     )
-    runs, baselines = salt_busiest(packed, baselines, "baseline_run_id", ARCHIVED_RUN, SLICE_RUNS)
+    runs, baselines = salt_busiest(packed, baselines, ["baseline_run_id"], ARCHIVED_RUN, SLICE_RUNS)
     paired = "map_zip_with(points, baseline_points, (date, own, base) -> struct(own, base))"
     return (
         runs.join(shuffled(baselines), ["baseline_run_id", "slice"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import trading_date
 from closebook.functions.numeric import finite
-from closebook.operators.joins import join_by_ticker
+from closebook.operators.joins import lookup
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import nullify_non_finite
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
@@ -56,7 +56,7 @@ def dated_deliveries(
 
 def in_universe(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """The deliveries whose ticker stands in the universe, exactly as typed."""
-    return join_by_ticker(deliveries, universe.select("ticker"), ["bar_id"], "left_semi")
+    return lookup(deliveries, universe.select("ticker"), ["ticker"], ["bar_id"], "left_semi")
 
 
 def latest_versions(dated: DataFrame, universe: DataFrame | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def with_broken_rules(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     listed = universe.select("ticker").distinct().withColumn("is_listed", F.lit(True))
     verdicts = ", ".join(f"if({test}, '{name}', '')" for name, test in VALIDATION_RULES.items())
     return (
-        join_by_ticker(deliveries.distinct(), listed, slice_by=["bar_id"])
+        lookup(deliveries.distinct(), listed, ["ticker"], slice_by=["bar_id"])
         .transform(with_trading_date)
         .withColumn("price", F.struct(*(finite(name).alias(name) for name in PRICE_COLUMNS)))
         .selectExpr(*deliveries.columns, f"array_remove(array({verdicts}), '') AS broken_rules")

@@ -38,17 +38,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def salt_busiest(
-    rows: DataFrame, table: DataFrame, key: str, slice_by: Sequence[str], slice_rows: int
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    slice_by: Sequence[str],
+    slice_rows: int,
+    demand: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``slice`` column to both sides of a lookup, to be matched along with ``key``.
 
     The ``rows`` of a busy key are cut into slices of about ``slice_rows`` by the ``slice_by``
     columns, and each slice gets its own copy of that key's part of ``table``. A key that is not
     among the busiest has less than ``1 / _BUSIEST_KEYS`` of the rows and makes one slice.
+
+    A caller that already has the ``count`` of rows per key passes it as ``demand``.
     """
-    demand = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    key = list(key)
+    demand = rows.groupBy(*key).count() if demand is None else demand
+    slices = demand.select(*key, F.ceil(F.col("count") / slice_rows).alias("_slices"))
     busiest = F.broadcast(
-        demand.where("_slices > 1").orderBy(F.desc("_slices"), key).limit(_BUSIEST_KEYS)
+        slices.where("_slices > 1").orderBy(F.desc("_slices"), *key).limit(_BUSIEST_KEYS)
     )
     n_slices = F.coalesce("_slices", F.lit(1))
     own_slice = F.pmod(F.xxhash64(*slice_by), n_slices)
@@ -59,14 +68,31 @@ def salt_busiest(
     )
 
 
-def join_by_ticker(
-    rows: DataFrame, per_ticker: DataFrame, slice_by: Sequence[str], how: str = "left"
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    slice_by: Sequence[str],
+    how: str = "left",
+    demand: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle in which no task gets much more than ``SLICE_ROWS`` rows of one key."""
+    rows, table = salt_busiest(rows, table, key, slice_by, SLICE_ROWS, demand)
+    return rows.join(shuffled(table), [*key, "slice"], how).drop("slice")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    slice_by: Sequence[str],
+    how: str = "left",
+    demand: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up each row's ticker: by broadcast if ``per_ticker`` is small, else salted."""
-    if per_ticker.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(per_ticker), "ticker", how)
-    rows, per_ticker = salt_busiest(rows, per_ticker, "ticker", slice_by, SLICE_ROWS)
-    return rows.join(shuffled(per_ticker), ["ticker", "slice"], how).drop("slice")
+    """Join to a stored table of narrow rows: by broadcast if it counts as small, else salted."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, slice_by, how, demand)
 
 
 def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -109,7 +135,7 @@ def _asof_join(
 ) -> DataFrame:
     """Sort rows in among their ticker's bars, and carry each bar forward in that order."""
     values = F.struct(*(name for name in bars.columns if name not in BAR_KEY)).alias("_bar")
-    rows, bars = salt_busiest(rows, bars.select(*BAR_KEY, values), "ticker", slice_by, SLICE_ROWS)
+    rows, bars = salt_busiest(rows, bars.select(*BAR_KEY, values), ["ticker"], slice_by, SLICE_ROWS)
     seen = Window.partitionBy("ticker", "slice").orderBy(*order)
     match = F.last("_bar", ignorenulls=True).over(seen.rowsBetween(Window.unboundedPreceding, 0))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip, finite, or_zero
 from closebook.functions.rolling import history
-from closebook.operators.joins import join_by_ticker, join_latest_bar, shuffled
+from closebook.operators.joins import join_latest_bar, lookup, shuffled
 from closebook.operators.keys import unique_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
@@ -173,7 +173,7 @@ def class_exposures(weights: DataFrame, universe: DataFrame) -> DataFrame:
     """Mean and peak exposure to each asset class over all of a portfolio's dates."""
     classes = universe.groupBy("ticker").agg(F.min("asset_class").alias("asset_class"))
     daily = (
-        join_by_ticker(weights, classes, slice_by=SESSION)
+        lookup(weights, classes, ["ticker"], slice_by=SESSION)
         .fillna("unknown", "asset_class")
         .groupBy(*SESSION, "asset_class")
         .agg(F.expr("sum(target_weight) AS net"), F.expr("sum(abs(target_weight)) AS gross"))

@@ -20,6 +20,10 @@ class Location:
         """Whether the location itself, or the named entry in it, is there."""
         return self._system.exists(self._child(name))
 
+    def uri(self) -> str:
+        """The full address, with the file system that the session assumes for a bare path."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the location is a single file."""
         return self._system.isFile(self._path)
