@@ -70,10 +70,11 @@ def _plan(
     )
     lined_up = number_rows(sizes, "source_key", "size", "draw", "doc_id")
     wanted = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
+    wanted = wanted.groupBy(source_key()).agg(F.max("weight").alias("weight"))
     sources = materialize(
         lined_up.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"), F.min("row_no").alias("first_no"))
-        .join(wanted.groupBy(source_key()).agg(F.max("weight").alias("weight")), "source_key", "left")
+        .join(wanted, "source_key", "left")
     )
     targets = _with_targets(sources, scale, max_epochs)
 

@@ -161,10 +161,8 @@ def _cut_examples(
     """Each piece, after the number of the task that it belongs to."""
     for rows in text_slices(batches):
         encoder, task = encoder_of(tokenizer), rows["task"][0].as_py()
-        prompts, answers = (
-            np.split(ids, bounds[1:-1])
-            for ids, bounds in (encoder.encode(rows["prompt"]), encoder.encode(rows["text"], end_id))
-        )
+        encoded = encoder.encode(rows["prompt"]), encoder.encode(rows["text"], end_id)
+        prompts, answers = (np.split(ids, bounds[1:-1]) for ids, bounds in encoded)
         for doc_id, prompt, answer in zip(rows["doc_id"].to_pylist(), prompts, answers):
             ids, start = np.concatenate([prompt, answer]), 0
             while start < len(ids):

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.embedding_dedup import link_embeddings
 from closebook.llm.exact_dedup import exact_copies
+from closebook.llm.jaccard_join import jaccard_classes
 from closebook.llm.mixing import plan_mix, source_key
 from closebook.llm.packing import Limits, pack_documents
+from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.token_counts import count_tokens, read_piece_scores
 from closebook.llm.token_records import read_token_records, write_token_records
 from closebook.llm.tokenizing import ID_TYPE, vocabulary_file
+from closebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from closebook.operators.ranking import number_rows
 from closebook.sources.inputs import input_path
 from closebook.sources.scratch import scratch_folder
@@ -25,6 +29,9 @@ WEIGHT_CYCLE = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2.0
 
+# For each label, the number of folds and the fold whose labels are never learned from.
+HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The named table of a data folder."""
@@ -38,6 +45,18 @@ def cycled_weights(docs: DataFrame) -> DataFrame:
     return sources.select("source", weight.alias("weight"))
 
 
+def held_out(label: str) -> Column:
+    """Whether a row's ``doc_id`` lies in the fold that tests the model of that label."""
+    n_folds, fold = HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the rows that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens under the most likely segmentation into 32,000 pieces."""
     scores = read_piece_scores(vocabulary_file(PIECE_VOCABULARY))
@@ -77,5 +96,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(read_table(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class together the documents that share nine tenths of their three-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir), width=3, threshold=0.9)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class together the embeddings whose cosine is at least 0.95, and keep one of each class."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by the vote of its nearest labelled neighbours."""
+    docs = read_table(spark, data_dir)
+    model = fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _with_held_out(score_quality(docs, model), "quality")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a lexicon learned from the labelled ones."""
+    docs = read_table(spark, data_dir)
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_held_out(score_toxicity(docs, model), "toxic")
+
+
+def _with_held_out(scores: DataFrame, label: str) -> DataFrame:
+    return scores.select("doc_id", held_out(label), *scores.columns[1:])
+
+
 def _ids_crc32() -> Column:
     return F.crc32("token_ids").alias("ids_crc32")

@@ -14,3 +14,35 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM folded
 WINDOW same AS (PARTITION BY content)
 """
+
+SHINGLE_CLASSES = rf"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS w FROM ({_FOLDED})
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(w[i:i + 2], ' ')
+                   FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+    FROM words WHERE len(w) > 0
+),
+sizes AS MATERIALIZED (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+meetings AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
+    FROM shingles a JOIN shingles b ON a.s = b.s AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT a, b FROM meetings JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 90 * (x.n + y.n - common)
+),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reach JOIN links ON a = other
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+FROM (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id)
+LEFT JOIN sizes USING (doc_id)
+LEFT JOIN (SELECT a AS doc_id, count(*) AS n_links FROM links GROUP BY a) USING (doc_id)
+"""
