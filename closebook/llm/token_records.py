@@ -141,7 +141,7 @@ def _write_shard(
     if (first := next(slices, None)) is None:
         return
     encoder = encoder_of(tokenizer)
-    stored_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
+    stored_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
     name = f"{first['range'][0].as_py():010d}-{uuid.uuid4().hex}.records"
     system, folder = FileSystem.from_uri(shards)
     system.create_dir(folder)
@@ -184,7 +184,8 @@ def _fetch(entries: list[dict], system: FileSystem, folder: str) -> list[bytes]:
     for shard, wanted in groupby(in_order, key=lambda entry: entry["shard"]):
         with system.open_input_file(f"{folder}/{shard}") as file:
             for run in _adjacent_runs(wanted):
-                data = pa.BufferReader(file.read_at(sum(e["length"] for e in run), run[0]["offset"]))
+                n_bytes = sum(entry["length"] for entry in run)
+                data = pa.BufferReader(file.read_at(n_bytes, run[0]["offset"]))
                 for entry in run:
                     doc_id, ids = parse_record(data.read(entry["length"]))
                     if (doc_id, len(ids)) != (entry["doc_id"], entry["n_tokens"]):

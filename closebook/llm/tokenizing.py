@@ -7,21 +7,22 @@ moves them without touching each id. ``numpy.frombuffer(value, ID_TYPE)`` unpack
 import json
 import os
 import string
-from array import array
-from itertools import compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from closebook.llm.batches import bounds_of, byte_set, cut_words, flat_bytes, to_list
+from closebook.llm.batches import binaries, bounds_of, byte_set, cut_words, flat_bytes, to_list
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 2_000
+_LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 100
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -56,12 +57,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[bytes, bytes] = {}
 
         settings = json.loads(definition)
         self._by_word = _encodes_words_alone(settings)
         special = [token["content"].encode() for token in settings["added_tokens"]]
+        # A byte-level vocabulary spells every byte as one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self.largest_id = max(sizes)
+        self._token_bytes = np.array([sizes.get(n, 0) for n in range(self.largest_id + 1)])
         # Unicode white space begins with one of these four bytes.
         doubtful = {0xC2, 0xE1, 0xE2, 0xE3, *(token[0] for token in special)}
         self._opens_word = byte_set(set(range(0x21, 0x100)) - doubtful)
@@ -73,14 +78,10 @@ class Encoder:
         if self._by_word:
             data, bounds = flat_bytes(texts)
             words = cut_words(data, bounds, self._safe_cuts(data, bounds))
-            encoded = pa.array(self._recall(to_list(words.vocabulary)), pa.large_binary())
-            packed, bounds = flat_bytes(encoded.take(words.codes))
-            bounds = bounds[words.bounds]
+            packed, bounds = flat_bytes(self._recall(words.vocabulary).take(words.codes))
+            ids, bounds = packed.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
         else:
-            encoded = self._encode(to_list(texts))
-            packed, bounds = b"".join(encoded), bounds_of([len(ids) for ids in encoded])
-        ids = np.frombuffer(packed, np.uintc).astype(ID_TYPE, copy=False)
-        bounds = bounds // ID_TYPE.itemsize
+            ids, bounds = self._encode(texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -95,34 +96,48 @@ class Encoder:
         cuts[marks] |= self._letter[data[marks]]
         return cuts
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        found = list(map(self._known.get, words))
-        new = list(compress(range(len(words)), [ids is None for ids in found]))
-        for place, ids in zip(new, self._encode([words[place].decode() for place in new])):
-            found[place] = ids
-            if len(words[place]) <= 32:
-                self._known[words[place]] = ids
-        return found
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
-            )
+        spellings = words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, spellings), object, len(words))
+        data, bounds = flat_bytes(words)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        second = data.take(starts + 1, mode="clip")
+        spaced = (sizes > 1) & (data[starts] == ord(" ")) & self._opens_word[second]
+
+        new = ~found.astype(bool)
+        for chosen, encode in ((new & spaced, self._encode_joined), (new & ~spaced, self._encode)):
+            found[chosen] = binaries(*encode(words.filter(chosen))).to_numpy(zero_copy_only=False)
+        new &= sizes <= _LONGEST_REMEMBERED
+        self._known.update(zip(spellings[new], found[new]))
+        return pa.array(found, pa.large_binary())
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words led by a space stay apart within one text, which saves the cost per call."""
+        data, bounds = flat_bytes(words)
+        ids, _ = self._encode(binaries(data, np.append(bounds[:-1:_WORDS_PER_CALL], len(data))))
+        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in to_list(texts.cast(pa.large_string()))
         ]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
