@@ -18,6 +18,7 @@ STAGES = {
     "features": ResearchRun.build_features,
     "backtest": ResearchRun.backtest,
     "summary": ResearchRun.summary,
+    "export": ResearchRun.export,
     "run": ResearchRun.run,
 }
 
@@ -67,7 +68,7 @@ def _run_stage(stage: Callable, config: str, **overrides: object) -> None:
     settings = dataclasses.replace(ResearchConfig.from_file(config), **overrides)
     summary = stage(ResearchRun(build_session(), settings))
     if summary is not None:
-        summary.orderBy("strategy").show(truncate=False, vertical=True)
+        summary.orderBy(*summary.columns[:2]).show(truncate=False, vertical=True)
 
 
 def _run_query(query: Query, data: str, output: str | None) -> None:

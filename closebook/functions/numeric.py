@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions.names import named
+
 
 def finite(name: str) -> Column:
     """The column's value, or null where it is NaN or infinite."""
-    return F.when(F.abs(name) < math.inf, F.col(name))
+    return F.when(F.abs(named(name)) < math.inf, named(name))
 
 
 def or_zero(value: Column | str) -> Column:

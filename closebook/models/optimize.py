@@ -6,7 +6,7 @@ improve it join the shortlist for another pass. When none is left, the weights a
 all assets. Most portfolios fit their shortlist and take one pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from closebook.errors import ConvergenceError
 from closebook.models.solvers import Optimum
+from closebook.operators.joins import lookup, salted_join
 from closebook.operators.risk import dot
 from closebook.sources.scratch import materialize
 
@@ -23,19 +24,24 @@ Solver = Callable[[np.ndarray], Optimum]
 
 SHORTLIST_ASSETS = 500
 
-_ASSET = ["portfolio_id", "ticker"]
 _MAX_PASSES = 100
 _MIN_ADVANTAGE = 1e-10
 
 
-def optimize(assets: DataFrame, solver: Solver, shortlist: int = SHORTLIST_ASSETS) -> DataFrame:
+def optimize(
+    assets: DataFrame,
+    solver: Solver,
+    shortlist: int = SHORTLIST_ASSETS,
+    owner: Sequence[str] = ("portfolio_id",),
+) -> DataFrame:
     """Each asset's optimal ``weight``, with its portfolio's ``objective`` repeated beside it.
 
-    ``assets`` has ``portfolio_id``, ``ticker`` and an array of daily ``returns``.
+    ``assets`` has the ``owner`` columns, which identify a portfolio, ``ticker`` and an array of
+    daily ``returns``.
     """
-    assets = materialize(assets)
+    assets, owner, asset = materialize(assets), list(owner), [*owner, "ticker"]
     schema = assets.selectExpr(
-        "portfolio_id",
+        *owner,
         "array(ticker) AS tickers",
         "array(0d) AS weights",
         "0d AS objective",
@@ -43,49 +49,47 @@ def optimize(assets: DataFrame, solver: Solver, shortlist: int = SHORTLIST_ASSET
         "0d AS hurdle",
     ).schema.toNullable()
     by_mean = F.expr("aggregate(returns, 0d, (s, r) -> s + r)")
-    candidates = _most_promising(assets.withColumn("advantage", by_mean), shortlist)
+    candidates = _most_promising(assets.withColumn("advantage", by_mean), owner, shortlist)
 
     finished = []
     for _ in range(_MAX_PASSES):
-        groups = candidates.groupBy("portfolio_id")
-        optima = materialize(groups.applyInArrow(lambda rows: _solve(solver, rows), schema))
-        considered = optima.select("portfolio_id", F.explode("tickers").alias("ticker"))
+        groups = candidates.groupBy(*owner)
+        optima = materialize(groups.applyInArrow(lambda rows: _solve(solver, rows, owner), schema))
+        considered = optima.select(*owner, F.explode("tickers").alias("ticker"))
         entrants = materialize(
-            assets.join(optima.select("portfolio_id", "day_prices", "hurdle"), "portfolio_id")
+            salted_join(assets, optima.select(*owner, "day_prices", "hurdle"), owner, ["ticker"])
             .withColumn("advantage", dot("returns", "day_prices") - F.col("hurdle"))
             .where(F.col("advantage") > _MIN_ADVANTAGE)
-            .join(considered, _ASSET, "left_anti")
-            .transform(_most_promising, shortlist)
+            .join(considered, asset, "left_anti")
+            .transform(_most_promising, owner, shortlist)
         )
-        finished.append(optima.join(entrants, "portfolio_id", "left_anti"))
+        finished.append(optima.join(entrants, owner, "left_anti"))
         if entrants.isEmpty():
-            return _all_weights(assets, reduce(DataFrame.union, finished))
-        unfinished = considered.join(entrants, "portfolio_id", "left_semi")
-        candidates = assets.join(unfinished, _ASSET, "left_semi").unionByName(entrants)
+            return _all_weights(assets, reduce(DataFrame.union, finished), owner)
+        unfinished = considered.join(entrants, owner, "left_semi")
+        candidates = assets.join(unfinished, asset, "left_semi").unionByName(entrants)
     raise ConvergenceError(f"Some portfolios still improved after {_MAX_PASSES} passes.")
 
 
-def _most_promising(assets: DataFrame, count: int) -> DataFrame:
+def _most_promising(assets: DataFrame, owner: list[str], count: int) -> DataFrame:
     """Each portfolio's top assets by ``advantage``; Spark trims them before the shuffle too."""
-    best_first = Window.partitionBy("portfolio_id").orderBy(F.desc("advantage"), "ticker")
+    best_first = Window.partitionBy(*owner).orderBy(F.desc("advantage"), "ticker")
     ranked = assets.withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= count).select(*_ASSET, "returns")
+    return ranked.where(F.col("place") <= count).select(*owner, "ticker", "returns")
 
 
-def _solve(solver: Solver, assets: pa.Table) -> pa.Table:
+def _solve(solver: Solver, assets: pa.Table, owner: list[str]) -> pa.Table:
     assets = assets.sort_by("ticker")
     returns = assets["returns"].combine_chunks().flatten().to_numpy().reshape(len(assets), -1)
     solution = {name: [value] for name, value in solver(returns)._asdict().items()}
-    tickers = [assets["ticker"].to_pylist()]
-    return pa.table({"portfolio_id": assets["portfolio_id"][:1], "tickers": tickers, **solution})
+    key = {name: assets[name][:1] for name in owner}
+    return pa.table({**key, "tickers": [assets["ticker"].to_pylist()], **solution})
 
 
-def _all_weights(assets: DataFrame, optima: DataFrame) -> DataFrame:
-    held = optima.selectExpr(
-        "portfolio_id", "inline(arrays_zip(tickers, weights)) AS (ticker, weight)"
-    ).where("weight > 0")
+def _all_weights(assets: DataFrame, optima: DataFrame, owner: list[str]) -> DataFrame:
+    held = optima.selectExpr(*owner, "inline(arrays_zip(tickers, weights)) AS (ticker, weight)")
     return (
-        assets.join(optima.select("portfolio_id", "objective"), "portfolio_id")
-        .join(held, _ASSET, "left")
-        .selectExpr(*_ASSET, "coalesce(weight, 0) AS weight", "objective")
+        lookup(assets.drop("returns"), optima.select(*owner, "objective"), owner, ["ticker"])
+        .join(held.where("weight > 0"), [*owner, "ticker"], "left")
+        .selectExpr(*owner, "ticker", "coalesce(weight, 0) AS weight", "objective")
     )

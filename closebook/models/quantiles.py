@@ -1,48 +1,63 @@
 """Walk-forward quantile forecasts by filtered historical simulation.
 
-Past labels are divided by a scale that grows with the volatility known at the time. A forecast
-is a quantile of those standardized labels, times the row's own scale. The quantiles come from
-counts on a fixed fine grid, which merge exactly across partitions and quarters.
+The centre of a forecast is the ridge prediction from all five features. Its scale is a power of
+the volatility, fitted to the sizes of the fold's training residuals. A quantile is the centre plus
+the scale times that quantile of the scaled residuals. These come from counts on a fine grid, which
+merge exactly across partitions.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.models.walk_forward import MIN_TRAINING_SAMPLES
-from closebook.operators.joins import calendar_sized
+from closebook.models.ridge import fit_ridge, predict_ridge
+from closebook.operators.strategies import MIN_VOLATILITY
+from closebook.sources.scratch import materialize
 
 LEVELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
-# The scale levels off, because very high volatility mostly stems from one jump and does not last.
-_SCALE = "(volatility_20d + 1e-4) / (1 + volatility_20d / 0.05)"
+_LOG_RISK = f"ln(greatest(volatility_20d, {MIN_VOLATILITY}))"
+_SCALE = f"exp(typical_miss + power * ({_LOG_RISK} - typical_risk))"
 _GRID_STEPS = 500
 
 
 def predict_quantiles(samples: DataFrame, levels: Mapping[str, float] = LEVELS) -> DataFrame:
     """The samples of quarters that have a model, with ``n_train`` and a column per level."""
-    quarters = samples.agg(F.collect_set("quarter")).scalar()
-    grid_point = F.expr(f"rint(asinh(label / ({_SCALE})) * {_GRID_STEPS}) AS point")
-    fold = Window.partitionBy("quarter")
+    centres = fit_ridge(samples)
+    folds = F.explode(centres.agg(F.collect_set("quarter")).scalar())
+    training = samples.where("label IS NOT NULL").withColumn("quarter", folds)
+    training = training.where("end_quarter < quarter")
+    models = materialize(centres.join(_fit_scales(predict_ridge(training, centres)), "quarter"))
+
+    grid_point = F.expr(f"rint(asinh((label - prediction) / {_SCALE}) * {_GRID_STEPS}) AS point")
     counts = (
-        samples.where("label IS NOT NULL")
-        .groupBy("end_quarter", grid_point)
+        predict_ridge(training, models)
+        .groupBy("quarter", "n_train", grid_point)
         .count()
-        .withColumn("quarter", F.explode(quarters))
-        .where("end_quarter < quarter")
-        .withColumn("n_through", F.sum("count").over(fold.orderBy("point")))
-        .withColumn("n_train", F.sum("count").over(fold))
+        .withColumn("n_through", F.expr("sum(count) OVER (PARTITION BY quarter ORDER BY point)"))
     )
     quantiles = (
         F.expr(f"sinh(min(point) FILTER (WHERE n_through >= {level} * n_train) / {_GRID_STEPS})")
         .alias(name)
         for name, level in levels.items()
     )
-    models = (
-        counts.where(F.col("n_train") >= MIN_TRAINING_SAMPLES)
-        .groupBy("quarter", "n_train")
-        .agg(*quantiles)
+    models = models.join(counts.groupBy("quarter").agg(*quantiles), "quarter")
+    return (
+        predict_ridge(samples, models)
+        .where("n_train IS NOT NULL")
+        .withColumns({name: F.col("prediction") + F.col(name) * F.expr(_SCALE) for name in levels})
+        .select(*samples.columns, "n_train", *levels)
+    )
+
+
+def _fit_scales(fitted: DataFrame) -> DataFrame:
+    """Per quarter, the line through the logarithms of volatility and of the residuals' sizes."""
+    moving = f"volatility_20d > {MIN_VOLATILITY} AND label != prediction"
+    miss = f"if({moving}, ln(abs(label - prediction)), NULL)"
+    return fitted.groupBy("quarter").agg(
+        F.expr(f"coalesce(regr_avgy({miss}, {_LOG_RISK}), 0) AS typical_miss"),
+        F.expr(f"coalesce(regr_avgx({miss}, {_LOG_RISK}), 0) AS typical_risk"),
+        # A forecast's range neither narrows with volatility nor outgrows it.
+        F.expr(f"least(greatest(regr_slope({miss}, {_LOG_RISK}), 0), 1) AS power"),
     )
-    scaled = {name: F.col(name) * F.expr(_SCALE) for name in levels}
-    return samples.join(calendar_sized(models), "quarter").withColumns(scaled)

@@ -1,117 +1,121 @@
 """Walk-forward gradient-boosted trees.
 
-Boosting reads its training data once per level of every tree. To keep that off the full panel,
-features are cut into fixed bins and the samples of each cell are merged into one weighted row.
-Under squared loss, that gives the same trees as the binned samples would. There are at most
-``8 ** 5`` cells however large the panel is, and fixed bins cannot carry knowledge of later data.
+Each fold fits MLlib's trees on all of its training rows. The candidate splits and the limits on
+extreme labels come from those rows too, so they suit any market and carry no knowledge of later
+data. A fitted model is kept as a list of leaves, which makes a forecast a plain expression.
 """
 
 import datetime
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip
 from closebook.models.walk_forward import training_sizes
-from closebook.operators.joins import broadcast_if_small
-from closebook.sources.scratch import materialize
-
-# The usual range of each feature, which gets _INNER_BINS even bins and an open one on each side.
-_BINNED_RANGES = {
-    "return_1d": (-0.045, 0.045),
-    "return_5d": (-0.09, 0.09),
-    "return_20d": (-0.12, 0.12),
-    "volatility_20d": (0.006, 0.054),
-    "sma_ratio_20_200": (0.76, 1.24),
-}
-_INNER_BINS = 6
-# Training labels are clipped here, so that a bad tick or a split cannot steer a leaf.
-_LABEL_LIMIT = 0.25
+from closebook.operators.joins import calendar_sized
+from closebook.schemas import FEATURE_COLUMNS
+
 _CONCURRENT_FITS = 10
 
+_BOUNDS = pa.list_(pa.float64())
+_LEAF = pa.struct({"above": _BOUNDS, "through": _BOUNDS, "value": pa.float64()})
+_MODEL_SCHEMA = pa.schema(
+    {
+        "variant": pa.string(),
+        "quarter": pa.date32(),
+        "n_train": pa.int64(),
+        "leaves": pa.list_(_LEAF),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Trees:
-    """Settings of one boosted model. Returns are mostly noise, so leaves are kept large."""
+    """Settings of one boosted model. Returns are mostly noise, so leaves are kept large.
+
+    A feature can be split at any of ``n_bins`` quantiles. The highest and the lowest
+    ``extreme_share`` of the training labels are moved in to the nearest other label, so that a bad
+    tick or a split cannot steer a leaf; 0 leaves all labels as they are.
+    """
 
     n_trees: int = 5
     depth: int = 2
     step: float = 0.5
     min_leaf_share: float = 0.1
+    n_bins: int = 128
+    extreme_share: float = 0.005
 
 
 def fit_trees(samples: DataFrame, variants: Mapping[str, Trees] | None = None) -> DataFrame:
-    """Each ``variant``'s ``prediction`` for every ``cell`` that occurs in a ``quarter``."""
+    """A model per ``variant`` and ``quarter`` that has enough earlier samples."""
     spark = samples.sparkSession
-    cells = materialize(
-        _with_cell(samples.where("quarter IS NOT NULL"))
-        .groupBy("quarter", "end_quarter", "cell")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(clip(F.col("label"), -_LABEL_LIMIT, _LABEL_LIMIT)).alias("total"),
-        )
-    )
-    bins = (f"double(cell div {place} % {_INNER_BINS + 2})" for place in _place_values())
-    features = array_to_vector(F.expr(f"array({', '.join(bins)})"))
     variants = variants or {"trees": Trees()}
     sizes = training_sizes(samples)
 
-    def fit(task: tuple[str, datetime.date]) -> DataFrame:
+    def fit(task: tuple[str, datetime.date]) -> dict:
         name, quarter = task
-        training = (
-            cells.where(F.col("end_quarter") < quarter)
-            .groupBy("cell")
-            .agg(F.expr("double(sum(n)) AS weight"), F.expr("sum(total) / sum(n) AS label"))
-        )
-        model = _estimator(variants[name]).fit(training.withColumn("features", features))
-        to_score = cells.where(F.col("quarter") == quarter).withColumn("features", features)
-        return model.transform(to_score).select(
-            F.lit(name), "quarter", "cell", F.lit(sizes[quarter]), "prediction"
-        )
+        model = _boost(samples.where(F.col("end_quarter") < quarter), variants[name])
+        leaves = list(_leaves(model))
+        return {"variant": name, "quarter": quarter, "n_train": sizes[quarter], "leaves": leaves}
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        scored = list(pool.map(inheritable_thread_target(spark)(fit), product(variants, sizes)))
-    nothing = cells.limit(0).selectExpr(
-        "'' AS variant", "quarter", "cell", "n AS n_train", "0d AS prediction"
-    )
-    return materialize(reduce(DataFrame.union, scored, nothing).distinct())
+        models = list(pool.map(inheritable_thread_target(spark)(fit), product(variants, sizes)))
+    return spark.createDataFrame(pa.Table.from_pylist(models, _MODEL_SCHEMA))
 
 
-def predict_trees(samples: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add each variant's ``prediction`` for the row's quarter and cell; null without a model."""
-    lookup = broadcast_if_small(predictions)
-    return _with_cell(samples).join(lookup, ["quarter", "cell"], "left").drop("cell")
-
-
-def _place_values() -> list[int]:
-    return [(_INNER_BINS + 2) ** digit for digit in range(len(_BINNED_RANGES))]
-
-
-def _with_cell(samples: DataFrame) -> DataFrame:
-    """Add ``cell``, a number whose digits are the bins of the five features."""
-    digits = (
-        f"{place} * width_bucket({name}, {low}, {high}, {_INNER_BINS})"
-        for place, (name, (low, high)) in zip(_place_values(), _BINNED_RANGES.items(), strict=True)
+def predict_trees(samples: DataFrame, models: DataFrame) -> DataFrame:
+    """Add each variant's ``prediction`` by the model of the row's quarter; null without one."""
+    reached = " AND ".join(
+        f"{name} > leaf.above[{n}] AND {name} <= leaf.through[{n}]"
+        for n, name in enumerate(FEATURE_COLUMNS)
+    )
+    total = f"aggregate(leaves, 0d, (total, leaf) -> total + if({reached}, leaf.value, 0))"
+    return (
+        samples.join(calendar_sized(models), "quarter", "left")
+        .withColumn("prediction", F.expr(total))
+        .drop("leaves")
     )
-    return samples.withColumn("cell", F.expr(" + ".join(digits)))
 
 
-def _estimator(settings: Trees) -> GBTRegressor:
-    return GBTRegressor(
-        weightCol="weight",
+def _boost(training: DataFrame, settings: Trees) -> GBTRegressionModel:
+    shares = [float(settings.extreme_share), 1.0 - settings.extreme_share]
+    low, high = training.agg(F.percentile_approx("label", shares)).first()[0]
+    learner = GBTRegressor(
         maxIter=settings.n_trees,
         maxDepth=settings.depth,
         stepSize=settings.step,
         minWeightFractionPerNode=settings.min_leaf_share,
-        # With this many bins MLlib finds its splits from all cells and draws no random sample.
-        maxBins=256,
+        maxBins=settings.n_bins,
         seed=0,
     )
+    features = array_to_vector(F.array(*FEATURE_COLUMNS)).alias("features")
+    return learner.fit(training.select(features, clip(F.col("label"), low, high).alias("label")))
+
+
+def _leaves(model: GBTRegressionModel) -> Iterator[dict]:
+    """Every leaf as the range of each feature that leads to it, and what it adds to a forecast."""
+
+    def below(lines: Iterator[str], above: list[float], through: list[float]) -> Iterator[tuple]:
+        # A node reads "Predict: 0.1", or "If (feature 2 <= 0.3)", a node, "Else ...", a node.
+        words = next(lines).rstrip(")").split()
+        if words[0] == "Predict:":
+            yield above, through, float(words[1])
+            return
+        n, split = int(words[2]), float(words[4])
+        yield from below(lines, above, [*through[:n], split, *through[n + 1 :]])
+        next(lines)
+        yield from below(lines, [*above[:n], split, *above[n + 1 :]], through)
+
+    anywhere = [-math.inf] * len(FEATURE_COLUMNS), [math.inf] * len(FEATURE_COLUMNS)
+    for tree, weight in zip(model.trees, model.treeWeights, strict=True):
+        for above, through, value in below(iter(tree.toDebugString.splitlines()[1:]), *anywhere):
+            yield {"above": above, "through": through, "value": weight * value}

@@ -1,6 +1,8 @@
 """Comparing and choosing among the backtests in the run archive."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import finite, or_zero
@@ -11,6 +13,7 @@ from closebook.operators.joins import calendar_sized, salt_busiest, shuffled
 from closebook.operators.keys import latest_rows
 
 ARCHIVED_RUN = ("run_id",)
+SCENARIO = ("run_id", "scenario")
 SLICE_RUNS = 100
 
 
@@ -20,7 +23,7 @@ def usable_curves(runs: DataFrame, records: DataFrame) -> DataFrame:
     Each row also carries its run's ``strategy``, ``initial_capital`` and ``baseline_run_id``.
     """
     funded = runs.where(finite("initial_capital") > 0).select(
-        "run_id", "strategy", "initial_capital", "baseline_run_id"
+        "run_id", "strategy", "cost_bps", "initial_capital", "baseline_run_id"
     )
     complete = records.where(F.isnotnull(finite("equity")) & F.isnotnull(finite("turnover")))
     curves = complete.join(funded, "run_id").withColumn(
@@ -29,6 +32,30 @@ def usable_curves(runs: DataFrame, records: DataFrame) -> DataFrame:
     return with_net_returns(curves, ARCHIVED_RUN)
 
 
+def restated_curves(runs: DataFrame, records: DataFrame, costs_bps: Sequence[float]) -> DataFrame:
+    """The usable curves of runs with a finite cost, ``as_run`` and as if at each of ``costs_bps``.
+
+    A date's trading left ``1 - cost * turnover`` of the value. Restating swaps that factor for the
+    ``scenario``'s and compounds the difference; a date on which either is not positive stays.
+    """
+    scenarios = {"as_run": "cost_bps", **{f"{cost:g}bps": f"{cost}d" for cost in costs_bps}}
+
+    def growth(cost: str) -> Column:
+        new, old = f"(1e4 - {cost} * turnover)", "(1e4 - cost_bps * turnover)"
+        factor = F.expr(f"if(least({new}, {old}) > 0, {new} / {old}, 1)")
+        return F.product(factor).over(so_far("run_id"))
+
+    growths = F.map_from_arrays(F.lit(list(scenarios)), F.array(*map(growth, scenarios.values())))
+    restated = (
+        usable_curves(runs.where(F.isnotnull(finite("cost_bps"))), records)
+        .withColumn("growths", growths)
+        .select("*", F.explode("growths").alias("scenario", "growth"))
+        .withColumn("equity", F.expr("equity * growth"))
+        .withColumn("cumulative_net", F.expr("equity / initial_capital"))
+    )
+    return with_net_returns(restated.drop("growths", "growth"), SCENARIO)
+
+
 def beside_baselines(curves: DataFrame) -> DataFrame:
     """Each run's growth and drawdown beside its baseline's, on every date that either has.
 

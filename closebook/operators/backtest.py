@@ -111,6 +111,11 @@ def buy_and_hold(
     )
 
 
+def rebalance_dates(dates: DataFrame, schedule: str) -> DataFrame:
+    """The ``date`` values of a table on which a schedule trades."""
+    return _timetable(dates, [schedule]).where("is_rebalance").select("date")
+
+
 def _timetable(dates: DataFrame, schedules: Sequence[str]) -> DataFrame:
     """Each schedule's calendar, with its rebalances and the day number of the next one."""
     for name in schedules:

@@ -1,6 +1,7 @@
 """From the vendor's deliveries, with their retries and revisions, to one bar per day."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ HISTORY_END = datetime.date(2024, 1, 1)
 
 # Of two deliveries of one bar, the later by these columns counts.
 VERSION_ORDER = ("fetched_at", "bar_id")
+DOWNLOAD_ORDER = ("fetched_at", "file_id", "line_no")
 
 # What makes a delivered bar unfit, over its finite prices. A comparison with null breaks nothing.
 VALIDATION_RULES = {
@@ -59,13 +61,15 @@ def in_universe(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     return lookup(deliveries, universe.select("ticker"), ["ticker"], ["bar_id"], "left_semi")
 
 
-def latest_versions(dated: DataFrame, universe: DataFrame | None = None) -> DataFrame:
+def latest_versions(
+    dated: DataFrame, universe: DataFrame | None = None, order: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
     """The newest delivery of each ticker and date, whole, with non-finite numbers as null.
 
     A ``universe`` keeps only its tickers. By then no ticker has more rows than dates, so that
     join needs no salt.
     """
-    newest = nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, VERSION_ORDER))
+    newest = nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, order))
     return newest if universe is None else newest.join(universe, "ticker", "left_semi")
 
 

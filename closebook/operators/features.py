@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import rolling
+from closebook.functions.names import named
 from closebook.functions.numeric import varies
-from closebook.operators.joins import calendar_sized, touched_by
+from closebook.operators.joins import calendar_sized
 from closebook.operators.keys import require
 from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
-from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS
+from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, ORIGIN_COLUMN
 from closebook.sources.scratch import materialize
 
 FeatureSet = Callable[[str], dict[str, Column]]
 
+# The earlier rows that a row's standard features depend on.
+LOOKBACK_ROWS = 200
+
 _REACTION_THRESHOLD = 1e-6
 
 
@@ -47,8 +51,8 @@ def with_trend_ratio(panel: DataFrame, short: int = 20, long: int = 200) -> Data
 def delay_features(panel: DataFrame) -> DataFrame:
     """Move every column that is not part of the bar itself one row later."""
     rows = rolling.history("ticker")
-    extras = [name for name in panel.columns if name not in BAR_COLUMNS]
-    return panel.withColumns({name: F.lag(name).over(rows) for name in extras})
+    extras = [name for name in panel.columns if name not in (*BAR_COLUMNS, ORIGIN_COLUMN)]
+    return panel.withColumns({name: F.lag(named(name)).over(rows) for name in extras})
 
 
 def standard_features(close: str = "close") -> dict[str, Column]:
@@ -80,12 +84,13 @@ def repair_features(features: DataFrame, changed_bars: DataFrame) -> DataFrame:
     """The feature rows that new or corrected bars make necessary.
 
     These are each changed ticker's rows from its earliest change on, with the values that a
-    full rebuild would give. Other tickers are not sorted or windowed.
+    full rebuild would give. Of the stored ``features``, this needs only those rows and the
+    ``LOOKBACK_ROWS`` before them.
     """
     extras = set(features.columns) - {*changed_bars.columns, *FEATURE_COLUMNS}
     if extras:
         raise ValueError(f"The delayed columns {sorted(extras)} need a full feature build.")
-    stored = touched_by(features.select(*changed_bars.columns), changed_bars, ["ticker"])
+    stored = features.select(*changed_bars.columns)
     # A changed bar sorts right after the stored bar that it replaces.
     versions = rolling.history("ticker").orderBy("date", "is_changed")
     merged = (

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.names import columns_of
 from closebook.schemas import BAR_KEY
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_ROWS = 500_000
 SLICE_ROWS = 50_000
@@ -32,9 +33,23 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows; broadcast it if it is small, else shuffle it."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else shuffled(rows)
+def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Broadcast a stored table of narrow rows if it is small, else shuffle it.
+
+    It is counted here unless the caller knows ``n_rows``.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else shuffled(rows)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and few others, without a shuffle of ``rows``.
+
+    Keys are hashed into ``MAX_BROADCAST_ROWS`` buckets, and the wanted buckets are broadcast.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(max(MAX_BROADCAST_ROWS, 1))).alias("_bucket")
+    buckets = F.broadcast(wanted.select(bucket).distinct())
+    return rows.select(bucket, "*").join(buckets, "_bucket", "left_semi").drop("_bucket")
 
 
 def salt_busiest(
@@ -88,13 +103,29 @@ def lookup(
     slice_by: Sequence[str],
     how: str = "left",
     demand: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Join to a stored table of narrow rows: by broadcast if it counts as small, else salted."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    """Join to a stored table of ``n_rows`` narrow rows: broadcast if it is small, else salted."""
+    if (table.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(key), how)
     return salted_join(rows, table, key, slice_by, how, demand)
 
 
+def with_totals(
+    rows: DataFrame, group: Sequence[str], slice_by: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Attach aggregates over each row's ``group``, however large a share of the rows it holds.
+
+    Adaptive execution does not split a join against an aggregate, so this is a :func:`lookup`.
+    """
+    aggregates = (total.alias(name) for name, total in totals.items())
+    per_group, size = materialize_measured(
+        rows.groupBy(*group).agg(F.count("*").alias("count"), *aggregates), n_rows=F.count("*")
+    )
+    joined = lookup(rows, per_group.drop("count"), group, slice_by, demand=per_group, **size)
+    return joined.select(*rows.columns, *totals)
+
+
 def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large stored table that share their ``key`` with a row of ``changes``.
 
@@ -114,32 +145,44 @@ def with_date_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     where they are.
     """
     per_date = rows.groupBy("date").agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(calendar_sized(per_date), "date", "left").select(*rows.columns, *totals)
+    return rows.join(calendar_sized(per_date), "date", "left").select(*columns_of(rows), *totals)
 
 
-def join_latest_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) -> DataFrame:
+def join_latest_bar(
+    rows: DataFrame,
+    bars: DataFrame,
+    slice_by: Sequence[str],
+    extend: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Attach the values of the ticker's latest bar on or before each row's date.
 
     The result is partitioned by ``ticker`` and the ``slice`` column of :func:`salt_busiest`.
+    ``extend`` may add rows within those partitions before they are matched, which spares them the
+    shuffle. It also sees the bars, as rows that are null but for ticker and date.
     """
-    return _asof_join(rows, bars, slice_by, F.asc("date"), F.isnull("_bar"))
+    return _asof_join(rows, bars, slice_by, [F.asc("date"), F.isnull("_bar")], extend)
 
 
 def join_next_bar(rows: DataFrame, bars: DataFrame, slice_by: Sequence[str]) -> DataFrame:
     """Like :func:`join_latest_bar`, but with the ticker's first bar after each row's date."""
-    return _asof_join(rows, bars, slice_by, F.desc("date"), F.isnotnull("_bar"))
+    return _asof_join(rows, bars, slice_by, [F.desc("date"), F.isnotnull("_bar")])
 
 
 def _asof_join(
-    rows: DataFrame, bars: DataFrame, slice_by: Sequence[str], *order: Column
+    rows: DataFrame,
+    bars: DataFrame,
+    slice_by: Sequence[str],
+    order: Sequence[Column],
+    extend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Sort rows in among their ticker's bars, and carry each bar forward in that order."""
     values = F.struct(*(name for name in bars.columns if name not in BAR_KEY)).alias("_bar")
     rows, bars = salt_busiest(rows, bars.select(*BAR_KEY, values), ["ticker"], slice_by, SLICE_ROWS)
+    both = rows.unionByName(bars, allowMissingColumns=True).repartition("ticker", "slice")
     seen = Window.partitionBy("ticker", "slice").orderBy(*order)
     match = F.last("_bar", ignorenulls=True).over(seen.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        rows.unionByName(bars, allowMissingColumns=True)
+        (extend(both) if extend else both)
         .withColumn("_match", match)
         .where("_bar IS NULL")
         .select(*rows.columns, "_match.*")

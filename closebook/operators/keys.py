@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.names import columns_of, named
+
+_CONFLICT = "Conflicting rows"
+
 
 def require(rows: DataFrame, condition: Column, problem: str, key: Sequence[str]) -> DataFrame:
     """Pass ``rows`` through, but fail the job at one that breaks ``condition``, naming its key.
@@ -27,14 +31,20 @@ def unique_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    content = F.xxhash64(*values, *map(F.isnull, values))
-    merged = rows.groupBy(*key).agg(
-        *(F.first(name).alias(name) for name in values),
-        (F.min(content) != F.max(content)).alias("_disagree"),
-    )
-    guard = F.when(F.col("_disagree"), _failure("Conflicting rows", key))
-    checked = merged.withColumns({name: guard.otherwise(F.col(name)) for name in values})
-    return checked.select(*rows.columns)
+    guard = F.when(F.col("_disagree"), _failure(_CONFLICT, key))
+    guarded = {name: guard.otherwise(named(name)) for name in values}
+    return _merge_copies(rows, key, values).withColumns(guarded).select(*columns_of(rows))
+
+
+def verified_rows(rows: DataFrame, key: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per key with the ``keep`` columns. Rows that disagree in any column fail the job.
+
+    Unlike :func:`unique_rows`, this reads all columns and checks whatever a later step selects,
+    even if it only counts. The other columns cross the shuffle as a single hash.
+    """
+    merged = _merge_copies(rows, key, [name for name in keep if name not in key])
+    verified = require(merged, ~F.col("_disagree"), _CONFLICT, key)
+    return verified.select(*(named(name) for name in rows.columns if name in (*key, *keep)))
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,6 +54,15 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return latest.select(*key, "_latest.*").select(*rows.columns)
 
 
+def _merge_copies(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    compared = [named(name) for name in rows.columns if name not in key]
+    content = F.xxhash64(*compared, *map(F.isnull, compared))
+    return rows.groupBy(*key).agg(
+        *(F.first(named(name)).alias(name) for name in values),
+        (F.min(content) != F.max(content)).alias("_disagree"),
+    )
+
+
 def _failure(problem: str, key: Sequence[str]) -> Column:
     template = f"{problem}: {', '.join(f'{name} %s' for name in key)}"
     return F.raise_error(F.format_string(template, *(F.col(name).cast("string") for name in key)))

@@ -14,8 +14,9 @@ on the same side of V / U can be added up before the absolute value is taken.
 
 Spark therefore nets each date's positions into at most ``_LOTS + 2`` lots by turning point,
 finely only near the expected V / U. What is left to do in date order is a few numbers per date,
-however many tickers a run holds. That step also verifies that no lot mixed buys with sells; a
-run where one did is netted again around the values just found.
+however many tickers a run holds, and a task does it for many runs at once. That step also
+verifies that no lot mixed buys with sells; a run where one did is netted again around the values
+just found.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -31,7 +32,7 @@ from closebook.errors import ConvergenceError
 from closebook.functions.performance import simple_return
 from closebook.functions.rolling import history
 from closebook.operators.joins import broadcast_if_small
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize_measured
 
 DEFAULT_COST_BPS = 5.0
 DEFAULT_CAPITAL = 100_000.0
@@ -41,6 +42,8 @@ _MAX_PASSES = 50
 # The share of portfolio value by which netting may understate a date's traded value.
 _TOLERANCE = 1e-13
 _MIN_RADIUS = 1e-14
+# The dates and lots that a task steps through together.
+_CHUNK_ROWS = 500_000
 
 _DRIFTED = "if(held_weight = 0, 0, held_weight * (price / held_price))"
 _DAY_COLUMNS = ["is_first", "opening_equity", "is_rebalance", "cost_bps", "gain", "closed_out"]
@@ -68,21 +71,22 @@ def settle(legs: DataFrame, sessions: DataFrame, run: Sequence[str]) -> DataFram
     """
     day_key = [*(name for name in run if name in legs.columns), "date"]
     legs = legs.selectExpr(*day_key, "weight", "held_weight", f"{_DRIFTED} AS drifted")
-    days = materialize(_daily_totals(legs, sessions, run, day_key))
+    days, size = materialize_measured(_daily_totals(legs, sessions, run, day_key), n=F.count("*"))
     schema = StructType([*days.schema, *(StructField(name, DoubleType()) for name in _AMOUNTS)])
 
     settled = []
     for _ in range(_MAX_PASSES):
-        lots = _net_into_lots(legs, days, run, day_key)
-        books = materialize(
+        lots = _net_into_lots(legs, days, size["n"], run, day_key)
+        books, worst = materialize_measured(
             days.unionByName(lots, allowMissingColumns=True)
             .repartition(*run)
             .sortWithinPartitions(*run, "date", F.asc_nulls_last("first_turn"))
-            .mapInArrow(_compound, schema)
+            .mapInArrow(_compound, schema),
+            error=F.max("netting_error"),
         )
-        inexact = books.where(F.col("netting_error") > _TOLERANCE).select(*run)
-        if inexact.count() == 0:
+        if (worst["error"] or 0) <= _TOLERANCE:
             return _statement(reduce(DataFrame.unionByName, settled, books), sessions.columns)
+        inexact = books.where(F.col("netting_error") > _TOLERANCE).select(*run)
         settled.append(books.join(inexact, list(run), "left_anti"))
         closer = {
             "expected_growth": F.expr("try_divide(pre_trade_value, held_value)"),
@@ -121,7 +125,7 @@ def _daily_totals(
 
 
 def _net_into_lots(
-    legs: DataFrame, days: DataFrame, run: Sequence[str], day_key: list[str]
+    legs: DataFrame, days: DataFrame, n_days: int, run: Sequence[str], day_key: list[str]
 ) -> DataFrame:
     """Add up positions with similar turning points. A short counts as its mirror image.
 
@@ -133,7 +137,7 @@ def _net_into_lots(
     )
     return (
         legs.where("weight != 0")
-        .join(broadcast_if_small(ranges), day_key)
+        .join(broadcast_if_small(ranges, n_days), day_key)
         .withColumn("lot", F.expr(f"width_bucket(drifted / weight, low, high, {_LOTS})"))
         .groupBy(*run, "date", "lot")
         .agg(
@@ -148,46 +152,56 @@ def _net_into_lots(
 
 def _compound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Carry each run's value through its dates. A date's lots come just before its own row."""
-    lots = []
+    waiting = []
     for batch in batches:
-        is_day = batch["target"].is_null()
-        days = batch.filter(is_day).drop_columns(_LOT_COLUMNS)
-        day_rows = _rows(days, *_DAY_COLUMNS)
-        amounts = []
-        for ends_date, lot in zip(is_day.to_pylist(), _rows(batch, *_LOT_COLUMNS), strict=True):
-            if not ends_date:
-                lots.append(lot)
-                continue
-            is_first, opening_equity, is_rebalance, cost_bps, gain, closed_out = next(day_rows)
-            if is_first:
-                booked_equity, held_value, equity = opening_equity, opening_equity or 1.0, 0.0
-            value = booked_equity + held_value * gain
-            traded, error = _trade(lots, closed_out, value, held_value) if is_rebalance else (0, 0)
-            amounts.append((value, traded, held_value, equity, error))
-            equity = value - traded * cost_bps / 1e4
-            if is_rebalance:
-                booked_equity, held_value = equity, value
-            lots.clear()
-        columns = np.array(amounts, float).reshape(-1, len(_AMOUNTS)).T
-        yield pa.record_batch([*days.columns, *columns], names=[*days.schema.names, *_AMOUNTS])
-
-
-def _trade(
-    lots: list[tuple], closed_out: float, value: float, held_value: float
-) -> tuple[float, float]:
-    """A date's traded value, and the most that netting may have hidden, as a share of value."""
-    traded, hidden = abs(held_value) * closed_out, 0.0
-    for target, current, first_turn, last_turn in lots:
-        traded += abs(target * value - current * held_value)
-        first, last = value - first_turn * held_value, value - last_turn * held_value
-        if (first < 0) != (last < 0):
-            hidden += 2 * target * min(abs(first), abs(last)) / max(abs(value), abs(held_value))
-    return traded, hidden
-
-
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-    return zip(*columns, strict=True)
+        waiting.append(batch)
+        if sum(map(len, waiting)) < _CHUNK_ROWS:
+            continue
+        rows = pa.Table.from_batches(waiting)
+        day_rows = np.flatnonzero(rows["target"].is_null())
+        # The last run may go on in the next batch.
+        if whole_days := np.flatnonzero(rows["is_first"].drop_null()).max(initial=0):
+            end = day_rows[whole_days - 1] + 1
+            yield from _step_together(rows[:end]).to_batches()
+            waiting = rows[end:].to_batches()
+    if waiting:
+        yield from _step_together(pa.Table.from_batches(waiting)).to_batches()
+
+
+def _step_together(rows: pa.Table) -> pa.Table:
+    """The dates of whole runs with their ``_AMOUNTS``. Step n takes the n-th date of every run."""
+    is_day = rows["target"].is_null().to_numpy()
+    days = rows.filter(is_day).drop_columns(_LOT_COLUMNS)
+    is_first, opening, trades, cost_bps, gain, closed_out = map(np.array, days.select(_DAY_COLUMNS))
+    target, current, *turns = map(np.array, rows.select(_LOT_COLUMNS).filter(~is_day))
+    lot_day = np.cumsum(is_day)[~is_day]
+    run = np.cumsum(is_first) - 1
+    step = np.arange(len(run)) - np.flatnonzero(is_first)[run]
+
+    def by_step(steps: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(steps, kind="stable")
+        return np.split(order, steps[order].searchsorted(np.arange(step.max()), side="right"))
+
+    # Per run, the equity after its last rebalance and its value before.
+    booked = opening[is_first]
+    base = np.where(booked == 0, 1.0, booked)
+    value, traded, held, equity, hidden = np.zeros((5, len(run)))
+    for day, lot in zip(by_step(step), by_step(step[lot_day]), strict=True):
+        held[day] = base[run[day]]
+        equity[day] = value[day] = booked[run[day]] + held[day] * gain[day]
+        day, own = day[trades[day]], lot_day[lot]
+        traded[day] = np.abs(held[day]) * closed_out[day]
+        np.add.at(traded, own, np.abs(target[lot] * value[own] - current[lot] * held[own]))
+        equity[day] -= traded[day] * cost_bps[day] / 1e4
+        booked[run[day]], base[run[day]] = equity[day], value[day]
+
+    # The most that a lot can have hidden by mixing buys with sells, as a share of value.
+    first, last = (value[lot_day] - turn * held[lot_day] for turn in turns)
+    mixed = (first < 0) != (last < 0)
+    doubt = 2 * target[mixed] * np.minimum(np.abs(first), np.abs(last))[mixed]
+    np.add.at(hidden, lot_day[mixed], doubt / np.abs([value, held]).max(axis=0)[lot_day[mixed]])
+    amounts = value, traded, held, np.where(is_first, 0.0, np.roll(equity, 1)), hidden
+    return pa.table([*days.columns, *amounts], [*days.column_names, *_AMOUNTS])
 
 
 def _statement(books: DataFrame, session_columns: Sequence[str]) -> DataFrame:

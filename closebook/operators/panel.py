@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.numeric import finite
 from closebook.functions.rolling import history, so_far
 from closebook.operators.joins import calendar_sized
-from closebook.operators.keys import unique_rows
+from closebook.operators.keys import unique_rows, verified_rows
 from closebook.schemas import BAR_KEY, VALUE_COLUMNS
 
 MAX_FILL_ROWS = 5
@@ -30,10 +30,15 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 
 
 def closing_prices(bars: DataFrame) -> DataFrame:
-    """The clean panel reduced to ``ticker, date, close``."""
+    """The clean panel reduced to ``ticker, date, close``. No other column is read or compared."""
     return clean_bars(bars.select(*BAR_KEY, "close"))
 
 
+def verified_bars(bars: DataFrame, *keep: str) -> DataFrame:
+    """The clean panel reduced to the ``keep`` columns, with conflicts in any column failing."""
+    return verified_rows(nullify_non_finite(bars), BAR_KEY, keep)
+
+
 def fill_short_gaps(panel: DataFrame, max_rows: int = MAX_FILL_ROWS) -> DataFrame:
     """Carry each price and volume forward over at most ``max_rows`` missing cells.
 
@@ -50,18 +55,30 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
     return dates.select(F.posexplode("dates").alias("day_no", "date"))
 
 
+def days_before(dates: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each date of ``dates`` or of a :func:`trading_calendar`, with its place in that calendar.
+
+    ``n_before`` counts the calendar's dates before it, and ``n_through`` those up to and with it.
+    """
+    known = calendar.join(dates.select("date").distinct(), "date", "full")
+    through = F.count("day_no").over(so_far()).cast("int").alias("n_through")
+    return known.select("*", through).selectExpr(
+        "date", "n_through - int(day_no IS NOT NULL) AS n_before", "n_through"
+    )
+
+
 def align_to_calendar(bars: DataFrame) -> DataFrame:
     """Put every ticker on every calendar date, with its latest close as ``price``.
 
     Each row expands to the dates up to the ticker's next row, so tickers and dates are never
-    cross joined and the filled rows are never shuffled.
+    cross joined and the filled rows are never shuffled. Conflicting rows fail the job.
     """
     calendar = trading_calendar(bars)
     last_day = calendar.agg(F.max("day_no")).scalar()
     rows = history("ticker")
     quote = F.expr("if(close IS NULL, NULL, struct(close, date))")
     spans = (
-        closing_prices(bars)
+        verified_bars(bars, "close")
         .join(calendar_sized(calendar), "date")
         .select(
             "ticker",
@@ -109,8 +126,6 @@ def first_rows(panel: DataFrame, count: int) -> DataFrame:
 def pivot_wide(bars: DataFrame, tickers: Sequence[str], value: str = "close") -> DataFrame:
     """A row per calendar date and a column per requested ticker, for charts and exports.
 
-    Only the requested tickers' values are read, and conflicts among those fail the job.
+    Conflicting rows fail the job, whichever ticker they belong to.
     """
-    wanted = clean_bars(bars.where(F.col("ticker").isin(*tickers)).select(*BAR_KEY, value))
-    matrix = wanted.groupBy("date").pivot("ticker", list(tickers)).agg(F.max(value))
-    return bars.select("date").distinct().join(matrix, "date", "left")
+    return verified_bars(bars, value).groupBy("date").pivot("ticker", [*tickers]).agg(F.max(value))

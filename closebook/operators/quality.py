@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import rolling
+from closebook.functions.names import named
 from closebook.operators.joins import calendar_sized
 from closebook.operators.panel import (
     MAX_FILL_ROWS,
@@ -39,6 +40,17 @@ def summarize(bars: DataFrame) -> DataFrame:
     )
 
 
+def inventory(rows: DataFrame, by: str) -> DataFrame:
+    """Each ``by`` key's row count and dates, and a map ``n_missing`` of null cells per column."""
+    missing = (part for c in rows.columns for part in (F.lit(c), F.count_if(F.isnull(named(c)))))
+    return rows.groupBy(by).agg(
+        F.count("*").alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.create_map(*missing).alias("n_missing"),
+    )
+
+
 def count_missing(rows: DataFrame) -> DataFrame:
     """The number of null or NaN cells in each column."""
     counts = (

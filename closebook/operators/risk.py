@@ -1,16 +1,25 @@
-"""Recent returns of each portfolio's latest assets, and their covariance."""
+"""Recent returns of the assets that portfolios name, and the risk that follows from them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip
 from closebook.functions.rolling import history
-from closebook.operators.joins import calendar_sized, shuffled
-from closebook.operators.panel import closing_prices, trading_calendar
+from closebook.operators.joins import (
+    calendar_sized,
+    lookup,
+    possibly_among,
+    salted_join,
+    shuffled,
+    with_totals,
+)
+from closebook.operators.panel import closing_prices, days_before, trading_calendar
 from closebook.operators.strategies import MIN_VOLATILITY
-from closebook.operators.weights import SESSION, in_every_shard, in_own_shard
-from closebook.sources.scratch import materialize
+from closebook.operators.weights import POSITION, SESSION, in_every_shard, in_own_shard
+from closebook.sources.scratch import materialize, materialize_measured
 
+# A loss must exceed the value at risk by more than rounding to be a breach.
+BREACH_MARGIN = 1e-9
 MAX_TILE_ASSETS = 256
 
 
@@ -25,43 +34,53 @@ def recent_returns(
     """A row per portfolio and latest asset, with ``returns`` on the ``days`` dates before.
 
     The assets are the tickers named on the portfolio's last date that have ``min_returns``
-    simple returns on those calendar dates; their other days count as 0. A series is built once
-    per ticker and end date, however many portfolios share it.
+    simple returns on those calendar dates; their other days count as 0.
     """
-    last_dates = weights.groupBy("portfolio_id").agg(F.max("date").alias("date"))
-    calendar = trading_calendar(bars)
-    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
-        calendar.join(last_dates.select("date").distinct(), "date", "full")
-        .select("date", (F.count("day_no").over(earlier) - days).cast("int").alias("first_day"))
-        .where("first_day >= 0")
-    )
-    holdings = materialize(
-        weights.join(last_dates, list(SESSION), "left_semi")
-        .join(calendar_sized(spans), "date")
-        .select("portfolio_id", "ticker", "first_day")
-        .distinct()
-    )
+    last_dates = materialize(weights.groupBy("portfolio_id").agg(F.max("date").alias("date")))
+    holdings = lookup(weights, last_dates, SESSION, ["ticker"], "left_semi")
+    return trailing_returns(holdings, bars, days, min_returns).drop("date")
 
-    returns = (
-        closing_prices(bars)
-        .withColumn("previous", F.lag("close").over(history("ticker")))
-        .where("close > 0 AND previous > 0")
-        .join(calendar_sized(calendar), "date")
-        .selectExpr("ticker", "day_no", "close / previous - 1 AS value")
+
+def trailing_returns(
+    positions: DataFrame, bars: DataFrame, days: int = 60, min_returns: int = 40
+) -> DataFrame:
+    """Like :func:`recent_returns`, for the tickers named on every date of ``positions``."""
+    positions = materialize(positions.select(*POSITION).distinct())
+    return (
+        _with_series(positions, bars, days)
+        .withColumn("known", F.expr(f"slice(series, greatest(n_before - {days}, 0) + 1, {days})"))
+        .where(F.size(F.array_compact("known")) >= min_returns)
+        .selectExpr(*POSITION, "transform(known, r -> coalesce(r, 0)) AS returns")
     )
-    absent = f"array_except(sequence(first_day, first_day + {days - 1}), known.day_no)"
-    zeros = f"transform({absent}, n -> struct(n AS day_no, 0d AS value))"
-    series = (
-        returns.join(shuffled(holdings.select("ticker", "first_day").distinct()), "ticker")
-        .where(f"day_no - first_day BETWEEN 0 AND {days - 1}")
-        .groupBy("ticker", "first_day")
-        .agg(F.expr("collect_list(struct(day_no, value)) AS known"))
-        .where(F.size("known") >= min_returns)
-        .selectExpr("ticker", "first_day", f"sort_array(known || {zeros}).value AS returns")
+
+
+def value_at_risk(weights: DataFrame, bars: DataFrame, days: int = 60, tail: int = 3) -> DataFrame:
+    """Each date's one-day tail loss by historical simulation, and the loss that followed.
+
+    The date's clean weights are applied to each of the ``days`` dates before it. ``value_at_risk``
+    is the smallest of the ``tail`` largest losses, and ``cvar`` their mean. A missing return
+    counts as 0. Positions add up to their portfolio's losses before they are shuffled.
+    """
+
+    def loss_on(day: str) -> str:
+        return f"0 - sum(target_weight * coalesce(get(series, {day}), 0))"
+
+    past = ", ".join(loss_on(f"n_before - {ago}") for ago in range(1, days + 1))
+    return (
+        _with_series(materialize(weights), bars, days)
+        .groupBy(*SESSION, "has_next_day")
+        .agg(
+            F.expr(f"slice(sort_array(array({past}), false), 1, {tail}) AS worst"),
+            F.expr(f"if(has_next_day, {loss_on('n_through')}, NULL) AS next_loss"),
+        )
+        .selectExpr(
+            *SESSION,
+            "array_min(worst) AS value_at_risk",
+            f"aggregate(worst, 0d, (total, loss) -> total + loss) / {tail} AS cvar",
+            "next_loss",
+            f"next_loss - value_at_risk > {BREACH_MARGIN} AS is_breach",
+        )
     )
-    assets = holdings.join(shuffled(series), ["ticker", "first_day"])
-    return assets.select("portfolio_id", "ticker", "returns")
 
 
 def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> DataFrame:
@@ -75,10 +94,9 @@ def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> Da
         .selectExpr("portfolio_id", "ticker", "mean", "transform(returns, r -> r - mean) AS moves")
         .withColumn("spread", F.sqrt(dot("moves", "moves") / (F.size("moves") - 1)))
     )
-    shards = centred.groupBy("portfolio_id").agg(
-        F.ceil(F.count("*") / max_tile_assets).alias("n_shards")
-    )
-    sides = in_every_shard(in_own_shard(centred.join(shards, "portfolio_id", "left")), "other")
+    n_shards = F.ceil(F.count("*") / max_tile_assets)
+    counted = with_totals(centred, ["portfolio_id"], ["ticker"], n_shards=n_shards)
+    sides = in_every_shard(in_own_shard(counted), "other")
     rows, columns = (
         sides.selectExpr(
             "portfolio_id",
@@ -98,3 +116,30 @@ def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> Da
     return entries.select(
         "portfolio_id", "ticker_a", "ticker_b", "covariance", correlation.alias("correlation")
     )
+
+
+def _with_series(positions: DataFrame, bars: DataFrame, days: int) -> DataFrame:
+    """The positions with ``days`` dates before them, each with its ticker's ``series`` of returns.
+
+    A series has an element per calendar date, null where there is no return. It is built once per
+    named ticker, and every position cuts its own window out of it.
+    """
+    places, calendar = materialize_measured(
+        days_before(positions, trading_calendar(bars)), length=F.max("n_through")
+    )
+    places = calendar_sized(places)
+    n_days = calendar["length"] or 0
+    absent = f"array_except(sequence(0, {n_days - 1}), known.day)"
+    blanks = f"transform({absent}, n -> struct(n AS day, double(NULL) AS value))"
+    series = (
+        closing_prices(possibly_among(bars, positions, "ticker"))
+        .withColumn("previous", F.lag("close").over(history("ticker")))
+        .where("close > 0 AND previous > 0")
+        .join(places, "date")
+        .groupBy("ticker")
+        .agg(F.expr("collect_list(struct(n_before AS day, close / previous - 1 AS value)) known"))
+        .selectExpr("ticker", f"sort_array(known || {blanks}).value AS series")
+    )
+    placed = positions.join(places, "date").where(F.col("n_before") >= days)
+    placed = placed.withColumn("has_next_day", F.col("n_through") < n_days)
+    return salted_join(placed, series, ["ticker"], SESSION)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from closebook.functions import rolling
 from closebook.functions.numeric import correlation, finite, varies
-from closebook.operators.joins import calendar_sized, join_next_bar, shuffled
+from closebook.operators.joins import calendar_sized, join_next_bar, shuffled, with_totals
 from closebook.operators.keys import latest_rows
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_KEY
+from closebook.sources.scratch import materialize
 
 CROSS_SECTION = ("signal_name", "date")
 
@@ -116,8 +117,8 @@ def quintile_returns(outcomes: DataFrame) -> DataFrame:
 
 def with_long_weights(scores: DataFrame) -> DataFrame:
     """Add ``long_weight``: positive scores scaled to sum to 1 per signal and date."""
-    totals = scores.groupBy(*CROSS_SECTION).agg(F.expr("sum(greatest(score, 0)) AS _total"))
-    return scores.join(totals, list(CROSS_SECTION), "left").selectExpr(
+    total = F.expr("sum(greatest(score, 0))")
+    return with_totals(scores, CROSS_SECTION, ["ticker"], _total=total).selectExpr(
         *scores.columns, "if(score > 0, score / _total, 0) AS long_weight"
     )
 
@@ -125,10 +126,9 @@ def with_long_weights(scores: DataFrame) -> DataFrame:
 def with_neutral_weights(scores: DataFrame) -> DataFrame:
     """Add ``neutral_weight``: centred scores whose absolute values sum to 1."""
     mean = F.when(varies("score"), F.avg("score"))
-    means = scores.groupBy(*CROSS_SECTION).agg(mean.alias("_mean"))
-    centred = scores.join(means, list(CROSS_SECTION), "left")
-    totals = centred.groupBy(*CROSS_SECTION).agg(F.expr("sum(abs(score - _mean)) AS _total"))
-    return centred.join(totals, list(CROSS_SECTION), "left").selectExpr(
+    centred = with_totals(scores, CROSS_SECTION, ["ticker"], _mean=mean)
+    total = F.expr("sum(abs(score - _mean))")
+    return with_totals(centred, CROSS_SECTION, ["ticker"], _total=total).selectExpr(
         *scores.columns, "coalesce(try_divide(score - _mean, _total), 0) AS neutral_weight"
     )
 
@@ -148,15 +148,15 @@ def tradable_signal_weights(scores: DataFrame, bars: DataFrame) -> DataFrame:
     next_sessions = timeline.select("date", F.min("session").over(later).alias("trade_date"))
 
     is_known = F.isnotnull(finite("score")) & F.expr("date(published_at) < trade_date")
-    known = (
+    known = materialize(
         scores.join(calendar_sized(next_sessions.where("trade_date IS NOT NULL")), "date")
         .groupBy(*_SCORE_KEY, "trade_date")
         .agg(F.max(F.when(is_known, F.struct(*_VERSION_ORDER)))["score"].alias("score"))
     )
-    traded = known.groupBy("signal_name", "trade_date").agg(F.max("date").alias("date"))
+    session = ["signal_name", "trade_date"]
     return (
-        with_long_weights(known)
-        .join(traded, list(CROSS_SECTION), "left_semi")
+        with_totals(with_long_weights(known), session, ["ticker"], newest=F.max("date"))
+        .where("date = newest")
         .selectExpr("signal_name", "trade_date AS date", "ticker", "long_weight AS target_weight")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import rolling
+from closebook.functions.names import columns_of
 from closebook.functions.numeric import or_zero
 from closebook.functions.performance import ANNUALIZER
 from closebook.operators.joins import calendar_sized, with_date_totals
@@ -107,7 +108,7 @@ def with_ensemble_votes(panel: DataFrame) -> DataFrame:
     }
     is_eligible = f"_warmed_up AND _volatility > {MIN_VOLATILITY}"
     voted = panel.withColumns({**inputs, **votes}).select(
-        *panel.columns,
+        *columns_of(panel),
         *(F.expr(f"if({is_eligible}, double({name}), NULL) AS {name}") for name in votes),
         F.expr(f"if({is_eligible}, 1 / _volatility, NULL) AS inverse_volatility"),
     )
@@ -148,7 +149,7 @@ def volatility_targeted(
         .withColumn("exposure", exposure)
     )
     return members.join(calendar_sized(basket), "date", "left").select(
-        *panel.columns,
+        *columns_of(panel),
         "basket_volatility",
         or_zero("exposure").alias("exposure"),
         F.expr("coalesce(if(_return IS NULL, 0, exposure / _size), 0) AS target_weight"),
@@ -178,5 +179,5 @@ def with_strategy_weights(features: DataFrame, strategies: Mapping[str, Strategy
         weighted = strategy(features)
         if "target_weight" not in weighted.columns:
             raise ValueError(f"The strategy {strategy!r} added no 'target_weight' column.")
-        features = weighted.select(*features.columns, F.col("target_weight").alias(column))
+        features = weighted.select(*columns_of(features), F.col("target_weight").alias(column))
     return features

@@ -5,14 +5,18 @@ that form after :func:`clean_weights`, so they can be chained and then backteste
 without a row on one of its portfolio's dates has weight 0.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numeric import clip, finite, or_zero
 from closebook.functions.rolling import history
-from closebook.operators.joins import join_latest_bar, lookup, shuffled
+from closebook.operators.joins import (
+    join_latest_bar,
+    lookup,
+    possibly_among,
+    shuffled,
+    with_totals,
+)
 from closebook.operators.keys import unique_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.ranking import with_ranks
@@ -33,12 +37,15 @@ def clean_weights(weights: DataFrame) -> DataFrame:
     return unique_rows(weights.select(*POSITION, weight), POSITION)
 
 
-def with_prices(
-    rows: DataFrame, bars: DataFrame, owner: Sequence[str] = ("portfolio_id",)
-) -> DataFrame:
-    """Add ``price``, the ticker's latest close through the date however old, and ``slice``."""
-    quotes = closing_prices(bars).where("close IS NOT NULL")
-    return join_latest_bar(rows, quotes.selectExpr(*BAR_KEY, "close AS price"), owner)
+def quotes_for(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """The known closes, as ``price``, of the tickers that ``rows`` names."""
+    closes = closing_prices(possibly_among(bars, rows, "ticker"))
+    return closes.where("close IS NOT NULL").selectExpr(*BAR_KEY, "close AS price")
+
+
+def with_prices(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``price``, the ticker's latest quote through the date however old, and ``slice``."""
+    return join_latest_bar(rows, quotes, ["portfolio_id"])
 
 
 def count_shards(weights: DataFrame, max_cells: int = MAX_SHARD_CELLS) -> DataFrame:
@@ -96,8 +103,8 @@ def constrain(
         "target_weight",
         F.when(F.abs(weight) < min_weight, 0.0).otherwise(clip(weight, -max_weight, max_weight)),
     )
-    excess = limited.groupBy(*SESSION).agg((F.sum(F.abs(weight)) / max_gross).alias("excess"))
-    return limited.join(excess, list(SESSION)).selectExpr(
+    excess = F.sum(F.abs(weight)) / max_gross
+    return with_totals(materialize(limited), SESSION, ["ticker"], excess=excess).selectExpr(
         *POSITION, "target_weight / greatest(excess, 1) AS target_weight"
     )
 
@@ -122,8 +129,8 @@ def redistribute(weights: DataFrame, cap: float = 0.25) -> DataFrame:
         .when(F.col("all_capped"), cap)
         .otherwise(F.least(weight * F.col("factor"), F.lit(cap)))
     )
-    scaled = weights.join(factors, list(SESSION), "left").withColumn("target_weight", capped)
-    return scaled.select(*POSITION, "target_weight")
+    scaled = lookup(weights, materialize(factors), SESSION, ["ticker"])
+    return scaled.select(*POSITION, capped.alias("target_weight"))
 
 
 def smooth(weights: DataFrame, dates: int = 5) -> DataFrame:

@@ -5,18 +5,23 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.models.optimize import optimize
+from closebook.models.solvers import mean_variance
 from closebook.operators.backtest import backtest_panel
 from closebook.operators.curves import summarize_runs
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import lookup
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
 from closebook.operators.portfolios import backtest_portfolios
+from closebook.operators.risk import trailing_returns
 from closebook.operators.strategies import Strategy, strategy_named, with_strategy_weights
-from closebook.operators.weights import SESSION, clean_weights
+from closebook.operators.weights import POSITION, SESSION, clean_weights
 from closebook.plans.features import read_features
+from closebook.plans.notices import store_figures
 from closebook.sources.results import ResultStore
+from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +31,7 @@ DAILY_RESULTS = ("equity", "turnover", "net_ret", "cumulative_net")
 
 @dataclass(frozen=True)
 class Backtests:
-    """Some strategies' stored daily results, and each one's four headline metrics."""
+    """Some strategies' daily results and their four headline metrics, both as stored."""
 
     daily: DataFrame
     metrics: DataFrame
@@ -60,13 +65,10 @@ def run_strategies(
     )
 
     store = ResultStore(spark, results_path)
+    report = store.table.report("metrics", ["strategy"])
+    metrics = store_figures(log, "Ran a backtest", summarize_runs(ledger, ["strategy"]), report)
     store.publish(ledger.select("strategy", "date", *DAILY_RESULTS), tag)
-    daily = store.read(*strategies)
-    results = Backtests(daily, summarize_runs(daily, ["strategy"]))
-    if log.isEnabledFor(logging.INFO):
-        for metrics in results.metrics.collect():
-            log.info("Finished a backtest: %s", metrics.asDict())
-    return results
+    return Backtests(store.read(*strategies), metrics)
 
 
 def run_portfolios(
@@ -78,6 +80,42 @@ def run_portfolios(
     return Table(weights.sparkSession, results_path).overwrite(results)
 
 
+def run_reoptimized(
+    portfolios: DataFrame, weights: DataFrame, bars: DataFrame, results_path: str
+) -> DataFrame:
+    """Backtest each portfolio with its supplied weights and with monthly mean-variance weights.
+
+    A month's weights are optimized on the portfolio's first date in it, over the tickers named on
+    that date and from earlier returns only. Stores the daily results side by side, and each side's
+    total return and average turnover as the report ``metrics``.
+    """
+    weights = materialize(clean_weights(weights))
+    month = Window.partitionBy("portfolio_id", F.trunc("date", "month"))
+    sessions = weights.select(*SESSION).distinct()
+    sessions = materialize(sessions.withColumn("optimized_on", F.min("date").over(month)))
+    named = lookup(weights, sessions.where("date = optimized_on"), SESSION, ["ticker"], "left_semi")
+    optimal = optimize(trailing_returns(named, bars), mean_variance, owner=SESSION)
+    optimal = materialize(optimal.withColumnRenamed("date", "optimized_on"))
+
+    decision = ["portfolio_id", "optimized_on"]
+    # An optimum holds few assets. One that holds none still needs a row on each of its dates.
+    optimized = sessions.join(optimal.where("weight > 0"), decision, "left").selectExpr(
+        *SESSION, "coalesce(ticker, '')", "coalesce(weight, 0)", "'optimized'"
+    )
+    both = weights.selectExpr(*POSITION, "target_weight", "'supplied' AS side").union(optimized)
+    run = ["portfolio_id", "side"]
+    ledger = backtest_portfolios(both, bars, portfolios, owner=run).ledger
+
+    table = Table(weights.sparkSession, results_path)
+    metrics = summarize_runs(ledger, run, ("total_return_pct", "avg_turnover_pct"))
+    table.report("metrics").overwrite(metrics)
+    sides = ledger.groupBy(*SESSION).pivot("side", ["supplied", "optimized"])
+    sides = sides.agg(F.max("equity").alias("equity"), F.max("turnover").alias("turnover"))
+    sizes = optimal.groupBy(*decision).agg(F.count("*").alias("n_assets"))
+    described = sessions.join(sizes, decision, "left").fillna(0, "n_assets")
+    return table.overwrite(described.join(sides, list(SESSION)))
+
+
 def advance_portfolios(
     portfolios: DataFrame,
     weights: DataFrame,
@@ -99,7 +137,7 @@ def advance_portfolios(
     pending = weights.where(F.col("date") <= through) if through else weights
     if state is not None:
         reached = state.groupBy("portfolio_id").agg(F.max("date").alias("reached"))
-        pending = pending.join(broadcast_if_small(reached), "portfolio_id", "left")
+        pending = lookup(pending, materialize(reached), ["portfolio_id"], ["date", "ticker"])
         pending = pending.where("reached IS NULL OR date > reached")
 
     books = backtest_portfolios(clean_weights(pending), bars, portfolios, state)

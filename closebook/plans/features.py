@@ -5,17 +5,25 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.names import columns_of
 from closebook.operators import deliveries
-from closebook.operators.features import repair_features, with_features
-from closebook.operators.panel import clean_bars, select_ticker
-from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS
-from closebook.sources.scratch import materialize
-from closebook.sources.table import Table, read_stored
+from closebook.operators.features import LOOKBACK_ROWS, repair_features, with_features
+from closebook.operators.joins import broadcast_if_small, touched_by
+from closebook.operators.panel import clean_bars, select_ticker, verified_bars
+from closebook.plans.notices import store_figures
+from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, ORIGIN_COLUMN
+from closebook.sources.scratch import materialize, materialize_measured
+from closebook.sources.table import MONTH, Table, read_stored
 from closebook.sources.vendor_frames import normalize_bars
 
 log = logging.getLogger(__name__)
 
+# The days in which a ticker that trades daily has its LOOKBACK_ROWS, holidays allowed for.
+_LOOKBACK_DAYS = 320
+_MAX_PUSHED_TICKERS = 1_000
+
 
 def store_features(
     spark: SparkSession,
@@ -23,23 +31,25 @@ def store_features(
     features_path: str,
     columns: Sequence[str] = (),
     tag: str | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
-    """Replace the stored feature table with the stored panel and its features.
+    """Replace the stored feature table with the stored panel and its features, and report its size.
 
     The panel may also be a Parquet file that pandas saved with the vendor's column names. Naming
-    ``columns`` stores only those beside the key and the close, and computes no others.
+    ``columns`` stores only those beside the key and the close, and computes no others. Rows that
+    conflict in any column fail the job. Storing ``by_month`` costs a shuffle now, and lets every
+    later refresh skip the older months.
     """
+    bars = normalize_bars(read_stored(spark, panel_path, made_by="ingestion"))
+    kept = {*BAR_KEY, "close", *(columns or (*bars.columns, *FEATURE_COLUMNS))}
+    panel = verified_bars(bars, *(name for name in bars.columns if name in kept))
+    table = Table(spark, features_path, BAR_KEY, by_month_of="date" if by_month else None)
 
-    def narrowed(rows: DataFrame) -> DataFrame:
-        kept = {*BAR_KEY, "close", *(columns or rows.columns)}
-        return rows.drop(*(name for name in rows.columns if name not in kept))
+    def report(written: DataFrame) -> None:
+        size = written.selectExpr("count(*) AS n_rows", f"{len(written.columns)} AS n_columns")
+        store_figures(log, "Stored features", size, table.report("size"))
 
-    bars = normalize_bars(read_stored(spark, panel_path, made_by="ingestion"))
-    panel = clean_bars(narrowed(bars))
-    features = Table(spark, features_path).overwrite(narrowed(with_features(panel)), tag)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Stored features: %d rows, %d columns", features.count(), len(features.columns))
-    return features
+    return table.overwrite(with_features(panel).drop(*set(FEATURE_COLUMNS) - kept), tag, report)
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
@@ -62,8 +72,42 @@ def refresh_stored_features(
     Only the rows from each ticker's earliest change on are written, and those are returned. A
     second refresh with the same deliveries finds nothing to change.
     """
-    table = Table(delivered.sparkSession, features_path, BAR_KEY, made_by="features")
-    stored = table.read()
-    versions = deliveries.latest_versions(deliveries.dated_deliveries(delivered, start))
-    changed = deliveries.panel_changes(stored, versions).where("moves_close").select(*BAR_COLUMNS)
-    return table.upsert(repair_features(stored, materialize(changed)))
+    spark = delivered.sparkSession
+    table = Table(spark, features_path, BAR_KEY, made_by="features", by_month_of="date")
+    dated = deliveries.dated_deliveries(delivered, start)
+    versions = materialize(deliveries.latest_versions(dated))
+    replaced = touched_by(table.read_months_of(versions), versions, ["date", "ticker"])
+    changed = deliveries.panel_changes(replaced, versions).where("moves_close").select(*BAR_COLUMNS)
+    if ORIGIN_COLUMN in replaced.columns:
+        changed = changed.withColumn(ORIGIN_COLUMN, F.lit(None).cast("bigint"))
+    return repair_stored_features(table, changed)
+
+
+def repair_stored_features(table: Table, changed_bars: DataFrame) -> DataFrame:
+    """Store and return the feature rows that new or corrected bars make necessary.
+
+    Only the months from shortly before the earliest change are read for all changed tickers. Older
+    ones are searched just for those that are too young or too thin to fill their lookback there.
+    """
+    changed_bars = materialize(changed_bars)
+    reach, extent = materialize_measured(
+        changed_bars.groupBy("ticker")
+        .agg(F.min("date").alias("first_change"))
+        .withColumn("since", F.date_sub("first_change", _LOOKBACK_DAYS)),
+        n_rows=F.count("*"),
+        month=F.trunc(F.min("since"), "month"),
+    )
+    recent = table.read(F.col(MONTH) >= extent["month"])
+    context = recent.join(broadcast_if_small(reach, extent["n_rows"]), "ticker")
+    context = context.where("date >= since")
+    filled = context.where("date < first_change").groupBy("ticker").count()
+    sparse = materialize(reach.join(filled.where(f"count >= {LOOKBACK_ROWS}"), "ticker", "anti"))
+
+    if names := [row.ticker for row in sparse.take(_MAX_PUSHED_TICKERS + 1)]:
+        older = table.read()
+        if len(names) <= _MAX_PUSHED_TICKERS:
+            # Files are sorted by ticker, so this lets the scan skip pages.
+            older = older.where(F.col("ticker").isin(names))
+        older = older.join(broadcast_if_small(sparse, extent["n_rows"]), "ticker")
+        context = context.unionByName(older.where("date < since"))
+    return table.upsert(repair_features(context.select(*columns_of(recent)), changed_bars))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from closebook.errors import NoDataError
 from closebook.operators import deliveries, quality
+from closebook.operators.joins import shuffled
 from closebook.operators.panel import fill_short_gaps
-from closebook.plans.notices import warn_about
-from closebook.schemas import BAR_COLUMNS
+from closebook.plans.notices import store_figures, warn_about
+from closebook.schemas import BAR_COLUMNS, BAR_KEY, ORIGIN_COLUMN, VALUE_COLUMNS
 from closebook.sources import vendor_csv
 from closebook.sources.inputs import read_as
 from closebook.sources.scratch import materialize
@@ -23,12 +24,30 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The stored panel and the reports on it."""
+    """The stored panel and the reports stored with it.
+
+    ``tickers`` has a row for every configured ticker, with its dates and missing cells if it has
+    bars. ``summary`` is one row for the whole panel.
+    """
 
     panel: DataFrame
+    tickers: DataFrame
     summary: DataFrame
-    missing_values: DataFrame
-    skipped_tickers: DataFrame
+
+    @property
+    def assets(self) -> DataFrame:
+        """The tickers in the panel."""
+        return self.tickers.where("NOT is_skipped").drop("is_skipped")
+
+    @property
+    def skipped_tickers(self) -> DataFrame:
+        """The tickers without data, with the number of times each is listed."""
+        return self.tickers.where("is_skipped").select("ticker", "n_entries")
+
+    @property
+    def missing_values(self) -> DataFrame:
+        """The number of missing cells in each column."""
+        return self.summary.select(F.explode("n_missing").alias("column_name", "n_missing"))
 
 
 @dataclass(frozen=True)
@@ -62,27 +81,34 @@ def ingest(
     The newest delivery of each bar counts, and short gaps are filled forward. Tickers without
     data are reported and skipped. If none has any, the stored panel is left as it is.
     """
-    if not isinstance(universe, DataFrame):
-        universe = spark.createDataFrame([(ticker,) for ticker in universe], "ticker string")
+    universe = _as_table(spark, universe)
     landed = deliveries.dated_deliveries(read_as(spark, landing_path, "vendor_bars"), start, end)
-    bars = fill_short_gaps(deliveries.latest_versions(landed, universe).select(*BAR_COLUMNS))
-
-    def require_data(written: DataFrame) -> None:
-        if written.isEmpty():
-            raise NoDataError(f"No configured ticker has bars from {start} to before {end}.")
-
-    panel = Table(spark, panel_path).overwrite(bars, tag, check=require_data)
-    result = Ingestion(
-        panel,
-        quality.summarize(panel),
-        quality.count_missing(panel),
-        deliveries.tickers_without_data(universe, panel),
+    bars = deliveries.latest_versions(landed, universe).select(*BAR_COLUMNS)
+    return _store_panel(bars, universe, Table(spark, panel_path), tag)
+
+
+def ingest_download_panel(
+    spark: SparkSession,
+    downloads: DataFrame | str,
+    universe: DataFrame | Sequence[str],
+    output_dir: str,
+    start: datetime.date = deliveries.HISTORY_START,
+    end: datetime.date = deliveries.HISTORY_END,
+    tag: str | None = None,
+) -> Ingestion:
+    """Like :func:`ingest`, from CSV downloads that may overlap, into ``output_dir/panel``.
+
+    The last line of the newest file counts for each bar, and ``file_id`` names that file. The
+    tables of :func:`ingest_downloads` are stored in ``output_dir/downloads``.
+    """
+    universe, files = _as_table(spark, universe), _as_files(spark, downloads)
+    parsed = ingest_downloads(spark, files, f"{output_dir}/downloads").bars
+    landed = parsed.where((F.col("date") >= start) & (F.col("date") < end)).join(
+        files.select("file_id", "fetched_at"), "file_id"
     )
-    warn_about(log, "Tickers skipped for lack of data", result.skipped_tickers, "ticker")
-    if log.isEnabledFor(logging.INFO):
-        log.info("Stored the panel: %s", result.summary.drop("tickers", "n_bars").first().asDict())
-        log.info("Missing values: %s", dict(result.missing_values.collect()))
-    return result
+    newest = deliveries.latest_versions(landed, universe, deliveries.DOWNLOAD_ORDER)
+    bars = newest.select(*BAR_KEY, ORIGIN_COLUMN, *VALUE_COLUMNS)
+    return _store_panel(bars, universe, Table(spark, f"{output_dir}/panel"), tag)
 
 
 def ingest_downloads(
@@ -90,11 +116,10 @@ def ingest_downloads(
 ) -> ParsedDownloads:
     """Stack CSV downloads into one stored bar table, and set aside what could not be read.
 
-    ``downloads`` is a folder of ``<ticker>.csv`` files, or a table of ``file_id``, ``ticker``
-    and ``body``.
+    ``downloads`` is a folder of ``<ticker>.csv`` files, or a table of ``file_id``, ``ticker``,
+    ``fetched_at`` and ``body``.
     """
-    is_folder = isinstance(downloads, str)
-    files = vendor_csv.read_download_folder(spark, downloads) if is_folder else downloads
+    files = _as_files(spark, downloads)
     # Text compresses so well that a scan may yield too few tasks for the work of parsing it.
     cores = spark.sparkContext.defaultParallelism
     spread = files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
@@ -124,3 +149,44 @@ def validate_deliveries(bars: DataFrame, universe: DataFrame, output_dir: str) -
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "broken_rules"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),
     )
+
+
+def _as_table(spark: SparkSession, universe: DataFrame | Sequence[str]) -> DataFrame:
+    if isinstance(universe, DataFrame):
+        return universe
+    return spark.createDataFrame([(ticker,) for ticker in universe], "ticker string")
+
+
+def _as_files(spark: SparkSession, downloads: DataFrame | str) -> DataFrame:
+    is_folder = isinstance(downloads, str)
+    return vendor_csv.read_download_folder(spark, downloads) if is_folder else downloads
+
+
+def _store_panel(bars: DataFrame, universe: DataFrame, table: Table, tag: str | None) -> Ingestion:
+    """Fill and store the bars. The panel counts only once its reports are stored too."""
+    tickers, summary = table.report("tickers"), table.report("summary")
+
+    def report(panel: DataFrame) -> None:
+        if panel.isEmpty():
+            raise NoDataError("No configured ticker has bars in the date range.")
+        configured = universe.where("ticker IS NOT NULL").groupBy("ticker")
+        per_ticker = tickers.overwrite(
+            configured.agg(F.count("*").alias("n_entries"))
+            .join(shuffled(quality.inventory(panel, "ticker")), "ticker", "left")
+            .withColumn("is_skipped", F.isnull("n_rows"))
+        )
+        missing = ", ".join(f"'{name}', sum(n_missing['{name}'])" for name in panel.columns)
+        totals = per_ticker.selectExpr(
+            "count(n_rows) AS n_assets",
+            "count_if(is_skipped) AS n_skipped",
+            "min(first_date) AS first_date",
+            "max(last_date) AS last_date",
+            "sum(n_rows) AS n_rows",
+            f"map({missing}) AS n_missing",
+        )
+        store_figures(log, "Stored the panel", totals, summary)
+        finding = f"Tickers skipped for lack of data, all named in {tickers.path}"
+        warn_about(log, finding, per_ticker.where("is_skipped"), "ticker")
+
+    panel = table.overwrite(fill_short_gaps(bars), tag, check=report)
+    return Ingestion(panel, tickers.read(), summary.read())

@@ -1,13 +1,27 @@
-"""Log lines about findings that may be too many to list."""
+"""What a job tells its user, in stored reports and in the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from closebook.sources.table import Table
+
+_NAMES_SHOWN = 50
+
+
+def store_figures(log: logging.Logger, event: str, figures: DataFrame, report: Table) -> DataFrame:
+    """Store a few rows of figures whatever the log level, and log them too if it asks for that."""
+    stored = report.upsert(figures) if report.key else report.overwrite(figures)
+    if log.isEnabledFor(logging.INFO):
+        for row in stored.collect():
+            log.info("%s: %s", event, row.asDict())
+    return stored
 
 
 def warn_about(log: logging.Logger, finding: str, rows: DataFrame, label: str) -> None:
-    """Warn with the number of ``rows`` and their first and last ``label``, if there are any."""
-    count, first, last = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if count:
-        log.warning("%s: %d, from %r to %r", finding, count, first, last)
+    """Warn with the number of stored ``rows`` and the first of their labels, if there are any."""
+    names = [name for (name,) in rows.select(label).orderBy(label).take(_NAMES_SHOWN + 1)]
+    if len(names) > _NAMES_SHOWN:
+        log.warning("%s: %d, beginning with %r", finding, rows.count(), names[:-1])
+    elif names:
+        log.warning("%s: %d, namely %r", finding, len(names), names)

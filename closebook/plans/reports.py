@@ -1,14 +1,28 @@
 """Jobs that store reports on the run archive."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.archive import latest_results, usable_curves
-from closebook.operators.curves import summarize_runs
+from closebook.operators.archive import SCENARIO, latest_results, restated_curves, usable_curves
+from closebook.operators.curves import summarize_runs, with_drawdown
+from closebook.operators.joins import lookup
 from closebook.sources.results import ResultStore
+from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 
 REPORT_METRICS = ("cagr_pct", "sortino", "max_drawdown_pct", "best_day_pct", "worst_day_pct")
+SCENARIO_METRICS = ("cagr_pct", "volatility_pct", "sharpe", "max_drawdown_pct", "avg_turnover_pct")
+BASELINE_METRICS = ("cagr_pct", "sharpe", "max_drawdown_pct")
+
+
+class RunReports(NamedTuple):
+    """Daily equity and drawdown, and the metrics beside the baseline's in each cost scenario."""
+
+    curves: DataFrame
+    scenarios: DataFrame
 
 
 def store_performance_report(runs: DataFrame, records: DataFrame, path: str) -> DataFrame:
@@ -22,6 +36,36 @@ def read_performance_report(spark: SparkSession, path: str, run_id: int) -> Data
     return Table(spark, path, made_by="report").read().where(F.col("run_id") == run_id)
 
 
+def store_run_reports(
+    runs: DataFrame, records: DataFrame, folder: str, costs_bps: Sequence[float] = (5, 10, 20)
+) -> RunReports:
+    """Store every run's standard report, sorted so that a lookup by run skips row groups."""
+    restated = restated_curves(runs, records, costs_bps)
+    curves = with_drawdown(restated_curves(runs, records, []), SCENARIO)
+    key = [*SCENARIO, "baseline_run_id"]
+    metrics = materialize(summarize_runs(restated, key, SCENARIO_METRICS))
+    baselines = metrics.selectExpr(
+        "run_id AS baseline_run_id", "scenario", *(f"{m} AS baseline_{m}" for m in BASELINE_METRICS)
+    )
+    compared = lookup(metrics, baselines, ["baseline_run_id", "scenario"], ["run_id"])
+    parts = RunReports(
+        curves.select("run_id", "date", "equity", "cumulative_net", "drawdown"),
+        compared.select(*SCENARIO, *SCENARIO_METRICS, *baselines.columns[2:]),
+    )
+    return RunReports._make(
+        Table(runs.sparkSession, f"{folder}/{name}").overwrite(rows.sortWithinPartitions("run_id"))
+        for name, rows in parts._asdict().items()
+    )
+
+
+def read_run_report(spark: SparkSession, folder: str, run_id: int) -> RunReports:
+    """One run's whole standard report."""
+    return RunReports._make(
+        Table(spark, f"{folder}/{name}", made_by="report").read().where(F.col("run_id") == run_id)
+        for name in RunReports._fields
+    )
+
+
 def publish_latest(runs: DataFrame, records: DataFrame, results_path: str) -> DataFrame:
     """Make each strategy's latest finished run its stored result set, and read the store back."""
     store = ResultStore(runs.sparkSession, results_path)

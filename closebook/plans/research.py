@@ -9,14 +9,17 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.curves import HEADLINE_METRICS, summarize_runs
 from closebook.operators.deliveries import HISTORY_END, HISTORY_START
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
+from closebook.operators.quality import inventory
 from closebook.operators.strategies import strategy_named
 from closebook.plans.backtests import run_strategies
 from closebook.plans.features import store_features
-from closebook.plans.ingestion import ingest
+from closebook.plans.ingestion import ingest, ingest_download_panel
+from closebook.sources.exports import export
 from closebook.sources.files import Location
 from closebook.sources.inputs import read_as
 from closebook.sources.results import ResultStore
@@ -30,13 +33,16 @@ SUMMARY_METRICS = (
     "max_drawdown_pct",
 )
 
+_SPAN = ("first_date", "last_date")
+
 
 @dataclass(frozen=True)
 class ResearchConfig:
     """What to study and where to store it.
 
     The universe is either a list of ``tickers`` or a table at ``universe_path``. Dates run from
-    ``start_date`` to before ``end_date``.
+    ``start_date`` to before ``end_date``. ``landing_path`` holds delivered bars as Parquet or, if
+    ``landing_format`` is ``csv``, downloads named ``<ticker>.csv``.
     """
 
     landing_path: str
@@ -49,10 +55,13 @@ class ResearchConfig:
     cost_bps: float = DEFAULT_COST_BPS
     capital: float = DEFAULT_CAPITAL
     schedule: str = "daily"
+    landing_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if bool(self.tickers) == bool(self.universe_path):
             raise ValueError("Give either tickers or universe_path.")
+        if self.landing_format not in ("parquet", "csv"):
+            raise ValueError("The landing_format is either parquet or csv.")
         for name in self.strategies:
             strategy_named(name)
 
@@ -81,16 +90,20 @@ class ResearchRun:
     def __init__(self, spark: SparkSession, config: ResearchConfig):
         self.spark = spark
         self.config = config
-        self.panel = Table(spark, f"{config.output_dir}/panel")
-        self.features = Table(spark, f"{config.output_dir}/features")
+        self.panel = Table(spark, f"{config.output_dir}/panel", made_by="ingestion")
+        self.features = Table(spark, f"{config.output_dir}/features", made_by="features")
         self.results = ResultStore(spark, f"{config.output_dir}/results")
 
     def ingest(self) -> None:
         """Store the clean panel of the universe."""
         config = self.config
         universe = config.tickers or read_as(self.spark, config.universe_path, "universe")
-        span = (config.start_date, config.end_date)
-        ingest(self.spark, config.landing_path, universe, self.panel.path, *span, self._panel_tag())
+        source = (self.spark, config.landing_path, universe)
+        options = (config.start_date, config.end_date, self._panel_tag())
+        if config.landing_format == "csv":
+            ingest_download_panel(*source, config.output_dir, *options)
+        else:
+            ingest(*source, self.panel.path, *options)
 
     def build_features(self) -> None:
         """Store the features of the stored panel."""
@@ -106,6 +119,29 @@ class ResearchRun:
         results = self.results.read(*self.config.strategies)
         return summarize_runs(results, ["strategy"], SUMMARY_METRICS)
 
+    def export(self) -> DataFrame:
+        """Export panel, features and results as plain Parquet, and return their manifest.
+
+        All four lie in ``output_dir/export``, the results in a folder per strategy. The manifest
+        counts each ``member``, a ticker or a strategy, in the exported files, and also names the
+        tickers that ingestion skipped.
+        """
+        folder, strategies = f"{self.config.output_dir}/export", self.config.strategies
+        skipped = self.panel.report("tickers").read().where("is_skipped")
+        manifest = skipped.selectExpr(
+            "'skipped' AS dataset", "ticker AS member", "0L AS n_rows", *_SPAN, "0L AS n_missing"
+        )
+        n_missing = F.aggregate(F.map_values("n_missing"), F.expr("0L"), lambda total, n: total + n)
+        for name, rows, member, partition_by in (
+            ("panel", self.panel.read(), "ticker", []),
+            ("features", self.features.read(), "ticker", []),
+            ("results", self.results.read(*strategies), "strategy", ["strategy"]),
+        ):
+            found = inventory(export(rows, folder, name, partition_by), member)
+            found = found.select(F.lit(name), member, "n_rows", *_SPAN, n_missing)
+            manifest = manifest.union(found)
+        return export(manifest, folder, "manifest")
+
     def run(self) -> DataFrame:
         """Run the stages that are unfinished or out of date, and return the summary."""
         stages = (
@@ -128,7 +164,8 @@ class ResearchRun:
         config = self.config
         paths = filter(None, (config.landing_path, config.universe_path))
         inputs = {path: Location(self.spark, path).signature() for path in paths}
-        return _digest(inputs, config.tickers, config.start_date, config.end_date)
+        span = (config.start_date, config.end_date)
+        return _digest(inputs, config.landing_format, config.tickers, span)
 
     def _features_tag(self) -> str:
         return _digest(self.panel.tag(), self.panel.versions())

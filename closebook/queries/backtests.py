@@ -39,12 +39,14 @@ def backtest_equal_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both baselines' metrics, from raw deliveries through every stored stage."""
-    config = ResearchConfig(
-        landing_path=input_path(data_dir, "vendor_bars"),
-        universe_path=input_path(data_dir, "universe"),
-        output_dir=scratch_folder(spark, "research"),
-    )
-    return ResearchRun(spark, config).run()
+    return _new_study(spark, data_dir).run()
+
+
+def export_research_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a study's panel, features and results, exported for other tools."""
+    study = _new_study(spark, data_dir)
+    study.run()
+    return study.export()
 
 
 def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,11 @@ def backtest_volatility_targeted(spark: SparkSession, data_dir: str) -> DataFram
     return daily.select("date", "equity", "turnover", "net_ret", "realized_volatility")
 
 
+def backtest_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much splits and payouts distort the baselines, from a rerun on adjusted closes."""
+    return studies.vary_price_basis(load(spark, data_dir, "daily_bars"))
+
+
 def backtest_rebalance_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend strategy traded daily, weekly and monthly, to weigh freshness against costs."""
     return studies.vary_schedules(load(spark, data_dir, "daily_bars"))
@@ -91,6 +98,15 @@ def ensemble_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablate_ensemble(load(spark, data_dir, "daily_bars"))
 
 
+def _new_study(spark: SparkSession, data_dir: str) -> ResearchRun:
+    config = ResearchConfig(
+        landing_path=input_path(data_dir, "vendor_bars"),
+        universe_path=input_path(data_dir, "universe"),
+        output_dir=scratch_folder(spark, "research"),
+    )
+    return ResearchRun(spark, config)
+
+
 def _stored_backtest(
     spark: SparkSession, data_dir: str, strategies: Sequence[str], *features: str
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from closebook.queries.common_sql import (
     BARS,
+    FEATURE_LIST,
+    VALUE_LIST,
     equal_parts,
     features_of,
     ledger_of,
@@ -9,7 +11,7 @@ from closebook.queries.common_sql import (
     trailing,
     trend_ratio,
 )
-from closebook.queries.ingestion_sql import CLEAN_PANEL
+from closebook.queries.ingestion_sql import CLEAN_PANEL, TICKERS_WITHOUT_DATA
 from closebook.queries.signals_sql import (
     BASELINE_WEIGHTS,
     ENSEMBLE_VOTES,
@@ -133,3 +135,43 @@ METRICS_BY_ENSEMBLE = f"""
 {_panel_ledger(_ENSEMBLES, ENSEMBLE_VOTES)}
 SELECT run AS variant, {_STUDY_METRICS} FROM ledger GROUP BY run
 """
+
+_EXPORTS = (
+    ("panel", f"({CLEAN_PANEL})", "ticker", VALUE_LIST),
+    ("features", features_of(f"({CLEAN_PANEL})"), "ticker", f"{VALUE_LIST}, {FEATURE_LIST}"),
+    (
+        "results",
+        f"({_panel_ledger(_BASELINES, bars=f'({CLEAN_PANEL})')} FROM ledger)",
+        "run",
+        "equity, turnover, net_ret, cumulative_net",
+    ),
+)
+_EXPORT_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, {member} AS member, count(*) AS n_rows,
+               min(date) AS first_date, max(date) AS last_date,
+               sum(len([{cells}]) - list_count([{cells}]))::BIGINT AS n_missing
+        FROM {rows} GROUP BY ALL"""
+    for name, rows, member, cells in _EXPORTS
+)
+EXPORT_MANIFEST = f"""
+{_EXPORT_COUNTS}
+UNION ALL SELECT 'skipped', ticker, 0, NULL, NULL, 0 FROM ({TICKERS_WITHOUT_DATA})
+"""
+
+_ADJUSTED_BARS = f"""(
+    SELECT ticker, date,
+           if(count(adj_close) OVER (PARTITION BY ticker) > 0, adj_close, close) AS close
+    FROM {BARS})"""
+_METRICS_BY_BASIS = " UNION ALL ".join(
+    f"""({_panel_ledger(_BASELINES, bars=bars)}
+         SELECT run AS strategy, '{basis}' AS price_basis,
+                {metric_list("total_return_pct", "volatility_pct", "sharpe")},
+                {metric_list("avg_turnover_pct", "max_drawdown_pct")}
+         FROM ledger GROUP BY run)"""
+    for basis, bars in {"raw": BARS, "adjusted": _ADJUSTED_BARS}.items()
+)
+METRICS_BY_PRICE_BASIS = f"""
+SELECT *, total_return_pct - max(total_return_pct) FILTER (price_basis = 'raw')
+                                 OVER (PARTITION BY strategy) AS return_gap_pct
+FROM ({_METRICS_BY_BASIS})
+"""

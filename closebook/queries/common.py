@@ -19,8 +19,10 @@ def load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_weights(load(spark, data_dir, "target_weights"))
 
 
-def new_feature_table(spark: SparkSession, data_dir: str, *columns: str) -> str:
+def new_feature_table(
+    spark: SparkSession, data_dir: str, *columns: str, by_month: bool = False
+) -> str:
     """Run the feature job for all columns or the named ones, and return the path of its table."""
     path = scratch_folder(spark, "features")
-    store_features(spark, input_path(data_dir, "daily_bars"), path, columns)
+    store_features(spark, input_path(data_dir, "daily_bars"), path, columns, by_month=by_month)
     return path

@@ -35,8 +35,8 @@ def explore_ticker_features(
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that the deliveries' new days and corrections made it necessary to store."""
     delivered = load(spark, data_dir, "vendor_bars")
-    refreshed = refresh_stored_features(delivered, new_feature_table(spark, data_dir))
-    return refreshed.select(*BAR_KEY, "close", *FEATURE_COLUMNS)
+    path = new_feature_table(spark, data_dir, by_month=True)
+    return refresh_stored_features(delivered, path).select(*BAR_KEY, "close", *FEATURE_COLUMNS)
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:

@@ -8,8 +8,10 @@ from closebook.models.trees import fit_trees, predict_trees
 from closebook.models.walk_forward import describe_folds, prepare_samples
 from closebook.operators.features import with_features
 from closebook.plans import forecasting
+from closebook.plans.managed import run_managed_forecast
 from closebook.queries.common import load_closes
 from closebook.schemas import BAR_KEY
+from closebook.sources.scratch import scratch_folder
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +59,10 @@ def select_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.trade_best_model(_samples(spark, data_dir))
 
 
+def risk_managed_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear forecast traded weekly under position and turnover limits, beside a baseline."""
+    return run_managed_forecast(_samples(spark, data_dir), scratch_folder(spark, "managed"))
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_samples(with_features(load_closes(spark, data_dir)))

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from closebook.operators import deliveries, quality
 from closebook.operators.panel import clean_bars
-from closebook.plans.ingestion import ingest, ingest_downloads, validate_deliveries
+from closebook.plans.ingestion import (
+    ingest,
+    ingest_download_panel,
+    ingest_downloads,
+    validate_deliveries,
+)
 from closebook.plans.panel import merge_deliveries
 from closebook.schemas import BAR_COLUMNS, BAR_KEY
 from closebook.sources.inputs import input_path, load
@@ -32,6 +37,12 @@ def ingest_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_downloads(spark, files, scratch_folder(spark, "downloads")).bars
 
 
+def ingest_downloads_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean daily panel that overlapping CSV downloads give, each bar with its file."""
+    files, universe = load(spark, data_dir, "vendor_files"), load(spark, data_dir, "universe")
+    return ingest_download_panel(spark, files, universe, scratch_folder(spark, "downloads")).panel
+
+
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the panel after merging the deliveries, so history need not be fetched again."""
     copy = Table(spark, scratch_folder(spark, "panel"))

@@ -91,3 +91,13 @@ SELECT ticker, date, count(*) AS n_rows, count(DISTINCT bar_id) AS n_deliveries,
        n_closes > 1 AS is_revised
 FROM {DELIVERIES} WHERE date IS NOT NULL GROUP BY ticker, date HAVING n_rows > 1
 """
+
+DOWNLOADED_PANEL = f"""
+SELECT ticker, date, file_id,
+       {", ".join(f"last_value({c} IGNORE NULLS) OVER recent AS {c}" for c in VALUES)}
+FROM (FROM ({CSV_BARS}) JOIN (SELECT file_id, fetched_at FROM vendor_files) USING (file_id)
+      WHERE {_IN_RANGE} AND ticker IN (SELECT ticker FROM universe)
+      QUALIFY row_number() OVER (PARTITION BY ticker, date
+                                 ORDER BY fetched_at DESC, file_id DESC, line_no DESC) = 1)
+WINDOW recent AS ({BY_TICKER} ROWS 5 PRECEDING)
+"""

@@ -115,3 +115,29 @@ SIGNAL_RESULTS = f"""
 {ledger_of(_SIGNAL_SESSIONS, _SIGNAL_TARGETS, BARS)}
 SELECT run AS signal_name, date, equity, turnover, net_ret FROM ledger
 """
+
+DOUBTFUL_TRADES = f"""
+SELECT portfolio_id, t.ticker, sum(abs(trade_value)) AS traded_value,
+       sum(if(q.date < t.date, abs(trade_value), 0)) AS carried_value,
+       sum(if(sixth_after <= t.date, abs(trade_value), 0)) AS stale_value,
+       sum(if(q.date = t.date AND volume BETWEEN 0 AND abs(share_change),
+              (abs(share_change) - volume) * abs(price), 0)) AS over_volume_value
+FROM ({TRADES}) t
+ASOF JOIN (FROM {BARS} WHERE close IS NOT NULL) q ON t.ticker = q.ticker AND t.date >= q.date
+JOIN (SELECT date, lead(date, 6) OVER (ORDER BY date) AS sixth_after FROM {CALENDAR}) c
+    ON c.date = q.date
+GROUP BY ALL
+"""
+
+CLOSING_BOOKS = f"""
+{_HOLDINGS},
+accounts AS (
+    SELECT run AS portfolio_id, max(date) AS date, arg_max(cash, date) AS cash
+    FROM ledger GROUP BY run),
+latest AS (SELECT ticker, arg_max(close, date) AS close FROM {BARS} GROUP BY ticker)
+SELECT portfolio_id, ticker, date AS last_trade_date, shares, coalesce(close, 0) AS price, cash,
+       cash + sum(shares * coalesce(close, 0)) OVER (PARTITION BY portfolio_id) AS equity
+FROM holdings JOIN accounts USING (portfolio_id, date)
+SEMI JOIN target_weights USING (portfolio_id, date, ticker)
+LEFT JOIN latest USING (ticker)
+"""

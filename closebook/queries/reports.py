@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import archive, curves
 from closebook.operators.archive import ARCHIVED_RUN
-from closebook.plans.reports import publish_latest, store_performance_report
+from closebook.plans.reports import publish_latest, store_performance_report, store_run_reports
 from closebook.sources.inputs import load
 from closebook.sources.scratch import scratch_folder
 
@@ -20,6 +20,12 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_performance_report(*_archive(spark, data_dir), scratch_folder(spark, "report"))
 
 
+def standard_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's stored metrics beside its baseline's, as run and at three other costs."""
+    folder = scratch_folder(spark, "run-reports")
+    return store_run_reports(*_archive(spark, data_dir), folder).scenarios
+
+
 def run_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's daily return and growth, and how far it stands below its peak."""
     return (

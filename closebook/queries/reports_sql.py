@@ -118,3 +118,28 @@ SELECT strategy, date, run_id, equity, turnover FROM run_equity JOIN (
     QUALIFY row_number() OVER (PARTITION BY strategy ORDER BY finished_at DESC, run_id DESC) = 1
 ) USING (run_id)
 """
+
+_BY_SCENARIO = "PARTITION BY run_id, scenario ORDER BY date"
+METRICS_BY_COST_SCENARIO = f"""
+{_CURVES},
+scaled AS (
+    SELECT run_id, baseline_run_id, scenario, date, turnover, initial_capital,
+           equity * product(if(new > 0 AND old > 0, new / old, 1)) OVER ({_BY_SCENARIO}) AS equity
+    FROM (SELECT *, unnest(['as_run', '5bps', '10bps', '20bps']) AS scenario,
+                 10000 - unnest([cost_bps, 5, 10, 20]) * turnover AS new,
+                 10000 - cost_bps * turnover AS old
+          FROM curves WHERE isfinite(cost_bps))),
+metrics AS (
+    SELECT run_id, scenario, baseline_run_id, {metric_list("cagr_pct", "volatility_pct", "sharpe")},
+           {metric_list("max_drawdown_pct", "avg_turnover_pct")}
+    FROM (SELECT *, equity / initial_capital AS cumulative_net,
+                 coalesce(equity / nullif(lag(equity) OVER ({_BY_SCENARIO}), 0) - 1, 0) AS net_ret,
+                 max(equity) OVER ({_BY_SCENARIO}) AS top,
+                 if(top > 0, (equity - top) / top, NULL) AS drawdown
+          FROM scaled)
+    GROUP BY ALL)
+SELECT own.* EXCLUDE (baseline_run_id), base.cagr_pct AS baseline_cagr_pct,
+       base.sharpe AS baseline_sharpe, base.max_drawdown_pct AS baseline_max_drawdown_pct
+FROM metrics own
+LEFT JOIN metrics base ON base.run_id = own.baseline_run_id AND base.scenario = own.scenario
+"""

@@ -6,6 +6,7 @@ from closebook.schemas import BAR_KEY, VALUE_COLUMNS
 from closebook.sources.inputs import load, load_stream
 from closebook.sources.scratch import scratch_folder
 from closebook.streaming.bars import FeedHealth, LatestBars
+from closebook.streaming.books import LiveBooks, weights_and_bars
 from closebook.streaming.runs import RunMonitor
 from closebook.streaming.signals import LiveFeatures, NextSessionWeights
 
@@ -39,4 +40,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's drawdown, and the date on which it first lost a tenth from its peak."""
     job = RunMonitor(spark, scratch_folder(spark, "run-monitor"))
-    return job.catch_up(load_stream(spark, data_dir, "run_equity"))
+    return job.catch_up(load_stream(spark, data_dir, "run_equity")).drop("peak_equity")
+
+
+def stream_portfolio_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's shares, cash and equity after all streamed weights and closes."""
+    job = LiveBooks(spark, scratch_folder(spark, "live-books"), load(spark, data_dir, "portfolios"))
+    streams = (load_stream(spark, data_dir, name) for name in ("target_weights", "daily_bars"))
+    return job.catch_up(weights_and_bars(*streams))

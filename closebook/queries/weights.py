@@ -13,8 +13,9 @@ from closebook.sources.inputs import load
 
 def align_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's weights on all its dates and tickers, beside the prices they trade at."""
-    grid = weights.fill_grid(load_weights(spark, data_dir))
-    return weights.with_prices(grid, load(spark, data_dir, "daily_bars")).select(
+    given = load_weights(spark, data_dir)
+    quotes = weights.quotes_for(given, load(spark, data_dir, "daily_bars"))
+    return weights.with_prices(weights.fill_grid(given), quotes).select(
         *weights.POSITION, "target_weight", "price", F.expr("(price > 0) IS TRUE AS is_tradable")
     )
 
@@ -54,6 +55,11 @@ def holdings_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.covariances(_latest_assets(spark, data_dir))
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's one-day tail loss as past returns suggest it, and the loss that followed."""
+    return risk.value_at_risk(load_weights(spark, data_dir), load(spark, data_dir, "daily_bars"))
+
+
 def mean_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's capped long-only weights with the best balance of return and variance."""
     optimal = optimize(_latest_assets(spark, data_dir), solvers.mean_variance)

@@ -105,3 +105,26 @@ SELECT portfolio_id, a.ticker AS ticker_a, b.ticker AS ticker_b,
            AS correlation
 FROM returns a JOIN returns b USING (portfolio_id, date) WHERE a.ticker <= b.ticker GROUP BY ALL
 """
+
+TAIL_LOSSES = f"""
+WITH days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM {CALENDAR}),
+returns AS (
+    SELECT ticker, n, close / previous - 1 AS r
+    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM {BARS})
+    JOIN days USING (date) WHERE close > 0 AND previous > 0),
+used AS (
+    SELECT date, unnest(range(before - 59, before + 1) || [after]) AS n, before
+    FROM (SELECT w.date, count(*) FILTER (days.date < w.date) AS before,
+                 min(n) FILTER (days.date > w.date) AS after
+          FROM (SELECT DISTINCT date FROM target_weights) w, days GROUP BY ALL)
+    WHERE before >= 60),
+losses AS (
+    SELECT portfolio_id, date, n > before AS is_next, -sum(weight * coalesce(r, 0)) AS loss
+    FROM {WEIGHTS} JOIN used USING (date) LEFT JOIN returns USING (ticker, n)
+    WHERE n IS NOT NULL GROUP BY portfolio_id, date, n, before)
+SELECT portfolio_id, date, worst[3] AS value_at_risk, list_avg(worst) AS cvar, next_loss,
+       next_loss - worst[3] > 1e-9 AS is_breach
+FROM (SELECT portfolio_id, date, max(loss, 3) FILTER (NOT is_next) AS worst,
+             max(loss) FILTER (is_next) AS next_loss
+      FROM losses GROUP BY ALL)
+"""

@@ -4,6 +4,8 @@ BAR_KEY = ("ticker", "date")
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 VALUE_COLUMNS = (*PRICE_COLUMNS, "volume")
 BAR_COLUMNS = (*BAR_KEY, *VALUE_COLUMNS)
+# Names the download that a bar came from. It is part of the bar, and so is not delayed.
+ORIGIN_COLUMN = "file_id"
 FEATURE_COLUMNS = ("return_1d", "return_5d", "return_20d", "volatility_20d", "sma_ratio_20_200")
 
 # The vendor's name for each value column.

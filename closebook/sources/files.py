@@ -5,13 +5,22 @@ They go through Hadoop, so they reach every file system the session is configure
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in the listing that Spark made for a scan, empty ones included."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings), spark).toDF("path")
 
 
 class Location:
     """A file or folder on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -38,11 +47,13 @@ class Location:
         """The bytes in all files of the named entry."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
-    def signature(self) -> tuple[int, int, int]:
-        """File count, total size and time of the last change, to notice new deliveries."""
-        content = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return content.getFileCount(), content.getLength(), changed
+    def signature(self) -> tuple[int, int | None]:
+        """The file count, and a digest of the name, size and time of every data file below."""
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = files.load(self._path.toString()).selectExpr(
+            "bit_xor(xxhash64(path, length, modificationTime))"
+        )
+        return self._system.getContentSummary(self._path).getFileCount(), digest.first()[0]
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
@@ -54,14 +65,17 @@ class Location:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file to this folder, so that it appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._system.create(draft, False)
+        stream = self._system.create(self._child(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"Could not create {self._child(name).toString()}.")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry of this folder a name that is still free."""
+        if self.exists(new) or not self._system.rename(self._child(old), self._child(new)):
+            raise OSError(f"Could not create {self._child(new).toString()}.")
 
     def _child(self, name: str):
         return self._make_path(self._path, name)

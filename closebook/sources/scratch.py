@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for steps that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, with aggregates over all rows that are taken in the same pass."""
+    measured = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(measured, *named)), measured.get

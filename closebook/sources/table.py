@@ -2,13 +2,14 @@
 
 Every write goes to a new numbered folder, which counts only once its marker file exists::
 
-    panel/00000001-snapshot/    all rows
-    panel/00000002-changes/     rows that replace those with the same key
+    panel/_versions/00000001-snapshot/    all rows
+    panel/_versions/00000002-changes/     rows that replace those with the same key
 
 A merge therefore writes only the changed rows, a job may read the table that it is replacing,
 and nothing is ever deleted. The marker lists the earlier folders that its own builds on; all
 others are no longer read, so the storage's retention rules may expire them. A table has one
-writer at a time.
+writer at a time. Other Parquet readers skip ``_versions``, so they never mix old rows with new
+ones; they are served by :mod:`closebook.sources.exports`.
 """
 
 import json
@@ -16,15 +17,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.errors import MissingInputError
+from closebook.functions.names import columns_of
 from closebook.sources.files import Location
 
 Check = Callable[[DataFrame], None]
 
+MONTH = "stored_month"
+
+_VERSIONS = "_versions"
 _VERSION_PATTERN = "[0-9]*-{snapshot,changes}"
 _MARKER = "_FINISHED"
 _REWRITE_SHARE = 0.25
@@ -36,7 +41,8 @@ class Table:
 
     ``key`` names the non-null columns by which :meth:`upsert` replaces rows, and ``made_by`` the
     stage to run when the table is missing. Every ``max_changes`` merges are compacted into one,
-    which keeps reads cheap.
+    which keeps reads cheap. ``by_month_of`` names a date in the key, whose months get a folder
+    each.
     """
 
     spark: SparkSession
@@ -45,6 +51,7 @@ class Table:
     partition_by: Sequence[str] = ()
     made_by: str | None = None
     max_changes: int = 24
+    by_month_of: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,18 +69,30 @@ class Table:
         versions = self.versions()
         return self._marker(versions[-1])["tag"] if versions else None
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned frame."""
+    def read(self, months: Column | None = None) -> DataFrame:
+        """The rows as of now; later writes do not change the returned frame.
+
+        ``months`` is a condition on ``MONTH``, the first day of a row's month.
+        """
         versions = self.versions()
         if not versions:
             raise MissingInputError(self.path, self.made_by)
-        snapshot, *changes = map(self._read_version, versions)
+        snapshot, *changes = (self._read_version(name, months) for name in versions)
         if not changes:
             return snapshot
         key = self._marker(versions[-1])["key"]
         changed_keys = reduce(DataFrame.union, (rows.select(*key) for rows in changes))
         kept = snapshot.join(changed_keys, key, "left_anti")
-        return kept.unionByName(_newest_per_key(changes, key)).select(*snapshot.columns)
+        return kept.unionByName(_newest_per_key(changes, key)).select(*columns_of(snapshot))
+
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months in which ``rows`` has any."""
+        months = rows.agg(F.collect_set(F.trunc(self.by_month_of, "month"))).first()[0]
+        return self.read(F.col(MONTH).isin(months))
+
+    def report(self, name: str, key: Sequence[str] = ()) -> "Table":
+        """A small table about this one, stored beside its versions."""
+        return Table(self.spark, f"{self.path}/_reports/{name}", key, made_by=self.made_by)
 
     def overwrite(
         self, rows: DataFrame, tag: str | None = None, check: Check | None = None
@@ -98,7 +117,7 @@ class Table:
 
     @cached_property
     def _location(self) -> Location:
-        return Location(self.spark, self.path)
+        return Location(self.spark, f"{self.path}/{_VERSIONS}")
 
     def _compact(self, tag: str | None) -> None:
         """Merge the changes into one folder, or into a new snapshot once they rival its size."""
@@ -114,8 +133,12 @@ class Table:
     ) -> DataFrame:
         latest = next(self._location.names_descending(_VERSION_PATTERN), "0-")
         name = f"{int(latest.partition('-')[0]) + 1:08d}-{'changes' if builds_on else 'snapshot'}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        writer = rows.write.partitionBy(*self.partition_by)
+        if self.by_month_of:
+            by_month = self._with_month(rows).hint("rebalance", MONTH)
+            writer = by_month.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH)
+        writer.parquet(f"{self.path}/{_VERSIONS}/{name}")
+        written = self._scan(name, rows.schema).drop(MONTH)
         if check:
             check(written)
         marker = {
@@ -133,8 +156,16 @@ class Table:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._marker(name)["schema"])
 
-    def _read_version(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(f"{self.path}/{name}")
+    def _scan(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{_VERSIONS}/{name}")
+
+    def _read_version(self, name: str, months: Column | None = None) -> DataFrame:
+        rows = self._scan(name, self._schema(name))
+        return (rows if months is None else self._with_month(rows).where(months)).drop(MONTH)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        month = F.trunc(self.by_month_of, "month")
+        return rows if MONTH in rows.columns else rows.withColumn(MONTH, month)
 
 
 def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> DataFrame:
@@ -145,7 +176,7 @@ def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> D
     location = Location(spark, path)
     if location.is_file():
         return spark.read.parquet(path)
-    if any(location.names_descending(_VERSION_PATTERN)):
+    if location.exists(_VERSIONS):
         return Table(spark, path, made_by=made_by).read()
     if location.exists("_temporary") or not any(location.names_descending("[^_.]*")):
         raise MissingInputError(path, made_by)

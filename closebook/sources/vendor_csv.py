@@ -9,26 +9,39 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import trading_date
 from closebook.schemas import PRICE_COLUMNS, VENDOR_FIELDS
+from closebook.sources.files import scanned_files
 
 _DECIMAL = r"\A(-?[0-9]+(\.[0-9]+)?)\z"
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(\.0+)?\z"
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``<ticker>.csv`` files below a folder as ``file_id, path, ticker, body``."""
+    """The ``<ticker>.csv`` files below a folder, as ``file_id, path, ticker, fetched_at, body``.
+
+    A file counts as fetched when it was last changed.
+    """
     files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(
         folder, wholetext=True
     )
-    bodies = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    changed = "unix_micros(_metadata.file_modification_time)"
+    bodies = files.selectExpr(
+        "_metadata.file_path AS path",
+        f"timestampadd(MICROSECOND, {changed}, TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
+        "value AS body",
+    )
     # A scan skips files of length 0, but a failed download should be reported like any other.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    listed = scanned_files(files)
     bodies, listed = (
         rows.withColumn("path", F.regexp_replace("path", ":///", ":/")) for rows in (bodies, listed)
     )
     empty = listed.join(bodies, "path", "left_anti")
     stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)\.csv\z", 1), r"\+", "%2B")
     return bodies.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path").alias("file_id"), "path", F.url_decode(stem).alias("ticker"), "body"
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.url_decode(stem).alias("ticker"),
+        "fetched_at",
+        "body",
     )
 
 

@@ -2,5 +2,5 @@
 
 Corrections to market data arrive months late, so no watermark could ever retire a key. These
 jobs therefore keep their state in Parquet tables, not in executor memory, and each batch
-rewrites only the keys that it touches.
+reads only the months or buckets, and rewrites only the keys, that it touches.
 """

@@ -12,14 +12,14 @@ from closebook.sources.table import Table
 class StreamingJob(ABC):
     """Keeps the table ``output`` current, with all of its state below ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], **layout: object):
         self.spark = spark
         self.folder = folder
-        self.output = self.table("output", key)
+        self.output = self.table("output", key, **layout)
 
-    def table(self, name: str, key: Sequence[str]) -> Table:
-        """One of this job's stored tables."""
-        return Table(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, key: Sequence[str], **layout: object) -> Table:
+        """One of this job's stored tables, laid out so that a batch reads little of it."""
+        return Table(self.spark, f"{self.folder}/{name}", key, **layout)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:

@@ -6,32 +6,71 @@ from pyspark.sql import functions as F
 from closebook.functions.numeric import finite
 from closebook.operators.curves import with_drawdown
 from closebook.operators.joins import touched_by
+from closebook.sources.scratch import materialize_measured
 from closebook.streaming.job import StreamingJob
 
+_N_BUCKETS = 32
+
 
 class RunMonitor(StreamingJob):
     """Each run's latest and worst drawdown, and when it first fell below ``loss_limit``.
 
-    A late record may raise an earlier peak, so all records are kept, and the runs that a batch
-    touches are measured again in date order.
+    Records that come in date order extend a run's stored status, and no history is read for them.
+    A late record may raise an earlier peak, so all records are kept, and that run is measured
+    again from its start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, loss_limit: float = -0.1):
         super().__init__(spark, folder, ["run_id"])
         self.loss_limit = loss_limit
-        self.records = self.table("records", ["run_id", "date"])
+        self.records = self.table("records", ["bucket", "run_id", "date"], partition_by=["bucket"])
 
     def apply(self, batch: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64("run_id"), F.lit(_N_BUCKETS))
         usable = batch.where(F.isnotnull(finite("equity"))).select("run_id", "date", "equity")
-        added = self.records.upsert(usable.distinct())
-        curves = with_drawdown(touched_by(self.records.read(), added, ["run_id"]), ["run_id"])
+        added = usable.distinct().withColumn("bucket", bucket).hint("rebalance", "bucket")
+        added = self.records.upsert(added)
+        if not self.output.exists():
+            self.output.upsert(self._measure(_as_steps(added)))
+            return
+
+        arrivals = added.groupBy("run_id").agg(F.min("date").alias("earliest"))
+        is_late = F.expr("earliest <= last_date")
+        known, found = materialize_measured(
+            touched_by(self.output.read(), added, ["run_id"]).join(arrivals, "run_id"),
+            late_buckets=F.collect_set(F.when(is_late, bucket)),
+        )
+        # A stored status acts as a first step at the run's peak so far.
+        steps = known.where(~is_late).selectExpr(
+            *("run_id", "last_date AS date", "peak_equity AS equity"),
+            *("n_days", "max_drawdown", "first_breach_date"),
+        )
+        if found["late_buckets"]:
+            late = known.where(is_late)
+            nearby = self.records.read().where(F.col("bucket").isin(list(found["late_buckets"])))
+            whole = touched_by(nearby, late, ["run_id"])
+            added = added.join(late, "run_id", "left_anti").unionByName(whole)
+        self.output.upsert(self._measure(steps.unionByName(_as_steps(added))))
+
+    def _measure(self, steps: DataFrame) -> DataFrame:
         breach = F.when(F.col("drawdown") < self.loss_limit, F.col("date"))
-        status = curves.groupBy("run_id").agg(
-            F.count("*").alias("n_days"),
-            F.max("date").alias("last_date"),
-            F.max_by("equity", "date").alias("last_equity"),
-            F.max_by("drawdown", "date").alias("last_drawdown"),
-            F.min("drawdown").alias("max_drawdown"),
-            F.min(breach).alias("first_breach_date"),
+        return (
+            with_drawdown(steps, ["run_id"])
+            .groupBy("run_id")
+            .agg(
+                F.sum("n_days").alias("n_days"),
+                F.max("date").alias("last_date"),
+                F.max_by("equity", "date").alias("last_equity"),
+                F.max_by("drawdown", "date").alias("last_drawdown"),
+                F.min(F.least("drawdown", "max_drawdown")).alias("max_drawdown"),
+                F.min(F.least(breach, "first_breach_date")).alias("first_breach_date"),
+                F.max("peak_equity").alias("peak_equity"),
+            )
         )
-        self.output.upsert(status)
+
+
+def _as_steps(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
+        *("run_id", "date", "equity"),
+        *("1L AS n_days", "double(NULL) AS max_drawdown", "date(NULL) AS first_breach_date"),
+    )

@@ -32,8 +32,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables.")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root):
+    return os.path.join(samples_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples_root):
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -37,7 +37,11 @@ def write_folder(folder: Path, seed: int = 0) -> str:
     tables = {
         "daily_bars": _with_repeats(chance, bars),
         "vendor_bars": _with_repeats(chance, list(_vendor_bars(chance, bars))),
-        "vendor_files": [(n, f"F{n}", at(day(0)), body) for n, body in enumerate(DOWNLOADS)],
+        "vendor_files": [
+            *((n, f"F{n}", at(day(0)), body) for n, body in enumerate(DOWNLOADS)),
+            *((100 + n, "ZZTECH", at(day(n % 2)), body) for n, body in enumerate(DOWNLOADS)),
+            *((200 - n, "ZZBOND", at(day(0)), body) for n, body in enumerate(DOWNLOADS)),
+        ],
         "universe": [
             (ticker, chance.choice(["equity", "bond", "Equity", "", None]), None)
             for ticker in (*TICKERS[:-3], *STEADY, "NEW", "ABSENT", "ABSENT", "ANCIENT", None)

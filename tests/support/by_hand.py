@@ -9,20 +9,30 @@ from tests.support.compare import run_sql
 
 
 def keep_books(
-    prices: pd.DataFrame, weights: pd.DataFrame, cost_bps: float = 5, capital: float = 1e5
+    prices: pd.DataFrame,
+    weights: pd.DataFrame,
+    cost_bps: float = 5,
+    capital: float = 1e5,
+    every_day: bool = False,
 ) -> pd.DataFrame:
-    """Trade a date-by-ticker matrix of weights day by day, tracking cash and shares."""
-    quotes = prices.ffill().fillna(0).loc[weights.index].to_numpy()
-    targets = weights.reindex(columns=prices.columns).fillna(0).to_numpy()
+    """Trade a date-by-ticker matrix of weights day by day, tracking cash and shares.
+
+    With ``every_day``, the holdings are also valued on the dates between and after the trades.
+    """
+    dates = prices.loc[weights.index[0] :].index if every_day else weights.index
+    quotes = prices.ffill().reindex(dates, method="ffill").fillna(0).to_numpy()
+    targets = weights.reindex(index=dates, columns=prices.columns).fillna(0).to_numpy()
     cash, shares, rows = capital, np.zeros(prices.shape[1]), []
-    for price, weight in zip(quotes, targets, strict=True):
-        value = cash + shares @ price
-        wanted = np.divide(weight * value, price, out=np.zeros_like(shares), where=price > 0)
+    for price, weight, trades in zip(quotes, targets, dates.isin(weights.index), strict=True):
+        value, wanted = cash + shares @ price, shares
+        if trades:
+            wanted = np.divide(weight * value, price, out=np.zeros_like(shares), where=price > 0)
         traded = np.abs((wanted - shares) * price).sum()
         equity = value - traded * cost_bps / 1e4
         cash, shares = equity - wanted @ price, wanted
-        rows.append((equity, traded / value if value > 0 else 0))
-    books = pd.DataFrame(rows, weights.index, ["equity", "turnover"])
+        exposure = shares @ price / equity if equity > 0 else np.nan
+        rows.append((equity, traded / value if value > 0 else 0, exposure))
+    books = pd.DataFrame(rows, dates, ["equity", "turnover", "exposure"])
     return books.assign(net_ret=books.equity.pct_change().fillna(0))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook import cli
 from closebook.errors import MissingInputError
+from closebook.operators.curves import HEADLINE_METRICS
 from closebook.operators.features import with_features
 from closebook.operators.strategies import STRATEGIES, equal_weight, trend_following
 from closebook.plans import research
@@ -108,6 +109,16 @@ def test_finished_stages_are_reused_until_their_input_changes(spark, config, tmp
     assert written() == ["2", "2", "3"]
 
 
+def test_reports_are_stored_with_logging_off(spark, config, caplog):
+    caplog.set_level(logging.CRITICAL, "closebook")
+    job = ResearchRun(spark, dataclasses.replace(config, tickers=["A", "B", "C"]))
+    metrics = job.run().select("strategy", *HEADLINE_METRICS)
+    assert column(job.panel.report("tickers").read(), "is_skipped", "ticker") == [False, True, True]
+    assert job.panel.report("summary").read().first()[:5] == (1, 2, day(0), day(209), 210)
+    assert job.features.report("size").read().collect() == [(210, 13)]
+    assert_same_rows(job.results.table.report("metrics").read(), metrics)
+
+
 def test_stages_run_alone_from_the_command_line(
     spark, config, tmp_path, capsys, caplog, monkeypatch
 ):

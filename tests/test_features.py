@@ -10,6 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from closebook.errors import MissingInputError
 from closebook.functions import rolling
 from closebook.operators import features
+from closebook.plans.backtests import run_strategies
 from closebook.plans.features import read_features, refresh_stored_features, store_features
 from closebook.plans.panel import merge_deliveries
 from closebook.schemas import FEATURE_COLUMNS
@@ -106,3 +107,12 @@ def test_delayed_extra_columns_cannot_be_repaired(spark):
     panel = closes(spark, A=[1, 2])
     with pytest.raises(ValueError, match="score"):
         features.repair_features(features.with_features(panel.selectExpr("*", "1 AS score")), panel)
+
+
+def test_an_extra_column_may_have_any_name(spark, tmp_path):
+    panel, stored, results = (str(tmp_path / name) for name in ("panel", "features", "results"))
+    bars = closes(spark, A=[1, 2, 3]).selectExpr("*", "close AS `p.e`", "string(close) AS `a``b c`")
+    bars.union(bars).write.parquet(panel)
+    built = store_features(spark, panel, stored).orderBy("date").collect()
+    assert [(row["p.e"], row["a`b c"]) for row in built] == [(None, None), (1, "1.0"), (2, "2.0")]
+    assert run_strategies(spark, stored, results).daily.count() == 3

@@ -1,21 +1,21 @@
 """Walk-forward forecasts against models fitted row by row, and on held-out labels."""
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.models.quantiles import predict_quantiles
-from closebook.models.ridge import Ridge, fit_ridge, predict_ridge
-from closebook.models.trees import Trees, fit_trees, predict_trees
+from closebook.models.ridge import fit_ridge, predict_ridge
+from closebook.models.trees import fit_trees, predict_trees
 from closebook.models.walk_forward import prepare_samples
 from closebook.operators.features import with_features
 from closebook.plans import forecasting
+from closebook.plans.managed import Mandate, run_managed_forecast
 from closebook.queries import forecasts
 from closebook.queries.common import load_closes
 from closebook.schemas import FEATURE_COLUMNS
-from tests.support.by_hand import hold_equally, labelled_panel, ridge_forecasts, sharpe
+from closebook.sources.table import Table
+from tests.support.by_hand import hold_equally, keep_books, labelled_panel, ridge_forecasts, sharpe
 from tests.support.compare import assert_same_rows
 from tests.support.tables import closes, day
 
@@ -32,11 +32,6 @@ def squared_error(rows, name="prediction"):
     return ((rows[name] - rows.label) ** 2).mean()
 
 
-@pytest.fixture(scope="module")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def test_ridge_from_sums_equals_ridge_from_rows(spark, data_dir):
     expected = ridge_forecasts(labelled_panel(data_dir)).dropna(subset="prediction")
     actual = in_order(forecasts.walk_forward_ridge(spark, data_dir))
@@ -98,9 +93,10 @@ def test_forecast_and_baselines_are_traded_over_the_same_dates(spark, data_dir):
         )
 
 
-def test_too_little_history_gives_no_forecasts(spark):
+def test_too_little_history_gives_no_forecasts(spark, tmp_path):
     samples = prepare_samples(with_features(closes(spark, A=range(1, 260))))
     assert forecasting.trade_against_baselines(samples).isEmpty()
+    assert run_managed_forecast(samples, str(tmp_path)).isEmpty()
     assert fit_trees(samples).isEmpty() and predict_quantiles(samples).isEmpty()
     assert {row[1:] for row in forecasting.ablate_features(samples).collect()} == {(0, None, None)}
 
@@ -117,6 +113,15 @@ def test_boosted_trees_find_signal_out_of_sample(spark, large_dir):
         assert rows.prediction.corr(rows.label) > 0.04
 
 
+def test_trees_resolve_a_calm_market_as_finely_as_a_wild_one(spark, awkward_dir):
+    wild = load_closes(spark, awkward_dir).where("close > 0")
+    wild = prepare_samples(with_features(wild))
+    calm = wild.withColumns({name: F.col(name) / 16 for name in (*FEATURE_COLUMNS, "label")})
+    as_wild, as_calm = (scored(in_order(predict_trees(s, fit_trees(s)))) for s in (wild, calm))
+    assert as_wild.prediction.nunique() > 50
+    np.testing.assert_allclose(as_calm.prediction * 16, as_wild.prediction, rtol=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_quantiles_are_calibrated_out_of_sample(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
@@ -128,6 +133,7 @@ def test_quantiles_are_calibrated_out_of_sample(spark, folder, request):
     shares = [(rows.label <= rows[name]).mean() for name in ("q10", "q50", "q90")]
     assert shares == pytest.approx([0.1, 0.5, 0.9], abs=0.05)
     assert (rows.q90 - rows.q10).corr(rows.risk) > 0.5
+    assert np.corrcoef(actual.q50, expected.prediction)[0, 1] > 0.9
 
 
 @pytest.mark.parametrize(
@@ -152,16 +158,18 @@ def test_no_forecast_depends_on_its_own_or_later_prices(spark, awkward_dir, fore
 
 def test_each_quarter_trades_the_model_with_the_best_earlier_record(spark, data_dir):
     samples = prepare_samples(with_features(load_closes(spark, data_dir)))
-    linear, trees = {"all": Ridge(), "recent": Ridge(train_months=3)}, {"stumps": Trees(2, 1)}
-    actual = in_order(forecasting.trade_best_model(samples, linear, trees), "date")
+    actual = in_order(forecasts.select_forecast_model(spark, data_dir), "date")
 
-    panel = labelled_panel(data_dir)
+    panel, trees = labelled_panel(data_dir), fit_trees(samples, forecasting.TREE_CANDIDATES)
     predictions = {
-        "all": ridge_forecasts(panel).prediction,
-        "recent": ridge_forecasts(panel, months=3).prediction,
-        "stumps": in_order(predict_trees(samples, fit_trees(samples, trees))).prediction,
+        "ridge": ridge_forecasts(panel).prediction,
+        "ridge_strong": ridge_forecasts(panel, penalty=3.0).prediction,
+        "ridge_recent": ridge_forecasts(panel, months=6).prediction,
     }
-    first, *quarters = sorted(panel.quarter[predictions["all"].notna()].unique())
+    for name in forecasting.TREE_CANDIDATES:
+        own = trees.where(F.col("variant") == name)
+        predictions[name] = in_order(predict_trees(samples, own)).prediction
+    first, *quarters = sorted(panel.quarter[predictions["ridge"].notna()].unique())
     paper = {name: hold_equally(panel, p > 0, first).net_ret for name, p in predictions.items()}
     winners = {
         quarter: max((sharpe(r[r.index < quarter]), name) for name, r in paper.items())
@@ -172,4 +180,32 @@ def test_each_quarter_trades_the_model_with_the_best_earlier_record(spark, data_
 
     assert list(actual.model) == [winners[quarter][1] for quarter in actual.test_start]
     np.testing.assert_allclose(actual.past_sharpe, [winners[q][0] for q in actual.test_start])
-    np.testing.assert_allclose(actual[["equity", "turnover", "net_ret"]], books, atol=1e-12)
+    np.testing.assert_allclose(actual[actual.columns[-3:]], books[actual.columns[-3:]], atol=1e-12)
+
+
+def test_the_managed_forecast_passes_through_every_limit(spark, data_dir, tmp_path):
+    samples = prepare_samples(with_features(load_closes(spark, data_dir)))
+    mandate = Mandate(max_weight=0.2, max_turnover=0.3, cost_bps=8, capital=500)
+    actual = in_order(run_managed_forecast(samples, str(tmp_path), mandate), "date")
+
+    panel = ridge_forecasts(labelled_panel(data_dir))
+    is_wanted = (panel.prediction > 0) & (panel.volatility_20d > 1e-6)
+    wide = panel.assign(
+        claim=(panel.prediction / panel.volatility_20d).where(is_wanted),
+        eligible=panel.sma_ratio_20_200.notna().astype(float),
+    ).pivot(index="date", columns="ticker", values=["close", "prediction", "claim", "eligible"])
+    weekly = wide[~wide.index.to_period("W").duplicated()]
+    weekly = weekly[weekly.prediction.notna().any(axis=1).cummax()]
+    claims = weekly.claim, weekly.eligible
+    targets, equal = (claim.div(claim.sum(axis=1), axis=0).fillna(0) for claim in claims)
+    held, now = targets.copy(), 0
+    for date, target in targets.clip(upper=0.2).iterrows():
+        held.loc[date] = now = now + (target - now) * 0.3 / max((target - now).abs().sum(), 0.3)
+    own, baseline = (keep_books(wide.close, w, 8, 500, every_day=True) for w in (held, equal))
+
+    np.testing.assert_array_equal(actual.date, own.index)
+    own = own.assign(drawdown=own.equity / own.equity.cummax() - 1, baseline_equity=baseline.equity)
+    np.testing.assert_allclose(actual.iloc[:, 1:], own[actual.columns[1:]], atol=1e-9)
+    metrics = Table(spark, str(tmp_path)).report("metrics").read().orderBy("strategy").collect()
+    expected = [sharpe(baseline.net_ret), sharpe(own.net_ret)]
+    assert [row.sharpe for row in metrics] == pytest.approx(expected)

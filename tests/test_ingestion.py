@@ -25,7 +25,8 @@ def test_ingestion_stacks_tickers_whose_files_lack_columns(spark, tmp_path, capl
     with caplog.at_level(logging.INFO, "closebook"):
         result = ingest(spark, landing, tickers, panel_path, start=day(0), end=day(3))
 
-    assert tuple(result.summary.first()) == (2, ["AAA", "BBB"], day(0), day(2), 6, 6)
+    assert result.summary.first()[:5] == (2, 1, day(0), day(2), 6)
+    assert column(result.assets, "ticker", "ticker") == ["AAA", "BBB"]
     assert dict(result.missing_values.collect())["adj_close"] == 6
     assert result.skipped_tickers.collect() == [("CCC", 1)]
     assert "'CCC'" in caplog.text and "'n_rows': 6" in caplog.text

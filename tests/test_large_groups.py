@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from closebook.operators import archive, joins, risk, weights
+from closebook.operators import archive, joins, ledger, risk, scores, turnover, weights
 from closebook.operators.ranking import with_ranks
 from closebook.operators.turnover import cap_turnover
 from closebook.queries import ingestion_sql, portfolios_sql, reports_sql, signals_sql, weights_sql
@@ -12,10 +13,10 @@ from closebook.queries.ingestion import scan_universe, validate_vendor_bars
 from closebook.queries.portfolios import portfolio_trades
 from closebook.queries.reports import compare_strategies
 from closebook.queries.signals import signal_quintile_returns
-from closebook.queries.weights import asset_class_exposure
+from closebook.queries.weights import asset_class_exposure, portfolio_value_at_risk
 from closebook.sources.inputs import load
 from tests.support.compare import assert_same_rows, plan_of, run_sql
-from tests.support.tables import frame
+from tests.support.tables import day, frame
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,7 @@ SALTED_QUERIES = {
     scan_universe: ingestion_sql.LANDED_BARS,
     validate_vendor_bars: ingestion_sql.BROKEN_RULES,
     asset_class_exposure: weights_sql.CLASS_EXPOSURES,
+    portfolio_value_at_risk: weights_sql.TAIL_LOSSES,
     compare_strategies: reports_sql.TEARSHEET,
 }
 
@@ -54,11 +56,52 @@ def test_busy_keys_cut_into_slices_find_the_same_rows(
     monkeypatch.setattr(joins, "SLICE_ROWS", 15)
     monkeypatch.setattr(joins, "_BUSIEST_KEYS", 10)
     monkeypatch.setattr(archive, "SLICE_RUNS", 2)
+    monkeypatch.setattr(ledger, "_CHUNK_ROWS", 20)
     # Small batches also make the ledger carry its state from one to the next.
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, SALTED_QUERIES[query]))
 
 
+def as_scores(rows):
+    return rows.withColumnsRenamed({"portfolio_id": "signal_name", "target_weight": "score"})
+
+
+@pytest.mark.parametrize(
+    "step",
+    [weights.constrain, weights.redistribute, lambda w: scores.with_neutral_weights(as_scores(w))],
+    ids=["constrain", "redistribute", "neutral"],
+)
+def test_half_of_all_rows_in_one_group_are_spread_evenly(spark, monkeypatch, settings, step):
+    rows = spark.range(20_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 1000) AS portfolio_id",
+        "DATE '2022-01-03' AS date",
+        "string(id) AS ticker",
+        "id % 7 / 20 AS target_weight",
+    )
+    expected = step(rows).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "SLICE_ROWS", 200)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    spread = step(rows).withColumn("task", F.spark_partition_id()).toArrow()
+    sizes = np.bincount(spread["task"])
+    assert len(sizes) == 16 and sizes.max() < 2 * np.median(sizes)
+    assert_same_rows(spread.drop_columns("task"), expected)
+
+
+def test_a_settled_portfolio_takes_no_part_in_later_passes(spark, monkeypatch):
+    chance, walked = np.random.default_rng(0), []
+    rows = [(1, day(0), f"T{t}", 0.01) for t in range(80)]
+    rows += [(2, day(n), f"T{t}", chance.uniform()) for n in range(8) for t in range(10)]
+
+    def watched(rows, sessions, by_shard=turnover._by_shard):
+        walked.append({row.portfolio_id for row in rows.collect()})
+        return by_shard(rows, sessions)
+
+    monkeypatch.setattr(turnover, "_by_shard", watched)
+    cap_turnover(frame(spark, "target_weights", rows), max_cells=40)
+    assert walked[:3] == [{1, 2}, {1, 2}, {2}] and walked[-2] == {2}
+
+
 def test_shards_of_a_portfolio_agree_on_the_turnover_cap(spark, awkward_dir):
     held = cap_turnover(load_weights(spark, awkward_dir), max_cells=100)
     expected = run_sql(awkward_dir, weights_sql.TURNOVER_CAPPED_WEIGHTS)

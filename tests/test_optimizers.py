@@ -1,6 +1,7 @@
 """Optimal weights are checked by bounds that hold for every allowed portfolio."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,8 +9,12 @@ from hypothesis import strategies as st
 
 from closebook.models.optimize import optimize
 from closebook.models.solvers import mean_variance, minimum_cvar
+from closebook.queries.common_sql import BARS, WEIGHTS
+from closebook.queries.portfolios import backtest_optimized_weights
+from closebook.queries.portfolios_sql import DAILY_RESULTS
 from closebook.queries.weights import mean_variance_weights, minimum_cvar_weights
 from closebook.queries.weights_sql import RECENT_RETURNS
+from tests.support.by_hand import keep_books
 from tests.support.compare import run_sql
 
 
@@ -77,3 +82,33 @@ def test_assets_outside_the_shortlist_are_brought_in(spark, solver, check):
     result = optimal.orderBy("ticker").toPandas()
     assert set(np.flatnonzero(result.weight)) - set(returns.mean(axis=1).argsort()[-10:])
     check(returns, result.weight.to_numpy(), result.objective[0])
+
+
+def test_monthly_optima_are_traded_beside_the_supplied_weights(spark, data_dir):
+    def table(statement):
+        return run_sql(data_dir, f"FROM {statement} ORDER BY ALL").to_pandas(date_as_object=False)
+
+    actual = backtest_optimized_weights(spark, data_dir).orderBy("portfolio_id", "date")
+    actual, supplied = actual.toArrow().to_pandas(date_as_object=False), table(f"({DAILY_RESULTS})")
+    np.testing.assert_allclose(actual.supplied_equity, supplied.equity, atol=1e-6)
+    np.testing.assert_allclose(actual.supplied_turnover, supplied.turnover, atol=1e-9)
+
+    bars = table(BARS)
+    positive = bars.close.where(bars.close > 0)
+    bars["change"] = positive / positive.groupby(bars.ticker).shift() - 1
+    wide = bars.pivot(index="date", columns="ticker", values=["close", "change"])
+    named = table(WEIGHTS).groupby(["portfolio_id", "date"]).ticker.agg(list)
+    options = table("portfolios").set_index("portfolio_id").drop(columns="title")
+    options = options.where(np.isfinite).fillna({"cost_bps": 5, "initial_capital": 1e5})
+    for portfolio, rows in actual.groupby("portfolio_id"):
+        held = pd.DataFrame(0.0, rows.date, wide.close.columns)
+        for _, month in rows.groupby(rows.date.dt.to_period("M")):
+            first = month.date.min()
+            past = wide.change[wide.index < first][-60:].reindex(columns=named[portfolio, first])
+            past = past.loc[:, (past.count() >= 40) & (len(past) == 60)].fillna(0)
+            assert {*month.optimized_on} == {first} and {*month.n_assets} == {len(past.columns)}
+            if len(past.columns):
+                held.loc[month.date, past.columns] = mean_variance(past.T.to_numpy()).weights
+        books = keep_books(wide.close, held, *options.loc[portfolio])
+        np.testing.assert_allclose(rows.optimized_equity, books.equity, atol=1e-6)
+        np.testing.assert_allclose(rows.optimized_turnover, books.turnover, atol=1e-8)

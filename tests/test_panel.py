@@ -8,13 +8,18 @@ import pytest
 from closebook.operators.panel import align_to_calendar, clean_bars, pivot_wide, rebase
 from closebook.operators.quality import adjustment_events
 from closebook.plans.panel import store_coverage, store_research_panel, store_sorted
+from closebook.queries.backtests import backtest_equal_weight, backtest_trend
 from closebook.queries.common_sql import BARS, DELIVERIES, log_ratio
 from closebook.queries.ingestion import approx_feed_coverage
-from closebook.queries.panel import approx_return_quantiles
+from closebook.queries.panel import (
+    align_calendar_prices,
+    approx_return_quantiles,
+    pivot_close_matrix,
+)
 from closebook.sources.inputs import load
 from closebook.sources.table import read_stored
 from tests.support.compare import column, run_sql
-from tests.support.tables import closes, day, frame
+from tests.support.tables import bar, closes, day, frame, write
 
 
 def test_repeats_count_once_and_non_finite_numbers_are_missing(spark):
@@ -38,6 +43,16 @@ def test_a_value_in_another_column_is_a_conflict(spark):
         clean_bars(bars).collect()
 
 
+@pytest.mark.parametrize(
+    "query", [align_calendar_prices, pivot_close_matrix, backtest_trend, backtest_equal_weight]
+)
+def test_a_conflict_in_any_column_or_ticker_fails_even_a_count(spark, tmp_path, query):
+    rows = [bar("ZZTECH", 0, 1.0), bar("OTHER", 0, 1.0), (*bar("OTHER", 0, 1.0)[:-1], 7)]
+    write(tmp_path / "daily_bars.parquet", "daily_bars", rows)
+    with pytest.raises(Exception, match="Conflicting rows: ticker OTHER"):
+        query(spark, str(tmp_path)).count()
+
+
 def test_a_late_listing_has_no_base(spark):
     late = closes(spark, B=[None, 5.0]).dropna()
     rebased = rebase(closes(spark, A=[4.0, 5.0]).union(late))

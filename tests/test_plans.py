@@ -35,7 +35,12 @@ def test_weights_compute_only_what_they_need_and_gather_no_date(spark, sample_di
 def test_ticker_filters_reach_the_scan(spark, sample_dir):
     stored = read_ticker_features(spark, new_feature_table(spark, sample_dir), "ZZTECH")
     assert "EqualTo(ticker,ZZTECH)" in plan_of(stored)
-    assert "In(ticker" in plan_of(panel.pivot_close_matrix(spark, sample_dir))
+
+
+def test_the_pivot_compares_all_columns_and_shuffles_only_the_close(spark, sample_dir):
+    plan = plan_of(panel.pivot_close_matrix(spark, sample_dir))
+    assert plan.count("FileScan") == 1
+    assert re.findall(r"partial_first\((\w+)#", plan) == ["close"]
 
 
 def test_the_top_runs_are_trimmed_before_they_meet(spark, sample_dir):

@@ -32,6 +32,7 @@ STATED_QUERIES = [
     (ingestion.scan_universe, ingestion_sql.LANDED_BARS),
     (ingestion.ingest_universe, ingestion_sql.CLEAN_PANEL),
     (ingestion.ingest_vendor_files, ingestion_sql.CSV_BARS),
+    (ingestion.ingest_downloads_to_panel, ingestion_sql.DOWNLOADED_PANEL),
     (ingestion.upsert_daily_bars, ingestion_sql.MERGED_PANEL),
     (ingestion.missing_tickers, ingestion_sql.TICKERS_WITHOUT_DATA),
     (ingestion.fill_audit, ingestion_sql.FILL_COUNTS),
@@ -81,12 +82,15 @@ STATED_QUERIES = [
     (weights.exposure_summary, weights_sql.EXPOSURES),
     (weights.asset_class_exposure, weights_sql.CLASS_EXPOSURES),
     (weights.holdings_covariance, weights_sql.COVARIANCES),
+    (weights.portfolio_value_at_risk, weights_sql.TAIL_LOSSES),
     (backtests.backtest_trend, backtests_sql.TREND_RESULTS),
     (backtests.backtest_equal_weight, backtests_sql.EQUAL_WEIGHT_RESULTS),
     (backtests.research_run_end_to_end, backtests_sql.RESEARCH_SUMMARY),
+    (backtests.export_research_datasets, backtests_sql.EXPORT_MANIFEST),
     (backtests.strategy_scorecard, backtests_sql.METRICS_BY_STRATEGY),
     (backtests.backtest_buy_and_hold, backtests_sql.BUY_AND_HOLD_RESULTS),
     (backtests.backtest_volatility_targeted, backtests_sql.VOLATILITY_TARGETED_RESULTS),
+    (backtests.backtest_adjusted_prices, backtests_sql.METRICS_BY_PRICE_BASIS),
     (backtests.backtest_rebalance_schedules, backtests_sql.RESULTS_BY_SCHEDULE),
     (backtests.cost_sensitivity, backtests_sql.METRICS_BY_COST),
     (backtests.trend_window_sensitivity, backtests_sql.METRICS_BY_WINDOW),
@@ -97,12 +101,14 @@ STATED_QUERIES = [
     (portfolios.gross_and_net_returns, portfolios_sql.GROSS_AND_NET),
     (portfolios.realized_exposure, portfolios_sql.HELD_EXPOSURES),
     (portfolios.profit_by_ticker, portfolios_sql.PROFITS),
+    (portfolios.tradability_audit, portfolios_sql.DOUBTFUL_TRADES),
     (portfolios.resume_backtests, portfolios_sql.UNINTERRUPTED_RESULTS),
     (portfolios.constraint_impact, portfolios_sql.METRICS_UNDER_CONSTRAINTS),
     (portfolios.turnover_control_impact, portfolios_sql.METRICS_UNDER_TURNOVER_CONTROL),
     (portfolios.backtest_signal_scores, portfolios_sql.SIGNAL_RESULTS),
     (reports.run_metrics, reports_sql.HEADLINE_METRICS),
     (reports.performance_report, reports_sql.PERFORMANCE_REPORT),
+    (reports.standard_run_report, reports_sql.METRICS_BY_COST_SCENARIO),
     (reports.run_drawdowns, reports_sql.DRAWDOWNS),
     (reports.monthly_returns, reports_sql.MONTHLY_RETURNS),
     (reports.drawdown_episodes, reports_sql.UNDERWATER_SPELLS),
@@ -117,6 +123,7 @@ STATED_QUERIES = [
     (streams.stream_next_session_weights, streams_sql.NEXT_SESSION_WEIGHTS),
     (streams.stream_feed_health, streams_sql.HOURLY_FEED_COUNTS),
     (streams.stream_run_monitor, streams_sql.RUN_STATUS),
+    (streams.stream_portfolio_books, portfolios_sql.CLOSING_BOOKS),
 ]
 
 

@@ -72,7 +72,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_half_written_output_is_missing_input(spark, table, tmp_path):
-    write(Path(table.path, "00000001-snapshot", "part-0.parquet"), PAIRS, [("a", 1)])
+    write(Path(table.path, "_versions", "00000001-snapshot", "part-0.parquet"), PAIRS, [("a", 1)])
     write(tmp_path / "plain" / "part-0.parquet", PAIRS, [("a", 1)])
     assert content(read_stored(spark, str(tmp_path / "plain"))) == [("a", 1)]
 

@@ -5,14 +5,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from closebook.queries import streams_sql
+from closebook.queries import portfolios_sql, streams_sql
 from closebook.sources.inputs import input_path, load, stream_as
 from closebook.sources.table import Table
 from closebook.streaming.bars import FeedHealth, LatestBars
+from closebook.streaming.books import LiveBooks, weights_and_bars
 from closebook.streaming.runs import RunMonitor
 from closebook.streaming.signals import LiveFeatures, NextSessionWeights
-from tests.support.compare import assert_same_rows, column, run_sql
-from tests.support.tables import day, delivery, frame, write
+from tests.support.compare import assert_same_rows, column, plan_of, run_sql
+from tests.support.effort import effort_of
+from tests.support.tables import bar, day, delivery, frame, write
 
 JOBS = [
     (LatestBars, "vendor_bars", ["universe"], streams_sql.NEWEST_BARS),
@@ -65,6 +67,76 @@ def test_shuffled_batches_and_stops_give_the_batch_result(
     assert_same_rows(catch_up().select(*expected.column_names), expected)
 
 
+def test_records_in_date_order_extend_the_stored_status(spark, awkward_dir, tmp_path):
+    records, job = load(spark, awkward_dir, "run_equity"), RunMonitor(spark, str(tmp_path))
+    dates = sorted({row.date for row in records.collect()})
+    for part in np.array_split(dates, 4):
+        job.apply(records.where(records.date.between(part[0], part[-1])))
+    expected = run_sql(awkward_dir, streams_sql.RUN_STATUS)
+    assert_same_rows(job.output.read().drop("peak_equity"), expected)
+
+
+def test_new_days_find_the_lookback_of_thin_and_halted_tickers(spark, tmp_path):
+    days = {"DAILY": range(700), "THIN": range(0, 700, 3), "HALTED": [*range(210), 699]}
+    rows = [bar(ticker, n, 50.0 + n % 11) for ticker, own in days.items() for n in own]
+    write(tmp_path / "daily_bars.parquet", "daily_bars", rows)
+    job = LiveFeatures(spark, str(tmp_path / "job"))
+    for is_new in (False, True):
+        job.apply(frame(spark, "daily_bars", [r for r in rows if (r[1] > day(690)) == is_new]))
+    expected = run_sql(str(tmp_path), streams_sql.STANDARD_FEATURES)
+    assert_same_rows(job.output.read().drop("close"), expected)
+
+
+ONE_DAY = {
+    "daily_bars": lambda key, n: bar(f"T{key}", n, 1.0 + n),
+    "vendor_bars": lambda key, n: delivery(10 * n + key, f"T{key}", n, 1.0, hour=24 * n),
+    "run_equity": lambda key, n: (key, day(n), 1.0 + n, 0.0),
+}
+
+
+@pytest.mark.parametrize(("job_type", "source", "lookups"), [JOBS[n][:3] for n in (0, 1, 2, 4)])
+def test_a_new_day_costs_the_same_after_twice_the_history(
+    spark, tmp_path, job_type, source, lookups
+):
+    def rows(days):
+        return frame(spark, source, [ONE_DAY[source](key, n) for key in range(5) for n in days])
+
+    universe = frame(spark, "ticker string", [(f"T{key}",) for key in range(5)])
+    efforts = []
+    for first in (300, 0):
+        job = job_type(spark, str(tmp_path / str(first)), *[universe] * len(lookups))
+        job.apply(rows(range(first, 600)))
+        efforts.append(effort_of(spark, lambda: job.apply(rows([600]))))
+    short, long = efforts
+    assert long.rows_read <= 1.05 * short.rows_read
+    assert 0 < long.rows_shuffled <= 1.05 * short.rows_shuffled
+
+
+def test_a_read_of_some_months_has_a_partition_filter(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["ticker", "date"], by_month_of="date")
+    table.upsert(frame(spark, "daily_bars", [bar("A", n, 1.0) for n in range(30)]))
+    february = table.read_months_of(table.upsert(frame(spark, "daily_bars", [bar("A", 29, 2.0)])))
+    assert column(february, "close") == [1.0] * 8 + [2.0]
+    assert "PartitionFilters: []" not in plan_of(february)
+
+
+def test_books_follow_later_and_late_rows_and_survive_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    names = ("portfolios", "target_weights", "daily_bars")
+    portfolios, *sources = (load(spark, awkward_dir, name) for name in names)
+    rows, job = weights_and_bars(*sources), LiveBooks(spark, str(tmp_path), portfolios)
+    is_late = "hash(date) % 4 = 0 AND coalesce(portfolio_id % 3 = 0, ticker = 'THIN')"
+    job.apply(rows.where(f"NOT ({is_late})").where(rows.date <= day(300)))
+    job.apply(rows.where(is_late).where(rows.date <= day(300)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(job, "_revalue", None)
+        job.apply(rows.where(rows.date.between(day(300), day(350))))
+    job.apply(rows.where(rows.date.between(day(300), day(350))))
+    job.apply(rows.where(rows.date > day(350)))
+    assert_same_rows(job.output.read(), run_sql(awkward_dir, portfolios_sql.CLOSING_BOOKS))
+
+
 def test_an_old_version_never_wins_and_undated_rows_are_kept_once(spark, tmp_path):
     job = LatestBars(spark, str(tmp_path), frame(spark, "ticker string", [("A",)]))
     undated = delivery(3, "A", "soon", 3.0)
