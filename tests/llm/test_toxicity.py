@@ -90,9 +90,8 @@ def test_without_labels_only_seed_terms_count(spark, seeds, expected):
     assert verdicts(spark, model, ["you nittwit", None]) == expected
 
 
-def test_held_out_labels_are_predicted(spark, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
-    scores = queries.toxicity_scores(spark, larger).where("held_out")
-    rows = scores.join(queries.read_table(spark, larger, "labels"), "doc_id").collect()
+def test_held_out_labels_are_predicted(spark, large_dir):
+    scores = queries.toxicity_scores(spark, large_dir).where("held_out")
+    rows = scores.join(queries.read_table(spark, large_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.01
