@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.names import columns_of
 from closebook.operators.joins import broadcast_if_small, lookup
 from closebook.sources.scratch import materialize
 
@@ -47,27 +48,34 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*columns_of(docs))
 
 
-def columns_of(rows: DataFrame) -> list[Column]:
-    """All columns in order, whatever characters their names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+def bounded_sample(rows: DataFrame, max_rows: int, *by: str) -> DataFrame:
+    """The ``max_rows`` rows with the lowest hashes of the ``by`` columns.
+
+    Hashes far too high to be among them are dropped first, so few rows meet in the last task.
+    """
+    rows, draw = materialize(rows), F.xxhash64(*by)
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(max_rows)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` distinct labelled texts, as a stored ``doc_id``, ``text`` and ``label``.
 
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1; null labels are ignored. Documents are
-    chosen by a hash of their id. Copies of a text count once, with the mean of their labels.
+    chosen by a hash of their id, and of rows that share an id the greatest text is used. Copies of
+    a text count once, with the mean of their labels.
     """
-    known = labels.where(F.col("label").isNotNull()).groupBy("doc_id")
-    chosen = (
-        known.agg(F.avg(F.col("label").cast("double")).alias("label"))
+    known = (
+        labels.where(F.col("label").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.avg(F.col("label").cast("double")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     return materialize(
         ids_and_texts(docs)
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(bounded_sample(known, max_rows, "doc_id")), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
     )

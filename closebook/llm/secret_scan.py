@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.llm.documents import bounded_sample
 from closebook.sources.scratch import materialize, scratch_folder
 
 # A value assigned to a name; a password in an address; or a long token that is no ordinary word.
@@ -107,15 +108,10 @@ def fit_secret_forest(
     label are ignored. Without any, the forest has no trees and calls every candidate a secret.
     """
     features = _features(dictionary)
-    sample = materialize(
-        findings.where("is_secret IS NOT NULL")
-        .select(*FINDING, F.col("is_secret").cast("double").alias("label"))
-        .fillna("", FINDING)
-        .distinct()
-        .orderBy(F.xxhash64(*FINDING), "label")
-        .limit(max_examples)
-        .select("label", *(feature.alias(name) for name, feature in features.items()))
-    )
+    labelled = findings.select(*FINDING, F.col("is_secret").cast("double").alias("label"))
+    labelled = labelled.where("label IS NOT NULL").fillna("", FINDING).distinct()
+    sample = bounded_sample(labelled, max_examples, *FINDING).withColumns(features)
+    sample = materialize(sample.drop(*FINDING))
     if sample.isEmpty():
         return SecretForest([], dictionary)
     learner = RandomForestClassifier(
