@@ -35,7 +35,7 @@ from closebook.llm.documents import (
     with_parts,
 )
 from closebook.llm.shingles import Bands, Segments, exact_sets, hashed_sets
-from closebook.operators.joins import broadcast_if_small, lookup, shuffled
+from closebook.operators.joins import broadcast_if_small, lookup, salted_join, shuffled
 from closebook.sources.scratch import materialize
 
 # The segments of a band that have their one-deletion neighbourhood indexed. Short texts, which
@@ -233,7 +233,7 @@ def _shared_entries(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
         .where("n_whole > 0 AND n_whole + n_shortened > 1")
     )
     demand = lists.selectExpr("signature", "n_whole + n_shortened AS count")
-    return lookup(entries, lists, ["signature"], ["doc_id"], "inner", demand)
+    return salted_join(entries, lists, ["signature"], ["doc_id"], "inner", demand)
 
 
 def _allocate_probes(entries: DataFrame) -> DataFrame:
