@@ -1,8 +1,7 @@
 """Quarterly walk-forward folds, in which no training label reaches into the test period.
 
-A sample may train a quarter's model only if its label ended before that quarter. Samples are
-therefore summarized once by the quarter in which their label ends, and each fold adds up the
-summaries before it. No model here rereads the samples for each fold.
+A sample may train a quarter's model only if its label ended before that quarter. Samples therefore
+carry the quarter in which their label ends, by which a fold selects them or adds up their sums.
 """
 
 import datetime

@@ -59,12 +59,12 @@ def with_baseline_flags(features: DataFrame) -> DataFrame:
 
 def equal_weight(features: DataFrame) -> DataFrame:
     """Hold all assets that have enough history in equal parts."""
-    return allocate(with_baseline_flags(features), {"target_weight": "is_eligible"})
+    return allocate(with_baseline_flags(features), {"target_weight": _CLAIMS[equal_weight]})
 
 
 def trend_following(features: DataFrame) -> DataFrame:
     """Hold the assets in an uptrend in equal parts, or cash if there are none."""
-    return allocate(with_baseline_flags(features), {"target_weight": "is_bullish"})
+    return allocate(with_baseline_flags(features), {"target_weight": _CLAIMS[trend_following]})
 
 
 def with_baseline_weights(features: DataFrame) -> DataFrame:
@@ -89,8 +89,7 @@ def momentum(panel: DataFrame, lookback: int = 252, skip: int = 21) -> DataFrame
 
 def inverse_volatility(features: DataFrame) -> DataFrame:
     """Size every asset whose price moves in inverse proportion to its volatility."""
-    claim = f"if(volatility_20d > {MIN_VOLATILITY}, 1 / volatility_20d, NULL)"
-    return allocate(features, {"target_weight": claim})
+    return allocate(features, {"target_weight": _CLAIMS[inverse_volatility]})
 
 
 def with_ensemble_votes(panel: DataFrame) -> DataFrame:
@@ -164,6 +163,12 @@ STRATEGIES: Mapping[str, Strategy] = {
     "trend_ensemble": trend_ensemble,
     "volatility_targeted": volatility_targeted,
 }
+# The strategies that are nothing but a claim on stored features.
+_CLAIMS: Mapping[Strategy, str] = {
+    trend_following: "is_bullish",
+    equal_weight: "is_eligible",
+    inverse_volatility: f"if(volatility_20d > {MIN_VOLATILITY}, 1 / volatility_20d, NULL)",
+}
 
 
 def strategy_named(name: str) -> Strategy:
@@ -174,7 +179,15 @@ def strategy_named(name: str) -> Strategy:
 
 
 def with_strategy_weights(features: DataFrame, strategies: Mapping[str, Strategy]) -> DataFrame:
-    """Add each strategy's weights side by side, as a column of the given name."""
+    """Add each strategy's weights side by side, as a column of the given name.
+
+    The strategies that are plain claims share one aggregation.
+    """
+    claims = {column: _CLAIMS[s] for column, s in strategies.items() if s in _CLAIMS}
+    if len(claims) > 1:
+        together = allocate(with_baseline_flags(features), claims)
+        features = together.select(*columns_of(features), *claims)
+        strategies = {column: s for column, s in strategies.items() if column not in claims}
     for column, strategy in strategies.items():
         weighted = strategy(features)
         if "target_weight" not in weighted.columns:
