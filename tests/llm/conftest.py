@@ -1,5 +1,7 @@
 """Fixtures of the corpus tests."""
 
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -9,8 +11,13 @@ from closebook.operators import joins
 
 
 @pytest.fixture(scope="session")
-def tokenizer_path():
-    return vocabulary_file(BYTE_TOKENIZER)
+def vocabularies():
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR names no vocabularies.")
+
+
+@pytest.fixture(scope="session")
+def tokenizer_path(vocabularies):
+    return vocabulary_file(BYTE_TOKENIZER, vocabularies)
 
 
 @pytest.fixture(scope="session")

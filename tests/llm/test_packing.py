@@ -99,6 +99,6 @@ def test_repeated_rows_are_all_packed_and_an_empty_table_gives_nothing(spark, to
     assert pack_documents(documents(spark, []), tokenizer_path, 1).collect() == []
 
 
-def test_the_sample_needs_less_than_one_percent_of_padding(spark, sample_dir):
+def test_the_sample_needs_less_than_one_percent_of_padding(spark, sample_dir, vocabularies):
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     assert sum(p.length for p in pieces) > 0.99 * 2048 * len({p.sequence_id for p in pieces})

@@ -20,14 +20,14 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join),
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def encoders(request):
-    library = Tokenizer.from_file(vocabulary_file(request.param))
+def encoders(request, vocabularies):
+    library = Tokenizer.from_file(vocabulary_file(request.param, vocabularies))
     return Encoder(library.to_str()), library
 
 
 @pytest.fixture(scope="module")
-def piece_scores():
-    return read_piece_scores(vocabulary_file(queries.PIECE_VOCABULARY))
+def piece_scores(vocabularies):
+    return read_piece_scores(vocabulary_file(queries.PIECE_VOCABULARY, vocabularies))
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -79,7 +79,7 @@ def test_every_row_is_counted_and_ties_go_to_the_longer_last_piece(spark):
     assert count_tokens(documents(spark, []), scores).collect() == []
 
 
-def test_counts_from_a_bpe_vocabulary_come_close_to_its_merges(spark, sample_dir):
+def test_counts_from_a_bpe_vocabulary_come_close_to_its_merges(spark, sample_dir, vocabularies):
     texts = [row.text for row in queries.read_table(spark, sample_dir).collect()]
     model = SentencePieceProcessor(model_file=vocabulary_file(queries.PIECE_VOCABULARY))
     total = sum(by_id(queries.token_counts(spark, sample_dir), "n_tokens").values())
