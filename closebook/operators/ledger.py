@@ -24,11 +24,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closebook.errors import ConvergenceError
+from closebook.functions.numeric import or_zero
 from closebook.functions.performance import simple_return
 from closebook.functions.rolling import history
 from closebook.operators.joins import broadcast_if_small
@@ -120,7 +121,14 @@ def _daily_totals(
         "expected_growth": F.expr("1 + gain") - F.lag(rough_cost, 1, 0.0).over(rebalances),
         "radius": F.lag(doubt, 1, 0.0).over(rebalances) * 2 + _MIN_RADIUS,
     }
-    days = sessions.join(totals, day_key, "left").fillna(0, list(sums))
+    # Totals reach their sessions by a window, in the same shuffle as the windows above.
+    same_day = Window.partitionBy(*day_key)
+    days = (
+        sessions.unionByName(totals, allowMissingColumns=True)
+        .repartition(*day_key[:-1])
+        .withColumns({name: or_zero(F.max(name).over(same_day)) for name in sums})
+        .where("is_rebalance IS NOT NULL")
+    )
     return days.withColumns(expectation).drop("exposure", "rough_turnover")
 
 
