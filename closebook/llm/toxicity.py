@@ -46,6 +46,8 @@ PRIOR_COEFFICIENTS = (-3.0, 4.0, 7.0, 0.5, 0.0)
 PRIOR_EVIDENCE = (1.0, 0.8, 0.5)
 
 _MIN_PRECISION = 0.7
+_MIN_SHARE_OF_STRONGEST = 0.25
+_MIN_VOTES = 0.25
 _MAX_ORDINARY_WORDS = 100_000
 
 
@@ -132,9 +134,9 @@ def _learn_lexicon(
 ) -> ToxicityModel:
     """Choose terms by the votes of the toxic documents, then weigh their misspellings.
 
-    A document shares one vote among its words that occur mostly in toxic documents: first equally,
-    then in proportion to the votes that they won. A long document, or one with near copies, has
-    many such words by chance, and they end up with next to nothing.
+    A document shares one vote equally among its words that occur mostly in toxic documents. In a
+    second round it passes over those that won far fewer votes than its strongest word. A long
+    document, or one with near copies, has many such words by chance, and they end up with nothing.
     """
     vocabulary = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     suspects = vocabulary.where(
@@ -143,17 +145,17 @@ def _learn_lexicon(
     )
     ballots = toxic_words.join(suspects, "word").selectExpr("*", "toxic / (n + 1) AS precision")
     ballots = materialize(ballots)
+    own = Window.partitionBy("doc_id")
 
-    def tally(standing: DataFrame) -> DataFrame:
-        share = F.col("votes") / F.sum("votes").over(Window.partitionBy("doc_id"))
-        cast = standing.withColumn("votes", share * F.col("label"))
-        return cast.groupBy("word", "precision").agg(F.sum("votes").alias("votes"))
+    def tally(chosen: DataFrame) -> DataFrame:
+        cast = chosen.withColumn("votes", F.col("label") / F.count("*").over(own))
+        return cast.groupBy("word", "precision").agg(F.round(F.sum("votes"), 9).alias("votes"))
 
-    first_round = tally(ballots.withColumn("votes", F.lit(1.0)))
+    standing = ballots.join(tally(ballots), ["word", "precision"])
+    standing = standing.withColumn("share", F.col("votes") / F.max("votes").over(own))
     elected = (
-        tally(ballots.join(first_round, ["word", "precision"]))
-        .withColumn("votes", F.round("votes", 9))
-        .where((F.col("votes") >= 0.25) & ~F.col("word").isin(seeds))
+        tally(standing.where(F.col("share") >= _MIN_SHARE_OF_STRONGEST))
+        .where((F.col("votes") >= _MIN_VOTES) & ~F.col("word").isin(seeds))
         .orderBy(F.desc("votes"), "word")
         .limit(max_terms)
         .collect()
