@@ -32,6 +32,9 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts, lengths = np.unique(number, return_index=True, return_counts=True)
         for first, length in zip(firsts, lengths):
             yield batch.slice(first, length)
+    # A worker process outlives its task, and would otherwise keep its peak memory while idle.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

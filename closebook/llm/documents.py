@@ -6,18 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.names import columns_of
+from closebook.llm.batches import SLICE_BYTES
 from closebook.operators.joins import broadcast_if_small, lookup
 from closebook.sources.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """The named text, empty where it is null, and with invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send Python tasks a slice of text at a time, unless it has its own limit.
+
+    Spark's default batches suit short rows. With documents, both sides hold tens of megabytes per
+    task outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    return docs
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the non-null ``text``, so that no other column can get in the way."""
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), whole_text())
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import text_slices
-from closebook.llm.documents import whole_text
+from closebook.llm.documents import in_small_batches, whole_text
 from closebook.llm.tokenizing import ID_TYPE, encoder_of, share_tokenizer
 
 POOL_SIZE = 4096
 
+_PIECES_PER_BATCH = 256
 _PLACE = ("sequence_id", "offset")
 
 
@@ -70,7 +71,8 @@ def pack_documents(
     prompt = whole_text(prompt_column) if prompt_column else F.lit("")
     columns = [f"{name} {'binary' if name == 'token_ids' else 'bigint'}" for name in Piece._fields]
     return (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text(), prompt.alias("prompt"))
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("bigint"), whole_text(), prompt.alias("prompt"))
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text", "prompt")
         .withColumn("task", F.spark_partition_id())
         .mapInArrow(
@@ -135,18 +137,8 @@ def _pack(
     limits: Limits,
     pool_size: int,
 ) -> Iterator[pa.RecordBatch]:
-    pieces = _cut_examples(batches, tokenizer, end_id, limits)
-    n_sequences = 0
-    while tagged := list(islice(pieces, pool_size)):
-        (task, *_), pool = zip(*tagged)
-        demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])
-        rows = []
-        for items in place_by_dot_product(demands, np.array(limits)):
-            offset = 0
-            for item in items:
-                rows.append((*pool[item], task << 32 | n_sequences, offset))
-                offset += pool[item].length
-            n_sequences += 1
+    placed = _place(_cut_examples(batches, tokenizer, end_id, limits), limits, pool_size)
+    while rows := list(islice(placed, _PIECES_PER_BATCH)):
         yield pa.record_batch(
             {
                 name: pa.array(values, pa.binary() if name == "token_ids" else pa.int64())
@@ -155,6 +147,20 @@ def _pack(
         )
 
 
+def _place(pieces: Iterator[tuple[int, Piece]], limits: Limits, pool_size: int) -> Iterator[tuple]:
+    """The fields of each piece, followed by its sequence and offset."""
+    n_sequences = 0
+    while tagged := list(islice(pieces, pool_size)):
+        demands = np.array([(piece.length, 1, piece.loss_tokens) for _, piece in tagged])
+        for items in place_by_dot_product(demands, np.array(limits)):
+            offset = 0
+            for task, piece in (tagged[item] for item in items):
+                yield *piece, task << 32 | n_sequences, offset
+                offset += piece.length
+            n_sequences += 1
+        tagged.clear()
+
+
 def _cut_examples(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int, limits: Limits
 ) -> Iterator[tuple[int, Piece]]:

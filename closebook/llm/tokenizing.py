@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,8 +21,7 @@ from closebook.llm.batches import binaries, bounds_of, byte_set, cut_words, flat
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 100
 
 
@@ -57,7 +57,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema(dict.fromkeys(["word", "ids"], pa.large_binary())).empty_table()
 
         settings = json.loads(definition)
         self._by_word = _encodes_words_alone(settings)
@@ -75,8 +75,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts and their bounds, with ``end_id`` after each text if given."""
-        if self._by_word:
-            data, bounds = flat_bytes(texts)
+        data, bounds = flat_bytes(texts)
+        if not len(data):
+            ids = np.zeros(0, ID_TYPE)
+        elif self._by_word:
             words = cut_words(data, bounds, self._safe_cuts(data, bounds))
             packed, bounds = flat_bytes(self._recall(words.vocabulary).take(words.codes))
             ids, bounds = packed.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
@@ -98,21 +100,24 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        spellings = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, spellings), object, len(words))
-        data, bounds = flat_bytes(words)
-        starts, sizes = bounds[:-1], np.diff(bounds)
-        second = data.take(starts + 1, mode="clip")
-        spaced = (sizes > 1) & (data[starts] == ord(" ")) & self._opens_word[second]
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        place = pc.index_in(self._known["word"], words)
+        places = [place.drop_null().to_numpy()]
+        found = self._known["ids"].filter(place.is_valid()).chunks
+        new = np.ones(len(words), bool)
+        new[places[0]] = False
 
-        new = ~found.astype(bool)
+        data, bounds = flat_bytes(words)
+        first, second = (data.take(bounds[:-1] + offset, mode="clip") for offset in (0, 1))
+        spaced = (np.diff(bounds) > 1) & (first == ord(" ")) & self._opens_word[second]
         for chosen, encode in ((new & spaced, self._encode_joined), (new & ~spaced, self._encode)):
-            found[chosen] = binaries(*encode(words.filter(chosen))).to_numpy(zero_copy_only=False)
-        new &= sizes <= _LONGEST_REMEMBERED
-        self._known.update(zip(spellings[new], found[new]))
-        return pa.array(found, pa.large_binary())
+            if len(unseen := words.filter(chosen)):
+                places.append(np.flatnonzero(chosen))
+                found.append(binaries(*encode(unseen)))
+                learned = pa.table({"word": unseen, "ids": found[-1]})
+                self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(places)))
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words led by a space stay apart within one text, which saves the cost per call."""
