@@ -9,9 +9,9 @@ its probes where they find the fewest other sets.
 1. A set with enough segments that nobody shares has no partner. That settles most documents.
 2. Equal sets are merged. The rest are indexed by subsets and one-deletion neighbourhoods.
 3. Each set allocates its probes by the lengths of the index's lists.
-4. Sets that meet in a list are compared word for word, in tiles of bounded size.
+4. Sets that meet in a list are verified by :mod:`closebook.llm.jaccard_tiles`.
 
-Candidate pairs are never written out, and a tile returns at most one link per document.
+Candidates are compared word for word. Elsewhere a 64-bit hash stands for each shingle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,26 +25,22 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import binaries, flat_bytes, owners, text_slices
-from closebook.llm.components import connected_components, local_roots
+from closebook.llm.batches import binaries, flat_bytes, text_slices
+from closebook.llm.components import connected_components
 from closebook.llm.documents import (
     ids_and_texts,
     keep_documents,
     one_row_per_id,
     shuffle_partitions,
-    with_parts,
 )
-from closebook.llm.shingles import Bands, Segments, exact_sets, hashed_sets
-from closebook.operators.joins import broadcast_if_small, lookup, salted_join, shuffled
+from closebook.llm.jaccard_tiles import verified_links
+from closebook.llm.shingles import Bands, Segments, hashed_sets
+from closebook.operators.joins import broadcast_if_small, lookup, salted_join
 from closebook.sources.scratch import materialize
 
 # The segments of a band that have their one-deletion neighbourhood indexed. Short texts, which
 # shared lines dominate, have it for all. This bounds the index and cannot change the result.
 DEEP_SEGMENTS = 32
-# The shingles on each side of a tile. The extra weight of a set bounds the number of tiny sets.
-TILE_SHINGLES = 400_000
-_SET_WEIGHT = 256
-_MATRIX_CELLS = 1 << 22
 
 _SET_KEY = ["set_high", "set_low"]
 _TALLY = ["doc_id", "size", "spare", "spare_as_guest", *_SET_KEY]
@@ -87,14 +83,8 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     )
     texts = materialize(texts.join(broadcast_if_small(suspects.drop(*_SET_KEY)), "doc_id"))
 
-    seats = _seat_in_tiles(materialize(_allocate_probes(_shared_entries(texts, width, bands))))
-    found = materialize(
-        seats.join(shuffled(texts), "doc_id")
-        .groupBy("block", "part")
-        .applyInArrow(
-            lambda tile: _verify(tile, width, least), "doc_id bigint, root bigint, n_links bigint"
-        )
-    )
+    contacts = materialize(_allocate_probes(_shared_entries(texts, width, bands)))
+    found = verified_links(contacts, texts, width, least)
     components = connected_components(found.select("doc_id", "root"))
     per_set = materialize(
         suspects.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -268,86 +258,3 @@ def _allocate_probes(entries: DataFrame) -> DataFrame:
         .groupBy("doc_id", "size", "list")
         .agg(F.expr("bool_or(reading) AS probes"), F.expr("bool_or(NOT reading) AS listed"))
     )
-
-
-def _seat_in_tiles(contacts: DataFrame) -> DataFrame:
-    """Seat sets in tiles so that each meets every set no smaller in the lists that it probes.
-
-    A listed set is ``resident`` in one block, with sets that share lists with it. A probing set is
-    a ``visitor`` of each block that it has to meet, once however many sets it meets there. A tile
-    is a block with one part of its visitors.
-    """
-    weight = F.col("size") + _SET_WEIGHT
-    probed = materialize(
-        contacts.groupBy("list")
-        .agg(F.expr("min(doc_id) AS leader"), F.expr("min(if(probes, size, NULL)) AS smallest"))
-        .where("smallest IS NOT NULL")
-    )
-    members = lookup(contacts.where("listed"), probed, ["list"], ["doc_id"], "inner")
-    residents = materialize(
-        members.where("size >= smallest")
-        .groupBy("doc_id", "size")
-        .agg(F.min("leader").alias("family"), F.collect_list("list").alias("lists"))
-    )
-    residents = with_parts(residents, ["family"], "doc_id", weight, TILE_SHINGLES).selectExpr(
-        "doc_id", "size", "lists", "xxhash64(family, part) AS block"
-    )
-    addresses = materialize(
-        residents.selectExpr("explode(lists) AS list", "block", "size")
-        .groupBy("list", "block")
-        .agg(F.max("size").alias("largest"))
-    )
-    visits = lookup(contacts.where("probes"), addresses, ["list"], ["doc_id"], "inner")
-    visits = visits.where("size <= largest").select("doc_id", "size", "block").distinct()
-    visits = with_parts(materialize(visits), ["block"], "doc_id", weight, TILE_SHINGLES)
-    hosts = residents.join(shuffled(visits.select("block", "part").distinct()), "block")
-    return (
-        visits.selectExpr("doc_id", "block", "part", "true AS visiting")
-        .union(hosts.selectExpr("doc_id", "block", "part", "false"))
-        .repartition("doc_id")
-        .groupBy("doc_id", "block", "part")
-        .agg(F.expr("bool_or(visiting) AS visitor"), F.expr("bool_or(NOT visiting) AS resident"))
-    )
-
-
-def _verify(tile: pa.Table, width: int, least: Fraction) -> pa.Table:
-    """The tile's linked sets, each with its root and with its links there, copies counted.
-
-    A pair counts where its smaller set is the visitor, which is so in exactly one tile.
-    """
-    tile = tile.sort_by("doc_id")
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    visitors, residents = np.flatnonzero(tile["visitor"]), np.flatnonzero(tile["resident"])
-    shingles, bounds = exact_sets(tile["text"].combine_chunks(), width)
-    common = _intersections(shingles, bounds, visitors, residents)
-
-    sizes = np.diff(bounds)
-    rank = sizes * len(ids) + np.arange(len(ids))
-    top, bottom = least.as_integer_ratio()
-    similar = common * (top + bottom) >= top * np.add.outer(sizes[visitors], sizes[residents])
-    left, right = np.nonzero(similar & np.less.outer(rank[visitors], rank[residents]))
-    left, right = visitors[left], residents[right]
-
-    n_links = np.zeros(len(ids), np.int64)
-    np.add.at(n_links, left, copies[right])
-    np.add.at(n_links, right, copies[left])
-    roots = ids[local_roots(len(ids), left, right)]
-    return pa.table({"doc_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _intersections(
-    shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """How many shingles each two different sets share, as a product of membership matrices."""
-    n_sets = len(bounds) - 1
-    recurs = np.bincount(shingles) > 1
-    shared = recurs[shingles]
-    owner, number = owners(bounds)[shared], np.cumsum(recurs)[shingles[shared]] - 1
-    n_recurring, step = int(recurs.sum()), _MATRIX_CELLS // n_sets
-    common = np.zeros((len(rows), len(columns)), np.int64)
-    for first in range(0, n_recurring, step):
-        holds = np.zeros((n_sets, min(step, n_recurring - first)), np.float32)
-        inside = (number >= first) & (number < first + step)
-        holds[owner[inside], number[inside] - first] = 1
-        common += (holds[rows] @ holds[columns].T).astype(np.int64)
-    return common

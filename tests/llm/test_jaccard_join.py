@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm import jaccard_join, queries, queries_sql
+from closebook.llm import jaccard_tiles, queries, queries_sql
 from closebook.llm.components import connected_components
 from closebook.llm.jaccard_join import drop_near_copies, jaccard_classes
 from closebook.llm.shingles import Bands, Segments, hashed_sets
@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     run_sql,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.effort import effort_of
 from tests.support.tables import frame
 
 RESULT = ("n_shingles", "component_id", "n_links")
@@ -69,12 +70,24 @@ def test_classes_match_a_comparison_of_all_pairs(spark, width, threshold):
 
 
 def test_small_tiles_and_salted_joins_change_nothing(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 4_000)
+    monkeypatch.setattr(jaccard_tiles, "TILE_SHINGLES", 4_000)
     texts = mixed_corpus(5)
     found = jaccard_classes(documents(spark, texts.items()).repartition(5))
     assert by_id(found, *RESULT) == classes_by_hand(texts, 5, 0.8)
 
 
+def test_the_work_on_a_tight_family_grows_no_faster_than_the_family(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "TILE_SHINGLES", 2_000)
+
+    def join(n_copies):
+        docs = documents(spark, [(n, f"{prose(1, 30)} visitor{n}") for n in range(n_copies)])
+        classes = jaccard_classes(docs).select("component_id", "n_links")
+        assert set(classes.collect()) == {(0, n_copies - 1)}
+
+    small, large = (effort_of(spark, lambda: join(n)) for n in (300, 3_000))
+    assert large.rows_shuffled < 10.5 * small.rows_shuffled
+
+
 def test_a_pair_exactly_at_the_threshold_loses_its_larger_id(spark):
     rows = [(7, "a b c d e"), (3, "a b c d"), (1, "a b c"), (8, None), (9, None)]
     rows += [(None, "a b c d"), (3, "a b c d"), (1, "A")]
