@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest id is the node's ``component_id``; it has no row of its own. Links are rewired by
     the alternating star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), which never add to their number and settle even long chains in a few rounds.
+    (2014), which never add to their number and settle even long chains in a few passes.
     """
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))

@@ -56,9 +56,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.join(repeated, key, "left_anti").union(merged).select(*columns_of(rows))
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents without those whose verdict has a false ``kept``."""
-    dropped = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents without those whose decision has a false ``kept``."""
+    dropped = materialize(decisions.where(~F.col("kept")).select("doc_id"))
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*columns_of(docs))
 
 

@@ -135,7 +135,7 @@ def _learn_lexicon(
     """Choose terms by the votes of the toxic documents, then weigh their misspellings.
 
     A document shares one vote equally among its words that occur mostly in toxic documents. In a
-    second round it passes over those that won far fewer votes than its strongest word. A long
+    second ballot it passes over those that won far fewer votes than its strongest word. A long
     document, or one with near copies, has many such words by chance, and they end up with nothing.
     """
     vocabulary = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))

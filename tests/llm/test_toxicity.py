@@ -35,7 +35,7 @@ def model(spark):
     return fit_toxicity_model(documents(spark, enumerate(texts)), frame(spark, LABELS, labels))
 
 
-def verdicts(spark, model, texts):
+def predictions(spark, model, texts):
     scores = by_id(score_toxicity(documents(spark, enumerate(texts)), model), "predicted")
     return [scores[n] for n in range(len(texts))]
 
@@ -61,7 +61,7 @@ def test_near_copies_of_a_toxic_text_add_no_terms(model):
 
 def test_misspellings_count_and_ordinary_neighbours_do_not(spark, model):
     texts = ["such a n1twit and a BLOKHEAD", "nit*it, cretin!", "blockade, blockade, blockade"]
-    assert verdicts(spark, model, texts) == [1, 1, 0]
+    assert predictions(spark, model, texts) == [1, 1, 0]
 
 
 def test_quotation_is_told_from_abuse(spark, model):
@@ -72,13 +72,13 @@ def test_quotation_is_told_from_abuse(spark, model):
         "The words nitwit and blockhead are rude.",
     ]
     across_texts = ['an open "quote said', 'nitwit blockhead" here']
-    assert verdicts(spark, model, abuse + quotation + across_texts) == [1] * 3 + [0] * 4 + [1]
+    assert predictions(spark, model, abuse + quotation + across_texts) == [1] * 3 + [0] * 4 + [1]
 
 
 def test_odd_rows_are_scored_and_long_texts_read_to_the_end(spark, model):
     long = prose(5, 200_000)
     texts = [*ODD_TEXTS, "x" * 100_000, long, long + " you nitwit" * 5]
-    assert verdicts(spark, model, texts) == [0] * (len(texts) - 1) + [1]
+    assert predictions(spark, model, texts) == [0] * (len(texts) - 1) + [1]
     repeated = documents(spark, [(1, "you nitwit")] * 2 + [(None, "you nitwit")])
     assert [row.predicted for row in score_toxicity(repeated, model).collect()] == [1, 1, 1]
     assert score_toxicity(documents(spark, []), model).collect() == []
@@ -87,7 +87,7 @@ def test_odd_rows_are_scored_and_long_texts_read_to_the_end(spark, model):
 @pytest.mark.parametrize("seeds, expected", [([], [0, 0]), (["Nitwit"], [1, 0])])
 def test_without_labels_only_seed_terms_count(spark, seeds, expected):
     model = fit_toxicity_model(documents(spark, []), frame(spark, LABELS, []), seeds)
-    assert verdicts(spark, model, ["you nittwit", None]) == expected
+    assert predictions(spark, model, ["you nittwit", None]) == expected
 
 
 def test_held_out_labels_are_predicted(spark, large_dir):
