@@ -8,8 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few NumPy helpers that run inside tasks travel with the job, so executors need no copy of
-# this package.
+# The NumPy helpers that run inside tasks travel with the job, so executors need no copy of this
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
