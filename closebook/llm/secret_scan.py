@@ -1,6 +1,6 @@
 """Finding credentials in texts, with a random forest to tell them from look-alikes.
 
-A broad pattern proposes candidates. The forest judges each by its own characters, by the path of
+A broad pattern proposes candidates. The forest scores each by its own characters, by the path of
 its document and by the words around it. It is trained with MLlib and then turned into plain SQL
 expressions, so a scan runs no Python on the executors.
 """
@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from closebook.llm.documents import bounded_sample
 from closebook.sources.scratch import materialize, scratch_folder
 
-# A value assigned to a name; a password in an address; or a long token that is no ordinary word.
-# Each branch can only start once per run of characters, so the search stays linear.
-CANDIDATE = "|".join(
-    [
-        r"""(?<=\w["']?(?: ?= ?["']?|: ?["']))[^\s"'=,;]{6,}+={0,2}""",
-        r"""(?<=\w:)(?<=://\w{1,32}:)[^\s"':/@]{6,}+(?=@)""",
-        r"(?<![\w+/-])(?=.[a-z]*+[A-Z0-9_+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?",
-    ]
-)
+_ASSIGNED_VALUE = r"""(?<=\w["']?(?: ?= ?["']?|: ?["']))[^\s"'=,;]{6,}+={0,2}"""
+_PASSWORD_IN_ADDRESS = r"""(?<=\w:)(?<=://\w{1,32}:)[^\s"':/@]{6,}+(?=@)"""
+_LONG_NON_WORD = r"(?<![+/-])(?=.[a-z]*+[A-Z0-9_+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
+# A candidate follows one of four signs or is a long token. Testing that first spares most
+# positions the look-behinds, and keeps the search linear.
+_MAY_START = r"""(?<!\w)(?:(?<=[=:"'])|(?<== )|(?=[\w+/-]{16}))"""
+CANDIDATE = f"{_MAY_START}(?:{_ASSIGNED_VALUE}|{_PASSWORD_IN_ADDRESS}|{_LONG_NON_WORD})"
 CONTEXT_CHARS = 40
 
 # Words that placeholders and identifiers are made of, and random strings are not.
@@ -56,7 +54,7 @@ class SecretForest(NamedTuple):
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every match of ``CANDIDATE``, for a reviewer to label or for the forest to judge.
+    """Every match of ``CANDIDATE``, to be labelled by hand or scored by the forest.
 
     Returns ``doc_id``, ``start`` (the characters before the match), ``path``, the ``value``, and
     the text ``before`` and ``after`` it as far as the neighbouring matches. A null text has no
@@ -135,7 +133,7 @@ def fit_secret_forest(
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path_column: str = "source") -> DataFrame:
-    """Judge every row of :func:`find_candidates`, without repeating the values themselves.
+    """Score every row of :func:`find_candidates`, without repeating the values themselves.
 
     Returns ``doc_id``, ``start``, ``length``, ``value_sha256``, the forest's mean ``score``, and
     ``is_secret``, which is true from 0.5 on.
