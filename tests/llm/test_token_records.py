@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from closebook.llm import queries
 from closebook.llm.token_records import (
     CorruptRecordError,
     frame_record,
@@ -16,7 +17,7 @@ from closebook.llm.token_records import (
     write_token_records,
 )
 from closebook.llm.tokenizing import ID_TYPE
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 ROWS = [(50 - 3 * n, text) for n, text in enumerate(ODD_TEXTS + [prose(n, n) for n in range(40)])]
 ROWS += [(2**40, prose(1, 100_000)), (99, "twice"), (99, "twice")]
@@ -98,3 +99,13 @@ def test_stray_shards_are_ignored_and_damaged_ones_fail(spark, tmp_path, tokeniz
 def test_an_empty_table_gives_an_empty_data_set(spark, tmp_path, tokenizer_path):
     write_token_records(documents(spark, []), str(tmp_path), tokenizer_path, 0)
     assert read_token_records(spark, str(tmp_path)).collect() == []
+
+
+def test_the_query_describes_the_ids_of_every_document(spark, sample_dir, encode):
+    expected, start = {}, 0
+    for row in queries.read_table(spark, sample_dir).orderBy("doc_id").collect():
+        ids = np.array(encode(row.text) + [0], "<u4")
+        expected[row.doc_id] = (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    described = queries.token_records(spark, sample_dir)
+    assert by_id(described, "start", "n_tokens", "ids_crc32") == expected

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from closebook.llm import queries
+from closebook.llm import queries, tokenizing
 from closebook.llm.token_counts import FALLBACK_PENALTY, PieceTrie, count_tokens, read_piece_scores
 from closebook.llm.tokenizing import Encoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -39,6 +39,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_an_encoder_that_forgets_its_words_gives_the_same_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
+    encoder, library = encoders
+    for text in (prose(seed % 4, 100) for seed in range(12)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-4, -1).map(float)),
