@@ -11,6 +11,8 @@ from closebook.operators.joins import broadcast_if_small, lookup
 from closebook.sources.scratch import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ID_BLOCK = "shiftright(bigint(doc_id), 6) AS block"
+_ID_PLACE = "int(bigint(doc_id) & 63) AS place"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -56,10 +58,36 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.join(repeated, key, "left_anti").union(merged).select(*columns_of(rows))
 
 
+def with_marks(docs: DataFrame, marks: DataFrame, largest: int = 1) -> DataFrame:
+    """Each document as a ``row``, with the ``mark`` from 0 to ``largest`` that its ``doc_id`` has.
+
+    ``marks`` gives an id at most one value, and an id without any gets 0. The marks of 64
+    consecutive ids are packed into one bit mask per binary digit. With serial ids, a corpus can
+    therefore be 64 times as large before they outgrow a broadcast and the texts must be shuffled.
+    """
+    digits = range(max(largest, 1).bit_length())
+    packed = (f"bit_or(shiftleft(bigint(getbit(mark, {n})), place)) AS mask_{n}" for n in digits)
+    unpacked = " | ".join(f"shiftleft(int(getbit(mask_{n}, place)), {n})" for n in digits)
+    masks = materialize(
+        marks.selectExpr(_ID_BLOCK, _ID_PLACE, "mark").groupBy("block").agg(*map(F.expr, packed))
+    )
+    return (
+        docs.selectExpr(_ID_BLOCK, _ID_PLACE, "struct(*) AS row")
+        .join(broadcast_if_small(masks), "block", "left")
+        .selectExpr("row", f"coalesce({unpacked}, 0) AS mark")
+    )
+
+
+def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``ids``."""
+    marked = with_marks(docs, ids.selectExpr("doc_id", "1 AS mark"))
+    return marked.where("mark = 1").select("row.*")
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents without those whose decision has a false ``kept``."""
-    dropped = materialize(decisions.where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*columns_of(docs))
+    marked = with_marks(docs, decisions.where("NOT kept").selectExpr("doc_id", "1 AS mark"))
+    return marked.where("mark = 0").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *by: str) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.documents import keep_documents, one_row_per_id
-from closebook.operators.joins import broadcast_if_small, lookup, salted_join
+from closebook.llm.documents import documents_among, keep_documents, one_row_per_id
+from closebook.operators.joins import lookup, salted_join
 from closebook.sources.scratch import materialize
 
 N_SALTS = 64
@@ -59,8 +59,8 @@ def _report(docs: DataFrame, normalize: Callable, digest: Callable, n_salts: int
         return rows.select("doc_id", content).withColumn("digest", digest(F.col("content")))
 
     def contents_with(wanted: DataFrame) -> DataFrame:
-        ids = lookup(digests, wanted, ["digest"], ["doc_id"], "left_semi").select("doc_id")
-        return contents(docs.join(broadcast_if_small(materialize(ids)), "doc_id", "left_semi"))
+        ids = lookup(digests, wanted, ["digest"], ["doc_id"], "left_semi")
+        return contents(documents_among(docs.select("doc_id", "text"), ids))
 
     digests = materialize(contents(docs).drop("content"))
     groups = materialize(_combine(contents_with(_repeated_digests(digests)), n_salts))

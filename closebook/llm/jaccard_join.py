@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from closebook.llm.batches import binaries, flat_bytes, text_slices
 from closebook.llm.components import connected_components
 from closebook.llm.documents import (
+    documents_among,
     ids_and_texts,
     keep_documents,
     one_row_per_id,
@@ -81,7 +82,8 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         .groupBy(*_SET_KEY)
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    texts = materialize(texts.join(broadcast_if_small(suspects.drop(*_SET_KEY)), "doc_id"))
+    copies = broadcast_if_small(suspects.drop(*_SET_KEY))
+    texts = materialize(documents_among(texts, suspects).join(copies, "doc_id"))
 
     contacts = materialize(_allocate_probes(_shared_entries(texts, width, bands)))
     found = verified_links(contacts, texts, width, least)

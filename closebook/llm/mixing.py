@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.documents import one_row_per_id
-from closebook.operators.joins import broadcast_if_small, lookup
+from closebook.llm.documents import one_row_per_id, with_marks
+from closebook.operators.joins import lookup
 from closebook.operators.ranking import number_rows
 from closebook.sources.scratch import materialize
 
@@ -40,13 +40,9 @@ def mix_sources(
     """Each document with all its columns, as many times as :func:`plan_mix` takes it."""
     named = one_row_per_id(docs)
     plan = _plan(named, weights, scale, max_epochs, seed)
-    exceptions = materialize(plan.where("copies <> 1").select("doc_id", "copies"))
-    copies = F.coalesce("copies", F.lit(1)).cast("int")
-    return (
-        named.select("doc_id", F.struct("*").alias("row"))
-        .join(broadcast_if_small(exceptions), "doc_id", "left")
-        .select(F.inline(F.array_repeat("row", copies)))
-    )
+    copies = materialize(plan.where("copies > 0").selectExpr("doc_id", "copies AS mark"))
+    most = copies.agg(F.max("mark")).first()[0] or 0
+    return with_marks(named, copies, most).select(F.inline(F.array_repeat("row", "mark")))
 
 
 def source_key() -> Column:
