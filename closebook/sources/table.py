@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,13 +77,8 @@ class Table:
         versions = self.versions()
         if not versions:
             raise MissingInputError(self.path, self.made_by)
-        snapshot, *changes = (self._read_version(name, months) for name in versions)
-        if not changes:
-            return snapshot
         key = self._marker(versions[-1])["key"]
-        changed_keys = reduce(DataFrame.union, (rows.select(*key) for rows in changes))
-        kept = snapshot.join(changed_keys, key, "left_anti")
-        return kept.unionByName(_newest_per_key(changes, key)).select(*columns_of(snapshot))
+        return _newest_per_key([self._read_version(name, months) for name in versions], key)
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the months in which ``rows`` has any."""
@@ -183,14 +178,24 @@ def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> D
     return spark.read.parquet(path)
 
 
-def _newest_per_key(changes: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(changes) == 1:
-        return changes[0]
-    numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes))
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
+def _newest_per_key(versions: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last of the versions that has any.
+
+    The changed keys are grouped as a struct so that the join cannot reuse their partitions. Only
+    then does adaptive execution split a key that holds a large share of the rows.
+    """
+    if len(versions) == 1:
+        return versions[0]
+    numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
+    changed = (
+        reduce(DataFrame.unionByName, numbered[1:])
+        .groupBy(F.struct(*key).alias("_key"))
+        .agg(F.max("_version").alias("_newest"))
+    )
     return (
-        reduce(DataFrame.unionByName, numbered)
-        .withColumn("_age", F.rank().over(newest_first))
-        .where("_age = 1")
-        .drop("_version", "_age")
+        reduce(DataFrame.unionByName, numbered[:-1])
+        .join(changed, [F.col(name) == F.col("_key")[name] for name in key], "left")
+        .where("_newest IS NULL OR _newest = _version")
+        .select(*columns_of(versions[0]))
+        .unionByName(versions[-1])
     )

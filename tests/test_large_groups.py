@@ -15,6 +15,7 @@ from closebook.queries.reports import compare_strategies
 from closebook.queries.signals import signal_quintile_returns
 from closebook.queries.weights import asset_class_exposure, portfolio_value_at_risk
 from closebook.sources.inputs import load
+from closebook.sources.table import Table
 from tests.support.compare import assert_same_rows, plan_of, run_sql
 from tests.support.tables import day, frame
 
@@ -88,6 +89,28 @@ def test_half_of_all_rows_in_one_group_are_spread_evenly(spark, monkeypatch, set
     assert_same_rows(spread.drop_columns("task"), expected)
 
 
+def test_a_stored_key_with_half_of_all_rows_is_read_by_several_tasks(spark, settings, tmp_path):
+    table = Table(spark, str(tmp_path), ["portfolio_id"])
+    rows = spark.range(0, 40_000, 1, 16).selectExpr(
+        "if(id % 2 = 0, 0, id % 1000) AS portfolio_id", "xxhash64(id) AS value"
+    )
+    for load_no, changed in enumerate([rows.where("portfolio_id < 5"), rows, rows.limit(0)]):
+        table.upsert(changed.withColumn("load_no", F.lit(load_no)))
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.files.maxPartitionBytes": "1m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    spread = table.read().withColumn("task", F.spark_partition_id()).toArrow()
+    sizes = np.unique_counts(spread["task"].to_numpy()).counts
+    assert sizes.max() < 3 * np.median(sizes)
+    assert_same_rows(spread.drop_columns("task"), rows.withColumn("load_no", F.lit(1)))
+
+
 def test_a_settled_portfolio_takes_no_part_in_later_passes(spark, monkeypatch):
     chance, walked = np.random.default_rng(0), []
     rows = [(1, day(0), f"T{t}", 0.01) for t in range(80)]
