@@ -42,6 +42,9 @@ from closebook.sources.scratch import materialize
 # The segments of a band that have their one-deletion neighbourhood indexed. Short texts, which
 # shared lines dominate, have it for all. This bounds the index and cannot change the result.
 DEEP_SEGMENTS = 32
+# One task holds a bucket of signatures in memory, so there is a bucket for every so much text.
+BUCKET_TEXT_BYTES = 16 << 20
+_ROW_BYTES = 64
 
 _SET_KEY = ["set_high", "set_low"]
 _TALLY = ["doc_id", "size", "spare", "spare_as_guest", *_SET_KEY]
@@ -111,7 +114,8 @@ def _screen(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
     A set with a partner falls short in its own band or, if the partner is smaller, as a guest.
     There is a signature for every few words of the corpus, so they travel packed by bucket.
     """
-    n_buckets = 4 * shuffle_partitions(texts)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    n_buckets = max(4 * shuffle_partitions(texts), n_bytes // BUCKET_TEXT_BYTES + 1)
     tally = ", ".join(f"{name} bigint" for name in _TALLY)
     return (
         texts.mapInArrow(
@@ -147,23 +151,34 @@ def _sign(
         tally = [ids, sizes, *spare, *np.frombuffer(keys, np.int64).reshape(-1, 2).T]
 
         claims, present = (signatures | guest)[claimed], np.delete(distinct, place[claimed])
-        packed = pa.table(
-            {
-                "bucket": np.arange(n_buckets),
-                "claimed": _pack_by_bucket(claims, claims, n_buckets),
-                "claimants": _pack_by_bucket(ids[segments.owner[claimed]], claims, n_buckets),
-                "present": _pack_by_bucket(present, present, n_buckets),
-            }
-        ).filter((pc.field("claimed") != b"") | (pc.field("present") != b""))
+        packed = _pack_by_bucket(claims, ids[segments.owner[claimed]], present, n_buckets)
         tallies = pa.table([*tally, ids % 1_000_003 % n_buckets], [*_TALLY, "bucket"])
         yield from pa.concat_tables([tallies, packed], promote_options="default").to_batches()
 
 
-def _pack_by_bucket(values: np.ndarray, signatures: np.ndarray, n_buckets: int) -> pa.Array:
-    bucket = ((signatures >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(bucket, kind="stable")
-    bounds = bucket[order].searchsorted(np.arange(n_buckets + 1, dtype=bucket.dtype))
-    return binaries(values[order], bounds).cast(pa.binary())
+def _pack_by_bucket(
+    claims: np.ndarray, claimants: np.ndarray, present: np.ndarray, n_buckets: int
+) -> pa.Table:
+    """A row for each bucket that gets any signature, so that unused buckets cost nothing."""
+    of_claims, of_present = (
+        ((signatures >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        for signatures in (claims, present)
+    )
+    used = np.union1d(of_claims, of_present)
+
+    def packed(values: np.ndarray, bucket: np.ndarray) -> pa.Array:
+        order = np.argsort(bucket, kind="stable")
+        bounds = np.append(bucket[order].searchsorted(used), len(bucket))
+        return binaries(values[order], bounds).cast(pa.binary())
+
+    return pa.table(
+        {
+            "bucket": used.astype(np.int64),
+            "claimed": packed(claims, of_claims),
+            "claimants": packed(claimants, of_claims),
+            "present": packed(present, of_present),
+        }
+    )
 
 
 def _charge_shared(bucket: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm import jaccard_tiles, queries, queries_sql
+from closebook.llm import jaccard_join, jaccard_tiles, queries, queries_sql
 from closebook.llm.components import connected_components
 from closebook.llm.jaccard_join import drop_near_copies, jaccard_classes
 from closebook.llm.shingles import Bands, Segments, hashed_sets
@@ -69,7 +69,8 @@ def test_classes_match_a_comparison_of_all_pairs(spark, width, threshold):
     assert by_id(found, *RESULT) == classes_by_hand(texts, width, threshold)
 
 
-def test_small_tiles_and_salted_joins_change_nothing(spark, as_if_huge, monkeypatch):
+def test_small_buckets_and_tiles_and_salted_joins_change_nothing(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_TEXT_BYTES", 2_000)
     monkeypatch.setattr(jaccard_tiles, "TILE_SHINGLES", 4_000)
     texts = mixed_corpus(5)
     found = jaccard_classes(documents(spark, texts.items()).repartition(5))
