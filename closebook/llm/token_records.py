@@ -12,6 +12,7 @@ Masking rotates a checksum and adds a constant, so that it stays sound for data
 holds checksums.
 """
 
+import re
 import struct
 import uuid
 import zlib
@@ -59,7 +60,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     folder = Location(spark, path)
     if folder.exists("index"):
         raise FileExistsError(f"{path} already holds token records.")
-    shards, tokenizer = f"{folder.uri()}/shards", share_tokenizer(spark, tokenizer_path)
+    shards, tokenizer = shards_uri(folder.uri()), share_tokenizer(spark, tokenizer_path)
     # The input partition lets a long run of equal rows span several shards.
     order = ["doc_id", F.xxhash64("text"), "origin"]
     written = materialize(
@@ -95,7 +96,7 @@ def read_token_records(
     index is shuffled. Raises :class:`CorruptRecordError` from the task that meets a bad record.
     """
     index = read_index(spark, path)
-    shards = f"{Location(spark, path).uri()}/shards"
+    shards = shards_uri(Location(spark, path).uri())
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
     return (
         index.repartitionByRange(shuffle_partitions(index), order)
@@ -107,6 +108,11 @@ def read_token_records(
     )
 
 
+def shards_uri(uri: str) -> str:
+    """Where PyArrow finds the shards of a data set. It knows Hadoop's S3 schemes only as ``s3``."""
+    return f"{re.sub(r'^s3[an]:', 's3:', uri)}/shards"
+
+
 def frame_record(doc_id: int, ids: np.ndarray) -> bytes:
     """One record, whose ids are as wide as their little-endian unsigned type."""
     payload = struct.pack(_PAYLOAD_HEAD, doc_id, ids.itemsize) + ids.tobytes()

@@ -14,6 +14,7 @@ from closebook.llm.token_records import (
     parse_record,
     read_index,
     read_token_records,
+    shards_uri,
     write_token_records,
 )
 from closebook.llm.tokenizing import ID_TYPE
@@ -62,6 +63,11 @@ def test_shards_can_be_walked_by_their_lengths_alone(spark, folder):
     assert walked == index.collect()
 
 
+@pytest.mark.parametrize("scheme, opened_as", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_shards_are_addressed_by_a_scheme_that_arrow_knows(scheme, opened_as):
+    assert shards_uri(f"{scheme}://store/s3a:ids") == f"{opened_as}://store/s3a:ids/shards"
+
+
 def test_a_record_has_the_documented_bytes():
     def masked(data):
         crc = zlib.crc32(data)
