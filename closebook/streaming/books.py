@@ -10,6 +10,7 @@ from closebook.operators.portfolios import backtest_portfolios
 from closebook.operators.weights import POSITION, SESSION, clean_weights
 from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
+from closebook.sources.table import MONTH
 from closebook.streaming.job import StreamingJob
 
 _OWNER = ["portfolio_id"]
@@ -33,7 +34,7 @@ class LiveBooks(StreamingJob):
         self.portfolios = portfolios
         self.weights = self.table("weights", POSITION)
         self.mentions = self.table("mentions", ["ticker", *_OWNER])
-        self.closes = self.table("closes", BAR_KEY)
+        self.closes = self.table("closes", BAR_KEY, by_month_of="date")
         self.prices = self.table("prices", ["ticker"])
         self.holdings = self.table("holdings", _OWNER)
 
@@ -44,7 +45,8 @@ class LiveBooks(StreamingJob):
         closes = self.closes.upsert(closing_prices(batch.where(is_bar)).where("close IS NOT NULL"))
         quotes = closes
         if self.prices.exists():
-            quotes = closes.unionByName(touched_by(self.prices.read(), closes, ["ticker"]))
+            earlier = touched_by(self.prices.read(), closes, ["ticker"])
+            quotes = closes.unionByName(earlier.join(closes, list(BAR_KEY), "left_anti"))
         self.prices.upsert(latest_rows(quotes, ["ticker"], ["date"]))
 
         moved = materialize(closes.groupBy("ticker").agg(F.min("date").alias("date")))
@@ -69,7 +71,8 @@ class LiveBooks(StreamingJob):
     def _trade(self, weights: DataFrame, held: DataFrame | None) -> DataFrame:
         """A row for each ticker named on a portfolio's last date, with the price it traded at."""
         weights = materialize(weights)
-        books = backtest_portfolios(weights, self.closes.read(), self.portfolios, held)
+        closes = self.closes.read() if held is None else self._closes_for(weights, held)
+        books = backtest_portfolios(weights, closes, self.portfolios, held)
         accounts = books.ledger.select(*SESSION, "cash", "pre_trade_value")
         last = latest_rows(accounts, _OWNER, ["date"])
         return (
@@ -83,6 +86,24 @@ class LiveBooks(StreamingJob):
             )
         )
 
+    def _closes_for(self, weights: DataFrame, held: DataFrame) -> DataFrame:
+        """Enough closes to price the named and the held tickers from the first weight on.
+
+        Reading starts a month before that weight. A ticker that has had no close since then keeps
+        its stored price, and older months are searched only for those that resume or list later.
+        """
+        first = F.lit(weights.agg(F.min("date")).first()[0]).cast("date")
+        since = F.add_months(F.trunc(first, "month"), -1)
+        recent = self.closes.read(F.col(MONTH) >= since)
+        starts = recent.groupBy("ticker").agg(F.min("date").alias("date"))
+        traded = weights.select("ticker").union(held.select("ticker")).distinct()
+        unpriced = materialize(starts.where(F.col("date") > first).join(traded, "ticker"))
+        closes = recent.unionByName(self.prices.read().where(F.col("date") < since))
+        if unpriced.isEmpty():
+            return closes
+        older = self.closes.read(F.col(MONTH) < since)
+        return closes.unionByName(touched_by(older, unpriced, ["ticker"]))
+
     def _revalue(self, holdings: DataFrame) -> DataFrame:
         prices = self.prices.read().selectExpr("ticker", "close AS price")
         priced = lookup(holdings.drop("price"), prices, ["ticker"], _OWNER).fillna(0, "price")

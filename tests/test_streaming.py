@@ -137,6 +137,41 @@ def test_books_follow_later_and_late_rows_and_survive_a_stop(
     assert_same_rows(job.output.read(), run_sql(awkward_dir, portfolios_sql.CLOSING_BOOKS))
 
 
+def books_of_one_portfolio(spark, folder):
+    """A job for a portfolio of 100 without costs, and a function that feeds it a batch."""
+    job = LiveBooks(spark, str(folder), frame(spark, "portfolios", [(1, None, 0.0, 100.0)]))
+
+    def feed(weights, bars):
+        weights = [(1, day(n), ticker, weight) for n, ticker, weight in weights]
+        tables = frame(spark, "target_weights", weights), frame(spark, "daily_bars", bars)
+        job.apply(weights_and_bars(*tables))
+
+    return job, feed
+
+
+def test_a_new_day_of_books_costs_the_same_after_twice_the_history(spark, tmp_path):
+    def rows(days):
+        return [(n, "A", 1.0) for n in days], [bar("A", n, 1.0 + n) for n in days]
+
+    efforts = []
+    for first in (300, 0):
+        _, feed = books_of_one_portfolio(spark, tmp_path / str(first))
+        feed(*rows(range(first, 600)))
+        efforts.append(effort_of(spark, lambda: feed(*rows([600]))))
+    short, long = efforts
+    assert long.rows_read <= 1.05 * short.rows_read
+    assert 0 < long.rows_shuffled <= 1.05 * short.rows_shuffled
+
+
+def test_books_use_old_closes_of_halted_tickers_and_take_corrections(spark, tmp_path):
+    job, feed = books_of_one_portfolio(spark, tmp_path)
+    old = [bar("SOLD", 0, 10.0), bar("SOLD", 1, 20.0), bar("HALTED", 2, 5.0), bar("GONE", 3, 4.0)]
+    feed([(0, "SOLD", 1.0)], [*old, bar("HALTED", 201, 9.0), bar("SOLD", 201, 1.0)])
+    feed([(200, "HALTED", 0.5), (200, "GONE", 0.25)], [bar("HALTED", 201, 6.0)])
+    books = job.output.read().select("ticker", "shares", "price", "cash", "equity")
+    assert sorted(books.collect()) == [("GONE", 12.5, 4, 50, 220), ("HALTED", 20, 6, 50, 220)]
+
+
 def test_an_old_version_never_wins_and_undated_rows_are_kept_once(spark, tmp_path):
     job = LatestBars(spark, str(tmp_path), frame(spark, "ticker string", [("A",)]))
     undated = delivery(3, "A", "soon", 3.0)
