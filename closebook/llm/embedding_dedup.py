@@ -5,8 +5,9 @@ A pass sorts all vectors by the signs of 63 random projections, which brings sim
 together, and compares each with a window of its successors. The links of all passes are united
 into components.
 
-A window cannot see all of a group that is larger than itself, so the links within each component
-are then counted exactly.
+A window cannot see all of a group that is larger than itself. Where more vectors than that share
+the leading signs of a pass, those not yet connected are therefore compared in full. The links
+within each component are then counted exactly.
 """
 
 import math
@@ -30,6 +31,7 @@ TILE_ROWS = 1024
 PASSES_AT_ONCE = 5
 
 _KEY_BITS = 63
+_BUCKET = ["pass", "length", "bucket"]
 _VECTOR_KEY = ["key_high", "key_low"]
 
 
@@ -43,8 +45,9 @@ def link_embeddings(
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in doubles.
 
     No pair below the threshold is linked. Passes are added as the table grows, so that a lone pair
-    right at the threshold is found with a probability of about ``recall`` if the other vectors are
-    spread evenly. The same ``seed`` gives the same result, however the rows are partitioned.
+    right at the threshold is found with a probability of at least ``recall``, wherever the other
+    vectors lie. A crowd of vectors that are close but not linked takes time by the square of its
+    size. The same ``seed`` gives the same result, however the rows are partitioned.
 
     Returns for every vector its ``vec_id``, ``n_links`` (the other vectors linked directly),
     ``component_id`` (the smallest id that links lead to, its own included) and ``kept``.
@@ -72,10 +75,21 @@ def link_embeddings(
             F.first("embedding").alias("embedding"),
         )
     )
-    passes = range(passes_needed(vectors.count(), threshold, window, recall))
+    # So many leading bits cut an evenly spread table into buckets that fit a window.
+    bits = math.ceil(math.log2(max(vectors.count() / window, 1)))
+    passes = range(passes_needed(window << bits, threshold, window, recall))
     waves = [passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE]]
     links = [materialize(_window_links(vectors, wave, threshold, window, seed)) for wave in waves]
     others = connected_components(reduce(DataFrame.union, links))
+    placed = materialize(
+        vectors.join(shuffled(others), F.col("vec_id") == F.col("node"), "left").selectExpr(
+            "vec_id", "coalesce(component_id, vec_id) AS component_id", "embedding"
+        )
+    )
+    links = [
+        materialize(_crowd_links(placed, wave, bits, threshold, window, seed)) for wave in waves
+    ]
+    others = connected_components(reduce(DataFrame.union, links, others))
     membership = (
         others.selectExpr("explode(array(node, component_id)) AS vec_id", "component_id")
         .union(vectors.where("copies > 1").select("vec_id", "vec_id"))
@@ -99,12 +113,10 @@ def passes_needed(n_vectors: int, threshold: float, window: int, recall: float)
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
-def _window_links(
-    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
-) -> DataFrame:
-    """Links that connect what these passes find, at most one per vector, pass and block."""
+def _sort_keys(vectors: DataFrame, passes: range, seed: int, *ids: str) -> DataFrame:
+    """Each vector's ``length`` and its ``key`` in every ``pass``, with the named id columns."""
 
-    def sort_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             units, lengths = _unit_rows(rows["embedding"])
             for number in passes:
@@ -115,10 +127,19 @@ def _window_links(
                         "pass": np.full(len(rows), number),
                         "length": lengths,
                         "key": (units @ planes > 0) @ (1 << np.arange(_KEY_BITS)),
-                        "vec_id": rows["vec_id"],
+                        **{name: rows[name] for name in ids},
                     }
                 )
 
+    columns = ["pass bigint", "length int", "key bigint", *(f"{name} bigint" for name in ids)]
+    return vectors.mapInArrow(project, ", ".join(columns))
+
+
+def _window_links(
+    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
+) -> DataFrame:
+    """Links that connect what these passes find, at most one per vector, pass and block."""
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("row_no")
         units, lengths = _unit_rows(block["embedding"].combine_chunks())
@@ -131,7 +152,7 @@ def _window_links(
         roots = ids[local_roots(len(ids), *np.concatenate(pairs).T)]
         return pa.table({"vec_id": ids, "root": roots}).filter(ids != roots)
 
-    keys = vectors.mapInArrow(sort_keys, "pass bigint, length int, key bigint, vec_id bigint")
+    keys = _sort_keys(vectors, passes, seed, "vec_id")
     # A block also gets the window that follows it.
     size = max(2 * TILE_ROWS, window)
     blocks = f"array_distinct(array(row_no DIV {size}, (row_no - {window}) DIV {size}))"
@@ -144,6 +165,57 @@ def _window_links(
     )
 
 
+def _crowd_links(
+    vectors: DataFrame, passes: range, bits: int, threshold: float, window: int, seed: int
+) -> DataFrame:
+    """Links between components, from the buckets of these passes that a window does not span.
+
+    A bucket holds the vectors that agree on the leading ``bits``. It is dealt into parts, and each
+    pair of parts makes a tile. Its largest component needs no comparison with itself, so it takes
+    the last parts, which face only the ``n_open`` first ones. That keeps a tight group linear.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        units, lengths = _unit_rows(tile["embedding"].combine_chunks())
+        ids, node = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
+        part, low, high = map(np.array, tile.select(["part", "low", "high"]))
+        left, right = part == low, part == high
+        first, second = np.nonzero(_linked(units, lengths, left, right, threshold))
+        roots = ids[local_roots(len(ids), node[left][first], node[right][second])]
+        return pa.table({"component_id": ids, "root": roots}).filter(ids != roots)
+
+    keys = _sort_keys(vectors, passes, seed, "vec_id", "component_id")
+    keys = keys.withColumn("bucket", F.shiftright("key", _KEY_BITS - bits))
+    crowded = materialize(
+        keys.groupBy(*_BUCKET, "component_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*_BUCKET)
+        .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component_id")).alias("top"))
+        .where(f"total > {window} AND total > top.n")
+        # A bucket that fits one tile is not worth dividing.
+        .withColumn("settled", F.expr(f"if(total > {TILE_ROWS}, top.n, 0)"))
+        .selectExpr(
+            *_BUCKET,
+            "if(settled > 0, top.component_id, NULL) AS largest",
+            f"ceil((total - settled) / {TILE_ROWS}) AS n_open",
+            f"ceil(settled / {TILE_ROWS}) AS n_settled",
+        )
+    )
+    draw = "xxhash64(vec_id)"
+    own = f"if(component_id = largest, n_open + pmod({draw}, n_settled), pmod({draw}, n_open))"
+    faced = "sequence(0, n_open + if(part < n_open, n_settled, 0) - 1)"
+    return (
+        lookup(keys, crowded, _BUCKET, ["vec_id"], "inner")
+        .selectExpr(*_BUCKET, "vec_id", "n_open", "n_settled", f"{own} AS part")
+        .join(shuffled(vectors), "vec_id")
+        .selectExpr(*_BUCKET, "component_id", "embedding", "part", f"explode({faced}) AS other")
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("other")
+        .groupBy(*_BUCKET, "low", "high")
+        .applyInArrow(compare, "component_id bigint, root bigint")
+    )
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """Each member's links within its component, copies counted.
 

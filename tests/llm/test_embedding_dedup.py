@@ -54,6 +54,19 @@ def test_lone_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert sum(found.values()) >= 0.99 * 1_000
 
 
+def test_pairs_in_a_crowd_far_larger_than_the_window_are_found(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    draw = np.random.default_rng(2)
+    topic, *lone = draw.normal(size=(100, 64))
+    crowd = [turned(topic, math.sqrt(0.88), draw) for _ in range(600)]
+    above = [turned(vector, 0.9501, draw) for vector in crowd[:100]]
+    below = [turned(vector, 0.9499, draw) for vector in crowd[100:150]]
+    tight = [turned(crowd[0], 0.9999, draw) for _ in range(150)]
+    vectors = np.array(lone + crowd + above + below + tight)
+    found = link_embeddings(embeddings(spark, enumerate(vectors.tolist())), window=8)
+    assert by_id(found, *RESULT) == links_by_hand(vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1e-300, 0.0]), (23, [1.0, 0.0, 0.0])]
