@@ -17,13 +17,6 @@ from pyspark.sql import functions as F
 from closebook.llm.documents import bounded_sample
 from closebook.sources.scratch import materialize, scratch_folder
 
-_ASSIGNED_VALUE = r"""(?<=\w["']?(?: ?= ?["']?|: ?["']))[^\s"'=,;]{6,}+={0,2}"""
-_PASSWORD_IN_ADDRESS = r"""(?<=\w:)(?<=://\w{1,32}:)[^\s"':/@]{6,}+(?=@)"""
-_LONG_NON_WORD = r"(?<![+/-])(?=.[a-z]*+[A-Z0-9_+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
-# A candidate follows one of four signs or is a long token. Testing that first spares most
-# positions the look-behinds, and keeps the search linear.
-_MAY_START = r"""(?<!\w)(?:(?<=[=:"'])|(?<== )|(?=[\w+/-]{16}))"""
-CANDIDATE = f"{_MAY_START}(?:{_ASSIGNED_VALUE}|{_PASSWORD_IN_ADDRESS}|{_LONG_NON_WORD})"
 CONTEXT_CHARS = 40
 
 # Words that placeholders and identifiers are made of, and random strings are not.
@@ -43,6 +36,23 @@ HARMLESS_CUES = "commit sha md5 hash checksum digest etag uuid id version exampl
 LIVE_PATH_PARTS = "env config conf settings secrets credentials deploy prod".split()
 MOCK_PATH_PARTS = "test tests spec fixtures mock example examples docs readme lock".split()
 
+_VALUE = r"""[^\s"'=,;]{6,}+={0,2}"""
+_ASSIGNED_VALUE = rf"""(?<=\w["']?(?: ?= ?["']?|: ?["'])){_VALUE}"""
+_PASSWORD_IN_ADDRESS = r"""(?<=\w:)(?<=://\w{1,32}:)[^\s"':/@]{6,}+(?=@)"""
+_LONG_NON_WORD = r"(?<![+/-])(?=.[a-z]*+[A-Z0-9_+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
+# A candidate follows one of four signs or is a long token. Testing that first spares most
+# positions the look-behinds, and keeps the search linear.
+_MAY_START = r"""(?<!\w)(?:(?<=[=:"'])|(?<== )|(?=[\w+/-]{16}))"""
+# After a name with a cue in it, any blanks may surround the sign, and no quote is needed. No
+# look-behind can span that, so this lead is matched too, as group 1. An address is passed over,
+# which leaves the password in it to be found.
+_CUED_NAME = rf"""(?<=(?i:{"|".join(SECRET_CUES)})[\w.-]{{0,{CONTEXT_CHARS}}}["']?)"""
+_LEAD = rf"""(?=[\h:=])(?<=[\w"'])(?=\h*+[:=]){_CUED_NAME}(\h*+[:=]\h*+["']?)"""
+_CUED_VALUE = rf"{_LEAD}(?!(?:[\w+.-]++:){{0,2}}(?<=:)//)(?:{_PASSWORD_IN_ADDRESS}|{_VALUE})"
+CANDIDATE = (
+    f"{_CUED_VALUE}|{_MAY_START}(?:{_ASSIGNED_VALUE}|{_PASSWORD_IN_ADDRESS}|{_LONG_NON_WORD})"
+)
+
 FINDING = ["path", "before", "value", "after"]
 
 
@@ -54,9 +64,9 @@ class SecretForest(NamedTuple):
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every match of ``CANDIDATE``, to be labelled by hand or scored by the forest.
+    """Every value that ``CANDIDATE`` matches, to be labelled by hand or scored by the forest.
 
-    Returns ``doc_id``, ``start`` (the characters before the match), ``path``, the ``value``, and
+    Returns ``doc_id``, ``start`` (the characters before the value), ``path``, the ``value``, and
     the text ``before`` and ``after`` it as far as the neighbouring matches. A null text has no
     match and a null path is empty. Rows without an id are searched too, and repeated rows report
     their matches once.
@@ -68,19 +78,24 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
         "doc_id",
         F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"),
         "text",
-        F.explode(F.array(matches)).alias("value"),
+        F.explode(F.array(matches)).alias("match"),
     )
-    spans = searched.where(F.size("value") > 0).select(
+    leads = F.regexp_extract_all("text", pattern, F.lit(1)).alias("lead")
+    spans = searched.where(F.size("match") > 0).select(
         "doc_id",
         "path",
         F.xxhash64("text").alias("version"),
-        F.posexplode(F.arrays_zip(F.split("text", pattern).alias("gap"), "value")),
+        F.posexplode(F.arrays_zip(F.split("text", pattern).alias("gap"), leads, "match")),
     )
+    # The blanks that align a value must not push its name out of the context.
+    announced = F.concat_ws("", "col.gap", F.regexp_replace("col.lead", r"\h+", " "))
+    gap = F.concat_ws("", "col.gap", "col.lead")
     spans = spans.select(
-        *("doc_id", "path", "version", "pos", "col.value"),
-        F.length("col.gap").alias("gap_length"),
-        F.substring("col.gap", 1, CONTEXT_CHARS).alias("gap_head"),
-        F.right("col.gap", F.lit(CONTEXT_CHARS)).alias("before"),
+        *("doc_id", "path", "version", "pos"),
+        F.substr("col.match", F.length("col.lead") + 1).alias("value"),
+        F.length(gap).alias("gap_length"),
+        F.substring(gap, 1, CONTEXT_CHARS).alias("gap_head"),
+        F.right(announced, F.lit(CONTEXT_CHARS)).alias("before"),
     ).distinct()
     in_text = Window.partitionBy("doc_id", "path", "version").orderBy("pos")
     end = F.sum(F.col("gap_length") + F.length("value")).over(in_text)

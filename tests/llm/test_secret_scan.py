@@ -49,6 +49,21 @@ def test_candidates_have_their_positions_and_context(spark):
     assert (found[0].path, found[0].before, found[0].after) == ("", "é😀 pwd=", " or ")
 
 
+def test_values_after_a_cue_need_no_quotes_and_may_be_aligned(spark):
+    wordings = ["password: {}", "X-Auth-Token:{}", "password    = {}", "PWD\t=\t'{}'"]
+    wordings += ['"apiKey" :  "{}"', "SECRET_BASE: {}", f"passwd{' ' * 500}={' ' * 500}{{}}"]
+    wordings += ["auth: db://me:{}@host", "https://token:{}@host"]
+    texts = [f"é😀 {wording.format('hunter2!x')}\npwd:  s3cr3tpw" for wording in wordings]
+    others = ["Note: something", "width    = 1234567", "password:\nfollows", "key" * 100_000]
+    found = find_candidates(documents(spark, enumerate(texts + others))).collect()
+    assert sorted((row.doc_id, row.start, row.value) for row in found) == [
+        (n, text.index(value), value)
+        for n, text in enumerate(texts)
+        for value in ("hunter2!x", "s3cr3tpw")
+    ]
+    assert {"é😀 password: ", "é😀 passwd = "} <= {row.before for row in found}
+
+
 def test_held_out_findings_are_judged_without_python(spark, forest):
     scan = scan_secrets(documents(spark, map(planted, range(600, 900))), forest)
     assert not any(step in plan_of(scan) for step in ("EvalPython", "MapInArrow", "InPandas"))
