@@ -48,7 +48,6 @@ PRIOR_EVIDENCE = (1.0, 0.8, 0.5)
 _MIN_PRECISION = 0.7
 _MIN_SHARE_OF_STRONGEST = 0.25
 _MIN_VOTES = 0.25
-_MAX_ORDINARY_WORDS = 100_000
 
 
 class ToxicityModel(NamedTuple):
@@ -65,12 +64,11 @@ def fit_toxicity_model(
     labels: DataFrame,
     seed_terms: Sequence[str] = (),
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the documents to which ``labels`` gives a ``label`` of 1 (toxic) or 0.
 
     At most ``max_examples`` of them are used, and copies of a text count once. The lexicon holds
-    the single words in ``seed_terms`` and up to ``max_terms`` learned ones. The coefficients are
+    the single words in ``seed_terms`` and every term learned from them. The coefficients are
     fitted on a third of the examples with a lexicon learned from the others, since a lexicon looks
     flawless on the documents that it came from.
     """
@@ -86,7 +84,7 @@ def fit_toxicity_model(
     toxic_words = sample.where("label > 0").mapInArrow(_distinct_words, schema)
 
     others = ~F.col("aside")
-    trial = _learn_lexicon(counts.where(others), toxic_words.where(others), seeds, max_terms)
+    trial = _learn_lexicon(counts.where(others), toxic_words.where(others), seeds)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -94,7 +92,7 @@ def fit_toxicity_model(
             yield rows.select(["label"]).append_column("features", features)
 
     unseen = sample.where("aside").mapInArrow(describe, "label double, features array<double>")
-    model = _learn_lexicon(counts, toxic_words, seeds, max_terms)
+    model = _learn_lexicon(counts, toxic_words, seeds)
     return model._replace(coefficients=_fit_logistic(sorted(unseen.collect())))
 
 
@@ -129,9 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _learn_lexicon(
-    counts: DataFrame, toxic_words: DataFrame, seeds: list[str], max_terms: int
-) -> ToxicityModel:
+def _learn_lexicon(counts: DataFrame, toxic_words: DataFrame, seeds: list[str]) -> ToxicityModel:
     """Choose terms by the votes of the toxic documents, then weigh their misspellings.
 
     A document shares one vote equally among its words that occur mostly in toxic documents. In a
@@ -157,7 +153,6 @@ def _learn_lexicon(
         tally(standing.where(F.col("share") >= _MIN_SHARE_OF_STRONGEST))
         .where((F.col("votes") >= _MIN_VOTES) & ~F.col("word").isin(seeds))
         .orderBy(F.desc("votes"), "word")
-        .limit(max_terms)
         .collect()
     )
     terms = seeds + [row.word for row in elected]
@@ -172,7 +167,7 @@ def _learn_lexicon(
     schema = "word string, toxic double, n bigint, term bigint, edits bigint"
     variants = materialize(vocabulary.mapInArrow(near_terms, schema))
     ordinary = variants.where(F.col("toxic") < F.col("n") * _MIN_PRECISION)
-    ordinary = ordinary.orderBy(F.desc("n"), "word").limit(_MAX_ORDINARY_WORDS).collect()
+    ordinary = ordinary.select("word").collect()
 
     # The variants seen just once tell what to expect of those not seen yet.
     evidence = np.tile(PRIOR_EVIDENCE[: MAX_EDITS + 1], (len(terms), 1))

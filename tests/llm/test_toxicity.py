@@ -59,6 +59,16 @@ def test_near_copies_of_a_toxic_text_add_no_terms(model):
     assert sorted(model.terms) == sorted(INSULTS)
 
 
+def test_a_large_lexicon_keeps_every_term(spark):
+    letters = np.random.default_rng(0).choice(list("bcdfghjklmnpqrstvwxz"), (1_200, 10))
+    insults = ["".join(row) for row in letters]
+    texts = [f"{opening} {insult}" for insult in insults for opening in ("!", "?")]
+    labels = frame(spark, LABELS, [(n, 1) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert sum(predictions(spark, model, [f"you {insult}" for insult in insults])) == len(insults)
+    assert sorted(model.terms) == sorted(insults)
+
+
 def test_misspellings_count_and_ordinary_neighbours_do_not(spark, model):
     texts = ["such a n1twit and a BLOKHEAD", "nit*it, cretin!", "blockade, blockade, blockade"]
     assert predictions(spark, model, texts) == [1, 1, 0]
