@@ -11,6 +11,7 @@ from closebook.functions.numeric import finite
 from closebook.operators.joins import lookup
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import nullify_non_finite
+from closebook.operators.pruning import WantedKeys
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS
 
 HISTORY_START = datetime.date(2015, 1, 1)
@@ -46,19 +47,26 @@ def with_trading_date(deliveries: DataFrame) -> DataFrame:
 def dated_deliveries(
     deliveries: DataFrame, start: datetime.date | None = None, end: datetime.date | None = None
 ) -> DataFrame:
-    """The deliveries with a valid ``date`` from ``start`` to before ``end``."""
-    # Exploding keeps Catalyst from copying the date parsing into each of the filters below.
-    dated = deliveries.withColumn("date", F.explode(F.array(trading_date("bar_time"))))
+    """The deliveries with a valid ``date`` from ``start`` to before ``end``.
+
+    A valid ``bar_time`` sorts like the day that it starts with. The range is therefore stated on
+    that text, which lets the Parquet reader skip what lies outside it.
+    """
     if start:
-        dated = dated.where(F.col("date") >= start)
+        deliveries = deliveries.where(F.col("bar_time") >= start.isoformat())
     if end:
-        dated = dated.where(F.col("date") < end)
+        deliveries = deliveries.where(F.col("bar_time") < end.isoformat())
+    # Exploding keeps Catalyst from copying the date parsing into the filter below.
+    dated = deliveries.withColumn("date", F.explode(F.array(trading_date("bar_time"))))
     return dated.where("date IS NOT NULL")
 
 
-def in_universe(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
-    """The deliveries whose ticker stands in the universe, exactly as typed."""
-    return lookup(deliveries, universe.select("ticker"), ["ticker"], ["bar_id"], "left_semi")
+def in_universe(
+    deliveries: DataFrame, universe: DataFrame, slice_by: Sequence[str] = ("bar_id",)
+) -> DataFrame:
+    """The delivered bars or files whose ticker stands in the universe, exactly as typed."""
+    listed = WantedKeys(universe)
+    return listed.confirm(listed.narrow(deliveries), slice_by)
 
 
 def latest_versions(
@@ -66,11 +74,12 @@ def latest_versions(
 ) -> DataFrame:
     """The newest delivery of each ticker and date, whole, with non-finite numbers as null.
 
-    A ``universe`` keeps only its tickers. By then no ticker has more rows than dates, so that
-    join needs no salt.
+    A ``universe`` keeps only its tickers, and the others are dropped before the shuffle.
     """
-    newest = nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, order))
-    return newest if universe is None else newest.join(universe, "ticker", "left_semi")
+    if universe is None:
+        return nullify_non_finite(latest_rows(dated.drop("bar_time"), BAR_KEY, order))
+    listed = WantedKeys(universe)
+    return listed.confirm(latest_versions(listed.narrow(dated), order=order))
 
 
 def tickers_without_data(universe: DataFrame, bars: DataFrame) -> DataFrame:

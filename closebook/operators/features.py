@@ -49,7 +49,10 @@ def with_trend_ratio(panel: DataFrame, short: int = 20, long: int = 200) -> Data
 
 
 def delay_features(panel: DataFrame) -> DataFrame:
-    """Move every column that is not part of the bar itself one row later."""
+    """Move every column that is not part of the bar itself one row later.
+
+    ``file_id`` counts as part of the bar, since it names the download that the bar came from.
+    """
     rows = rolling.history("ticker")
     extras = [name for name in panel.columns if name not in (*BAR_COLUMNS, ORIGIN_COLUMN)]
     return panel.withColumns({name: F.lag(named(name)).over(rows) for name in extras})

@@ -45,11 +45,17 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``wanted``, and few others, without a shuffle of ``rows``.
 
-    Keys are hashed into ``MAX_BROADCAST_ROWS`` buckets, and the wanted buckets are broadcast.
+    This is a Bloom filter in which each key sets four bits of one 64-bit word. It has at most
+    ``MAX_BROADCAST_ROWS`` words, and lets about one other key in a hundred through when it holds
+    two and a half million.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(max(MAX_BROADCAST_ROWS, 1))).alias("_bucket")
-    buckets = F.broadcast(wanted.select(bucket).distinct())
-    return rows.select(bucket, "*").join(buckets, "_bucket", "left_semi").drop("_bucket")
+    digest = f"xxhash64({key})"
+    word = F.expr(f"pmod({digest}, {max(MAX_BROADCAST_ROWS, 1)})")
+    places = (f"int(shiftright({digest}, {shift}) & 63)" for shift in (40, 46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
 def salt_busiest(

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.functions.names import columns_of
 from closebook.functions.numeric import finite
 from closebook.functions.rolling import history, so_far
-from closebook.operators.joins import calendar_sized
+from closebook.operators.joins import broadcast_if_small, calendar_sized
 from closebook.operators.keys import unique_rows, verified_rows
 from closebook.schemas import BAR_KEY, VALUE_COLUMNS
 
@@ -39,12 +40,15 @@ def verified_bars(bars: DataFrame, *keep: str) -> DataFrame:
     return verified_rows(nullify_non_finite(bars), BAR_KEY, keep)
 
 
-def fill_short_gaps(panel: DataFrame, max_rows: int = MAX_FILL_ROWS) -> DataFrame:
+def fill_short_gaps(
+    panel: DataFrame, max_rows: int = MAX_FILL_ROWS, along: WindowSpec | None = None
+) -> DataFrame:
     """Carry each price and volume forward over at most ``max_rows`` missing cells.
 
-    A longer gap is filled only in part, a leading gap not at all, and no row is added.
+    A longer gap is filled only in part, a leading gap not at all, and no row is added. Values go
+    ``along`` each ticker's dates unless another window is given.
     """
-    recent = history("ticker").rowsBetween(-max_rows, 0)
+    recent = (along or history("ticker")).rowsBetween(-max_rows, 0)
     present = [name for name in VALUE_COLUMNS if name in panel.columns]
     return panel.withColumns({c: F.last(c, ignorenulls=True).over(recent) for c in present})
 
@@ -70,37 +74,63 @@ def days_before(dates: DataFrame, calendar: DataFrame) -> DataFrame:
 def align_to_calendar(bars: DataFrame) -> DataFrame:
     """Put every ticker on every calendar date, with its latest close as ``price``.
 
-    Each row expands to the dates up to the ticker's next row, so tickers and dates are never
-    cross joined and the filled rows are never shuffled. Conflicting rows fail the job.
+    Conflicting rows fail the job.
+    """
+    aligned = on_every_date(verified_bars(bars, "close"), trading_calendar(bars))
+    return aligned.select(*BAR_KEY, "has_row", "price", "price_date")
+
+
+def on_every_date(
+    panel: DataFrame, calendar: DataFrame, by: Sequence[str] = ("ticker",)
+) -> DataFrame:
+    """Repeat a clean panel's rows over the dates of a :func:`trading_calendar` that they lack.
+
+    Adds ``has_row``, and the latest close as ``price`` with its ``price_date``. Each row expands to
+    the dates up to the next row of its ``by`` key, so tickers and dates are never cross joined and
+    the filled rows are never shuffled.
     """
-    calendar = trading_calendar(bars)
     last_day = calendar.agg(F.max("day_no")).scalar()
-    rows = history("ticker")
+    rows, kept = history(*by), columns_of(panel.drop("date", "close"))
     quote = F.expr("if(close IS NULL, NULL, struct(close, date))")
-    spans = (
-        verified_bars(bars, "close")
-        .join(calendar_sized(calendar), "date")
-        .select(
-            "ticker",
-            F.col("day_no").alias("row_day"),
-            F.when(F.row_number().over(rows) > 1, F.col("day_no")).otherwise(0).alias("from_day"),
-            F.lead("day_no").over(rows).alias("next_day"),
-            F.last(quote, ignorenulls=True).over(so_far("ticker")).alias("quote"),
-        )
+    spans = panel.join(calendar_sized(calendar), "date").select(
+        *kept,
+        F.col("day_no").alias("row_day"),
+        F.when(F.row_number().over(rows) > 1, F.col("day_no")).otherwise(0).alias("from_day"),
+        F.lead("day_no").over(rows).alias("next_day"),
+        F.last(quote, ignorenulls=True).over(so_far(*by)).alias("quote"),
     )
     covered = F.sequence("from_day", F.coalesce(F.col("next_day") - 1, last_day))
     return (
         spans.withColumn("day_no", F.explode(covered))
         .join(calendar_sized(calendar), "day_no")
-        .selectExpr(
-            *BAR_KEY,
-            "day_no = row_day AS has_row",
-            "if(day_no >= row_day, quote.close, NULL) AS price",
-            "if(day_no >= row_day, quote.date, NULL) AS price_date",
+        .select(
+            *kept,
+            "date",
+            F.expr("day_no = row_day AS has_row"),
+            F.expr("if(day_no >= row_day, quote.close, NULL) AS price"),
+            F.expr("if(day_no >= row_day, quote.date, NULL) AS price_date"),
         )
     )
 
 
+def within_spans(panel: DataFrame, spans: DataFrame, warm_up: int) -> DataFrame:
+    """Each ticker's rows from its ``first_date`` through its ``last_date`` in the stored ``spans``.
+
+    Up to ``warm_up`` rows before them come too, with ``is_warm_up``, unless the span is empty.
+    """
+    rows = history("ticker")
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_near = ~F.lead("is_warm_up", warm_up, False).over(rows)
+    return (
+        panel.join(broadcast_if_small(spans), "ticker")
+        .where("date <= last_date")
+        .select(*columns_of(panel), F.expr("date < first_date AS is_warm_up"))
+        .withColumn("_is_needed", is_near & ~F.bool_and("is_warm_up").over(whole))
+        .where("_is_needed")
+        .select(*BAR_KEY, "is_warm_up", *columns_of(panel.drop(*BAR_KEY)))
+    )
+
+
 def rebase(bars: DataFrame, level: float = 100.0) -> DataFrame:
     """Scale each ticker's closes to ``level`` on the first date of the whole panel.
 

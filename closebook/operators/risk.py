@@ -21,6 +21,8 @@ from closebook.sources.scratch import materialize, materialize_measured
 # A loss must exceed the value at risk by more than rounding to be a breach.
 BREACH_MARGIN = 1e-9
 MAX_TILE_ASSETS = 256
+# A chi-squared statistic of one degree of freedom exceeds this one time in twenty by chance.
+CRITICAL_VALUE = 3.841
 
 
 def dot(left: str, right: str) -> Column:
@@ -83,6 +85,39 @@ def value_at_risk(weights: DataFrame, bars: DataFrame, days: int = 60, tail: int
     )
 
 
+def calibration(tail_losses: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Whether each portfolio breaches its :func:`value_at_risk` at that ``rate``, and at random.
+
+    ``coverage_stat`` is Kupiec's likelihood ratio for the number of breaches, too many or too few.
+    ``clustering_stat`` is Christoffersen's, for the dependence of each outcome on the one before;
+    it is null for a single date. Only breaches that follow breaches too often count as clustered.
+    """
+
+    def fit(x: str, y: str) -> str:
+        terms = (f"if({n} = 0, 0, ({n}) * ln(({n}) / ({x} + {y})))" for n in (x, y))
+        return f"({' + '.join(terms)})"
+
+    pairs = (f"count_if(before = {a} AND now = {b}) AS n{a}{b}" for a in (0, 1) for b in (0, 1))
+    expected_fit = f"n_breaches * ln({rate}d) + (n_days - n_breaches) * ln(1 - {rate}d)"
+    dependence = f"{fit('n00', 'n01')} + {fit('n10', 'n11')} - {fit('n00 + n10', 'n01 + n11')}"
+    return (
+        tail_losses.where("is_breach IS NOT NULL")
+        .withColumn("now", F.col("is_breach").cast("int"))
+        .withColumn("before", F.lag("now").over(history("portfolio_id")))
+        .groupBy("portfolio_id")
+        .agg(F.count("*").alias("n_days"), F.sum("now").alias("n_breaches"), *map(F.expr, pairs))
+        .selectExpr(
+            *("portfolio_id", "n_days", "n_breaches"),
+            f"{rate}d * n_days AS expected_breaches",
+            "n11 AS n_repeats",
+            f"2 * ({fit('n_breaches', 'n_days - n_breaches')} - ({expected_fit})) AS coverage_stat",
+            f"if(n_days > 1, 2 * ({dependence}), NULL) AS clustering_stat",
+            f"coverage_stat > {CRITICAL_VALUE} AS is_miscalibrated",
+            f"n00 * n11 > n01 * n10 AND clustering_stat > {CRITICAL_VALUE} AS is_clustered",
+        )
+    )
+
+
 def covariances(assets: DataFrame, max_tile_assets: int = MAX_TILE_ASSETS) -> DataFrame:
     """The upper triangle of each portfolio's sample covariance and correlation matrix.
 

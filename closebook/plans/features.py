@@ -4,25 +4,30 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.names import columns_of
 from closebook.operators import deliveries
+from closebook.operators.custom import CustomFeatures, with_custom_columns
 from closebook.operators.features import LOOKBACK_ROWS, repair_features, with_features
-from closebook.operators.joins import broadcast_if_small, touched_by
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.panel import clean_bars, select_ticker, verified_bars
+from closebook.operators.pruning import WantedKeys
 from closebook.plans.notices import store_figures
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, ORIGIN_COLUMN
+from closebook.sources.layouts import RECENT, recent_apart
+from closebook.sources.panels import buckets_like, read_panel
 from closebook.sources.scratch import materialize, materialize_measured
-from closebook.sources.table import MONTH, Table, read_stored
-from closebook.sources.vendor_frames import normalize_bars
+from closebook.sources.table import Table, read_stored
 
 log = logging.getLogger(__name__)
 
-# The days in which a ticker that trades daily has its LOOKBACK_ROWS, holidays allowed for.
-_LOOKBACK_DAYS = 320
-_MAX_PUSHED_TICKERS = 1_000
+# A change among so many of a ticker's latest rows is repaired without its older history.
+_REVISABLE_ROWS = 60
+_RECENT_ROWS = LOOKBACK_ROWS + _REVISABLE_ROWS
+
+REFRESHABLE = recent_apart(_RECENT_ROWS)
 
 
 def store_features(
@@ -31,19 +36,28 @@ def store_features(
     features_path: str,
     columns: Sequence[str] = (),
     tag: str | None = None,
-    by_month: bool = False,
+    refreshable: bool = False,
+    custom: CustomFeatures | None = None,
 ) -> DataFrame:
     """Replace the stored feature table with the stored panel and its features, and report its size.
 
     The panel may also be a Parquet file that pandas saved with the vendor's column names. Naming
     ``columns`` stores only those beside the key and the close, and computes no others. Rows that
-    conflict in any column fail the job. Storing ``by_month`` costs a shuffle now, and lets every
-    later refresh skip the older months.
+    conflict in any column fail the job. The ``custom`` functions of a ticker's history add further
+    features, which this job delays by one row like all others.
+
+    The table keeps the panel's buckets, so the standard features of a bucketed panel take no
+    shuffle at all. A ``refreshable`` table instead sets each ticker's latest rows apart, so that
+    daily refreshes read no others.
     """
-    bars = normalize_bars(read_stored(spark, panel_path, made_by="ingestion"))
+    custom = custom or {}
+    if clashes := [name for name in custom if name.lower() in FEATURE_COLUMNS]:
+        raise ValueError(f"{clashes} are the names of standard features.")
+    bars, buckets = read_panel(spark, panel_path), buckets_like(spark, panel_path)
     kept = {*BAR_KEY, "close", *(columns or (*bars.columns, *FEATURE_COLUMNS))}
     panel = verified_bars(bars, *(name for name in bars.columns if name in kept))
-    table = Table(spark, features_path, BAR_KEY, by_month_of="date" if by_month else None)
+    panel = buckets.partition(with_custom_columns(panel, custom))
+    table = Table(spark, features_path, BAR_KEY, REFRESHABLE if refreshable else buckets)
 
     def report(written: DataFrame) -> None:
         size = written.selectExpr("count(*) AS n_rows", f"{len(written.columns)} AS n_columns")
@@ -59,7 +73,7 @@ def read_features(spark: SparkSession, features_path: str) -> DataFrame:
 
 
 def read_ticker_features(spark: SparkSession, features_path: str, ticker: str) -> DataFrame:
-    """One ticker's closes and features from the stored table."""
+    """One ticker's closes and features, from a few pages of one file of the stored table."""
     features = read_features(spark, features_path)
     return select_ticker(features, ticker, ("date", "close", *FEATURE_COLUMNS))
 
@@ -72,42 +86,34 @@ def refresh_stored_features(
     Only the rows from each ticker's earliest change on are written, and those are returned. A
     second refresh with the same deliveries finds nothing to change.
     """
-    spark = delivered.sparkSession
-    table = Table(spark, features_path, BAR_KEY, made_by="features", by_month_of="date")
+    table = Table(delivered.sparkSession, features_path, BAR_KEY, REFRESHABLE, made_by="features")
     dated = deliveries.dated_deliveries(delivered, start)
     versions = materialize(deliveries.latest_versions(dated))
-    replaced = touched_by(table.read_months_of(versions), versions, ["date", "ticker"])
-    changed = deliveries.panel_changes(replaced, versions).where("moves_close").select(*BAR_COLUMNS)
-    if ORIGIN_COLUMN in replaced.columns:
+    stored = stored_context(table, versions)
+    changed = deliveries.panel_changes(stored, versions).where("moves_close").select(*BAR_COLUMNS)
+    if ORIGIN_COLUMN in stored.columns:
         changed = changed.withColumn(ORIGIN_COLUMN, F.lit(None).cast("bigint"))
-    return repair_stored_features(table, changed)
+    return table.upsert(repair_features(stored, changed))
 
 
-def repair_stored_features(table: Table, changed_bars: DataFrame) -> DataFrame:
-    """Store and return the feature rows that new or corrected bars make necessary.
+def stored_context(table: Table, arriving: DataFrame) -> DataFrame:
+    """The stored rows that ``arriving`` bars may replace or affect, with the lookback before them.
 
-    Only the months from shortly before the earliest change are read for all changed tickers. Older
-    ones are searched just for those that are too young or too thin to fill their lookback there.
+    A ticker's latest rows suffice however young, thin or long halted it is. Only a ticker with a
+    bar further back than ``_REVISABLE_ROWS`` has its whole history fetched.
     """
-    changed_bars = materialize(changed_bars)
-    reach, extent = materialize_measured(
-        changed_bars.groupBy("ticker")
-        .agg(F.min("date").alias("first_change"))
-        .withColumn("since", F.date_sub("first_change", _LOOKBACK_DAYS)),
-        n_rows=F.count("*"),
-        month=F.trunc(F.min("since"), "month"),
+    reach, size = materialize_measured(
+        arriving.groupBy("ticker").agg(F.min("date").alias("_earliest")), n_rows=F.count("*")
     )
-    recent = table.read(F.col(MONTH) >= extent["month"])
-    context = recent.join(broadcast_if_small(reach, extent["n_rows"]), "ticker")
-    context = context.where("date >= since")
-    filled = context.where("date < first_change").groupBy("ticker").count()
-    sparse = materialize(reach.join(filled.where(f"count >= {LOOKBACK_ROWS}"), "ticker", "anti"))
-
-    if names := [row.ticker for row in sparse.take(_MAX_PUSHED_TICKERS + 1)]:
-        older = table.read()
-        if len(names) <= _MAX_PUSHED_TICKERS:
-            # Files are sorted by ticker, so this lets the scan skip pages.
-            older = older.where(F.col("ticker").isin(names))
-        older = older.join(broadcast_if_small(sparse, extent["n_rows"]), "ticker")
-        context = context.unionByName(older.where("date < since"))
-    return table.upsert(repair_features(context.select(*columns_of(recent)), changed_bars))
+    recent = WantedKeys(reach).read(table, F.expr(f"{RECENT} IS NOT FALSE"))
+    own = Window.partitionBy("ticker")
+    n_affected = F.count_if(F.expr("date >= _earliest")).over(own)
+    marks = {
+        "_age": F.row_number().over(own.orderBy(F.desc("date"))),
+        "_needs_older": (F.count("*").over(own) >= _RECENT_ROWS) & (n_affected > _REVISABLE_ROWS),
+    }
+    marked = recent.join(broadcast_if_small(reach, **size), "ticker").withColumns(marks)
+    # A row that was recent once may since have been replaced by one that is not.
+    marked = materialize(marked.where(F.col("_age") <= _RECENT_ROWS))
+    whole = WantedKeys(marked.where("_needs_older")).read(table)
+    return whole.union(marked.where("NOT _needs_older").select(*columns_of(whole)))

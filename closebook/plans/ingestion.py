@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from closebook.plans.notices import store_figures, warn_about
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, ORIGIN_COLUMN, VALUE_COLUMNS
 from closebook.sources import vendor_csv
 from closebook.sources.inputs import read_as
+from closebook.sources.layouts import Buckets, in_folders
 from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 
@@ -78,13 +80,15 @@ def ingest(
 ) -> Ingestion:
     """Replace the stored panel with the universe's landed bars from ``start`` to before ``end``.
 
-    The newest delivery of each bar counts, and short gaps are filled forward. Tickers without
-    data are reported and skipped. If none has any, the stored panel is left as it is.
+    Other dates and tickers are dropped as they are read. The newest delivery of each bar counts,
+    and short gaps are filled forward. Tickers without data are reported and skipped. If none has
+    any, the stored panel is left as it is. The panel is bucketed by ticker, so later stages need
+    not shuffle it.
     """
-    universe = _as_table(spark, universe)
+    universe = as_universe(spark, universe)
     landed = deliveries.dated_deliveries(read_as(spark, landing_path, "vendor_bars"), start, end)
     bars = deliveries.latest_versions(landed, universe).select(*BAR_COLUMNS)
-    return _store_panel(bars, universe, Table(spark, panel_path), tag)
+    return _store_panel(bars, universe, panel_path, tag)
 
 
 def ingest_download_panel(
@@ -98,17 +102,19 @@ def ingest_download_panel(
 ) -> Ingestion:
     """Like :func:`ingest`, from CSV downloads that may overlap, into ``output_dir/panel``.
 
-    The last line of the newest file counts for each bar, and ``file_id`` names that file. The
-    tables of :func:`ingest_downloads` are stored in ``output_dir/downloads``.
+    Only the universe's files are opened. The last line of the newest file counts for each bar, and
+    ``file_id`` names that file. The tables of :func:`ingest_downloads` are stored in
+    ``output_dir/downloads``.
     """
-    universe, files = _as_table(spark, universe), _as_files(spark, downloads)
+    universe = as_universe(spark, universe)
+    files = requested_downloads(spark, downloads, universe)
     parsed = ingest_downloads(spark, files, f"{output_dir}/downloads").bars
     landed = parsed.where((F.col("date") >= start) & (F.col("date") < end)).join(
         files.select("file_id", "fetched_at"), "file_id"
     )
     newest = deliveries.latest_versions(landed, universe, deliveries.DOWNLOAD_ORDER)
     bars = newest.select(*BAR_KEY, ORIGIN_COLUMN, *VALUE_COLUMNS)
-    return _store_panel(bars, universe, Table(spark, f"{output_dir}/panel"), tag)
+    return _store_panel(bars, universe, f"{output_dir}/panel", tag)
 
 
 def ingest_downloads(
@@ -119,7 +125,7 @@ def ingest_downloads(
     ``downloads`` is a folder of ``<ticker>.csv`` files, or a table of ``file_id``, ``ticker``,
     ``fetched_at`` and ``body``.
     """
-    files = _as_files(spark, downloads)
+    files = requested_downloads(spark, downloads)
     # Text compresses so well that a scan may yield too few tasks for the work of parsing it.
     cores = spark.sparkContext.defaultParallelism
     spread = files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
@@ -144,26 +150,35 @@ def validate_deliveries(bars: DataFrame, universe: DataFrame, output_dir: str) -
     checked = deliveries.with_broken_rules(bars, universe).withColumn(
         "verdict", F.expr("if(size(broken_rules) = 0, 'accepted', 'quarantined')")
     )
-    stored = Table(bars.sparkSession, output_dir, partition_by=["verdict"]).overwrite(checked)
+    stored = Table(bars.sparkSession, output_dir, layout=in_folders("verdict")).overwrite(checked)
     return Validation(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "broken_rules"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),
     )
 
 
-def _as_table(spark: SparkSession, universe: DataFrame | Sequence[str]) -> DataFrame:
+def as_universe(spark: SparkSession, universe: DataFrame | Sequence[str]) -> DataFrame:
+    """A table with a ``ticker`` column, from such a table or a list."""
     if isinstance(universe, DataFrame):
         return universe
-    return spark.createDataFrame([(ticker,) for ticker in universe], "ticker string")
+    return spark.createDataFrame(pa.table({"ticker": pa.array(universe, pa.string())}))
 
 
-def _as_files(spark: SparkSession, downloads: DataFrame | str) -> DataFrame:
+def requested_downloads(
+    spark: SparkSession, downloads: DataFrame | str, universe: DataFrame | None = None
+) -> DataFrame:
+    """The universe's downloads in a table or a folder, or all. A folder is listed just once."""
     is_folder = isinstance(downloads, str)
-    return vendor_csv.read_download_folder(spark, downloads) if is_folder else downloads
+    files = vendor_csv.list_downloads(spark, downloads) if is_folder else downloads
+    if universe is not None:
+        files = deliveries.in_universe(files, universe, ["file_id"])
+    return vendor_csv.with_bodies(materialize(files)) if is_folder else files
 
 
-def _store_panel(bars: DataFrame, universe: DataFrame, table: Table, tag: str | None) -> Ingestion:
+def _store_panel(bars: DataFrame, universe: DataFrame, path: str, tag: str | None) -> Ingestion:
     """Fill and store the bars. The panel counts only once its reports are stored too."""
+    buckets = Buckets.for_tickers(universe)
+    table = Table(bars.sparkSession, path, layout=buckets)
     tickers, summary = table.report("tickers"), table.report("summary")
 
     def report(panel: DataFrame) -> None:
@@ -188,5 +203,5 @@ def _store_panel(bars: DataFrame, universe: DataFrame, table: Table, tag: str |
         finding = f"Tickers skipped for lack of data, all named in {tickers.path}"
         warn_about(log, finding, per_ticker.where("is_skipped"), "ticker")
 
-    panel = table.overwrite(fill_short_gaps(bars), tag, check=report)
+    panel = table.overwrite(fill_short_gaps(buckets.partition(bars)), tag, check=report)
     return Ingestion(panel, tickers.read(), summary.read())

@@ -2,20 +2,61 @@
 
 import datetime
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.operators import deliveries, quality
-from closebook.operators.panel import clean_bars
+from closebook.operators.features import LOOKBACK_ROWS
+from closebook.operators.panel import clean_bars, verified_bars, within_spans
+from closebook.operators.pruning import WantedKeys
 from closebook.operators.ranking import number_rows
 from closebook.plans.notices import warn_about
 from closebook.schemas import BAR_COLUMNS, BAR_KEY
+from closebook.sources.layouts import Buckets
+from closebook.sources.panels import buckets_like
 from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StudyPanel:
+    """The bars that a study asked for, and the requests that no bar answers."""
+
+    bars: DataFrame
+    unanswered: DataFrame
+
+
+def store_by_ticker(bars: DataFrame, panel_path: str) -> DataFrame:
+    """Replace the stored panel with clean bars in buckets by ticker, as ingestion stores it.
+
+    Features then need no shuffle, and :func:`read_study` finds a ticker without reading others.
+    """
+    table = Table(bars.sparkSession, panel_path, layout=Buckets.for_tickers(bars))
+    return table.overwrite(verified_bars(bars, *bars.columns))
+
+
+def read_study(requests: DataFrame, panel_path: str, warm_up: int = LOOKBACK_ROWS) -> StudyPanel:
+    """The stored bars of each requested ``ticker`` from its ``first_date`` through ``last_date``.
+
+    The ``warm_up`` rows before a span come with it, so that its features equal those of the whole
+    panel. Several requests for one ticker make one span. Tickers without a bar in their span give
+    no rows and are reported.
+    """
+    if warm_up < 0:
+        raise ValueError(f"The warm-up cannot be {warm_up} rows.")
+    ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    spans = materialize(requests.groupBy("ticker").agg(*ends))
+    panel = WantedKeys(spans).read(Table(requests.sparkSession, panel_path, made_by="ingestion"))
+    bars = within_spans(panel, spans, warm_up)
+    unanswered = materialize(spans.join(bars.select("ticker").distinct(), "ticker", "left_anti"))
+    warn_about(log, "Requested tickers without a bar in their span", unanswered, "ticker")
+    return StudyPanel(bars, unanswered)
+
+
 def merge_deliveries(
     delivered: DataFrame, panel_path: str, start: datetime.date = deliveries.HISTORY_START
 ) -> DataFrame:
@@ -24,7 +65,8 @@ def merge_deliveries(
     Returns those bars with their ``action``, ``inserted`` or ``updated``. A second merge of the
     same deliveries finds nothing to change.
     """
-    table = Table(delivered.sparkSession, panel_path, BAR_KEY, made_by="ingestion")
+    spark = delivered.sparkSession
+    table = Table(spark, panel_path, BAR_KEY, buckets_like(spark, panel_path), made_by="ingestion")
     versions = deliveries.latest_versions(deliveries.dated_deliveries(delivered, start))
     changes = materialize(deliveries.panel_changes(table.read(), versions))
     table.upsert(changes.select(*BAR_COLUMNS))

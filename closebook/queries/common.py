@@ -20,9 +20,10 @@ def load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_feature_table(
-    spark: SparkSession, data_dir: str, *columns: str, by_month: bool = False
+    spark: SparkSession, data_dir: str, *columns: str, refreshable: bool = False
 ) -> str:
     """Run the feature job for all columns or the named ones, and return the path of its table."""
     path = scratch_folder(spark, "features")
-    store_features(spark, input_path(data_dir, "daily_bars"), path, columns, by_month=by_month)
+    panel_path = input_path(data_dir, "daily_bars")
+    store_features(spark, panel_path, path, columns, refreshable=refreshable)
     return path

@@ -5,7 +5,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import recursive
 from closebook.operators import features, scores
+from closebook.operators.drift import quarterly_drift
 from closebook.operators.panel import clean_bars, first_rows
 from closebook.plans.features import read_ticker_features, refresh_stored_features, store_features
 from closebook.queries.common import load_closes, new_feature_table
@@ -17,6 +19,11 @@ BENCHMARK = "ZZMARKET"
 AUDIT_CUTOFF = datetime.date(2023, 1, 1)
 SIGNALS = ("analyst_tone", "crowd_buzz", "quality_grade", "short_pressure")
 MACRO_SERIES = ("price_index", "jobless_rate", "output_growth", "credit_spread", "freight_index")
+RECURSIVE_INDICATORS = {
+    "ema_20": recursive.exponential_average,
+    "ewm_volatility": recursive.exponential_volatility,
+    "trailing_stop": recursive.trailing_stop,
+}
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, panel_path, scratch_folder(spark, "features"))
 
 
+def custom_ticker_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored feature table of three recursive indicators, supplied as plain Python functions."""
+    paths = input_path(data_dir, "daily_bars"), scratch_folder(spark, "features")
+    return store_features(spark, *paths, columns=["close"], custom=RECURSIVE_INDICATORS)
+
+
 def explore_ticker_features(
     spark: SparkSession, data_dir: str, ticker: str = BENCHMARK
 ) -> DataFrame:
@@ -35,7 +48,7 @@ def explore_ticker_features(
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that the deliveries' new days and corrections made it necessary to store."""
     delivered = load(spark, data_dir, "vendor_bars")
-    path = new_feature_table(spark, data_dir, by_month=True)
+    path = new_feature_table(spark, data_dir, refreshable=True)
     return refresh_stored_features(delivered, path).select(*BAR_KEY, "close", *FEATURE_COLUMNS)
 
 
@@ -102,3 +115,8 @@ def forward_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence for every ticker that altering later prices leaves earlier features alone."""
     return features.audit_leakage(load_closes(spark, data_dir), AUDIT_CUTOFF)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each quarter's features lie from all earlier ones, on which models were trained."""
+    return quarterly_drift(features.with_features(load_closes(spark, data_dir)), FEATURE_COLUMNS)

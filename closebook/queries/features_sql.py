@@ -129,3 +129,25 @@ SELECT ticker, first_altered_date, min(date) FILTER (reacts) AS first_reaction_d
        count(*) FILTER (reacts AND date <= first_altered_date) AS n_leaks
 FROM compared GROUP BY ALL
 """
+
+QUARTERLY_DRIFT = f"""
+WITH samples AS (
+    SELECT date_trunc('quarter', date)::DATE AS quarter, feature, round(x, 10) AS x
+    FROM (UNPIVOT (SELECT date, {FEATURE_LIST} FROM {FEATURES}
+                   WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_COLUMNS)})
+          ON {FEATURE_LIST} INTO NAME feature VALUE x)),
+sides AS (
+    SELECT feature, quarter_start, x, quarter < quarter_start AS is_past
+    FROM samples JOIN (SELECT DISTINCT quarter AS quarter_start FROM samples)
+        ON quarter <= quarter_start),
+counted AS (
+    SELECT *, count_if(is_past) OVER lower / count_if(is_past) OVER whole
+              - count_if(NOT is_past) OVER lower / count_if(NOT is_past) OVER whole AS gap
+    FROM sides WINDOW whole AS (PARTITION BY feature, quarter_start), lower AS (whole ORDER BY x))
+SELECT feature, quarter_start, count(*) FILTER (is_past) AS n_past,
+       count(*) FILTER (NOT is_past) AS n_current, max(abs(gap)) AS distance,
+       if(stddev_pop(x) FILTER (is_past) > 1e-9,
+          (avg(x) FILTER (NOT is_past) - avg(x) FILTER (is_past)) / stddev_pop(x) FILTER (is_past),
+          NULL) AS mean_shift
+FROM counted GROUP BY ALL HAVING n_past > 0
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators import deliveries, quality
 from closebook.operators.panel import clean_bars
+from closebook.plans.folders import load_downloads, stack_frames
 from closebook.plans.ingestion import (
     ingest,
     ingest_download_panel,
@@ -12,10 +13,14 @@ from closebook.plans.ingestion import (
     validate_deliveries,
 )
 from closebook.plans.panel import merge_deliveries
+from closebook.plans.versions import PanelVersions
+from closebook.queries.panel import CORE_TICKERS
 from closebook.schemas import BAR_COLUMNS, BAR_KEY
 from closebook.sources.inputs import input_path, load
 from closebook.sources.scratch import scratch_folder
 from closebook.sources.table import Table
+from closebook.sources.vendor_csv import write_downloads
+from closebook.sources.vendor_frames import write_frames
 
 
 def scan_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,27 @@ def ingest_downloads_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_download_panel(spark, files, universe, scratch_folder(spark, "downloads")).panel
 
 
+def load_requested_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four tickers' bars from a folder of all downloads, with an account of each file opened."""
+    folder = scratch_folder(spark, "download-folder")
+    write_downloads(load(spark, data_dir, "vendor_files"), folder)
+    return load_downloads(spark, folder, CORE_TICKERS, scratch_folder(spark, "loaded")).rows
+
+
+def stack_ticker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One filled panel of all versions of all bars, from a folder with a frame per ticker."""
+    folder = scratch_folder(spark, "frame-folder")
+    write_frames(load(spark, data_dir, "vendor_bars"), folder)
+    return stack_frames(spark, folder, scratch_folder(spark, "panel")).panel
+
+
+def publish_panel_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's frozen version of the panel added and revised, ticker by ticker."""
+    versions = PanelVersions(spark, scratch_folder(spark, "versions"))
+    versions.publish(load(spark, data_dir, "vendor_bars"), load(spark, data_dir, "universe"))
+    return versions.snapshots()
+
+
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the panel after merging the deliveries, so history need not be fetched again."""
     copy = Table(spark, scratch_folder(spark, "panel"))

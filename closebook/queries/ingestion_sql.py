@@ -6,9 +6,11 @@ from closebook.queries.common_sql import (
     DELIVERIES,
     NEWEST_DELIVERIES,
     PRICES,
+    VALUE_LIST,
     VALUES,
     leading_date,
 )
+from closebook.queries.panel import CORE_TICKERS
 from closebook.schemas import VENDOR_FIELDS
 
 _IN_RANGE = "date >= DATE '2015-01-01' AND date < DATE '2024-01-01'"
@@ -101,3 +103,44 @@ FROM (FROM ({CSV_BARS}) JOIN (SELECT file_id, fetched_at FROM vendor_files) USIN
                                  ORDER BY fetched_at DESC, file_id DESC, line_no DESC) = 1)
 WINDOW recent AS ({BY_TICKER} ROWS 5 PRECEDING)
 """
+
+_FILLED_VALUES = ", ".join(f"last_value({c} IGNORE NULLS) OVER recent AS {c}" for c in VALUES)
+
+REQUESTED_BARS = f"""
+WITH bars AS (FROM ({CSV_BARS})), loaded AS (FROM bars WHERE {_IN_RANGE})
+SELECT file_id, coalesce(line_no, 0) AS line_no, ticker,
+       CASE WHEN line_no IS NOT NULL THEN 'loaded'
+            WHEN file_id IN (SELECT file_id FROM bars) THEN 'out_of_range'
+            ELSE 'no_bars' END AS status,
+       date, {VALUE_LIST}
+FROM vendor_files LEFT JOIN loaded USING (file_id, ticker) WHERE ticker IN {CORE_TICKERS}
+"""
+
+FILLED_VERSIONS = f"""
+SELECT bar_id, ticker, date, {_FILLED_VALUES}
+FROM (SELECT DISTINCT * FROM {DELIVERIES} WHERE date IS NOT NULL)
+WINDOW recent AS ({BY_TICKER}, bar_id ROWS 5 PRECEDING)
+"""
+
+MONTHLY_CHANGES = f"""
+WITH months AS (
+    SELECT *, row_number() OVER (ORDER BY version_month) AS n
+    FROM (SELECT DISTINCT date_trunc('month', fetched_at)::DATE AS version_month FROM vendor_bars)),
+known AS (
+    FROM {DELIVERIES} JOIN months ON fetched_at < version_month + INTERVAL 1 MONTH
+    WHERE {_IN_RANGE} AND ticker IN (SELECT ticker FROM universe)
+    QUALIFY row_number() OVER (PARTITION BY n, ticker, date
+                               ORDER BY fetched_at DESC, bar_id DESC) = 1),
+panels AS (
+    SELECT n, version_month, ticker, date, {_FILLED_VALUES} FROM known
+    WINDOW recent AS (PARTITION BY n, ticker ORDER BY date ROWS 5 PRECEDING)),
+compared AS (
+    SELECT p.*, q.n IS NULL AS added,
+           NOT added AND ({" OR ".join(f"p.{c} IS DISTINCT FROM q.{c}" for c in VALUES)}) AS revised
+    FROM panels p LEFT JOIN panels q ON q.n = p.n - 1 AND q.ticker = p.ticker AND q.date = p.date)
+SELECT version_month, ticker, count(*) AS n_rows, count(*) - count(close) AS n_missing_closes,
+       max(date) AS last_date, count(*) FILTER (added) AS n_added,
+       count(*) FILTER (revised) AS n_revised,
+       min(date) FILTER (added OR revised) AS first_changed_date
+FROM compared GROUP BY ALL
+"""

@@ -3,9 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators import panel, quality
-from closebook.plans.panel import store_coverage, store_research_panel, store_sorted
+from closebook.operators.features import feature_panel
+from closebook.operators.strategies import trend_following
+from closebook.plans.matrices import store_matrices
+from closebook.plans.panel import (
+    read_study,
+    store_by_ticker,
+    store_coverage,
+    store_research_panel,
+    store_sorted,
+)
 from closebook.queries.common import load_closes
 from closebook.sources.inputs import load
 from closebook.sources.scratch import scratch_folder
@@ -46,6 +56,20 @@ def pivot_close_matrix(
     return matrix.toDF("date", *(ticker.lower() for ticker in tickers))
 
 
+def universe_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price and trend-weight matrices of all tickers, in blocks of 32 columns."""
+    trends = feature_panel(load(spark, data_dir, "daily_bars"), "sma_ratio_20_200")
+    return store_matrices(trend_following(trends), scratch_folder(spark, "matrices")).blocks
+
+
+def extract_study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's stored bars while portfolios name it, with the warm-up that features need."""
+    path = scratch_folder(spark, "panel")
+    store_by_ticker(load(spark, data_dir, "daily_bars"), path)
+    ends = dict.fromkeys(["first_date", "last_date"], F.col("date"))
+    return read_study(load(spark, data_dir, "target_weights").withColumns(ends), path).bars
+
+
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole panel, stored and numbered in ticker and date order."""
     return store_sorted(load(spark, data_dir, "daily_bars"), scratch_folder(spark, "sorted"))

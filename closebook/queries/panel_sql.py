@@ -5,10 +5,12 @@ from closebook.queries.common_sql import (
     BY_TICKER,
     CALENDAR,
     PRICES,
+    VALUE_LIST,
     VALUES,
     log_ratio,
     trailing,
 )
+from closebook.queries.signals_sql import BASELINE_WEIGHTS
 
 SUMMARY = """
 SELECT count(DISTINCT ticker) AS n_assets,
@@ -105,3 +107,25 @@ SELECT ticker, date, lag(date) OVER earlier AS previous_date,
 FROM {BARS} WHERE close > 0 AND adj_close > 0
 WINDOW earlier AS ({BY_TICKER}) QUALIFY abs(ln(factor)) > 0.05
 """
+
+MATRIX_BLOCKS = f"""
+SELECT date, block_no, min(ticker) AS first_ticker, max(ticker) AS last_ticker,
+       list(price ORDER BY ticker) AS prices,
+       list(coalesce(trend_weight, 0) ORDER BY ticker) AS weights
+FROM (SELECT *, ((dense_rank() OVER (ORDER BY ticker) - 1) // 32)::INT AS block_no
+      FROM ({ALIGNED_PRICES}))
+LEFT JOIN ({BASELINE_WEIGHTS}) USING (ticker, date) GROUP BY ALL
+"""
+
+STUDY_BARS = f"""
+WITH spans AS (
+    SELECT ticker, min(date) AS first_date, max(date) AS last_date
+    FROM target_weights GROUP BY ALL),
+inside AS (FROM {BARS} JOIN spans USING (ticker) WHERE date BETWEEN first_date AND last_date),
+earlier AS (
+    FROM {BARS} JOIN spans USING (ticker)
+    WHERE date < first_date AND ticker IN (SELECT ticker FROM inside)
+    QUALIFY row_number() OVER ({BY_TICKER} DESC) <= 200)
+SELECT ticker, date, date < first_date AS is_warm_up, {VALUE_LIST}
+FROM (FROM inside UNION ALL FROM earlier)
+"""

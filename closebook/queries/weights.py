@@ -60,6 +60,11 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(load_weights(spark, data_dir), load(spark, data_dir, "daily_bars"))
 
 
+def value_at_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each portfolio's value at risk is breached as often as expected, and at random."""
+    return risk.calibration(portfolio_value_at_risk(spark, data_dir))
+
+
 def mean_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's capped long-only weights with the best balance of return and variance."""
     optimal = optimize(_latest_assets(spark, data_dir), solvers.mean_variance)

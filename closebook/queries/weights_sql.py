@@ -128,3 +128,29 @@ FROM (SELECT portfolio_id, date, max(loss, 3) FILTER (NOT is_next) AS worst,
              max(loss) FILTER (is_next) AS next_loss
       FROM losses GROUP BY ALL)
 """
+
+
+def _log_likelihood(x: str, y: str) -> str:
+    return f"list_sum([if(n > 0, n * ln(n / ({x} + {y})), 0) FOR n IN [{x}, {y}]])"
+
+
+BREACH_TESTS = f"""
+WITH counts AS (
+    SELECT portfolio_id, count(*) FILTER (is_breach) AS b, count(*) FILTER (NOT is_breach) AS m,
+           count(*) FILTER (NOT is_breach AND NOT next) AS n00,
+           count(*) FILTER (NOT is_breach AND next) AS n01,
+           count(*) FILTER (is_breach AND NOT next) AS n10,
+           count(*) FILTER (is_breach AND next) AS n11
+    FROM (SELECT *, lead(is_breach) OVER (PARTITION BY portfolio_id ORDER BY date) AS next
+          FROM ({TAIL_LOSSES}) WHERE is_breach IS NOT NULL)
+    GROUP BY ALL)
+SELECT portfolio_id, b + m AS n_days, b AS n_breaches, n_days / 20 AS expected_breaches,
+       n11 AS n_repeats,
+       2 * ({_log_likelihood("b", "m")} - b * ln(0.05) - m * ln(0.95)) AS coverage_stat,
+       if(n00 + n01 + n10 + n11 > 0,
+          2 * ({_log_likelihood("n00", "n01")} + {_log_likelihood("n10", "n11")}
+               - {_log_likelihood("n00 + n10", "n01 + n11")}), NULL) AS clustering_stat,
+       coverage_stat > 3.841 AS is_miscalibrated,
+       coalesce(clustering_stat > 3.841 AND n00 * n11 > n01 * n10, false) AS is_clustered
+FROM counts
+"""

@@ -5,15 +5,7 @@ They go through Hadoop, so they reach every file system the session is configure
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file in the listing that Spark made for a scan, empty ones included."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings), spark).toDF("path")
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -29,8 +21,12 @@ class Location:
         """Whether the location itself, or the named entry in it, is there."""
         return self._system.exists(self._child(name))
 
+    def address(self) -> str:
+        """The full path, with the file system that the session assumes for a bare one."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The full address, with the file system that the session assumes for a bare path."""
+        """The :meth:`address` with its special characters escaped."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def is_file(self) -> bool:

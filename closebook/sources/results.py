@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.sources.layouts import in_folders
 from closebook.sources.table import Table
 
 _FOLDER = "result_set"
@@ -13,7 +14,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, path: str):
         key = ["strategy", _FOLDER]
-        self.table = Table(spark, path, key, partition_by=[_FOLDER], made_by="backtest")
+        self.table = Table(spark, path, key, in_folders(_FOLDER), made_by="backtest")
 
     def publish(self, results: DataFrame, tag: str | None = None) -> None:
         """Replace all rows of the strategies in ``results`` and leave the others as they are."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from closebook.sources.layouts import Layout, scan
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives the loss of any of them.
@@ -40,3 +42,10 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     measured = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(rows.observe(measured, *named)), measured.get
+
+
+def materialize_in(layout: Layout, rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as Parquet, for readers that need few columns or a layout."""
+    path = scratch_folder(rows.sparkSession, "table")
+    layout(rows, path)
+    return scan(rows.sparkSession, path, rows.schema)

@@ -24,11 +24,10 @@ from pyspark.sql.types import StructType
 from closebook.errors import MissingInputError
 from closebook.functions.names import columns_of
 from closebook.sources.files import Location
+from closebook.sources.layouts import Layout, in_folders, scan
 
 Check = Callable[[DataFrame], None]
 
-MONTH = "stored_month"
-
 _VERSIONS = "_versions"
 _VERSION_PATTERN = "[0-9]*-{snapshot,changes}"
 _MARKER = "_FINISHED"
@@ -41,17 +40,15 @@ class Table:
 
     ``key`` names the non-null columns by which :meth:`upsert` replaces rows, and ``made_by`` the
     stage to run when the table is missing. Every ``max_changes`` merges are compacted into one,
-    which keeps reads cheap. ``by_month_of`` names a date in the key, whose months get a folder
-    each.
+    which keeps reads cheap. Only writers need to know the ``layout``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    layout: Layout = in_folders()
     made_by: str | None = None
     max_changes: int = 24
-    by_month_of: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -69,21 +66,20 @@ class Table:
         versions = self.versions()
         return self._marker(versions[-1])["tag"] if versions else None
 
-    def read(self, months: Column | None = None) -> DataFrame:
+    def folder(self, version: str) -> str:
+        """The path of one of the :meth:`versions`."""
+        return f"{self.path}/{_VERSIONS}/{version}"
+
+    def read(self, where: Column | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame.
 
-        ``months`` is a condition on ``MONTH``, the first day of a row's month.
+        ``where`` is a condition on the key or on the layout's folders, which every scan gets.
         """
         versions = self.versions()
         if not versions:
             raise MissingInputError(self.path, self.made_by)
         key = self._marker(versions[-1])["key"]
-        return _newest_per_key([self._read_version(name, months) for name in versions], key)
-
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months in which ``rows`` has any."""
-        months = rows.agg(F.collect_set(F.trunc(self.by_month_of, "month"))).first()[0]
-        return self.read(F.col(MONTH).isin(months))
+        return _newest_per_key([self._read_version(name, where) for name in versions], key)
 
     def report(self, name: str, key: Sequence[str] = ()) -> "Table":
         """A small table about this one, stored beside its versions."""
@@ -128,12 +124,8 @@ class Table:
     ) -> DataFrame:
         latest = next(self._location.names_descending(_VERSION_PATTERN), "0-")
         name = f"{int(latest.partition('-')[0]) + 1:08d}-{'changes' if builds_on else 'snapshot'}"
-        writer = rows.write.partitionBy(*self.partition_by)
-        if self.by_month_of:
-            by_month = self._with_month(rows).hint("rebalance", MONTH)
-            writer = by_month.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH)
-        writer.parquet(f"{self.path}/{_VERSIONS}/{name}")
-        written = self._scan(name, rows.schema).drop(MONTH)
+        self.layout(rows, self.folder(name))
+        written = scan(self.spark, self.folder(name), rows.schema)
         if check:
             check(written)
         marker = {
@@ -151,16 +143,8 @@ class Table:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._marker(name)["schema"])
 
-    def _scan(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{_VERSIONS}/{name}")
-
-    def _read_version(self, name: str, months: Column | None = None) -> DataFrame:
-        rows = self._scan(name, self._schema(name))
-        return (rows if months is None else self._with_month(rows).where(months)).drop(MONTH)
-
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        month = F.trunc(self.by_month_of, "month")
-        return rows if MONTH in rows.columns else rows.withColumn(MONTH, month)
+    def _read_version(self, name: str, where: Column | None = None) -> DataFrame:
+        return scan(self.spark, self.folder(name), self._schema(name), where)
 
 
 def read_stored(spark: SparkSession, path: str, made_by: str | None = None) -> DataFrame:

@@ -9,42 +9,43 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import trading_date
 from closebook.schemas import PRICE_COLUMNS, VENDOR_FIELDS
-from closebook.sources.files import scanned_files
+from closebook.sources.ticker_files import file_content, list_ticker_files, write_ticker_files
 
 _DECIMAL = r"\A(-?[0-9]+(\.[0-9]+)?)\z"
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(\.0+)?\z"
+# Such as 2023-11-02T20_15_00.5_id17.csv, for the time of the request and the id of the file.
+_STAMPED_NAME = r"\A([0-9-]{10}T[0-9_.]+)_id(-?[0-9]+)\.csv\z"
 
 
-def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``<ticker>.csv`` files below a folder, as ``file_id, path, ticker, fetched_at, body``.
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of a folder, as ``file_id, path, ticker, fetched_at``. None is opened.
 
-    A file counts as fetched when it was last changed.
+    Files from :func:`write_downloads` have their time and id in their name. Any other counts as
+    fetched when it was last changed, and its id is a hash of its path.
     """
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(
-        folder, wholetext=True
-    )
-    changed = "unix_micros(_metadata.file_modification_time)"
-    bodies = files.selectExpr(
-        "_metadata.file_path AS path",
-        f"timestampadd(MICROSECOND, {changed}, TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
-        "value AS body",
-    )
-    # A scan skips files of length 0, but a failed download should be reported like any other.
-    listed = scanned_files(files)
-    bodies, listed = (
-        rows.withColumn("path", F.regexp_replace("path", ":///", ":/")) for rows in (bodies, listed)
-    )
-    empty = listed.join(bodies, "path", "left_anti")
-    stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)\.csv\z", 1), r"\+", "%2B")
-    return bodies.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path").alias("file_id"),
+    stamp, number = (F.regexp_extract("name", _STAMPED_NAME, group) for group in (1, 2))
+    fetched_at = F.translate(stamp, "_", ":").try_cast("timestamp_ntz")
+    return list_ticker_files(spark, folder, ".csv").select(
+        F.coalesce(number.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         "path",
-        F.url_decode(stem).alias("ticker"),
-        "fetched_at",
-        "body",
+        "ticker",
+        F.coalesce(fetched_at, "changed_at").alias("fetched_at"),
     )
 
 
+def with_bodies(files: DataFrame) -> DataFrame:
+    """Add each listed file's text as ``body``. Files that a later filter drops are not opened."""
+    return files.withColumn("body", file_content("path").cast("string"))
+
+
+def write_downloads(files: DataFrame, folder: str) -> None:
+    """Add a table of downloads to a folder, one text file each. A null body is an empty file."""
+    stamp = F.translate(F.col("fetched_at").cast("string"), " :", "T_")
+    name = F.format_string("%s_id%d.csv", stamp, "file_id")
+    content = F.coalesce("body", F.lit("")).cast("binary")
+    write_ticker_files(files.select("ticker", name.alias("name"), content.alias("content")), folder)
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with its bar or the reason it has none."""
     fields = F.col("fields")

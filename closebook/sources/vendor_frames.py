@@ -1,15 +1,30 @@
-"""Bringing frames in the vendor's own layout, as pandas saves them, into the panel's layout."""
+"""Frames in the vendor's own layout, as pandas saves them, and the panel's layout.
+
+Spark's own schema merging cannot read a folder of such frames. It fails where one has whole-number
+closes and another fractional ones, and it takes the two-level names of every ticker for new
+columns. Here each frame is brought to one merged schema as a task decodes it.
+"""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.errors import NoDataError
 from closebook.functions.dates import trading_date
-from closebook.schemas import PRICE_COLUMNS, VENDOR_FIELDS
+from closebook.operators.joins import with_totals
+from closebook.schemas import PRICE_COLUMNS, VALUE_COLUMNS, VENDOR_FIELDS
+from closebook.sources.scratch import materialize
+from closebook.sources.ticker_files import Storage, list_ticker_files, write_ticker_files
+
+FRAME_ID = "_frame_id"
+MAX_FILE_ROWS = 1_000_000
 
 _PANEL_NAMES = {
     "Date": "date",
@@ -17,7 +32,17 @@ _PANEL_NAMES = {
     "Ticker": "ticker",
     **{field: column for column, field in VENDOR_FIELDS.items()},
 }
-_TWO_LEVEL_NAME = re.compile(r"\('([^']*)', '[^']*'\)")
+_TWO_LEVEL_NAME = re.compile(r"\('([^']*)', .*\)")
+# The names of a frame's day column, the first that it has counting. The last is an unnamed index.
+_DAY_NAMES = ("date", "index", "__index_level_0__")
+_STACKED_TYPES = {
+    FRAME_ID: pa.int64(),
+    "bar_id": pa.int64(),
+    "ticker": pa.string(),
+    "date": pa.string(),
+    **dict.fromkeys(PRICE_COLUMNS, pa.float64()),
+    "volume": pa.int64(),
+}
 
 
 def normalize_bars(frame: DataFrame, ticker: str | None = None, zone: str = "UTC") -> DataFrame:
@@ -41,17 +66,124 @@ def normalize_bars(frame: DataFrame, ticker: str | None = None, zone: str = "UTC
 
 
 def union_bars(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. Repeats stay, and a column that a frame lacks is null."""
+    """Stack a few frames by column name. Repeats stay, and a column that a frame lacks is null.
+
+    The plan grows with every frame, so read a folder of them with :func:`read_frames`.
+    """
     frames = list(frames)
     if not frames:
         raise NoDataError("There are no frames to stack.")
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def _panel_name(name: str) -> str:
+def list_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``ticker`` of each Parquet file of a folder, with a ``FRAME_ID``."""
+    files = list_ticker_files(spark, folder, ".parquet")
+    return files.select(F.xxhash64("path").alias(FRAME_ID), "path", "ticker")
+
+
+def read_frames(files: DataFrame) -> DataFrame:
+    """The dated rows of listed frames, stacked by column name in one step of the plan.
+
+    Names count without their case and their second level. A column that a frame lacks is null.
+    Further columns are kept as doubles, or as text if any frame has them so. The date is the day
+    on the frame's own clock. A file that is no Parquet, such as an empty one, gives no row.
+    """
+    files = files.select(FRAME_ID, "path", "ticker")
+    found = files.mapInArrow(_further_columns, "name string, is_number boolean")
+    further = found.groupBy("name").agg(F.bool_and("is_number")).collect()
+    types = {name: pa.float64() if is_number else pa.string() for name, is_number in further}
+    schema = pa.schema([*_STACKED_TYPES.items(), *sorted(types.items())])
+
+    def stack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed, frame in _opened(batches):
+            for rows in frame.iter_batches(use_threads=False):
+                given = {name: rows[place] for name, place in _places(rows.schema).items()}
+                given |= {name: pa.repeat(listed[name], len(rows)) for name in (FRAME_ID, "ticker")}
+                absent = pa.nulls(len(rows))
+                columns = [_as_type(given.get(field.name, absent), field.type) for field in schema]
+                yield pa.record_batch(columns, schema=schema)
+
+    stacked = files.mapInArrow(stack, from_arrow_schema(schema))
+    return stacked.withColumn("date", trading_date("date")).where("date IS NOT NULL")
+
+
+def write_frames(delivered: DataFrame, folder: str) -> None:
+    """Hand delivered bars to single-machine tools as one Parquet frame per ticker.
+
+    A frame has ``bar_id``, the unchanged ``bar_time`` as ``Date``, and those of the vendor's
+    fields in which the ticker has any value. Exact repeats are written once. The frame of a very
+    busy ticker has several files of about ``MAX_FILE_ROWS``.
+    """
+    bars = materialize(delivered.select("ticker", "bar_id", "bar_time", *VALUE_COLUMNS).distinct())
+    filled = F.array_compact(F.array([F.when(F.count(c) > 0, F.lit(c)) for c in VALUE_COLUMNS]))
+    n_files = F.ceil(F.count("*") / MAX_FILE_ROWS)
+    files = (
+        with_totals(bars, ["ticker"], ["bar_id"], filled=filled, n_files=n_files)
+        .withColumn("name", F.expr("printf('part-%05d.parquet', pmod(xxhash64(bar_id), n_files))"))
+        .groupBy("ticker", "name")
+        .applyInArrow(_as_file, "ticker string, name string, content binary")
+    )
+    write_ticker_files(files, folder)
+
+
+def _as_file(bars: pa.Table) -> pa.Table:
+    filled, content = bars["filled"][0].as_py(), pa.BufferOutputStream()
+    frame = bars.select(["bar_id", "bar_time", *filled]).sort_by("bar_id").combine_chunks()
+    names = ["bar_id", "Date", *map(VENDOR_FIELDS.get, filled)]
+    pq.write_table(frame.rename_columns(names), content)
+    file = bars.select(["ticker", "name"]).slice(0, 1)
+    return file.append_column("content", pa.array([content.getvalue().to_pybytes()]))
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pq.ParquetFile]]:
+    storage = Storage()
+    for files in batches:
+        for listed in files.to_pylist():
+            with storage.open(listed["path"]) as file:
+                try:
+                    frame = pq.ParquetFile(file)
+                except pa.ArrowInvalid:
+                    continue
+                yield listed, frame
+
+
+def _further_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numeric = (pa.types.is_integer, pa.types.is_floating, pa.types.is_boolean, pa.types.is_null)
+    found = {
+        (name, any(is_type(schema.types[place]) for is_type in numeric))
+        for schema in (frame.schema_arrow for _, frame in _opened(batches))
+        for name, place in _places(schema).items()
+        if name not in _STACKED_TYPES
+    }
+    if found:
+        yield pa.record_batch(list(map(pa.array, zip(*found))), ["name", "is_number"])
+
+
+def _places(schema: pa.Schema) -> dict[str, int]:
+    """Where a frame has each flat column, under the name that it gets in the panel."""
+    places = {}
+    for place, field in enumerate(schema):
+        if not pa.types.is_nested(field.type):
+            places.setdefault(_first_level(field.name).lower().replace(" ", "_"), place)
+    days = [places.pop(name) for name in _DAY_NAMES if name in places]
+    return places | {"date": place for place in days[:1]}
+
+
+def _as_type(values: pa.Array, data_type: pa.DataType) -> pa.Array:
+    """pandas keeps whole numbers with gaps as doubles, with NaN in the gaps."""
+    if pa.types.is_floating(values.type) and pa.types.is_integer(data_type):
+        values = pc.if_else(pc.less(pc.abs(values), 2.0**63), values, None)
+    return values.cast(data_type, safe=False)
+
+
+def _first_level(name: str) -> str:
     levels = _TWO_LEVEL_NAME.fullmatch(name)
-    field = levels.group(1) if levels else name
-    return _PANEL_NAMES.get(field, field)
+    return levels.group(1) if levels else name
+
+
+def _panel_name(name: str) -> str:
+    return _PANEL_NAMES.get(_first_level(name), _first_level(name))
 
 
 def _local_date(data_type: str, zone: str) -> Column:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Corrections to market data arrive months late, so no watermark could ever retire a key. These
-jobs therefore keep their state in Parquet tables, not in executor memory, and each batch
-reads only the months or buckets, and rewrites only the keys, that it touches.
+Corrections to market data arrive months late, so no watermark could ever retire a key. The run
+monitor keeps each run's curve in Spark's state store. The jobs whose state is itself a table that
+others read keep it in Parquet, laid out so that a batch reads and rewrites only what it touches.
 """

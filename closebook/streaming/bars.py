@@ -7,6 +7,7 @@ from closebook.functions.numeric import finite
 from closebook.operators import deliveries
 from closebook.operators.joins import touched_by
 from closebook.schemas import BAR_KEY
+from closebook.sources.layouts import by_month, months_of
 from closebook.sources.scratch import materialize
 from closebook.streaming.job import StreamingJob
 
@@ -17,7 +18,7 @@ class LatestBars(StreamingJob):
     """The newest version of every bar of the universe; undated rows go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: DataFrame):
-        super().__init__(spark, folder, ["date", "ticker"], by_month_of="date")
+        super().__init__(spark, folder, ["date", "ticker"], by_month("date", "date", "ticker"))
         self.universe = universe
         self.quarantine = self.table("quarantine", ["bar_id"])
 
@@ -32,7 +33,8 @@ class LatestBars(StreamingJob):
 
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
         version = F.struct(*deliveries.VERSION_ORDER)
-        stored = touched_by(self.output.read_months_of(versions), versions, self.output.key)
+        nearby = self.output.read(months_of(versions, "date"))
+        stored = touched_by(nearby, versions, self.output.key)
         return (
             versions.join(stored.select(*BAR_KEY, version.alias("stored")), list(BAR_KEY), "left")
             .where(F.isnull("stored") | (version > F.col("stored")))
@@ -50,7 +52,8 @@ class FeedHealth(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, backfill_days: int = 7):
         super().__init__(spark, folder, _HOUR)
         self.backfill_days = backfill_days
-        self.seen = self.table("seen", ["fetch_date", "bar_id"], by_month_of="fetch_date")
+        key = ["fetch_date", "bar_id"]
+        self.seen = self.table("seen", key, by_month("fetch_date", *key))
 
     def apply(self, batch: DataFrame) -> None:
         facts = deliveries.with_trading_date(batch).select(
@@ -64,7 +67,7 @@ class FeedHealth(StreamingJob):
         added = self.seen.upsert(facts.distinct())
         age = F.datediff("fetch_date", "date")
         counts = (
-            touched_by(self.seen.read_months_of(added), added, _HOUR)
+            touched_by(self.seen.read(months_of(added, "fetch_date")), added, _HOUR)
             .groupBy(*_HOUR)
             .agg(
                 F.count("*").alias("n_bars"),

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import lookup, touched_by, with_totals
+from closebook.operators.joins import lookup, with_totals
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.portfolios import backtest_portfolios
+from closebook.operators.pruning import WantedKeys
 from closebook.operators.weights import POSITION, SESSION, clean_weights
 from closebook.schemas import BAR_KEY
-from closebook.sources.scratch import materialize
-from closebook.sources.table import MONTH
+from closebook.sources.layouts import MONTH, by_month, clustered
+from closebook.sources.scratch import materialize, materialize_measured
 from closebook.streaming.job import StreamingJob
 
 _OWNER = ["portfolio_id"]
@@ -26,52 +27,61 @@ class LiveBooks(StreamingJob):
 
     Weights for later dates continue a portfolio from its ``holdings``, and later closes only
     revalue it. A weight or a close for a date that it has traded already has it run again from
-    its start. Other portfolios are left as they are.
+    its start. The stored tables are sorted by the key that they are searched by, so a batch reads
+    only the portfolios that it affects and the closes of their tickers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, portfolios: DataFrame):
         super().__init__(spark, folder, _OWNER)
         self.portfolios = portfolios
-        self.weights = self.table("weights", POSITION)
-        self.mentions = self.table("mentions", ["ticker", *_OWNER])
-        self.closes = self.table("closes", BAR_KEY, by_month_of="date")
-        self.prices = self.table("prices", ["ticker"])
-        self.holdings = self.table("holdings", _OWNER)
+        self.weights = self.table("weights", POSITION, clustered(*POSITION))
+        self.mentions = self.table("mentions", ["ticker", *_OWNER], clustered("ticker", *_OWNER))
+        self.closes = self.table("closes", BAR_KEY, by_month("date", *BAR_KEY))
+        self.prices = self.table("prices", ["ticker"], clustered("ticker"))
+        self.holdings = self.table("holdings", _OWNER, clustered(*_OWNER, "ticker"))
 
     def apply(self, batch: DataFrame) -> None:
         is_bar = F.isnull("portfolio_id")
         weights = self.weights.upsert(clean_weights(batch.where(~is_bar)))
         self.mentions.upsert(weights.select(*self.mentions.key).distinct())
         closes = self.closes.upsert(closing_prices(batch.where(is_bar)).where("close IS NOT NULL"))
-        quotes = closes
+        quoted, quotes = WantedKeys(closes), closes
         if self.prices.exists():
-            earlier = touched_by(self.prices.read(), closes, ["ticker"])
-            quotes = closes.unionByName(earlier.join(closes, list(BAR_KEY), "left_anti"))
+            earlier = quoted.read(self.prices).join(closes, list(BAR_KEY), "left_anti")
+            quotes = closes.unionByName(earlier)
         self.prices.upsert(latest_rows(quotes, ["ticker"], ["date"]))
 
-        moved = materialize(closes.groupBy("ticker").agg(F.min("date").alias("date")))
-        repriced = lookup(self.mentions.read(), moved, ["ticker"], _OWNER, "inner")
-        news = weights.select(*SESSION).union(repriced.select(*SESSION))
-        news = materialize(news.groupBy(*_OWNER).agg(F.min("date").alias("earliest")))
-        self.holdings.upsert(self._trade(*self._pending(weights, news)))
-        self.output.upsert(self._revalue(touched_by(self.holdings.read(), news, _OWNER)))
-
-    def _pending(self, weights: DataFrame, news: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The weights to trade, and the holdings of the portfolios that can go on from them."""
-        if not self.holdings.exists():
-            return weights, None
-        held = touched_by(self.holdings.read(), news, _OWNER)
+        if self.holdings.exists():
+            moved = closes.groupBy("ticker").agg(F.min("date").alias("date"))
+            holders = quoted.read(self.mentions, slice_by=_OWNER)
+            repriced = lookup(holders, moved, ["ticker"], _OWNER, "inner")
+            news = weights.select(*SESSION).union(repriced.select(*SESSION))
+            news = materialize(news.groupBy(*_OWNER).agg(F.min("date").alias("earliest")))
+            holdings = self._update_holdings(weights, news)
+        else:
+            holdings = self.holdings.upsert(self._trade(weights, self.closes.read(), None))
+        self.output.upsert(self._revalue(holdings))
+
+    def _update_holdings(self, weights: DataFrame, news: DataFrame) -> DataFrame:
+        """Trade the portfolios of ``news``, and return their holdings."""
+        affected = WantedKeys(news, *_OWNER)
+        held = affected.read(self.holdings, slice_by=["ticker"])
         overtaken = held.select(*SESSION).distinct().join(news, _OWNER).where("earliest <= date")
-        overtaken = materialize(overtaken.select(*_OWNER))
+        overtaken, size = materialize_measured(overtaken.select(*_OWNER), n_rows=F.count("*"))
         weights, held = (
-            lookup(rows, overtaken, _OWNER, ["ticker"], "left_anti") for rows in (weights, held)
+            lookup(rows, overtaken, _OWNER, ["ticker"], "left_anti", **size)
+            for rows in (weights, held)
         )
-        return weights.unionByName(touched_by(self.weights.read(), overtaken, _OWNER)), held
-
-    def _trade(self, weights: DataFrame, held: DataFrame | None) -> DataFrame:
+        closes = self._closes_for(weights, held)
+        if size["n_rows"]:
+            again = WantedKeys(overtaken, *_OWNER).read(self.weights, slice_by=BAR_KEY)
+            weights = weights.unionByName(again)
+            closes = closes.unionByName(WantedKeys(again).read(self.closes))
+        self.holdings.upsert(self._trade(materialize(weights), closes, held))
+        return affected.read(self.holdings, slice_by=["ticker"])
+
+    def _trade(self, weights: DataFrame, closes: DataFrame, held: DataFrame | None) -> DataFrame:
         """A row for each ticker named on a portfolio's last date, with the price it traded at."""
-        weights = materialize(weights)
-        closes = self.closes.read() if held is None else self._closes_for(weights, held)
         books = backtest_portfolios(weights, closes, self.portfolios, held)
         accounts = books.ledger.select(*SESSION, "cash", "pre_trade_value")
         last = latest_rows(accounts, _OWNER, ["date"])
@@ -94,18 +104,16 @@ class LiveBooks(StreamingJob):
         """
         first = F.lit(weights.agg(F.min("date")).first()[0]).cast("date")
         since = F.add_months(F.trunc(first, "month"), -1)
-        recent = self.closes.read(F.col(MONTH) >= since)
+        traded = WantedKeys(weights.select("ticker").union(held.select("ticker")))
+        recent = traded.read(self.closes, F.col(MONTH) >= since)
         starts = recent.groupBy("ticker").agg(F.min("date").alias("date"))
-        traded = weights.select("ticker").union(held.select("ticker")).distinct()
-        unpriced = materialize(starts.where(F.col("date") > first).join(traded, "ticker"))
-        closes = recent.unionByName(self.prices.read().where(F.col("date") < since))
-        if unpriced.isEmpty():
-            return closes
-        older = self.closes.read(F.col(MONTH) < since)
-        return closes.unionByName(touched_by(older, unpriced, ["ticker"]))
+        unpriced = WantedKeys(starts.where(F.col("date") > first))
+        older = unpriced.read(self.closes, F.col(MONTH) < since)
+        halted = traded.read(self.prices).where(F.col("date") < since)
+        return recent.unionByName(older).unionByName(halted)
 
     def _revalue(self, holdings: DataFrame) -> DataFrame:
-        prices = self.prices.read().selectExpr("ticker", "close AS price")
+        prices = WantedKeys(holdings).read(self.prices).selectExpr("ticker", "close AS price")
         priced = lookup(holdings.drop("price"), prices, ["ticker"], _OWNER).fillna(0, "price")
         worth = F.expr("max(cash) + sum(shares * price)")
         return with_totals(materialize(priced), _OWNER, ["ticker"], equity=worth).selectExpr(

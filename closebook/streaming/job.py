@@ -6,20 +6,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.sources.layouts import Layout, in_folders
 from closebook.sources.table import Table
 
+_PLAIN = in_folders()
+
 
 class StreamingJob(ABC):
     """Keeps the table ``output`` current, with all of its state below ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], **layout: object):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], layout: Layout = _PLAIN
+    ):
         self.spark = spark
         self.folder = folder
-        self.output = self.table("output", key, **layout)
+        self.output = self.table("output", key, layout)
 
-    def table(self, name: str, key: Sequence[str], **layout: object) -> Table:
+    def table(self, name: str, key: Sequence[str], layout: Layout = _PLAIN) -> Table:
         """One of this job's stored tables, laid out so that a batch reads little of it."""
-        return Table(self.spark, f"{self.folder}/{name}", key, **layout)
+        return Table(self.spark, f"{self.folder}/{name}", key, layout)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming steps whose output :meth:`apply` gets; by default none."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -37,7 +46,9 @@ class StreamingJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -47,5 +58,5 @@ class StreamingJob(ABC):
         """Process all that has landed, and return the output table."""
         self.start(stream).awaitTermination()
         if not self.output.exists():
-            self.apply(self.spark.createDataFrame([], stream.schema))
+            self.apply(self.spark.createDataFrame([], self.prepare(stream).schema))
         return self.output.read()

@@ -1,76 +1,79 @@
 """A streaming watch over backtests that are still writing their records."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from closebook.functions.numeric import finite
-from closebook.operators.curves import with_drawdown
-from closebook.operators.joins import touched_by
-from closebook.sources.scratch import materialize_measured
 from closebook.streaming.job import StreamingJob
 
-_N_BUCKETS = 32
+# Dates are days since 1970 while they are in Python.
+_RECORD = np.dtype([("day", "<i4"), ("equity", "<f8")])
+_STATUS = (
+    "run_id bigint, n_days bigint, last_date int, last_equity double, last_drawdown double, "
+    "max_drawdown double, first_breach_date int, peak_equity double"
+)
 
 
 class RunMonitor(StreamingJob):
     """Each run's latest and worst drawdown, and when it first fell below ``loss_limit``.
 
-    Records that come in date order extend a run's stored status, and no history is read for them.
-    A late record may raise an earlier peak, so all records are kept, and that run is measured
-    again from its start.
+    A late record may raise an earlier peak, so a run's whole curve is its state: twelve bytes per
+    date, in Spark's state store. A batch fetches the curves of its own runs by key and reads no
+    table. Spark saves that state together with the stream's progress, so a replayed batch starts
+    from the same curves. A record for a known date replaces the earlier one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, loss_limit: float = -0.1):
         super().__init__(spark, folder, ["run_id"])
         self.loss_limit = loss_limit
-        self.records = self.table("records", ["bucket", "run_id", "date"], partition_by=["bucket"])
-
-    def apply(self, batch: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("run_id"), F.lit(_N_BUCKETS))
-        usable = batch.where(F.isnotnull(finite("equity"))).select("run_id", "date", "equity")
-        added = usable.distinct().withColumn("bucket", bucket).hint("rebalance", "bucket")
-        added = self.records.upsert(added)
-        if not self.output.exists():
-            self.output.upsert(self._measure(_as_steps(added)))
-            return
 
-        arrivals = added.groupBy("run_id").agg(F.min("date").alias("earliest"))
-        is_late = F.expr("earliest <= last_date")
-        known, found = materialize_measured(
-            touched_by(self.output.read(), added, ["run_id"]).join(arrivals, "run_id"),
-            late_buckets=F.collect_set(F.when(is_late, bucket)),
-        )
-        # A stored status acts as a first step at the run's peak so far.
-        steps = known.where(~is_late).selectExpr(
-            *("run_id", "last_date AS date", "peak_equity AS equity"),
-            *("n_days", "max_drawdown", "first_breach_date"),
-        )
-        if found["late_buckets"]:
-            late = known.where(is_late)
-            nearby = self.records.read().where(F.col("bucket").isin(list(found["late_buckets"])))
-            whole = touched_by(nearby, late, ["run_id"])
-            added = added.join(late, "run_id", "left_anti").unionByName(whole)
-        self.output.upsert(self._measure(steps.unionByName(_as_steps(added))))
-
-    def _measure(self, steps: DataFrame) -> DataFrame:
-        breach = F.when(F.col("drawdown") < self.loss_limit, F.col("date"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            with_drawdown(steps, ["run_id"])
+            stream.where(F.isnotnull(finite("equity")))
+            .select("run_id", F.unix_date("date").alias("day"), "equity")
             .groupBy("run_id")
-            .agg(
-                F.sum("n_days").alias("n_days"),
-                F.max("date").alias("last_date"),
-                F.max_by("equity", "date").alias("last_equity"),
-                F.max_by("drawdown", "date").alias("last_drawdown"),
-                F.min(F.least("drawdown", "max_drawdown")).alias("max_drawdown"),
-                F.min(F.least(breach, "first_breach_date")).alias("first_breach_date"),
-                F.max("peak_equity").alias("peak_equity"),
+            .applyInPandasWithState(
+                partial(_update_run, self.loss_limit),
+                outputStructType=_STATUS,
+                stateStructType="curve binary",
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
             )
+            .withColumns({c: F.date_from_unix_date(c) for c in ("last_date", "first_breach_date")})
         )
 
+    def apply(self, batch: DataFrame) -> None:
+        self.output.upsert(batch)
+
+
+def _update_run(
+    loss_limit: float, key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge a batch's records into one run's curve, and give the run's new status."""
+    curve = np.frombuffer(state.get[0] if state.exists else b"", _RECORD)
+    for records in arrivals:
+        added = np.rec.fromarrays([records["day"], records["equity"]], dtype=_RECORD)
+        newest_first = np.concatenate([added, curve])
+        curve = newest_first[np.unique(newest_first["day"], return_index=True)[1]]
+    state.update((curve.tobytes(),))
 
-def _as_steps(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        *("run_id", "date", "equity"),
-        *("1L AS n_days", "double(NULL) AS max_drawdown", "date(NULL) AS first_breach_date"),
-    )
+    days, equity = curve["day"], curve["equity"]
+    peak = np.maximum.accumulate(equity)
+    drawdown = (equity - peak) / np.where(peak > 0, peak, np.nan)
+    status = {
+        "run_id": key[0],
+        "n_days": len(curve),
+        "last_date": days[-1],
+        "last_equity": equity[-1],
+        "last_drawdown": drawdown[-1],
+        "max_drawdown": np.fmin.reduce(drawdown),
+        "first_breach_date": next(iter(days[drawdown < loss_limit]), None),
+        "peak_equity": peak[-1],
+    }
+    yield pd.DataFrame([status])

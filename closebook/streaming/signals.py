@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numeric import finite
 from closebook.operators import deliveries
-from closebook.operators.features import with_features
+from closebook.operators.features import repair_features, with_features
 from closebook.operators.joins import touched_by
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import closing_prices
 from closebook.operators.strategies import is_bullish
-from closebook.plans.features import repair_stored_features
+from closebook.plans.features import REFRESHABLE, stored_context
 from closebook.schemas import BAR_KEY
+from closebook.sources.scratch import materialize
 from closebook.streaming.job import StreamingJob
 
 
@@ -19,12 +20,13 @@ class LiveFeatures(StreamingJob):
     """The standard features of a stream of bars. A late bar repairs the rows after it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, BAR_KEY, by_month_of="date")
+        super().__init__(spark, folder, BAR_KEY, REFRESHABLE)
 
     def apply(self, batch: DataFrame) -> None:
         bars = closing_prices(batch)
         if self.output.exists():
-            repair_stored_features(self.output, bars)
+            bars = materialize(bars)
+            self.output.upsert(repair_features(stored_context(self.output, bars), bars))
         else:
             self.output.overwrite(with_features(bars))
 

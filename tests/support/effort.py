@@ -11,16 +11,24 @@ class Effort(NamedTuple):
     jobs: int
     rows_read: int
     rows_shuffled: int
+    bytes_read: int
+    bytes_shuffled: int
 
 
 def effort_of(spark: SparkSession, action: Callable[[], object]) -> Effort:
-    """Run an action and count the jobs and rows that it took."""
+    """Run an action and count the jobs, rows and bytes that it took."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return effort_of_group(spark, group)
+
+
+def effort_of_group(spark: SparkSession, group: str) -> Effort:
+    """The work of a group of jobs. A streaming query's group is its run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
@@ -30,4 +38,6 @@ def effort_of(spark: SparkSession, action: Callable[[], object]) -> Effort:
         len(jobs),
         sum(stage.inputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.inputBytes() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
     )

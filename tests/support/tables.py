@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.schemas import SCHEMAS
+from closebook.schemas import PRICE_COLUMNS, SCHEMAS
 
 FIRST_DAY = datetime.date(2022, 1, 3)
 
@@ -68,3 +68,14 @@ def delivery(
     """A row of ``vendor_bars`` for a day number or a raw time stamp, fetched at ``hour``."""
     bar_time = str(day(when)) if isinstance(when, int) else when
     return (bar_id, ticker, bar_time, *[close] * 5, 100, at(day(500), hour))
+
+
+def many_bars(spark: SparkSession, n_tickers: int, days: range) -> DataFrame:
+    """``daily_bars`` of the tickers T0, T1 and so on, with irregular prices."""
+    price = "50 + pmod(xxhash64(ticker, date), 1000000) / 1e5"
+    return (
+        spark.range(n_tickers * len(days))
+        .selectExpr(f"'T' || id DIV {len(days)} AS ticker", f"{days[0]} + id % {len(days)} AS n")
+        .selectExpr("ticker", f"DATE '{FIRST_DAY}' + int(n DIV 5 * 7 + n % 5) AS date")
+        .selectExpr("*", *(f"{price} AS {name}" for name in PRICE_COLUMNS), "100L AS volume")
+    )

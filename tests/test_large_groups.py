@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import archive, joins, ledger, risk, scores, turnover, weights
+from closebook.operators import archive, joins, ledger, pruning, risk, scores, turnover, weights
 from closebook.operators.ranking import with_ranks
 from closebook.operators.turnover import cap_turnover
 from closebook.queries import ingestion_sql, portfolios_sql, reports_sql, signals_sql, weights_sql
@@ -17,6 +17,7 @@ from closebook.queries.weights import asset_class_exposure, portfolio_value_at_r
 from closebook.sources.inputs import load
 from closebook.sources.table import Table
 from tests.support.compare import assert_same_rows, plan_of, run_sql
+from tests.support.effort import effort_of
 from tests.support.tables import day, frame
 
 
@@ -56,6 +57,7 @@ def test_busy_keys_cut_into_slices_find_the_same_rows(
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "SLICE_ROWS", 15)
     monkeypatch.setattr(joins, "_BUSIEST_KEYS", 10)
+    monkeypatch.setattr(pruning, "MAX_PUSHED_KEYS", 0)
     monkeypatch.setattr(archive, "SLICE_RUNS", 2)
     monkeypatch.setattr(ledger, "_CHUNK_ROWS", 20)
     # Small batches also make the ledger carry its state from one to the next.
@@ -125,6 +127,15 @@ def test_a_settled_portfolio_takes_no_part_in_later_passes(spark, monkeypatch):
     assert walked[:3] == [{1, 2}, {1, 2}, {2}] and walked[-2] == {2}
 
 
+def test_a_wide_portfolio_is_shuffled_once_however_many_passes_it_takes(spark):
+    chance, held = np.random.default_rng(0), []
+    rows = [(0, day(n), f"T{t}", chance.uniform() / 500) for t in range(1000) for n in range(20)]
+    targets = frame(spark, "target_weights", rows)
+    effort = effort_of(spark, lambda: held.append(cap_turnover(targets, max_cells=5000).toArrow()))
+    assert len(rows) <= effort.rows_shuffled < 1.5 * len(rows)
+    assert_same_rows(held[0], cap_turnover(targets))
+
+
 def test_shards_of_a_portfolio_agree_on_the_turnover_cap(spark, awkward_dir):
     held = cap_turnover(load_weights(spark, awkward_dir), max_cells=100)
     expected = run_sql(awkward_dir, weights_sql.TURNOVER_CAPPED_WEIGHTS)

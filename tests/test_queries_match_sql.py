@@ -33,6 +33,9 @@ STATED_QUERIES = [
     (ingestion.ingest_universe, ingestion_sql.CLEAN_PANEL),
     (ingestion.ingest_vendor_files, ingestion_sql.CSV_BARS),
     (ingestion.ingest_downloads_to_panel, ingestion_sql.DOWNLOADED_PANEL),
+    (ingestion.load_requested_downloads, ingestion_sql.REQUESTED_BARS),
+    (ingestion.stack_ticker_frames, ingestion_sql.FILLED_VERSIONS),
+    (ingestion.publish_panel_versions, ingestion_sql.MONTHLY_CHANGES),
     (ingestion.upsert_daily_bars, ingestion_sql.MERGED_PANEL),
     (ingestion.missing_tickers, ingestion_sql.TICKERS_WITHOUT_DATA),
     (ingestion.fill_audit, ingestion_sql.FILL_COUNTS),
@@ -44,6 +47,8 @@ STATED_QUERIES = [
     (panel.align_calendar_prices, panel_sql.ALIGNED_PRICES),
     (panel.rebase_prices, panel_sql.REBASED_PRICES),
     (panel.pivot_close_matrix, panel_sql.CLOSE_MATRIX),
+    (panel.universe_matrices, panel_sql.MATRIX_BLOCKS),
+    (panel.extract_study_panel, panel_sql.STUDY_BARS),
     (panel.sort_panel, panel_sql.NUMBERED_PANEL),
     (panel.coverage_snapshot, panel_sql.COVERAGE),
     (panel.drop_short_histories, panel_sql.RESEARCH_PANEL),
@@ -64,6 +69,7 @@ STATED_QUERIES = [
     (features.lag_extra_features, features_sql.DELAYED_SCORES),
     (features.macro_asof_features, features_sql.KNOWN_MACRO_READINGS),
     (features.forward_return_labels, features_sql.FORWARD_LABELS),
+    (features.feature_drift_report, features_sql.QUARTERLY_DRIFT),
     (features.feature_leakage_audit, features_sql.LEAKAGE_REPORT),
     (signals.baseline_target_weights, signals_sql.BASELINE_WEIGHTS),
     (signals.momentum_12_1, signals_sql.MOMENTUM_WEIGHTS),
@@ -82,6 +88,7 @@ STATED_QUERIES = [
     (weights.exposure_summary, weights_sql.EXPOSURES),
     (weights.asset_class_exposure, weights_sql.CLASS_EXPOSURES),
     (weights.holdings_covariance, weights_sql.COVARIANCES),
+    (weights.value_at_risk_calibration, weights_sql.BREACH_TESTS),
     (weights.portfolio_value_at_risk, weights_sql.TAIL_LOSSES),
     (backtests.backtest_trend, backtests_sql.TREND_RESULTS),
     (backtests.backtest_equal_weight, backtests_sql.EQUAL_WEIGHT_RESULTS),

@@ -5,16 +5,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebook.operators.features import with_features
+from closebook.operators.panel import closing_prices
 from closebook.queries import portfolios_sql, streams_sql
 from closebook.sources.inputs import input_path, load, stream_as
+from closebook.sources.layouts import by_month, months_of
 from closebook.sources.table import Table
 from closebook.streaming.bars import FeedHealth, LatestBars
 from closebook.streaming.books import LiveBooks, weights_and_bars
 from closebook.streaming.runs import RunMonitor
 from closebook.streaming.signals import LiveFeatures, NextSessionWeights
 from tests.support.compare import assert_same_rows, column, plan_of, run_sql
-from tests.support.effort import effort_of
-from tests.support.tables import bar, day, delivery, frame, write
+from tests.support.effort import effort_of, effort_of_group
+from tests.support.tables import bar, day, delivery, frame, many_bars, write
 
 JOBS = [
     (LatestBars, "vendor_bars", ["universe"], streams_sql.NEWEST_BARS),
@@ -67,15 +70,41 @@ def test_shuffled_batches_and_stops_give_the_batch_result(
     assert_same_rows(catch_up().select(*expected.column_names), expected)
 
 
+def monitor_after(spark, folder, name, records):
+    """Land some records, and let a newly started monitor catch up. Gives it and its query."""
+    write(folder / "landing" / f"{name}.parquet", "run_equity", records)
+    job = RunMonitor(spark, str(folder / "job"))
+    query = job.start(stream_as(spark, str(folder / "landing"), "run_equity"))
+    query.awaitTermination()
+    return job, query
+
+
 def test_records_in_date_order_extend_the_stored_status(spark, awkward_dir, tmp_path):
-    records, job = load(spark, awkward_dir, "run_equity"), RunMonitor(spark, str(tmp_path))
-    dates = sorted({row.date for row in records.collect()})
-    for part in np.array_split(dates, 4):
-        job.apply(records.where(records.date.between(part[0], part[-1])))
+    records = load(spark, awkward_dir, "run_equity").collect()
+    for part in np.array_split(sorted({row.date for row in records}), 4):
+        due = [row for row in records if part[0] <= row.date <= part[-1]]
+        job, _ = monitor_after(spark, tmp_path, part[0], due)
     expected = run_sql(awkward_dir, streams_sql.RUN_STATUS)
     assert_same_rows(job.output.read().drop("peak_equity"), expected)
 
 
+def test_a_late_record_after_a_restart_touches_only_its_own_run(spark, tmp_path):
+    history = [(run, day(n), 100.0, 0.0) for run in range(50) for n in range(1, 200)]
+    monitor_after(spark, tmp_path, "history", history)
+    news = [(7, day(0), 125.0, 0.0), (8, day(200), 95.0, 0.0)]
+    job, query = monitor_after(spark, tmp_path, "news", news)
+
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 2)
+    assert effort_of_group(spark, query.runId).rows_read == len(news)
+    status = job.output.read().select("run_id", "n_days", "max_drawdown", "first_breach_date")
+    assert sorted(status.collect())[6:9] == [
+        (6, 199, 0.0, None),
+        (7, 200, -0.2, day(1)),
+        (8, 200, -0.05, None),
+    ]
+
+
 def test_new_days_find_the_lookback_of_thin_and_halted_tickers(spark, tmp_path):
     days = {"DAILY": range(700), "THIN": range(0, 700, 3), "HALTED": [*range(210), 699]}
     rows = [bar(ticker, n, 50.0 + n % 11) for ticker, own in days.items() for n in own]
@@ -90,11 +119,10 @@ def test_new_days_find_the_lookback_of_thin_and_halted_tickers(spark, tmp_path):
 ONE_DAY = {
     "daily_bars": lambda key, n: bar(f"T{key}", n, 1.0 + n),
     "vendor_bars": lambda key, n: delivery(10 * n + key, f"T{key}", n, 1.0, hour=24 * n),
-    "run_equity": lambda key, n: (key, day(n), 1.0 + n, 0.0),
 }
 
 
-@pytest.mark.parametrize(("job_type", "source", "lookups"), [JOBS[n][:3] for n in (0, 1, 2, 4)])
+@pytest.mark.parametrize(("job_type", "source", "lookups"), [job[:3] for job in JOBS[:3]])
 def test_a_new_day_costs_the_same_after_twice_the_history(
     spark, tmp_path, job_type, source, lookups
 ):
@@ -112,10 +140,38 @@ def test_a_new_day_costs_the_same_after_twice_the_history(
     assert 0 < long.rows_shuffled <= 1.05 * short.rows_shuffled
 
 
+def test_young_tickers_and_a_late_bar_do_not_make_a_batch_read_other_histories(spark, tmp_path):
+    odd = [bar("LATE", n, 9.0 + n % 5) for n in range(600) if n != 100]
+    odd += [bar("HALTED", n, 9.0 + n % 3) for n in range(210)] + [bar("YOUNG", 599, 1.0)]
+    news = [bar("LATE", 100, 3.0), *(bar(name, 600, 2.0) for name in ("HALTED", "YOUNG", "NEW"))]
+    batch = many_bars(spark, 40, range(600, 601)).union(frame(spark, "daily_bars", news))
+    efforts = []
+    for first in (300, 0):
+        job = LiveFeatures(spark, str(tmp_path / str(first)))
+        history = many_bars(spark, 40, range(first, 600)).union(frame(spark, "daily_bars", odd))
+        job.apply(history)
+        efforts.append(effort_of(spark, lambda: job.apply(batch)))
+    short, long = efforts
+    # The late ticker's older rows may straddle one more page.
+    assert long.rows_read <= short.rows_read + 1024
+    assert_same_rows(job.output.read(), with_features(closing_prices(history.union(batch))))
+
+
+def test_a_row_that_was_recent_once_is_not_mistaken_for_its_replacement(spark, tmp_path):
+    job, known = LiveFeatures(spark, str(tmp_path)), {}
+    for days, close in [(range(300), 5.0), (range(10, 500), 7.0), ([445], 8.0), ([430], 9.0)]:
+        bars = {n: bar("A", n, close + n % 3) for n in days}
+        job.apply(frame(spark, "daily_bars", bars.values()))
+        known |= bars
+    rebuilt = with_features(closing_prices(frame(spark, "daily_bars", known.values())))
+    assert_same_rows(job.output.read(), rebuilt)
+
+
 def test_a_read_of_some_months_has_a_partition_filter(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["ticker", "date"], by_month_of="date")
+    table = Table(spark, str(tmp_path), ["ticker", "date"], by_month("date"))
     table.upsert(frame(spark, "daily_bars", [bar("A", n, 1.0) for n in range(30)]))
-    february = table.read_months_of(table.upsert(frame(spark, "daily_bars", [bar("A", 29, 2.0)])))
+    revised = table.upsert(frame(spark, "daily_bars", [bar("A", 29, 2.0)]))
+    february = table.read(months_of(revised, "date"))
     assert column(february, "close") == [1.0] * 8 + [2.0]
     assert "PartitionFilters: []" not in plan_of(february)
 
@@ -163,6 +219,24 @@ def test_a_new_day_of_books_costs_the_same_after_twice_the_history(spark, tmp_pa
     assert 0 < long.rows_shuffled <= 1.05 * short.rows_shuffled
 
 
+def test_a_late_weight_reads_no_more_when_other_portfolios_and_tickers_double(spark, tmp_path):
+    late = frame(spark, "target_weights", [(3, day(0), "T3", 0.5)])
+    efforts, books = [], []
+    for n_tickers in (400, 800):
+        bars = many_bars(spark, n_tickers, range(40))
+        weights = bars.where(bars.date > day(0)).selectExpr(
+            "bigint(substr(ticker, 2)) AS portfolio_id", "date", "ticker", "0.9d AS target_weight"
+        )
+        options = frame(spark, "portfolios", [(n, None, 5.0, 100.0) for n in range(n_tickers)])
+        job = LiveBooks(spark, str(tmp_path / str(n_tickers)), options)
+        job.apply(weights_and_bars(weights, bars))
+        efforts.append(effort_of(spark, lambda: job.apply(weights_and_bars(late, bars.limit(0)))))
+        books.append(job.output.read().where("portfolio_id = 3"))
+    few, many = efforts
+    assert many.rows_read <= 1.2 * few.rows_read
+    assert_same_rows(*books)
+
+
 def test_books_use_old_closes_of_halted_tickers_and_take_corrections(spark, tmp_path):
     job, feed = books_of_one_portfolio(spark, tmp_path)
     old = [bar("SOLD", 0, 10.0), bar("SOLD", 1, 20.0), bar("HALTED", 2, 5.0), bar("GONE", 3, 4.0)]
