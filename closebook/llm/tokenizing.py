@@ -15,15 +15,37 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
-
-from closebook.llm.batches import binaries, bounds_of, byte_set, cut_words, flat_bytes, to_list
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
+
+from closebook.llm.batches import (
+    Words,
+    binaries,
+    bounds_of,
+    byte_set,
+    cut_words,
+    flat_bytes,
+    to_list,
+)
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 100
 
+# The steps of the common tokenizers with word ends: they fold case and drop white space.
+_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTING = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# For each byte above the space, the character by which a byte-level vocabulary spells it.
+_STAND_INS = [*range(0x7F), *range(0x121, 0x143), *range(0xA1, 0xAD), 0x143, *range(0xAE, 0x100)]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -39,10 +61,15 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def encoder_of(shared: Broadcast) -> "Encoder":
     """The encoder of this worker process, which its tasks use one after another."""
     if "encoder" not in shared.value:
-        shared.value["encoder"] = Encoder(shared.value["definition"])
+        shared.value["encoder"] = new_encoder(shared.value["definition"])
     return shared.value["encoder"]
 
 
+def new_encoder(definition: str) -> "Encoder":
+    """The quickest encoder that suits a tokenizer's JSON text."""
+    return (WordEndEncoder if _marks_word_ends(json.loads(definition)) else Encoder)(definition)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -79,7 +106,7 @@ class Encoder:
         if not len(data):
             ids = np.zeros(0, ID_TYPE)
         elif self._by_word:
-            words = cut_words(data, bounds, self._safe_cuts(data, bounds))
+            words = self._words(data, bounds)
             packed, bounds = flat_bytes(self._recall(words.vocabulary).take(words.codes))
             ids, bounds = packed.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
         else:
@@ -88,15 +115,15 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Before a space and around a line break that a word follows, and before punctuation."""
+    def _words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
+        """Cut before a space and around a line break that a word follows, and before a mark."""
         opens = self._opens_word[data]
         opens[bounds[bounds < len(data)]] = False
         cuts = opens[1:] & (data[:-1] == ord("\n"))
         cuts[:-1] |= cuts[1:] | opens[2:] & (data[1:-1] == ord(" "))
         marks = np.flatnonzero(self._ends_word[data[1:]])
         cuts[marks] |= self._letter[data[marks]]
-        return cuts
+        return cut_words(data, bounds, cuts)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
@@ -108,16 +135,20 @@ class Encoder:
         new = np.ones(len(words), bool)
         new[places[0]] = False
 
-        data, bounds = flat_bytes(words)
-        first, second = (data.take(bounds[:-1] + offset, mode="clip") for offset in (0, 1))
-        spaced = (np.diff(bounds) > 1) & (first == ord(" ")) & self._opens_word[second]
-        for chosen, encode in ((new & spaced, self._encode_joined), (new & ~spaced, self._encode)):
+        joined = new.copy()
+        joined[new] = self._can_be_joined(words.filter(new))
+        for chosen, encode in ((joined, self._encode_joined), (new & ~joined, self._encode)):
             if len(unseen := words.filter(chosen)):
                 places.append(np.flatnonzero(chosen))
                 found.append(binaries(*encode(unseen)))
                 learned = pa.table({"word": unseen, "ids": found[-1]})
                 self._known = pa.concat_tables([self._known, learned])
-        return pa.concat_arrays(found).take(np.argsort(np.concatenate(places)))
+        return pa.concat_arrays([words[:0], *found]).take(np.argsort(np.concatenate(places)))
+
+    def _can_be_joined(self, words: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(words)
+        first, second = (data.take(bounds[:-1] + offset, mode="clip") for offset in (0, 1))
+        return (np.diff(bounds) > 1) & (first == ord(" ")) & self._opens_word[second]
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words led by a space stay apart within one text, which saves the cost per call."""
@@ -133,6 +164,74 @@ class Encoder:
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
 
 
+class WordEndEncoder(Encoder):
+    """The same for a tokenizer that folds case, drops white space and marks the end of each word.
+
+    Such a tokenizer spends most of its time on normalizing and splitting. A word of Latin letters
+    only needs its case folded, so it goes straight to the merges.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._by_word = True
+        self._blank = byte_set(b" \t\n\r")
+        special = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = byte_set(map(ord, set(string.punctuation) - set(special)))
+        # The second bytes of the Latin letters from U+00C0 on.
+        self._ends_accented = byte_set(set(range(0x80, 0xC0)) - set("×÷".encode()))
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        suffix = self._merges.model.end_of_word_suffix
+        last = [n for token, n in self._merges.get_vocab().items() if token.endswith(suffix)]
+        self._is_last = np.isin(np.arange(self.largest_id + 1), last)
+
+    def _words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
+        """Cut at white space, which is left out, and between a letter and a mark."""
+        kept = ~self._blank[data]
+        cut_before = ~np.roll(kept, 1)
+        marks = np.flatnonzero(self._ends_word[data])
+        lead, last = (data.take(marks - back, mode="clip") for back in (2, 1))
+        cut_before[marks] |= self._letter[last] | (lead == 0xC3) & self._ends_accented[last]
+        bounds = bounds - np.flatnonzero(~kept).searchsorted(bounds)
+        return cut_words(data[kept], bounds, cut_before[kept][1:])
+
+    def _can_be_joined(self, words: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(words.cast(pa.large_string()), "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+        return plain.to_numpy(zero_copy_only=False)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        small = to_list(pc.utf8_lower(words.cast(pa.large_string())).cast(pa.large_binary()))
+        firsts = range(0, len(small), _WORDS_PER_CALL)
+        joined = (b" ".join(small[first : first + _WORDS_PER_CALL]) for first in firsts)
+        lines = [line.decode("latin-1").translate(_STAND_INS) for line in joined]
+        encoded = self._merges.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(line.ids for line in encoded), ID_TYPE)
+        return ids, np.append(0, np.flatnonzero(self._is_last[ids]) + 1)
+
+
+def _marks_word_ends(settings: dict) -> bool:
+    model = settings["model"]
+    suffix = model.get("end_of_word_suffix")
+    return (
+        (settings["normalizer"] or {}).get("normalizers") == _FOLDING
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _SPLITTING
+        and bool(suffix)
+        and all(character + suffix in model["vocab"] for character in ByteLevel.alphabet())
+        and _has_plain_added_tokens(settings)
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
+    )
+
+
+def _has_plain_added_tokens(settings: dict) -> bool:
+    return not any(
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or token["content"].split() != [token["content"]]
+        for token in settings["added_tokens"]
+    )
+
+
 def _encodes_words_alone(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
@@ -143,11 +242,5 @@ def _encodes_words_alone(settings: dict) -> bool:
         and model["type"] == "BPE"
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or token["content"].split() != [token["content"]]
-            for token in settings["added_tokens"]
-        )
+        and _has_plain_added_tokens(settings)
     )

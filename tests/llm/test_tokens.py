@@ -12,17 +12,18 @@ from tokenizers import Tokenizer, models
 
 from closebook.llm import queries, tokenizing
 from closebook.llm.token_counts import FALLBACK_PENALTY, PieceTrie, count_tokens, read_piece_scores
-from closebook.llm.tokenizing import Encoder, vocabulary_file
+from closebook.llm.tokenizing import new_encoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = [*"  \n\n\t\r.,!'<1aé中😀\0\x1c\x85\xa0 　", "the", "'s", "<|endoftext|>"]
+FRAGMENTS += [*"AÀàíß×İΣ\u0301?", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request, vocabularies):
     library = Tokenizer.from_file(vocabulary_file(request.param, vocabularies))
-    return Encoder(library.to_str()), library
+    return new_encoder(library.to_str()), library
 
 
 @pytest.fixture(scope="module")
