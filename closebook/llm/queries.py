@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.best_fit import pack_best_fit
+from closebook.llm.collocations import mine_collocations
 from closebook.llm.embedding_dedup import link_embeddings
 from closebook.llm.exact_dedup import exact_copies
 from closebook.llm.jaccard_join import jaccard_classes
@@ -18,6 +20,7 @@ from closebook.sources.inputs import input_path
 from closebook.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
@@ -83,6 +86,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into the fewest sequences of 4,096 tokens, cutting only longer ones."""
+    tokenizer = vocabulary_file(WORD_TOKENIZER)
+    pieces = pack_best_fit(read_table(spark, data_dir), tokenizer, SEQUENCE_END_ID, capacity=4096)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", _ids_crc32(), "sequence_id", "offset"
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most tightly bound phrases of two to four words."""
+    docs = read_table(spark, data_dir)
+    return mine_collocations(docs, min_count=30, max_words=4, covered_percent=80, top=2000)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document go into a mix of one and a half times the corpus."""
     docs = read_table(spark, data_dir)
