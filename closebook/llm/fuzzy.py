@@ -2,11 +2,23 @@
 
 from collections.abc import Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_EDITS = 2
-MAX_TERM_LENGTH = 28
+
+# The characters of a word that a 32-bit mask covers at a time.
+_WINDOW = 31
+
+
+class Window(NamedTuple):
+    """What the automata of some words know of the characters from ``offset`` on."""
+
+    offset: int
+    words: np.ndarray  # the numbers of those words
+    masks: dict[str, np.ndarray]
+    final: np.ndarray  # the bit of each word's end, or 0 if that lies beyond
 
 
 def allowed_edits(term: str) -> int:
@@ -21,35 +33,46 @@ def nearest_terms(words: Sequence[str], terms: Sequence[str]) -> tuple[np.ndarra
 
     Every word has a Levenshtein automaton, kept as one bit mask per number of edits: bit ``j`` is
     set if the input so far is within that many edits of the word's first ``j`` characters. All
-    automata walk down the trie of the terms together, and one leaves a branch when it dies.
+    automata walk down the trie of the terms together, and one leaves a branch when it dies. Only
+    bits near the depth of the walk can be set, so the masks slide along words of any length.
     """
-    if any(not 0 < len(term) <= MAX_TERM_LENGTH for term in terms):
-        raise ValueError(f"Terms must have between 1 and {MAX_TERM_LENGTH} characters.")
+    if not all(terms):
+        raise ValueError("A term cannot be empty.")
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     nearest, distance = np.full(len(words), -1), np.full(len(words), MAX_EDITS + 1)
-    width = max(map(len, terms), default=0) + MAX_EDITS
-    masks = _character_masks(words, sorted(set("".join(terms))), width)
-    final = (1 << np.minimum(lengths, width)).astype(np.uint32)
+    longest = max(map(len, terms), default=0) + MAX_EDITS
+    alphabet, width = sorted(set("".join(terms))), min(longest, _WINDOW)
 
-    def descend(below: list[int], depth: int, alive: np.ndarray, states: list[np.ndarray]) -> None:
+    def window_at(offset: int, numbers: np.ndarray) -> Window:
+        shown = [words[number][offset : offset + width] for number in numbers.tolist()]
+        final = (1 << np.clip(lengths[numbers] - offset, 0, 32)) * (lengths[numbers] >= offset)
+        masks = _character_masks(shown, alphabet, width)
+        return Window(offset, numbers, masks, final.astype(np.uint32))
+
+    window = window_at(0, np.flatnonzero(lengths <= longest))
+    alive = np.arange(len(window.words))
+    states = [np.full(len(alive), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+    # In sorted order, the terms below each node of the trie are neighbours.
+    nodes = [(sorted(range(len(terms)), key=terms.__getitem__), 0, window, alive, states)]
+    while nodes:
+        below, depth, window, alive, states = nodes.pop()
+        if depth + MAX_EDITS >= window.offset + _WINDOW:
+            states = [state >> (depth - MAX_EDITS - window.offset) for state in states]
+            window, alive = window_at(depth - MAX_EDITS, window.words[alive]), np.arange(len(alive))
         for character, branch in groupby(below, key=lambda n: terms[n][depth : depth + 1]):
             branch = list(branch)
             reach = states[: 1 + max(allowed_edits(terms[number]) for number in branch)]
             if character:
-                stepped = _step(reach, masks[character][alive])
+                stepped = _step(reach, window.masks[character][alive])
                 if len(going := np.flatnonzero(stepped[-1])):
-                    descend(branch, depth + 1, alive[going], [state[going] for state in stepped])
+                    stepped = [state[going] for state in stepped]
+                    nodes.append((branch, depth + 1, window, alive[going], stepped))
                 continue
             for edits, state in enumerate(reach):
-                found = alive[state & final[alive] > 0]
+                found = window.words[alive[state & window.final[alive] > 0]]
                 tied = (distance[found] == edits) & (nearest[found] > branch[0])
                 found = found[(distance[found] > edits) | tied]
                 nearest[found], distance[found] = branch[0], edits
-
-    short = np.flatnonzero(lengths <= width)
-    start = [np.full(len(short), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
-    # In sorted order, the terms below each node of the trie are neighbours.
-    descend(sorted(range(len(terms)), key=terms.__getitem__), 0, short, start)
     return nearest, distance
 
 

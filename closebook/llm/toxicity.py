@@ -25,7 +25,7 @@ from closebook.llm.batches import (
     to_list,
 )
 from closebook.llm.documents import ids_and_texts, labelled_sample
-from closebook.llm.fuzzy import MAX_EDITS, MAX_TERM_LENGTH, nearest_terms
+from closebook.llm.fuzzy import MAX_EDITS, nearest_terms
 from closebook.sources.scratch import materialize
 
 # English, German, French and Spanish words that report speech, and that address the reader.
@@ -101,7 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``abusive_evidence`` and ``quoted_evidence`` are the weighted hits behind the score. A text
     without hits, such as a null or empty one, always scores below 0.5. Repeated rows and rows
-    without an id are scored like all others. Nothing is shuffled.
+    without an id are scored like all others. Nothing is shuffled. A word that is equally near two
+    terms counts as the earlier. Texts are read whole and words may have any length. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +137,7 @@ def _learn_lexicon(counts: DataFrame, toxic_words: DataFrame, seeds: list[str])
     document, or one with near copies, has many such words by chance, and they end up with nothing.
     """
     vocabulary = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    suspects = vocabulary.where(
-        (F.col("toxic") >= F.greatest(F.col("n") * _MIN_PRECISION, F.lit(2)))
-        & (F.length("word") <= MAX_TERM_LENGTH)
-    )
+    suspects = vocabulary.where(F.col("toxic") >= F.greatest(F.col("n") * _MIN_PRECISION, F.lit(2)))
     ballots = toxic_words.join(suspects, "word").selectExpr("*", "toxic / (n + 1) AS precision")
     ballots = materialize(ballots)
     own = Window.partitionBy("doc_id")

@@ -1,5 +1,6 @@
 """Misspelled terms and their context. The abusive texts are made up for the test."""
 
+import random
 from functools import cache
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closebook.llm import queries
+from closebook.llm import queries, toxicity
 from closebook.llm.fuzzy import allowed_edits, nearest_terms
 from closebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -55,6 +56,55 @@ def test_the_automata_agree_with_the_edit_distance(words, terms):
         assert (distance, number) == min(within) if within else number == -1
 
 
+@pytest.mark.parametrize("length", [27, 28, 29, 30, 31, 32, 33, 56, 57, 58, 100])
+def test_the_automata_follow_terms_of_any_length(length):
+    draw = random.Random(length)
+    term = "".join(draw.choices("abé", k=length))
+    words = [term[:-3], term[:-2], term[2:], term + "ab", term + "aba"]
+    for _ in range(12):
+        word = term
+        for _ in range(draw.randint(0, 4)):
+            place = draw.randrange(len(word))
+            word = word[:place] + draw.choice(["", "a", "中"]) + word[place + draw.randint(0, 1) :]
+        words.append(word)
+    _, distances = nearest_terms(words, [term])
+    assert distances.tolist() == [min(edit_distance(word, term), 3) for word in words]
+
+
+def test_long_terms_are_learned_and_found_when_misspelled(spark):
+    insults = [prose(n, n).replace(" ", "")[:n] for n in (29, 100, 3_000)]
+    texts = [f"{opening} {insult}" for insult in insults for opening in "!?#"]
+    labels = frame(spark, LABELS, [(n, 1) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert sorted(model.terms) == sorted(insults)
+    misspelled = [f"you {insult[1:-2]}{end}" for insult in insults for end in (insult[-1], "")]
+    assert predictions(spark, model, misspelled) == [1, 0] * 3
+
+
+def evidence_by_hand(tokens):
+    """The abusive and the quoted hits among words that may carry quotation marks."""
+    words, counts = [token.strip('"') for token in tokens], [0, 0]
+    opened = [n for n, token in enumerate(tokens) if token.startswith('"')]
+    closed = [n for n, token in enumerate(tokens) if token.endswith('"')]
+    for hit in (n for n, word in enumerate(words) if word == "nitwit"):
+        start = max((n for n in opened if n <= hit), default=-99)
+        end = min((n for n in closed if n >= start), default=999)
+        enclosed = hit - 8 <= start and hit <= end <= hit + 8
+        before, after = words[max(hit - 4, 0) : hit], words[hit : hit + 5]
+        counts[enclosed or "said" in before and "you" not in before + after] += 1
+    return tuple(counts)
+
+
+def test_context_scores_equal_a_walk_through_the_words(spark):
+    draw, prior = random.Random(0), np.array(toxicity.PRIOR_COEFFICIENTS)
+    words, marks = ["nitwit", "you", "said", *["so"] * 7], ['"%s', '%s"', '"%s"', *["%s"] * 20]
+    texts = [[draw.choice(marks) % draw.choice(words) for _ in range(n % 40)] for n in range(400)]
+    model = toxicity.ToxicityModel(["nitwit"], np.ones((1, 3)), frozenset(), prior)
+    scores = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), model)
+    found = by_id(scores, "abusive_evidence", "quoted_evidence")
+    assert found == {n: pytest.approx(evidence_by_hand(tokens)) for n, tokens in enumerate(texts)}
+
+
 def test_near_copies_of_a_toxic_text_add_no_terms(model):
     assert sorted(model.terms) == sorted(INSULTS)
 
