@@ -7,9 +7,11 @@ all pre-tokens below it.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -21,6 +23,10 @@ SPACE_MARK = "▁"
 # How much less likely than the rarest piece a lone byte is, as a natural logarithm.
 FALLBACK_PENALTY = 10.0
 
+# Past this depth, a level of the trie must have this many pre-tokens to be worth its array steps.
+_SHALLOW_LEVELS = 128
+_FEWEST_PER_LEVEL = 48
+
 
 def read_piece_scores(path: str) -> dict[str, float]:
     """The pieces of a SentencePiece model with their log probabilities.
@@ -49,7 +55,8 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     a token per byte. Of equally likely segmentations, the one with the longer last piece wins.
 
     Every row gets a result under its ``doc_id``, also repeated rows and those without an id. A
-    null or empty text has no tokens. Nothing is shuffled.
+    null or empty text has no tokens, and the time for a long one is linear even without any break
+    in it. Other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     vocabulary = PieceTrie(piece_scores)
 
@@ -95,6 +102,36 @@ class PieceTrie:
     def segment(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token count and the score of the best segmentation of each distinct pre-token.
 
+        The few that reach far deeper than all others have nothing to share, and are scanned alone.
+        """
+        lengths = pc.binary_length(pre_tokens).to_numpy()
+        shared = lengths <= np.sort(lengths)[:-_FEWEST_PER_LEVEL].max(initial=_SHALLOW_LEVELS)
+        results = np.zeros((2, len(pre_tokens)))
+        results[:, shared] = self._segment_together(pre_tokens.filter(shared))
+        for number in np.flatnonzero(~shared):
+            results[:, number] = self._segment_alone(pre_tokens[number].as_buffer().to_pybytes())
+        return results[0], results[1]
+
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, float]]:
+        """For each edge, the state that it leads to, shifted like an edge, and its score."""
+        edges, scores = self._edges.tolist(), self._scores[1:].tolist()
+        return {edge: (n << 8, score) for n, (edge, score) in enumerate(zip(edges, scores), 1)}
+
+    def _segment_alone(self, pre_token: bytes) -> tuple[int, float]:
+        step, paths, count, score = self._steps.get, [], 0, 0.0
+        for byte in pre_token:
+            under_way, paths, score = [*paths, (0, count + 1, score)], [], -math.inf
+            for state, own_count, start_score in under_way:
+                if reached := step(state | byte):
+                    paths.append((reached[0], own_count, start_score))
+                    if start_score + reached[1] > score:
+                        count, score = own_count, start_score + reached[1]
+        return count, score
+
+    def _segment_together(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Segment pre-tokens with one forward score for each prefix that they share.
+
         The trie of the pre-tokens grows a level at a time. A path is a piece under way: it has
         reached a ``state`` of the vocabulary at a ``node`` of the level, and carries the score and
         count of the node where it began.

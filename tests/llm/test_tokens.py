@@ -65,13 +65,16 @@ def test_sharing_prefixes_gives_each_word_its_own_best_segmentation(scores, word
             ]
             best.append(max(offers, key=lambda offer: offer[1]))
         expected.append(best[-1])
-    assert list(zip(*PieceTrie(scores).segment(pa.array(words)))) == expected
+    trie = PieceTrie(scores)
+    assert list(zip(*trie.segment(pa.array(words)))) == expected
+    assert [trie._segment_alone(word.encode()) for word in words] == expected
 
 
 def test_counts_equal_those_of_a_unigram_tokenizer(spark, piece_scores):
     fallback = [("<unk>", 0.0), *((f"<0x{byte:02X}>", -30.0) for byte in range(256))]
     unigram = Tokenizer(models.Unigram([*fallback, *piece_scores.items()], 0, True))
     texts = [*ODD_TEXTS, "The  quick▁brown fox.\n", "a" * 3_000, prose(1, 50_000), "𓀀"]
+    texts += ["-" * 1_000_000, "".join(np.random.default_rng(0).choice([*"acgt"], 1_000_000))]
     expected = {
         n: len(unigram.encode(f" {text}".replace(" ", "▁")).ids) if text else 0
         for n, text in enumerate(texts)
