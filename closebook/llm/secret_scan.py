@@ -29,9 +29,17 @@ DICTIONARY = """
     secret server service session string table test text this time token true type update user
     value version word write xxx your
 """.split()
-# Words that announce a credential, and words that announce a harmless identifier.
-SECRET_CUES = "password passwd pwd secret token key credential bearer auth".split()
-HARMLESS_CUES = "commit sha md5 hash checksum digest etag uuid id version example sample".split()
+# Words that announce a password, any credential, and a harmless identifier.
+PASSWORD_CUES = "password passwd passphrase pass pwd".split()
+SECRET_CUES = PASSWORD_CUES + "secret token key credential credentials bearer auth".split()
+HARMLESS_CUES = """
+    commit sha md5 hash checksum digest integrity etag uuid id version example sample class href src
+    file name path url
+""".split()
+# How the tokens of some well-known issuers begin.
+ISSUER_PREFIXES = """
+    AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ sk_live_ xoxb- xoxp-
+""".split()
 # Parts of paths that tend to hold live settings, and of those that tend to hold made-up ones.
 LIVE_PATH_PARTS = "env config conf settings secrets credentials deploy prod".split()
 MOCK_PATH_PARTS = "test tests spec fixtures mock example examples docs readme lock".split()
@@ -47,11 +55,16 @@ _MAY_START = r"""(?<!\w)(?:(?<=[=:"'])|(?<== )|(?=[\w+/-]{16}))"""
 # look-behind can span that, so this lead is matched too, as group 1. An address is passed over,
 # which leaves the password in it to be found.
 _CUED_NAME = rf"""(?<=(?i:{"|".join(SECRET_CUES)})[\w.-]{{0,{CONTEXT_CHARS}}}["']?)"""
-_LEAD = rf"""(?=[\h:=])(?<=[\w"'])(?=\h*+[:=]){_CUED_NAME}(\h*+[:=]\h*+["']?)"""
-_CUED_VALUE = rf"{_LEAD}(?!(?:[\w+.-]++:){{0,2}}(?<=:)//)(?:{_PASSWORD_IN_ADDRESS}|{_VALUE})"
-CANDIDATE = (
-    f"{_CUED_VALUE}|{_MAY_START}(?:{_ASSIGNED_VALUE}|{_PASSWORD_IN_ADDRESS}|{_LONG_NON_WORD})"
-)
+_SIGN = rf"""(?=[\h:=])(?<=[\w"'])(?=\h*+[:=]){_CUED_NAME}\h*+(?::=|=>|[:=])"""
+# A command-line option that ends in a cue needs no sign at all.
+_OPTION = rf"""(?=\h++[^\s:=-]\S{{5}})(?<=(?i:{"|".join(SECRET_CUES)}))(?<=--[\w-]{{1,40}})"""
+_LEAD = rf"""((?:{_SIGN}|{_OPTION})\h*+["']?)"""
+_CUED_VALUE = rf"{_LEAD}(?!(?:[\w+.-]++:){{0,2}}(?<=:)//)({_PASSWORD_IN_ADDRESS}|{_VALUE})"
+# The value is group 2 or group 3.
+CANDIDATE = f"{_CUED_VALUE}|{_MAY_START}({_ASSIGNED_VALUE}|{_PASSWORD_IN_ADDRESS}|{_LONG_NON_WORD})"
+
+# A template, a variable, an attribute or a call: it says where a value comes from.
+_REFERENCE = r"^(?:\$?[<\[{].*[>\]}]|\$\w+|[a-z]+\.[\w.]+|[\w.]+\(.*)$"
 
 FINDING = ["path", "before", "value", "after"]
 
@@ -69,41 +82,33 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     Returns ``doc_id``, ``start`` (the characters before the value), ``path``, the ``value``, and
     the text ``before`` and ``after`` it as far as the neighbouring matches. A null text has no
     match and a null path is empty. Rows without an id are searched too, and repeated rows report
-    their matches once.
+    their matches once. Each text is searched once and whole, in time linear in its length. U+0000
+    is read as U+0001. Other columns are ignored, and an empty table gives no rows.
     """
-    pattern = F.lit(CANDIDATE)
-    matches = F.regexp_extract_all("text", pattern, F.lit(0))
-    # Unpacking an array of one keeps the filter below from running the search a second time.
+    # Cutting at these marks leaves a gap, a lead and a value per match, and then a last gap.
+    text = F.replace("text", F.lit("\0"), F.lit("\1"))
+    parts = F.split(F.regexp_replace(text, CANDIDATE, "\0$1\0$2$3\0"), "\0").alias("parts")
+    # Unpacking an array of one keeps later steps from searching or hashing the text again.
     searched = docs.select(
         "doc_id",
         F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"),
-        "text",
-        F.explode(F.array(matches)).alias("match"),
-    )
-    leads = F.regexp_extract_all("text", pattern, F.lit(1)).alias("lead")
-    spans = searched.where(F.size("match") > 0).select(
-        "doc_id",
-        "path",
-        F.xxhash64("text").alias("version"),
-        F.posexplode(F.arrays_zip(F.split("text", pattern).alias("gap"), leads, "match")),
+        F.inline(F.array(F.struct(F.xxhash64("text").alias("version"), parts))),
     )
     # The blanks that align a value must not push its name out of the context.
-    announced = F.concat_ws("", "col.gap", F.regexp_replace("col.lead", r"\h+", " "))
-    gap = F.concat_ws("", "col.gap", "col.lead")
-    spans = spans.select(
-        *("doc_id", "path", "version", "pos"),
-        F.substr("col.match", F.length("col.lead") + 1).alias("value"),
-        F.length(gap).alias("gap_length"),
-        F.substring(gap, 1, CONTEXT_CHARS).alias("gap_head"),
-        F.right(announced, F.lit(CONTEXT_CHARS)).alias("before"),
-    ).distinct()
+    span = f"""struct(
+        length(parts[n]) + length(parts[n + 1]) AS gap_length,
+        right(parts[n] || regexp_replace(parts[n + 1], r'\\h+', ' '), {CONTEXT_CHARS}) AS before,
+        parts[n + 2] AS value,
+        left(concat_ws('', parts[n + 3], get(parts, n + 4)), {CONTEXT_CHARS}) AS after)"""
+    spans = f"transform(sequence(0, size(parts) - 2, 3), n -> {span})"
     in_text = Window.partitionBy("doc_id", "path", "version").orderBy("pos")
     end = F.sum(F.col("gap_length") + F.length("value")).over(in_text)
     return (
-        spans.withColumn("start", end - F.length("value"))
-        .withColumn("after", F.lead("gap_head").over(in_text))
-        .where("value IS NOT NULL")
-        .select("doc_id", "start", *FINDING)
+        searched.where(F.size("parts") > 1)
+        .selectExpr("doc_id", "path", "version", f"posexplode({spans})")
+        .select("doc_id", "path", "version", "pos", "col.*")
+        .distinct()
+        .select("doc_id", (end - F.length("value")).alias("start"), *FINDING)
     )
 
 
@@ -111,16 +116,18 @@ def fit_secret_forest(
     findings: DataFrame,
     max_examples: int = 50_000,
     n_trees: int = 24,
-    max_depth: int = 7,
+    max_depth: int = 10,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
+    model_path: str | None = None,
 ) -> SecretForest:
     """Learn from rows of :func:`find_candidates` that have a boolean ``is_secret``.
 
     At most ``max_examples`` distinct findings are used, chosen by a hash. Findings with a null
     label are ignored. Without any, the forest has no trees and calls every candidate a secret.
+    MLlib's own model is saved too, in a new folder ``model_path`` if one is named.
     """
-    features = _features(dictionary)
+    features = candidate_features(dictionary)
     labelled = findings.select(*FINDING, F.col("is_secret").cast("double").alias("label"))
     labelled = labelled.where("label IS NOT NULL").fillna("", FINDING).distinct()
     sample = bounded_sample(labelled, max_examples, *FINDING).withColumns(features)
@@ -129,9 +136,9 @@ def fit_secret_forest(
         return SecretForest([], dictionary)
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=2, maxMemoryInMB=64, seed=seed
-    )
+    ).setFeatureSubsetStrategy("0.5")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    path = scratch_folder(findings.sparkSession, "secret-forest")
+    path = model_path or scratch_folder(findings.sparkSession, "secret-forest")
     learner.fit(assembler.transform(sample)).save(path)
     stored = findings.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     nodes = {(node.treeID, node.id): node for node in stored.collect()}
@@ -153,7 +160,8 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path_column: str = "sour
     Returns ``doc_id``, ``start``, ``length``, ``value_sha256``, the forest's mean ``score``, and
     ``is_secret``, which is true from 0.5 on.
     """
-    described = find_candidates(docs, path_column).withColumns(_features(forest.dictionary))
+    features = candidate_features(forest.dictionary)
+    described = find_candidates(docs, path_column).withColumns(features)
     votes = [F.expr(tree) for tree in forest.trees] or [F.lit(1.0)]
     score = F.aggregate(F.array(votes), F.lit(0.0), lambda total, vote: total + vote) / len(votes)
     return described.select(
@@ -165,7 +173,8 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path_column: str = "sour
     ).withColumn("is_secret", F.col("score") >= 0.5)
 
 
-def _features(dictionary: Sequence[str]) -> dict[str, Column]:
+def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
+    """What the forest sees of a row of :func:`find_candidates`."""
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
 
     def rate(pattern: str) -> Column:
@@ -177,9 +186,12 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     def any_of(words: Sequence[str]) -> str:
         return f"(?i:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
 
+    def matches(column: str | Column, pattern: str) -> Column:
+        return F.regexp_like(column, F.lit(pattern)).cast("double")
+
     def mentions(column: str, words: Sequence[str], then: str = "(?![a-zA-Z])") -> Column:
         word_start = "(?:(?<![a-zA-Z])|(?<=[a-z])(?=[A-Z]))"
-        return F.col(column).rlike(word_start + any_of(words) + then).cast("double")
+        return matches(column, word_start + any_of(words) + then)
 
     last = r"[^a-zA-Z]*$"
     return {
@@ -198,5 +210,13 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "secret_cue_before": mentions("before", SECRET_CUES),
         "harmless_cue_last": mentions("before", HARMLESS_CUES, last),
         "harmless_cue_after": mentions("after", HARMLESS_CUES),
-        "assigned": F.col("before").rlike(r"""[=:] ?["']?$""").cast("double"),
+        "assigned": matches("before", r"""[=:>] ?["']?$"""),
+        "password_cue_last": mentions("before", PASSWORD_CUES, last),
+        "secret_cue_in_name": mentions("before", SECRET_CUES, r"[\w.-]*\W{1,6}\z"),
+        "issued": matches("value", f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
+        "is_reference": matches("value", _REFERENCE),
+        "in_address": matches(F.concat("before", "value"), r"(?://|www\.|\.[a-z]{2,3}/)\S*\z"),
+        "is_login": matches("before", r"://\w+:\z"),
+        "is_file_name": matches(F.concat("value", "after"), r"^[\w/-]+\.[a-zA-Z]\w{1,3}\b"),
+        "in_markup": matches("before", r"<\w[^>]*\z"),
     }

@@ -5,9 +5,16 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from closebook.llm.secret_scan import find_candidates, fit_secret_forest, scan_secrets
+from closebook.llm.secret_scan import (
+    candidate_features,
+    find_candidates,
+    fit_secret_forest,
+    scan_secrets,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.compare import plan_of
 
@@ -36,8 +43,13 @@ def findings(spark):
 
 
 @pytest.fixture(scope="module")
-def forest(findings):
-    return fit_secret_forest(findings, max_examples=500)
+def model_path(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("forest") / "model")
+
+
+@pytest.fixture(scope="module")
+def forest(findings, model_path):
+    return fit_secret_forest(findings, max_examples=500, model_path=model_path)
 
 
 def test_candidates_have_their_positions_and_context(spark):
@@ -53,8 +65,10 @@ def test_values_after_a_cue_need_no_quotes_and_may_be_aligned(spark):
     wordings = ["password: {}", "X-Auth-Token:{}", "password    = {}", "PWD\t=\t'{}'"]
     wordings += ['"apiKey" :  "{}"', "SECRET_BASE: {}", f"passwd{' ' * 500}={' ' * 500}{{}}"]
     wordings += ["auth: db://me:{}@host", "https://token:{}@host"]
+    wordings += ["login --password {}", "--api-key  '{}'", "'pwd' => '{}'", "token := {}"]
     texts = [f"é😀 {wording.format('hunter2!x')}\npwd:  s3cr3tpw" for wording in wordings]
     others = ["Note: something", "width    = 1234567", "password:\nfollows", "key" * 100_000]
+    others += ["the password remains", "--password --verbose"]
     found = find_candidates(documents(spark, enumerate(texts + others))).collect()
     assert sorted((row.doc_id, row.start, row.value) for row in found) == [
         (n, text.index(value), value)
@@ -71,6 +85,25 @@ def test_held_out_findings_are_judged_without_python(spark, forest):
     assert sum(judged[n] == (n % 2 == 0) for n in range(600, 900)) >= 297
 
 
+def test_the_trees_in_sql_give_the_probabilities_of_mllib(spark, forest, model_path):
+    paths = [None, "deploy/tests/app.env", "docs"]
+    docs = documents(spark, [(*planted(n)[:2], paths[n // 6 % 3]) for n in range(900, 990)])
+    features = candidate_features()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    described = assembler.transform(find_candidates(docs).withColumns(features))
+    judged = RandomForestClassificationModel.load(model_path).transform(described)
+    expected = {doc_id: shares[1] for doc_id, shares in by_id(judged, "probability").items()}
+    assert len(set(expected.values())) > 3
+    assert by_id(scan_secrets(docs, forest), "score") == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_text_may_hold_a_hundred_thousand_candidates(spark):
+    text = "".join(f"é checksum = {n:016x}\n" for n in range(100_000))
+    found = find_candidates(documents(spark, [(1, text)]))
+    misplaced = F.expr("count_if(start != 30 * bigint(conv(value, 16, 10)) + 13)")
+    assert found.agg(F.count("*"), misplaced).first() == (100_000, 0)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, forest):
     value = "0f3a" + hashlib.sha1(b"made up").hexdigest()[4:]
     long = f"{prose(1, 200_000)} {'a' * 200_000} token {value}"
