@@ -8,10 +8,13 @@ into components.
 A window cannot see all of a group that is larger than itself. Where more vectors than that share
 the leading signs of a pass, those not yet connected are therefore compared in full. The links
 within each component are then counted exactly.
+
+The passes move only ids and sketches of one byte per component. A sketch's error has a bound, so
+it settles nearly every pair, and vectors are fetched just for those too close to call.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,17 +23,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.components import connected_components, local_roots
+from closebook.llm.components import connected_components
 from closebook.llm.documents import one_row_per_id, with_parts
-from closebook.operators.joins import lookup, salted_join, shuffled
+from closebook.llm.sketches import PAIRS, compare_sketches, sketches_of
+from closebook.operators.joins import lookup, possibly_among, salted_join, shuffled
 from closebook.operators.ranking import number_rows
 from closebook.sources.scratch import materialize
 
 TILE_ROWS = 1024
-# Every pass shuffles a copy of the vectors, so only this many run at a time.
+SKETCH_TILE_ROWS = 8 * TILE_ROWS
+# Every pass shuffles a copy of the sketches, so only this many run at a time.
 PASSES_AT_ONCE = 5
 
 _KEY_BITS = 63
+_STRIP_ROWS = 256
 _BUCKET = ["pass", "length", "bucket"]
 _VECTOR_KEY = ["key_high", "key_low"]
 
@@ -46,15 +52,17 @@ def link_embeddings(
 
     No pair below the threshold is linked. Passes are added as the table grows, so that a lone pair
     right at the threshold is found with a probability of at least ``recall``, wherever the other
-    vectors lie. A crowd of vectors that are close but not linked takes time by the square of its
-    size. The same ``seed`` gives the same result, however the rows are partitioned.
+    vectors lie. Vectors that crowd together, as around a common mean, are told apart by more bits
+    in more passes, as far as that costs less than comparing them in full. The same ``seed`` gives
+    the same result, however the rows are partitioned.
 
     Returns for every vector its ``vec_id``, ``n_links`` (the other vectors linked directly),
     ``component_id`` (the smallest id that links lead to, its own included) and ``kept``.
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and
     neither do vectors of different lengths. Rows without an id are left out, and rows that share
-    an id count as one, the one with the greatest vector.
+    an id count as one, the one with the greatest vector. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("Threshold and recall must lie between 0 and 1, and the window above 0.")
@@ -75,21 +83,38 @@ def link_embeddings(
             F.first("embedding").alias("embedding"),
         )
     )
+    n_vectors = vectors.count()
+
+    def in_waves(search: Callable[[range], DataFrame], passes: range) -> Iterator[DataFrame]:
+        for first in range(0, len(passes), PASSES_AT_ONCE):
+            yield materialize(search(passes[first : first + PASSES_AT_ONCE]))
+
+    def in_windows(wave: range) -> DataFrame:
+        return _window_pairs(vectors, wave, threshold, window, seed)
+
+    def in_crowds(wave: range) -> DataFrame:
+        return _crowd_pairs(placed, wave, bits, threshold, window, seed)
+
+    def n_passes(depth: int) -> int:
+        return passes_needed(window << depth, threshold, window, recall)
+
     # So many leading bits cut an evenly spread table into buckets that fit a window.
-    bits = math.ceil(math.log2(max(vectors.count() / window, 1)))
-    passes = range(passes_needed(window << bits, threshold, window, recall))
-    waves = [passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE]]
-    links = [materialize(_window_links(vectors, wave, threshold, window, seed)) for wave in waves]
-    others = connected_components(reduce(DataFrame.union, links))
+    fewest = math.ceil(math.log2(max(n_vectors / window, 1)))
+    pairs = reduce(DataFrame.union, in_waves(in_windows, range(n_passes(fewest))))
+    others = connected_components(_verified(pairs, vectors, threshold))
     placed = materialize(
         vectors.join(shuffled(others), F.col("vec_id") == F.col("node"), "left").selectExpr(
             "vec_id", "coalesce(component_id, vec_id) AS component_id", "embedding"
         )
     )
-    links = [
-        materialize(_crowd_links(placed, wave, bits, threshold, window, seed)) for wave in waves
-    ]
-    others = connected_components(reduce(DataFrame.union, links, others))
+    # In a pass, a sketch goes to its window and to each tile that its bucket mates fill.
+    mates = n_vectors * _chances_to_agree(placed, n_vectors)
+    depths = range(fewest, _KEY_BITS + 1)
+    bits = min(depths, key=lambda depth: n_passes(depth) * (2 + mates[depth] / SKETCH_TILE_ROWS))
+    passes = range(n_passes(bits))
+    found = [*in_waves(in_windows, passes[n_passes(fewest) :]), *in_waves(in_crowds, passes)]
+    links = _verified(reduce(DataFrame.union, found), vectors, threshold)
+    others = connected_components(links.union(others))
     membership = (
         others.selectExpr("explode(array(node, component_id)) AS vec_id", "component_id")
         .union(vectors.where("copies > 1").select("vec_id", "vec_id"))
@@ -110,15 +135,62 @@ def passes_needed(n_vectors: int, threshold: float, window: int, recall: float)
     if n_vectors <= window:
         return 1
     meets = (1 - math.acos(threshold) / math.pi) ** math.log2(n_vectors / window)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meets))
+    return math.ceil(math.log(1 - recall) / math.log1p(-meets))
+
+
+def _chances_to_agree(vectors: DataFrame, n_vectors: int) -> np.ndarray:
+    """For each number of bits, the chance that two vectors agree on them but are not connected.
+
+    All vectors are dealt into random groups, and each is measured against the next of its group.
+    """
 
+    def measure(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("draw", "ascending"), ("vec_id", "ascending")])
+        units, _ = _unit_rows(group["embedding"].combine_chunks())
+        cosines = (units[1:] * units[:-1]).sum(axis=1).clip(-1, 1)
+        apart = np.diff(group["component_id"].to_numpy()) != 0
+        degrees, counts = np.unique_counts(np.degrees(np.arccos(cosines[apart])).round())
+        return pa.table({"degrees": degrees, "n": counts})
+
+    angles = (
+        vectors.withColumn("draw", F.xxhash64("vec_id"))
+        .groupBy(F.pmod("draw", F.lit(n_vectors // TILE_ROWS + 1)))
+        .applyInArrow(measure, "degrees double, n bigint")
+        .groupBy("degrees")
+        .sum("n")
+    )
+    depths = np.arange(_KEY_BITS + 1)
+    shares = (n / n_vectors * (1 - angle / 180) ** depths for angle, n in sorted(angles.collect()))
+    return sum(shares, np.zeros(len(depths)))
+
+
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The stored pairs that are sure, and those of the others whose vectors reach the threshold."""
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            (left, _), (right, _) = (_unit_rows(rows[f"{end}_vector"]) for end in ends)
+            yield rows.select(ends).filter((left * right).sum(axis=1) >= threshold)
 
-def _sort_keys(vectors: DataFrame, passes: range, seed: int, *ids: str) -> DataFrame:
-    """Each vector's ``length`` and its ``key`` in every ``pass``, with the named id columns."""
+    ends = ["vec_id", "other"]
+    sure, doubtful = (pairs.where(kind).select(ends) for kind in ("is_sure", "NOT is_sure"))
+    if doubtful.isEmpty():
+        return sure
+    wanted = doubtful.select(F.explode(F.array(ends)).alias("vec_id"))
+    named, doubtful = possibly_among(vectors, wanted, "vec_id"), doubtful.distinct()
+    for end in ends:
+        fetched = named.selectExpr(f"vec_id AS {end}", f"embedding AS {end}_vector")
+        doubtful = doubtful.join(shuffled(fetched), end)
+    return sure.union(doubtful.mapInArrow(verify, sure.schema))
+
+
+def _sort_keys(vectors: DataFrame, passes: range, seed: int, *kept: str) -> DataFrame:
+    """Each vector's ``length`` and its ``key`` in every ``pass``, with ids or its ``sketch``."""
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             units, lengths = _unit_rows(rows["embedding"])
+            rows = rows.append_column("sketch", sketches_of(units, lengths))
             for number in passes:
                 draw = np.random.default_rng([seed, number])
                 planes = draw.normal(size=(units.shape[1], _KEY_BITS))
@@ -127,48 +199,44 @@ def _sort_keys(vectors: DataFrame, passes: range, seed: int, *ids: str) -> DataF
                         "pass": np.full(len(rows), number),
                         "length": lengths,
                         "key": (units @ planes > 0) @ (1 << np.arange(_KEY_BITS)),
-                        **{name: rows[name] for name in ids},
+                        **{name: rows[name] for name in kept},
                     }
                 )
 
-    columns = ["pass bigint", "length int", "key bigint", *(f"{name} bigint" for name in ids)]
-    return vectors.mapInArrow(project, ", ".join(columns))
+    columns = (f"{name} {'binary' if name == 'sketch' else 'bigint'}" for name in kept)
+    return vectors.mapInArrow(project, ", ".join(["pass bigint, length int, key bigint", *columns]))
 
 
-def _window_links(
+def _window_pairs(
     vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
 ) -> DataFrame:
-    """Links that connect what these passes find, at most one per vector, pass and block."""
+    """Pairs that connect what these passes find. Sure ones are at most one per vector and pass."""
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("row_no")
-        units, lengths = _unit_rows(block["embedding"].combine_chunks())
-        pairs = []
-        for first in range(0, len(block), window):
-            own, ahead = slice(first, first + window), slice(first, first + 2 * window)
-            linked = _linked(units, lengths, own, ahead, threshold)
-            pairs.append(np.argwhere(np.tril(np.triu(linked, 1), window)) + first)
-        ids = block["vec_id"].to_numpy()
-        roots = ids[local_roots(len(ids), *np.concatenate(pairs).T)]
-        return pa.table({"vec_id": ids, "root": roots}).filter(ids != roots)
+        strips = (
+            (slice(first, first + window), slice(first, first + 2 * window))
+            for first in range(0, len(block), window)
+        )
+        return compare_sketches(block.sort_by("row_no"), "vec_id", strips, threshold)
 
     keys = _sort_keys(vectors, passes, seed, "vec_id")
+    sketches = _sort_keys(vectors, range(1), seed, "vec_id", "sketch").select("vec_id", "sketch")
     # A block also gets the window that follows it.
     size = max(2 * TILE_ROWS, window)
     blocks = f"array_distinct(array(row_no DIV {size}, (row_no - {window}) DIV {size}))"
     return (
         number_rows(keys, *keys.columns)
         .selectExpr("row_no", "vec_id", f"explode({blocks}) AS block")
-        .join(shuffled(vectors.select("vec_id", "embedding")), "vec_id")
+        .join(shuffled(sketches), "vec_id")
         .groupBy("block")
-        .applyInArrow(compare, "vec_id bigint, root bigint")
+        .applyInArrow(compare, PAIRS)
     )
 
 
-def _crowd_links(
+def _crowd_pairs(
     vectors: DataFrame, passes: range, bits: int, threshold: float, window: int, seed: int
 ) -> DataFrame:
-    """Links between components, from the buckets of these passes that a window does not span.
+    """Pairs between components, from the buckets of these passes that a window does not span.
 
     A bucket holds the vectors that agree on the leading ``bits``. It is dealt into parts, and each
     pair of parts makes a tile. Its largest component needs no comparison with itself, so it takes
@@ -176,15 +244,16 @@ def _crowd_links(
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        units, lengths = _unit_rows(tile["embedding"].combine_chunks())
-        ids, node = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
+        tile = tile.sort_by([("part", "ascending"), ("vec_id", "ascending")])
         part, low, high = map(np.array, tile.select(["part", "low", "high"]))
-        left, right = part == low, part == high
-        first, second = np.nonzero(_linked(units, lengths, left, right, threshold))
-        roots = ids[local_roots(len(ids), node[left][first], node[right][second])]
-        return pa.table({"component_id": ids, "root": roots}).filter(ids != roots)
+        n_low, first_high = np.count_nonzero(part == low), np.count_nonzero(part < high)
+        strips = (
+            (slice(first, min(first + _STRIP_ROWS, n_low)), slice(max(first, first_high), None))
+            for first in range(0, n_low, _STRIP_ROWS)
+        )
+        return compare_sketches(tile, "component_id", strips, threshold)
 
-    keys = _sort_keys(vectors, passes, seed, "vec_id", "component_id")
+    keys = _sort_keys(vectors, passes, seed, "vec_id", "component_id", "sketch")
     keys = keys.withColumn("bucket", F.shiftright("key", _KEY_BITS - bits))
     crowded = materialize(
         keys.groupBy(*_BUCKET, "component_id")
@@ -192,13 +261,13 @@ def _crowd_links(
         .groupBy(*_BUCKET)
         .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component_id")).alias("top"))
         .where(f"total > {window} AND total > top.n")
-        # A bucket that fits one tile is not worth dividing.
+        # A small bucket is not worth dividing.
         .withColumn("settled", F.expr(f"if(total > {TILE_ROWS}, top.n, 0)"))
         .selectExpr(
             *_BUCKET,
             "if(settled > 0, top.component_id, NULL) AS largest",
-            f"ceil((total - settled) / {TILE_ROWS}) AS n_open",
-            f"ceil(settled / {TILE_ROWS}) AS n_settled",
+            f"ceil((total - settled) / {SKETCH_TILE_ROWS}) AS n_open",
+            f"ceil(settled / {SKETCH_TILE_ROWS}) AS n_settled",
         )
     )
     draw = "xxhash64(vec_id)"
@@ -206,13 +275,12 @@ def _crowd_links(
     faced = "sequence(0, n_open + if(part < n_open, n_settled, 0) - 1)"
     return (
         lookup(keys, crowded, _BUCKET, ["vec_id"], "inner")
-        .selectExpr(*_BUCKET, "vec_id", "n_open", "n_settled", f"{own} AS part")
-        .join(shuffled(vectors), "vec_id")
-        .selectExpr(*_BUCKET, "component_id", "embedding", "part", f"explode({faced}) AS other")
+        .withColumn("part", F.expr(own))
+        .selectExpr(*_BUCKET, "vec_id", "component_id", "sketch", "part", f"explode({faced}) other")
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("other")
         .groupBy(*_BUCKET, "low", "high")
-        .applyInArrow(compare, "component_id bigint, root bigint")
+        .applyInArrow(compare, PAIRS)
     )
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from closebook.llm import embedding_dedup
+from closebook.llm import embedding_dedup, queries
 from closebook.llm.embedding_dedup import link_embeddings, passes_needed
 from tests.llm.corpus import by_id, components_by_hand
 
@@ -33,6 +33,7 @@ def links_by_hand(vectors):
 
 def test_groups_larger_than_the_window_get_all_their_links(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "SKETCH_TILE_ROWS", 40)
     draw = np.random.default_rng(0)
     tight, loose, copied, *lone = draw.normal(size=(100, 16))
     vectors = [turned(tight, 0.997, draw) for _ in range(100)] + [copied] * 50 + [loose] * 3
@@ -56,6 +57,7 @@ def test_lone_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 def test_pairs_in_a_crowd_far_larger_than_the_window_are_found(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "SKETCH_TILE_ROWS", 100)
     draw = np.random.default_rng(2)
     topic, *lone = draw.normal(size=(100, 64))
     crowd = [turned(topic, math.sqrt(0.88), draw) for _ in range(600)]
@@ -76,6 +78,20 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert by_id(link_embeddings(embeddings(spark, rows)), *RESULT) == expected
 
 
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, -4.000001])]
+    found = link_embeddings(embeddings(spark, rows), threshold=0.6)
+    assert by_id(found, *RESULT) == {1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True)}
+
+
+def test_the_sample_gets_the_links_of_all_pairs(spark, sample_dir):
+    table = queries.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding")
+    ids, vectors = zip(*sorted(table.collect()))
+    links = links_by_hand(np.array(vectors))
+    expected = {ids[n]: (count, ids[root], kept) for n, (count, root, kept) in links.items()}
+    assert by_id(queries.similar_embeddings(spark, sample_dir), *RESULT) == expected
+
+
 def test_an_empty_table_has_no_links(spark):
     assert link_embeddings(embeddings(spark, [])).collect() == []
 
