@@ -39,6 +39,7 @@ def exact_copies(
 
     Null and empty texts form one group. Rows without an id are left out, and rows that share an
     id count as one document, the one with the greatest text.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     named = one_row_per_id(docs.select("doc_id", "text"))
     return _report(named, normalize, digest, n_salts)

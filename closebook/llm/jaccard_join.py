@@ -62,6 +62,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     A null text, or one without words, has no shingles and no links. Rows without an id are left
     out, and rows that share an id count as one document, the one with the greatest text.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classes(one_row_per_id(docs.select("doc_id", "text")), width, threshold)
 

@@ -28,7 +28,9 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``copies``.
     The same ``seed`` gives the same result, however the rows are ordered or partitioned. Null is
     a source like any other. A source without words or without a positive weight gets no copies.
-    Rows without an id are left out, and rows that share an id count as one document.
+    Rows without an id are left out, and rows that share an id count as one document. Documents of
+    equal size stand in the order of a hash of the seed and their id. A null text has no words.
+    Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     named = one_row_per_id(docs.select("doc_id", "text", "source"))
     return _plan(named, weights, scale, max_epochs, seed)

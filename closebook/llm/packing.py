@@ -10,25 +10,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import text_slices
-from closebook.llm.documents import in_small_batches, whole_text
+from closebook.llm.batches import binaries, bounds_of, flat_bytes, text_slices
+from closebook.llm.documents import whole_text
 from closebook.llm.tokenizing import ID_TYPE, encoder_of, share_tokenizer
 
 POOL_SIZE = 4096
+# No text is cut to fill less than this share of a sequence.
+TOLERATED_PADDING = 1 / 256
 
 _PIECES_PER_BATCH = 256
 _PLACE = ("sequence_id", "offset")
+_PACKED = ("token_ids", "loss_mask")
+# At some four bytes a token, a task with so much text per token of a sequence fills over a hundred.
+_TASK_BYTES_PER_TOKEN = 512
 
 
 class Limits(NamedTuple):
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -40,7 +46,52 @@ class Piece(NamedTuple):
     length: int
     loss_tokens: int
     doc_tokens: int
-    token_ids: bytes
+    token_ids: np.ndarray
+    loss_mask: np.ndarray
+
+    @property
+    def demand(self) -> Limits:
+        """What the piece takes up of a sequence."""
+        return Limits(self.length, 1, self.loss_tokens)
+
+    def cut(self, room: Limits) -> tuple["Piece", "Piece"]:
+        """The longest head that fits a positive ``room``, and the rest."""
+        losses = np.cumsum(self.loss_mask[: room.tokens])
+        n = int(losses.searchsorted(room.loss_tokens, side="right"))
+        n_loss, ids, mask = int(losses[n - 1]), self.token_ids, self.loss_mask
+        head = Piece(self.doc_id, self.start, n, n_loss, self.doc_tokens, ids[:n], mask[:n])
+        sizes = self.start + n, self.length - n, self.loss_tokens - n_loss, self.doc_tokens
+        return head, Piece(self.doc_id, *sizes, ids[n:], mask[n:])
+
+
+class Pool:
+    """Waiting items, whose rows of ``demands`` each fit ``capacity``."""
+
+    def __init__(self, demands: np.ndarray, capacity: np.ndarray):
+        weighted = demands * demands.mean(axis=0) / capacity.astype(float) ** 3
+        # In order of the first dimension, only a prefix of the items can fit.
+        self._items = np.argsort(demands[:, 0], kind="stable")
+        self._needs, self._worth = demands[self._items].T.copy(), weighted[self._items]
+        self._free = np.ones(len(demands), bool)
+        self.size = len(demands)
+
+    def take(self, room: np.ndarray) -> int | None:
+        """Remove the item that fits and whose demand has the largest dot product with ``room``.
+
+        Dimensions count in shares of the capacity, weighted by their mean demand, so the scarcest
+        one decides most.
+        """
+        n = self._needs[0].searchsorted(room[0], side="right")
+        fits = self._free[:n] & (self._needs[1:, :n] <= room[1:, None]).all(axis=0)
+        if not fits.any():
+            return None
+        best = np.where(fits, self._worth[:n] @ room.astype(float), -1.0).argmax()
+        item, self._free[best] = int(self._items[best]), False
+        self.size -= 1
+        if 2 * self.size <= len(free := self._free):
+            self._items, self._worth = self._items[free], self._worth[free]
+            self._needs, self._free = self._needs[:, free].copy(), free[free]
+        return item
 
 
 def pack_documents(
@@ -50,130 +101,139 @@ def pack_documents(
     limits: Limits = Limits(),
     prompt_column: str | None = None,
     pool_size: int = POOL_SIZE,
+    keep_whole: bool = False,
 ) -> DataFrame:
-    """Encode each row as an example and place it in a sequence that respects all ``limits``.
+    """Apply :func:`pack_examples` to each row's ``text``, which bears loss.
 
-    An example is the ids of its prompt, if ``prompt_column`` names one, then those of its
-    ``text``, then ``end_id``. All but the prompt's bear loss. Only an example that cannot fit an
-    empty sequence is cut, into pieces that are each as long as possible.
+    If ``prompt_column`` names a prompt, that comes first and bears no loss, and examples are kept
+    whole. A null or empty text gives just ``end_id``. Other columns are ignored.
+    """
+    parts = [F.struct(whole_text(), F.lit(True).alias("bears_loss"))]
+    if prompt_column:
+        prompt = whole_text(prompt_column).alias("text")
+        parts.insert(0, F.struct(prompt, F.lit(False).alias("bears_loss")))
+    examples = docs.select("doc_id", F.array(parts).alias("parts"))
+    # Each task leaves its last sequence unfilled, so a small table is given to few of them.
+    sizes = [size for (size,) in docs.select(F.octet_length(whole_text())).take(_PIECES_PER_BATCH)]
+    n_bytes = docs.count() * (1 + np.mean(sizes or [0]))
+    n_tasks = np.clip(n_bytes // (limits.tokens * _TASK_BYTES_PER_TOKEN), 1, 2**31 - 1)
+    options = limits, keep_whole or bool(prompt_column), pool_size
+    return pack_examples(examples.coalesce(int(n_tasks)), tokenizer_path, end_id, *options)
+
+
+def pack_examples(
+    examples: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits,
+    keep_whole: bool = True,
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
+    """Encode each row and place it in sequences that respect all ``limits``.
+
+    A row has a ``doc_id`` and an array of ``parts``, each with a non-null ``text`` and
+    ``bears_loss``. A part that bears loss ends with ``end_id``. An example that cannot fit an empty
+    sequence, however long, is cut into pieces that are each as long as possible. Unless
+    ``keep_whole``, a sequence in which no waiting piece fits is also filled with the head of one.
 
-    Returns a row per :class:`Piece`, whose last ``loss_tokens`` ids bear loss, with its
+    Returns a row per :class:`Piece`, with a byte per id as its ``loss_mask``, and with its
     ``sequence_id`` and its ``offset`` there. Nothing is shuffled: each task packs its own rows in
     pools of ``pool_size`` pieces, in an order that a retry reproduces. Sequence ids are unique,
     not consecutive.
 
-    Every row is packed, also repeated ones and those without an id. A null or empty text gives
-    just ``end_id``. Of equally good pieces, the one that entered the pool first is placed first.
+    Every row is packed, also repeated ones and those without an id, and an empty table gives no
+    rows. Of equally good pieces, the one that entered the pool first is placed first.
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("The limits and the pool size must be positive.")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    prompt = whole_text(prompt_column) if prompt_column else F.lit("")
-    columns = [f"{name} {'binary' if name == 'token_ids' else 'bigint'}" for name in Piece._fields]
+    tokenizer = share_tokenizer(examples.sparkSession, tokenizer_path)
+    names = Piece._fields + _PLACE
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _cut_examples(batches, tokenizer, end_id, limits)
+        placed = place_pieces(pieces, limits, keep_whole, pool_size)
+        while rows := [(*piece, *place) for piece, *place in islice(placed, _PIECES_PER_BATCH)]:
+            columns = dict(zip(names, zip(*rows)))
+            packed = {n: pa.array([part.tobytes() for part in columns[n]]) for n in _PACKED}
+            yield pa.record_batch(
+                {n: packed[n] if n in packed else pa.array(columns[n], pa.int64()) for n in names}
+            )
+
+    flat = examples.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "array_join(parts.text, '') AS text",
+        "transform(parts.text, part -> octet_length(part)) AS part_bytes",
+        "parts.bears_loss AS bears_loss",
+    )
+    task = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
     return (
-        in_small_batches(docs)
-        .select(F.col("doc_id").cast("bigint"), whole_text(), prompt.alias("prompt"))
-        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text", "prompt")
-        .withColumn("task", F.spark_partition_id())
-        .mapInArrow(
-            lambda batches: _pack(batches, tokenizer, end_id, limits, pool_size),
-            ", ".join([*columns, *(f"{name} bigint" for name in _PLACE)]),
-        )
+        flat.sortWithinPartitions(F.xxhash64("doc_id"), *flat.columns)
+        .mapInArrow(pack, ", ".join(f"{n} {'binary' if n in _PACKED else 'bigint'}" for n in names))
+        .withColumn("sequence_id", task + F.col("sequence_id"))
     )
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`, as a trainer reads it.
+    """One row per sequence of :func:`pack_examples`, as a trainer reads it.
 
-    Gives the packed ``token_ids`` padded to ``length``, and the ``segments`` from which attention
-    and loss masks follow.
+    Gives the packed ``token_ids`` and ``loss_mask`` padded to ``length``, and the ``segments``
+    from which the attention mask follows.
     """
+
+    def joined(name: str, padding: bytes) -> Column:
+        whole = F.aggregate(f"parts.{name}", F.lit(b""), lambda head, part: F.concat(head, part))
+        return F.rpad(whole, length * len(padding), F.lit(padding)).alias(name)
+
     segment = ["offset", "length", "loss_tokens", "doc_id"]
-    ordered = F.sort_array(F.collect_list(F.struct(*segment, "token_ids")))
-    joined = F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     return (
         pieces.groupBy("sequence_id")
-        .agg(ordered.alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*segment, *_PACKED))).alias("parts"))
         .select(
             "sequence_id",
-            F.rpad(joined, length * ID_TYPE.itemsize, padding).alias("token_ids"),
-            F.transform("parts", lambda part: part.dropFields("token_ids")).alias("segments"),
+            joined("token_ids", np.array([pad_id], ID_TYPE).tobytes()),
+            joined("loss_mask", bytes(1)),
+            F.transform("parts", lambda part: part.dropFields(*_PACKED)).alias("segments"),
         )
     )
 
 
-def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
-    """The items of each bin, for items whose rows of ``demands`` each fit ``capacity``.
-
-    A bin takes the item that fits and whose demand has the largest dot product with the room left,
-    until none fits. Dimensions count in shares of the capacity, weighted by their mean demand, so
-    the scarcest one decides most.
-    """
-    weighted = demands * demands.mean(axis=0) / capacity.astype(float) ** 3
-    # In order of the first dimension, only a prefix of the items can fit.
-    waiting = np.argsort(demands[:, 0], kind="stable")
-    while len(waiting):
-        needs, worth = demands[waiting].T.copy(), weighted[waiting]
-        free = np.ones(len(waiting), bool)
-        while 2 * np.count_nonzero(free) > len(waiting):
-            room, items = capacity.copy(), []
-            while n := needs[0].searchsorted(room[0], side="right"):
-                fits = free[:n] & (needs[1:, :n] <= room[1:, None]).all(axis=0)
-                best = np.where(fits, worth[:n] @ room.astype(float), -1.0).argmax()
-                if not fits[best]:
-                    break
-                free[best] = False
-                room -= needs[:, best]
-                items.append(int(waiting[best]))
-            yield items
-        waiting = waiting[free]
-
-
-def _pack(
-    batches: Iterable[pa.RecordBatch],
-    tokenizer: Broadcast,
-    end_id: int,
-    limits: Limits,
-    pool_size: int,
-) -> Iterator[pa.RecordBatch]:
-    placed = _place(_cut_examples(batches, tokenizer, end_id, limits), limits, pool_size)
-    while rows := list(islice(placed, _PIECES_PER_BATCH)):
-        yield pa.record_batch(
-            {
-                name: pa.array(values, pa.binary() if name == "token_ids" else pa.int64())
-                for name, values in zip(Piece._fields + _PLACE, zip(*rows))
-            }
-        )
-
-
-def _place(pieces: Iterator[tuple[int, Piece]], limits: Limits, pool_size: int) -> Iterator[tuple]:
-    """The fields of each piece, followed by its sequence and offset."""
-    n_sequences = 0
-    while tagged := list(islice(pieces, pool_size)):
-        demands = np.array([(piece.length, 1, piece.loss_tokens) for _, piece in tagged])
-        for items in place_by_dot_product(demands, np.array(limits)):
-            offset = 0
-            for task, piece in (tagged[item] for item in items):
-                yield *piece, task << 32 | n_sequences, offset
-                offset += piece.length
-            n_sequences += 1
-        tagged.clear()
+def place_pieces(
+    pieces: Iterator[Piece], limits: Limits, keep_whole: bool = True, pool_size: int = POOL_SIZE
+) -> Iterator[tuple[Piece, int, int]]:
+    """Each piece with its sequence and offset. The open sequence goes on from pool to pool."""
+    capacity = np.array(limits)
+    sequence, room = 0, capacity
+    while waiting := list(islice(pieces, pool_size)):
+        pool = Pool(np.array([piece.demand for piece in waiting]), capacity)
+        while pool.size:
+            if (item := pool.take(room)) is not None:
+                piece = waiting[item]
+            else:
+                piece = waiting[pool.take(capacity)]
+                if not keep_whole and room.all() and room[0] > TOLERATED_PADDING * limits.tokens:
+                    head, piece = piece.cut(Limits(*room))
+                    yield head, sequence, limits.tokens - room[0]
+                sequence, room = sequence + 1, capacity
+            yield piece, sequence, limits.tokens - room[0]
+            room = room - piece.demand
+        waiting.clear()
 
 
 def _cut_examples(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int, limits: Limits
-) -> Iterator[tuple[int, Piece]]:
-    """Each piece, after the number of the task that it belongs to."""
+) -> Iterator[Piece]:
     for rows in text_slices(batches):
-        encoder, task = encoder_of(tokenizer), rows["task"][0].as_py()
-        encoded = encoder.encode(rows["prompt"]), encoder.encode(rows["text"], end_id)
-        prompts, answers = (np.split(ids, bounds[1:-1]) for ids, bounds in encoded)
-        for doc_id, prompt, answer in zip(rows["doc_id"].to_pylist(), prompts, answers):
-            ids, start = np.concatenate([prompt, answer]), 0
-            while start < len(ids):
-                loss_start = max(start, len(prompt))
-                end = min(len(ids), start + limits.tokens, loss_start + limits.loss_tokens)
-                sizes = end - start, max(end - loss_start, 0), len(ids)
-                yield task, Piece(doc_id, start, *sizes, ids[start:end].tobytes())
-                start = end
+        sizes, bears_loss = (np.array(rows[n].flatten()) for n in ("part_bytes", "bears_loss"))
+        parts = binaries(flat_bytes(rows["text"])[0], bounds_of(sizes))
+        ids, bounds = encoder_of(tokenizer).encode(parts)
+        ids, bounds = np.insert(ids, bounds[1:][bears_loss], end_id), bounds + bounds_of(bears_loss)
+        mask = np.repeat(bears_loss, np.diff(bounds))
+        edges = bounds[bounds_of(pc.list_value_length(rows["part_bytes"]).to_numpy())].tolist()
+        for doc_id, first, end in zip(rows["doc_id"].to_pylist(), edges, edges[1:]):
+            n, own = end - first, slice(first, end)
+            rest = Piece(doc_id, 0, n, np.count_nonzero(mask[own]), n, ids[own], mask[own])
+            while rest.length > limits.tokens or rest.loss_tokens > limits.loss_tokens:
+                head, rest = rest.cut(limits)
+                yield head
+            if rest.length:
+                yield rest

@@ -23,7 +23,7 @@ from closebook.llm.batches import (
     scramble,
     text_slices,
 )
-from closebook.llm.documents import in_small_batches, labelled_sample, whole_text
+from closebook.llm.documents import labelled_sample, whole_text
 
 N_TERMS = 1024
 ACCEPT_FROM = 0.5
@@ -82,15 +82,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     document is compared with every example, and examples that tie for the last place all vote.
 
     A null text, or one without words, scores 0. A text that resembles no example, or meets a model
-    without any, scores 0.5. Repeated rows and rows without an id are scored like all others.
+    without any, scores 0.5. Repeated rows and rows without an id are scored like all others. Texts
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    scored = in_small_batches(docs).select("doc_id", _score(model).alias("score"))
+    scored = docs.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that :func:`score_quality` accepts, with all their columns and without a shuffle."""
-    return in_small_batches(docs).where(_score(model) >= ACCEPT_FROM)
+    return docs.where(_score(model) >= ACCEPT_FROM)
 
 
 def _score(model: QualityModel) -> Column:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from closebook.llm.best_fit import pack_best_fit
 from closebook.llm.collocations import mine_collocations
+from closebook.llm.conversations import as_examples
 from closebook.llm.embedding_dedup import link_embeddings
 from closebook.llm.exact_dedup import exact_copies
 from closebook.llm.jaccard_join import jaccard_classes
 from closebook.llm.mixing import plan_mix, source_key
-from closebook.llm.packing import Limits, pack_documents
+from closebook.llm.packing import Limits, pack_documents, pack_examples
 from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.token_counts import count_tokens, read_piece_scores
 from closebook.llm.token_records import read_token_records, write_token_records
@@ -23,7 +24,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
-SEQUENCE_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
+SEQUENCE_LIMITS = Limits(tokens=2048, segments=2048, loss_tokens=2048)
+# Few examples and a like amount of loss in every sequence keep the steps of fine-tuning even.
+CONVERSATION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1792)
 SEQUENCE_END_ID = 1
 RECORD_END_ID = 0
 
@@ -61,7 +64,11 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's tokens under the most likely segmentation into 32,000 pieces."""
+    """Count each document's tokens under the most likely segmentation into 32,000 pieces.
+
+    The pieces are those of ``PIECE_VOCABULARY``, and the probability of the one at rank ``r`` is
+    proportional to ``1 / r``.
+    """
     scores = read_piece_scores(vocabulary_file(PIECE_VOCABULARY))
     return count_tokens(read_table(spark, data_dir), scores)
 
@@ -86,6 +93,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack whole conversations for instruction tuning, with loss on the assistant's turns only."""
+    examples = as_examples(read_table(spark, data_dir, "conversations"))
+    tokenizer = vocabulary_file(BYTE_TOKENIZER)
+    pieces = pack_examples(examples, tokenizer, SEQUENCE_END_ID, CONVERSATION_LIMITS)
+    conv_id = F.col("doc_id").alias("conv_id")
+    return pieces.select(
+        conv_id, "start", "length", "loss_tokens", _ids_crc32(), "sequence_id", "offset"
+    )
+
+
 def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into the fewest sequences of 4,096 tokens, cutting only longer ones."""
     tokenizer = vocabulary_file(WORD_TOKENIZER)

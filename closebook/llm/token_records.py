@@ -54,7 +54,8 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     must not hold a data set yet, and must be on storage that PyArrow can open from the executors.
 
     Every row gets a record, repeated ones too, except that rows without an id are left out. The
-    record of a null or empty text holds just ``end_id``.
+    record of a null or empty text holds just ``end_id``, and a long text is one record too. Other
+    columns are ignored, and an empty table gives a data set without records.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)

@@ -36,4 +36,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, encode):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write(tmp_path / "documents.parquet", DOCUMENTS, [])
     write(tmp_path / "labels.parquet", LABELS, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+    sequences = spark.read.parquet(str(tmp_path / "out" / "sequences"))
+    assert sequences.columns == ["sequence_id", "token_ids", "loss_mask", "segments"]

@@ -1,6 +1,7 @@
 """Exact deduplication."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,12 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_matches_its_statement(spark, sample_dir):
     expected = run_sql(sample_dir, queries_sql.COPY_GROUPS)
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), expected)
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(0)
+    texts = [None] + ["".join(draw.choices("aAéÉ ", k=draw.randint(0, 4))) for _ in range(600)]
+    folded = [(text or "").encode().lower() for text in texts]
+    equal = [[n for n, other in enumerate(folded) if other == own] for own in folded]
+    expected = {n: (max(ids), len(ids), n == max(ids)) for n, ids in enumerate(equal)}
+    assert by_id(exact_copies(documents(spark, enumerate(texts))), *RESULT) == expected

@@ -1,11 +1,13 @@
 """Mixing sources by systematic sampling."""
 
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle, groupby
 
 import pytest
 
 from closebook.llm.mixing import mix_sources, plan_mix
-from closebook.llm.queries import cycled_weights
+from closebook.llm.queries import cycled_weights, read_table, source_mix
 from tests.llm.corpus import by_id, documents
 from tests.support.tables import frame
 
@@ -59,6 +61,35 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert by_id(cycled_weights(docs), "weight") == dict(zip(sources, [3, 1, 2] * 3))
 
 
+def test_the_sample_mix_equals_a_walk_along_each_source(spark, sample_dir):
+    draws = "xxhash64(0, doc_id) AS draw", "pmod(xxhash64(0, '0' || source), 65536) AS offset"
+    rows = read_table(spark, sample_dir).selectExpr("*", *draws).collect()
+    sizes = {row.doc_id: len(row.text.encode().split()) for row in rows}
+    rows.sort(key=lambda row: (row.source, sizes[row.doc_id], row.draw))
+    sources = {source: list(own) for source, own in groupby(rows, lambda row: row.source)}
+    totals = {source: sum(sizes[row.doc_id] for row in own) for source, own in sources.items()}
+
+    shares, rates = dict(zip(sources, cycle([3, 1, 2]))), {}
+    left = Fraction(3, 2) * sum(sizes.values())
+    while shares:
+        rates |= {s: left * shares[s] / sum(shares.values()) / totals[s] for s in shares}
+        if not (capped := [source for source in shares if rates[source] > 2]):
+            break
+        for source in capped:
+            rates[source], left = 2, left - 2 * totals[source]
+            del shares[source]
+
+    expected = {}
+    for source, own in sources.items():
+        position = Fraction(own[0].offset, 65536)
+        for row in own:
+            crossed = int(position + rates[source]) - int(position)
+            position += rates[source]
+            target = pytest.approx(float(rates[source] * totals[source]))
+            expected[row.doc_id] = target, crossed * sizes[row.doc_id]
+    assert by_id(source_mix(spark, sample_dir), "target", "taken") == expected
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, cycled_weights(docs)).collect() == []

@@ -1,13 +1,15 @@
 """Packing examples under limits on tokens, segments and loss-bearing tokens."""
 
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebook.llm import queries
-from closebook.llm.packing import Limits, assemble_sequences, pack_documents, place_by_dot_product
+from closebook.llm.packing import Limits, Piece, assemble_sequences, pack_documents, place_pieces
 from closebook.llm.tokenizing import ID_TYPE
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import plan_of
@@ -36,11 +38,57 @@ def assert_within(limits, pieces):
         assert (np.sum([(p.length, 1, p.loss_tokens) for p in sequence], axis=0) <= limits).all()
 
 
-def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, encode):
+def place_by_dot_product(demands, capacity):
+    """The items of each bin, when none may be cut."""
+    pieces = (Piece(i, 0, n, loss, n, None, None) for i, (n, _, loss) in enumerate(demands))
+    bins = defaultdict(list)
+    for piece, sequence, _ in place_pieces(pieces, Limits(*capacity)):
+        bins[sequence].append(piece.doc_id)
+    return list(bins.values())
+
+
+def dot_product_by_hand(demands, capacity):
+    """The demands in each bin."""
+    weights = [Fraction(sum(column), size) for column, size in zip(zip(*demands), capacity)]
+    waiting, bins, room = sorted(demands), [], (0, 0, 0)
+
+    def score(demand):
+        return sum(w * d * r / size**2 for w, d, r, size in zip(weights, demand, room, capacity))
+
+    while waiting:
+        if fitting := [demand for demand in waiting if all(np.less_equal(demand, room))]:
+            waiting.remove(best := max(fitting, key=score))
+            bins[-1].append(best)
+            room = [left - used for left, used in zip(room, best)]
+        else:
+            bins.append([])
+            room = capacity
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_plain_dot_product_packer_gives_the_same_bins(seed):
+    draw = np.random.default_rng(seed)
+    demands = [(size, 1, int(draw.integers(size))) for size in draw.integers(1, 600, 80).tolist()]
+    bins = place_by_dot_product(demands, (1009, 5, 601))
+    expected = dot_product_by_hand(demands, (1009, 5, 601))
+    assert [[demands[item] for item in items] for items in bins] == expected
+
+
+@pytest.mark.parametrize("n_tokens", [10, 700, 1_100])
+def test_texts_of_one_length_need_little_padding(spark, tokenizer_path, n_tokens):
+    ids = spark.range(0, 250_000 // n_tokens, 1, 16)
+    docs = ids.selectExpr("id AS doc_id", f"repeat(' a', {n_tokens}) AS text")
+    pieces = pack_documents(docs, tokenizer_path, 1, queries.SEQUENCE_LIMITS)
+    assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id)").first()[0] > 0.98 * 2048
+
+
+@pytest.mark.parametrize("keep_whole", [True, False])
+def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, encode, keep_whole):
     texts = ODD_TEXTS + [prose(n, 3 * n) for n in range(60)] + [prose(99, 40_000)]
     limits = Limits(tokens=256, segments=4, loss_tokens=256)
     docs = documents(spark, enumerate(texts))
-    packed = pack_documents(docs, tokenizer_path, 1, limits, pool_size=50)
+    packed = pack_documents(docs, tokenizer_path, 1, limits, pool_size=50, keep_whole=keep_whole)
     assert "Exchange" not in plan_of(packed)
     pieces = packed.collect()
     assert_within(limits, pieces)
@@ -49,7 +97,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, encode):
         own, expected = by_document[doc_id], encode(text) + [1]
         assert_gapless(own, "start")
         assert ids_of(own) == expected and {p.doc_tokens for p in own} == {len(expected)}
-        assert len(own) == -(-len(expected) // 256)
+        assert 1 <= len(own) / -(-len(expected) // 256) <= (1 if keep_whole else 2)
 
 
 def test_prompts_bear_no_loss_and_all_limits_hold(spark, tokenizer_path, encode):
