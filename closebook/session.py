@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # pandas stores dates as nanosecond timestamps, which Spark can only load as integers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # With long texts, larger batches hold tens of megabytes per Python task outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Keep streaming state off the heap, and save only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

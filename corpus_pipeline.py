@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Every stage reads texts whole, passes other columns through whatever their names, and turns an empty
+table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +11,62 @@ from closebook.llm import queries
 from closebook.llm.exact_dedup import drop_exact_copies
 from closebook.llm.jaccard_join import drop_near_copies
 from closebook.llm.mixing import mix_sources
-from closebook.llm.packing import pack_documents
+from closebook.llm.packing import assemble_sequences, pack_documents
 from closebook.llm.quality import drop_low_quality, fit_quality_model
 from closebook.llm.tokenizing import vocabulary_file
+from closebook.session import RECOMMENDED_SETTINGS
 from closebook.sources.scratch import scratch_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled neighbours vote against."""
+    """Drop the documents that their nearest labelled neighbours vote against.
+
+    Null and empty texts go, and a tied vote keeps a text. Repeated rows share their verdict.
+
+    The job's executors are sized for small batches of text. As its first step, this therefore gives
+    a session without a limit of its own the one that ``build_session`` sets.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, RECOMMENDED_SETTINGS[_BATCH_BYTES])
     model = fit_quality_model(docs, queries.training_labels(spark, sf_dir, "quality"))
     return drop_low_quality(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ at most in the case of A-Z."""
+    """Keep one of the documents whose texts differ at most in the case of A-Z.
+
+    The largest id stays, and null counts as empty. Repeated rows become one; rows without an id go.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group that is linked by sharing four fifths of its five-word shingles."""
+    """Keep one of each group that is linked by sharing four fifths of its five-word shingles.
+
+    Exactly four fifths is a link, and the smallest id stays. Null and empty texts link with nothing
+    and stay. Repeated rows become one; rows without an id go.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words."""
+    """Repeat or drop documents until each source has its share of the words.
+
+    A null source is a source, and a null or empty text has no words. Documents of equal size are
+    lined up by a hash of their id. Repeated rows count once; rows without an id go.
+    """
     weights = queries.cycled_weights(docs)
     return mix_sources(docs, weights, queries.MIX_SCALE, queries.MIX_MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and place its pieces, with their token ids, in sequences."""
+    """Encode every row and place its pieces, with their token ids, in sequences.
+
+    Repeated rows and rows without an id are packed too, and a null or empty text is just the end
+    id. Long texts are cut. Of equally good pieces the earlier goes first. Other columns end here.
+    """
     tokenizer = vocabulary_file(queries.BYTE_TOKENIZER)
     return pack_documents(docs, tokenizer, queries.SEQUENCE_END_ID, queries.SEQUENCE_LIMITS)
 
@@ -52,11 +80,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each result for the next to read."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, storing each result for the next to read.
+
+    Returns the packed pieces. The padded sequences that a trainer reads are stored beside them, as
+    ``sequences`` in the new folder ``output_dir``.
+    """
+    folder = output_dir or scratch_folder(spark, "corpus")
     rows = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
         rows = spark.read.parquet(f"{folder}/{name}")
+    sequences = assemble_sequences(rows, queries.SEQUENCE_LIMITS.tokens, queries.SEQUENCE_END_ID)
+    sequences.write.parquet(f"{folder}/sequences")
     return rows
