@@ -65,20 +65,22 @@ class LiveBooks(StreamingJob):
     def _update_holdings(self, weights: DataFrame, news: DataFrame) -> DataFrame:
         """Trade the portfolios of ``news``, and return their holdings."""
         affected = WantedKeys(news, *_OWNER)
-        held = affected.read(self.holdings, slice_by=["ticker"])
+        held = materialize(affected.read(self.holdings, slice_by=["ticker"]))
         overtaken = held.select(*SESSION).distinct().join(news, _OWNER).where("earliest <= date")
         overtaken, size = materialize_measured(overtaken.select(*_OWNER), n_rows=F.count("*"))
-        weights, held = (
-            lookup(rows, overtaken, _OWNER, ["ticker"], "left_anti", **size)
-            for rows in (weights, held)
-        )
-        closes = self._closes_for(weights, held)
         if size["n_rows"]:
-            again = WantedKeys(overtaken, *_OWNER).read(self.weights, slice_by=BAR_KEY)
+            weights, held = (
+                materialize(lookup(rows, overtaken, _OWNER, ["ticker"], "left_anti", **size))
+                for rows in (weights, held)
+            )
+            again = materialize(WantedKeys(overtaken, *_OWNER).read(self.weights, slice_by=BAR_KEY))
+            history = WantedKeys(again).read(self.closes)
+            closes = self._closes_for(weights, held).unionByName(history)
             weights = weights.unionByName(again)
-            closes = closes.unionByName(WantedKeys(again).read(self.closes))
-        self.holdings.upsert(self._trade(materialize(weights), closes, held))
-        return affected.read(self.holdings, slice_by=["ticker"])
+        else:
+            closes = self._closes_for(weights, held)
+        self.holdings.upsert(self._trade(weights, closes, held))
+        return materialize(affected.read(self.holdings, slice_by=["ticker"]))
 
     def _trade(self, weights: DataFrame, closes: DataFrame, held: DataFrame | None) -> DataFrame:
         """A row for each ticker named on a portfolio's last date, with the price it traded at."""
@@ -105,7 +107,7 @@ class LiveBooks(StreamingJob):
         first = F.lit(weights.agg(F.min("date")).first()[0]).cast("date")
         since = F.add_months(F.trunc(first, "month"), -1)
         traded = WantedKeys(weights.select("ticker").union(held.select("ticker")))
-        recent = traded.read(self.closes, F.col(MONTH) >= since)
+        recent = materialize(traded.read(self.closes, F.col(MONTH) >= since))
         starts = recent.groupBy("ticker").agg(F.min("date").alias("date"))
         unpriced = WantedKeys(starts.where(F.col("date") > first))
         older = unpriced.read(self.closes, F.col(MONTH) < since)

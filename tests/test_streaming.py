@@ -222,7 +222,8 @@ def test_a_new_day_of_books_costs_the_same_after_twice_the_history(spark, tmp_pa
 def test_a_late_weight_reads_no_more_when_other_portfolios_and_tickers_double(spark, tmp_path):
     late = frame(spark, "target_weights", [(3, day(0), "T3", 0.5)])
     efforts, books = [], []
-    for n_tickers in (400, 800):
+    # A lookup reads whole pages, so even the tables with one row per key must exceed a page.
+    for n_tickers in (2_048, 4_096):
         bars = many_bars(spark, n_tickers, range(40))
         weights = bars.where(bars.date > day(0)).selectExpr(
             "bigint(substr(ticker, 2)) AS portfolio_id", "date", "ticker", "0.9d AS target_weight"
