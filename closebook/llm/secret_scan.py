@@ -80,10 +80,12 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Every value that ``CANDIDATE`` matches, to be labelled by hand or scored by the forest.
 
     Returns ``doc_id``, ``start`` (the characters before the value), ``path``, the ``value``, and
-    the text ``before`` and ``after`` it as far as the neighbouring matches. A null text has no
-    match and a null path is empty. Rows without an id are searched too, and repeated rows report
-    their matches once. Each text is searched once and whole, in time linear in its length. U+0000
-    is read as U+0001. Other columns are ignored, and an empty table gives no rows.
+    some text ``before`` and ``after`` it. The former reaches into the previous match, since a long
+    name is a candidate too.
+
+    A null text has no match and a null path is empty. Rows without an id are searched too, and
+    repeated rows report their matches once. Each text is searched once and whole, in time linear in
+    its length. U+0000 is read as U+0001. Other columns are ignored; an empty table gives no rows.
     """
     # Cutting at these marks leaves a gap, a lead and a value per match, and then a last gap.
     text = F.replace("text", F.lit("\0"), F.lit("\1"))
@@ -95,9 +97,10 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
         F.inline(F.array(F.struct(F.xxhash64("text").alias("version"), parts))),
     )
     # The blanks that align a value must not push its name out of the context.
+    lead = r"regexp_replace(parts[n + 1], r'\h+', ' ')"
     span = f"""struct(
         length(parts[n]) + length(parts[n + 1]) AS gap_length,
-        right(parts[n] || regexp_replace(parts[n + 1], r'\\h+', ' '), {CONTEXT_CHARS}) AS before,
+        right(concat_ws('', get(parts, n - 1), parts[n], {lead}), {CONTEXT_CHARS}) AS before,
         parts[n + 2] AS value,
         left(concat_ws('', parts[n + 3], get(parts, n + 4)), {CONTEXT_CHARS}) AS after)"""
     spans = f"transform(sequence(0, size(parts) - 2, 3), n -> {span})"

@@ -78,6 +78,11 @@ def test_values_after_a_cue_need_no_quotes_and_may_be_aligned(spark):
     assert {"é😀 password: ", "é😀 passwd = "} <= {row.before for row in found}
 
 
+def test_a_name_long_enough_to_be_a_candidate_stays_in_the_context_of_its_value(spark):
+    found = find_candidates(documents(spark, [(1, "My cloud_secret_access_key = s3cr3tpw")]))
+    assert found.where("value = 's3cr3tpw'").first().before == "cloud_secret_access_key = "
+
+
 def test_held_out_findings_are_judged_without_python(spark, forest):
     scan = scan_secrets(documents(spark, map(planted, range(600, 900))), forest)
     assert not any(step in plan_of(scan) for step in ("EvalPython", "MapInArrow", "InPandas"))
