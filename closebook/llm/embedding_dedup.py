@@ -261,8 +261,8 @@ def _crowd_pairs(
         .groupBy(*_BUCKET)
         .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component_id")).alias("top"))
         .where(f"total > {window} AND total > top.n")
-        # A small bucket is not worth dividing.
-        .withColumn("settled", F.expr(f"if(total > {TILE_ROWS}, top.n, 0)"))
+        # Setting a component apart sends all other rows to one more tile, so it must be large.
+        .withColumn("settled", F.expr(f"if(top.n > {TILE_ROWS}, top.n, 0)"))
         .selectExpr(
             *_BUCKET,
             "if(settled > 0, top.component_id, NULL) AS largest",
