@@ -76,4 +76,4 @@ def _update_run(
         "first_breach_date": next(iter(days[drawdown < loss_limit]), None),
         "peak_equity": peak[-1],
     }
-    yield pd.DataFrame([status])
+    yield pd.DataFrame([status]).astype({"first_breach_date": "Int32"})
