@@ -1,12 +1,16 @@
 """Finding near copies among embeddings by sorted projection passes.
 
 This is the search of Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
-A pass sorts all vectors by the signs of 63 random projections, which brings similar ones
-together, and compares each with a window of its successors. The links of all passes are united
-into components.
+A pass sorts all vectors by the signs of random projections, which brings similar ones together, and
+compares each with a window of its successors. The links of all passes are united into components.
+
+A shuffle costs far more than a sort in memory, so the key has two parts. Its leading signs deal the
+vectors into buckets, once per pass. A task then sorts its bucket several times over, each time by
+fresh further signs (:mod:`closebook.llm.sketches`). A bucket too large for one task is cut into
+tiles, such that every two of its vectors share one.
 
 A window cannot see all of a group that is larger than itself. Where more vectors than that share
-the leading signs of a pass, those not yet connected are therefore compared in full. The links
+the leading signs of an order, those not yet connected are therefore compared in full. The links
 within each component are then counted exactly.
 
 The passes move only ids and sketches of one byte per component. A sketch's error has a bound, so
@@ -14,7 +18,8 @@ it settles nearly every pair, and vectors are fetched just for those too close t
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -25,9 +30,16 @@ from pyspark.sql import functions as F
 
 from closebook.llm.components import connected_components
 from closebook.llm.documents import one_row_per_id, with_parts
-from closebook.llm.sketches import PAIRS, compare_sketches, sketches_of
+from closebook.llm.sketches import (
+    KEY_BITS,
+    PAIRS,
+    chance_to_agree,
+    passes_needed,
+    random_signs,
+    search_sketches,
+    sketches_of,
+)
 from closebook.operators.joins import lookup, possibly_among, salted_join, shuffled
-from closebook.operators.ranking import number_rows
 from closebook.sources.scratch import materialize
 
 TILE_ROWS = 1024
@@ -35,12 +47,44 @@ SKETCH_TILE_ROWS = 8 * TILE_ROWS
 # Every pass shuffles a copy of the sketches, so only this many run at a time.
 PASSES_AT_ONCE = 5
 
-_KEY_BITS = 63
-_STRIP_ROWS = 256
+# Even a small table is spread over several tasks.
+_FEWEST_BITS = 3
+# Rare leading signs share their buckets, so that a bucket holds at least so many rows on average.
+_BUCKET_ROWS = 256
+# The first of them connects each part of a tight group, and the second the parts.
+_SCOUTING_PASSES = 2
 _BUCKET = ["pass", "length", "bucket"]
 _VECTOR_KEY = ["key_high", "key_low"]
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The settings of a search whose buckets are named by ``bits`` leading signs."""
+
+    threshold: float
+    window: int
+    recall: float
+    seed: int
+    n_buckets: int
+    bits: int
+
+    @property
+    def n_passes(self) -> int:
+        """Enough that a linked pair never sharing a bucket takes up half of the allowed misses."""
+        return passes_needed(1 << self.bits, self.threshold, 1, (1 + self.recall) / 2)
+
+    @property
+    def tile_recall(self) -> float:
+        """The share of its links that a tile must find, for all passes to reach ``recall``."""
+        per_pass = 1 - (1 - self.recall) ** (1 / self.n_passes)
+        return per_pass / chance_to_agree(self.threshold, self.bits)
+
+    def copies_moved(self, at_angle: np.ndarray) -> float:
+        """How often a sketch is shuffled: in each pass, once per tile that its bucket fills."""
+        mates = at_angle @ np.linspace(1, 0, len(at_angle)) ** self.bits
+        return self.n_passes * (1 + mates / SKETCH_TILE_ROWS)
+
+
 def link_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -53,8 +97,8 @@ def link_embeddings(
     No pair below the threshold is linked. Passes are added as the table grows, so that a lone pair
     right at the threshold is found with a probability of at least ``recall``, wherever the other
     vectors lie. Vectors that crowd together, as around a common mean, are told apart by more bits
-    in more passes, as far as that costs less than comparing them in full. The same ``seed`` gives
-    the same result, however the rows are partitioned.
+    in more passes, as far as that costs less than further tiles. The same ``seed`` gives the same
+    result, however the rows are partitioned.
 
     Returns for every vector its ``vec_id``, ``n_links`` (the other vectors linked directly),
     ``component_id`` (the smallest id that links lead to, its own included) and ``kept``.
@@ -84,37 +128,10 @@ def link_embeddings(
         )
     )
     n_vectors = vectors.count()
-
-    def in_waves(search: Callable[[range], DataFrame], passes: range) -> Iterator[DataFrame]:
-        for first in range(0, len(passes), PASSES_AT_ONCE):
-            yield materialize(search(passes[first : first + PASSES_AT_ONCE]))
-
-    def in_windows(wave: range) -> DataFrame:
-        return _window_pairs(vectors, wave, threshold, window, seed)
-
-    def in_crowds(wave: range) -> DataFrame:
-        return _crowd_pairs(placed, wave, bits, threshold, window, seed)
-
-    def n_passes(depth: int) -> int:
-        return passes_needed(window << depth, threshold, window, recall)
-
-    # So many leading bits cut an evenly spread table into buckets that fit a window.
-    fewest = math.ceil(math.log2(max(n_vectors / window, 1)))
-    pairs = reduce(DataFrame.union, in_waves(in_windows, range(n_passes(fewest))))
-    others = connected_components(_verified(pairs, vectors, threshold))
-    placed = materialize(
-        vectors.join(shuffled(others), F.col("vec_id") == F.col("node"), "left").selectExpr(
-            "vec_id", "coalesce(component_id, vec_id) AS component_id", "embedding"
-        )
-    )
-    # In a pass, a sketch goes to its window and to each tile that its bucket mates fill.
-    mates = n_vectors * _chances_to_agree(placed, n_vectors)
-    depths = range(fewest, _KEY_BITS + 1)
-    bits = min(depths, key=lambda depth: n_passes(depth) * (2 + mates[depth] / SKETCH_TILE_ROWS))
-    passes = range(n_passes(bits))
-    found = [*in_waves(in_windows, passes[n_passes(fewest) :]), *in_waves(in_crowds, passes)]
-    links = _verified(reduce(DataFrame.union, found), vectors, threshold)
-    others = connected_components(links.union(others))
+    # So many leading bits cut an evenly spread table into buckets that fit a task.
+    bits = math.ceil(math.log2(max(n_vectors / SKETCH_TILE_ROWS, 1 << _FEWEST_BITS)))
+    search = _Search(threshold, window, recall, seed, n_vectors // _BUCKET_ROWS + 1, bits)
+    others = _components(vectors, n_vectors, search)
     membership = (
         others.selectExpr("explode(array(node, component_id)) AS vec_id", "component_id")
         .union(vectors.where("copies > 1").select("vec_id", "vec_id"))
@@ -130,16 +147,33 @@ def link_embeddings(
     )
 
 
-def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets if it agrees on as many leading bits as narrow the table down to a window."""
-    if n_vectors <= window:
-        return 1
-    meets = (1 - math.acos(threshold) / math.pi) ** math.log2(n_vectors / window)
-    return math.ceil(math.log(1 - recall) / math.log1p(-meets))
+def _components(vectors: DataFrame, n_vectors: int, search: _Search) -> DataFrame:
+    """Each ``node`` that links lead to a smaller id, with the smallest as its ``component_id``.
+
+    No number of bits tells the members of a tight group apart. Where such groups are large, short
+    scouting passes connect them first, so that the search can leave out the tiles within them.
+    """
+    placed, links = vectors.selectExpr("vec_id", "vec_id AS component_id", "embedding"), []
+    at_angle = _others_by_angle(placed, n_vectors)
+    if at_angle[: round(math.degrees(math.acos(search.threshold))) + 1].sum() > TILE_ROWS:
+        scouted = _search_tiles(placed, search, range(_SCOUTING_PASSES), across_parts=False)
+        links.append(connected_components(_verified(scouted, vectors, search.threshold)))
+        placed = materialize(
+            vectors.join(shuffled(links[0]), F.col("vec_id") == F.col("node"), "left").selectExpr(
+                "vec_id", "coalesce(component_id, vec_id) AS component_id", "embedding"
+            )
+        )
+        at_angle = _others_by_angle(placed, n_vectors)
+
+    deeper = (replace(search, bits=bits) for bits in range(search.bits, KEY_BITS + 1))
+    search = min(deeper, key=lambda option: option.copies_moved(at_angle))
+    passes = range(_SCOUTING_PASSES, _SCOUTING_PASSES + search.n_passes)
+    links.append(_verified(_search_tiles(placed, search, passes), vectors, search.threshold))
+    return connected_components(reduce(DataFrame.union, links))
 
 
-def _chances_to_agree(vectors: DataFrame, n_vectors: int) -> np.ndarray:
-    """For each number of bits, the chance that two vectors agree on them but are not connected.
+def _others_by_angle(vectors: DataFrame, n_vectors: int) -> np.ndarray:
+    """For 0 to 180 degrees, how many vectors of other components lie that far from an average one.
 
     All vectors are dealt into random groups, and each is measured against the next of its group.
     """
@@ -159,9 +193,8 @@ def _chances_to_agree(vectors: DataFrame, n_vectors: int) -> np.ndarray:
         .groupBy("degrees")
         .sum("n")
     )
-    depths = np.arange(_KEY_BITS + 1)
-    shares = (n / n_vectors * (1 - angle / 180) ** depths for angle, n in sorted(angles.collect()))
-    return sum(shares, np.zeros(len(depths)))
+    counts = dict(angles.collect())
+    return np.array([counts.get(degrees, 0) for degrees in range(181)])
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -184,104 +217,86 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     return sure.union(doubtful.mapInArrow(verify, sure.schema))
 
 
-def _sort_keys(vectors: DataFrame, passes: range, seed: int, *kept: str) -> DataFrame:
-    """Each vector's ``length`` and its ``key`` in every ``pass``, with ids or its ``sketch``."""
+def _bucketed(vectors: DataFrame, search: _Search, passes: range, *kept: str) -> DataFrame:
+    """Each vector's ``length`` and its ``bucket`` in every ``pass``, with ids or its ``sketch``."""
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             units, lengths = _unit_rows(rows["embedding"])
             rows = rows.append_column("sketch", sketches_of(units, lengths))
             for number in passes:
-                draw = np.random.default_rng([seed, number])
-                planes = draw.normal(size=(units.shape[1], _KEY_BITS))
+                draw = np.random.default_rng([search.seed, number])
                 yield pa.record_batch(
                     {
                         "pass": np.full(len(rows), number),
                         "length": lengths,
-                        "key": (units @ planes > 0) @ (1 << np.arange(_KEY_BITS)),
+                        "bucket": random_signs(units, search.bits, draw),
                         **{name: rows[name] for name in kept},
                     }
                 )
 
     columns = (f"{name} {'binary' if name == 'sketch' else 'bigint'}" for name in kept)
-    return vectors.mapInArrow(project, ", ".join(["pass bigint, length int, key bigint", *columns]))
-
-
-def _window_pairs(
-    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
-) -> DataFrame:
-    """Pairs that connect what these passes find. Sure ones are at most one per vector and pass."""
-
-    def compare(block: pa.Table) -> pa.Table:
-        strips = (
-            (slice(first, first + window), slice(first, first + 2 * window))
-            for first in range(0, len(block), window)
-        )
-        return compare_sketches(block.sort_by("row_no"), "vec_id", strips, threshold)
-
-    keys = _sort_keys(vectors, passes, seed, "vec_id")
-    sketches = _sort_keys(vectors, range(1), seed, "vec_id", "sketch").select("vec_id", "sketch")
-    # A block also gets the window that follows it.
-    size = max(2 * TILE_ROWS, window)
-    blocks = f"array_distinct(array(row_no DIV {size}, (row_no - {window}) DIV {size}))"
-    return (
-        number_rows(keys, *keys.columns)
-        .selectExpr("row_no", "vec_id", f"explode({blocks}) AS block")
-        .join(shuffled(sketches), "vec_id")
-        .groupBy("block")
-        .applyInArrow(compare, PAIRS)
-    )
+    schema = ", ".join(["pass bigint, length int, bucket bigint", *columns])
+    n = search.n_buckets
+    shared = F.expr(f"if(bucket < {n}, bucket, pmod(xxhash64(pass, bucket), {n}))")
+    return vectors.mapInArrow(project, schema).withColumn("bucket", shared)
 
 
-def _crowd_pairs(
-    vectors: DataFrame, passes: range, bits: int, threshold: float, window: int, seed: int
+def _search_tiles(
+    vectors: DataFrame, search: _Search, passes: range, across_parts: bool = True
 ) -> DataFrame:
-    """Pairs between components, from the buckets of these passes that a window does not span.
+    """Stored ``PAIRS`` that connect what these passes find between components.
 
-    A bucket holds the vectors that agree on the leading ``bits``. It is dealt into parts, and each
-    pair of parts makes a tile. Its largest component needs no comparison with itself, so it takes
-    the last parts, which face only the ``n_open`` first ones. That keeps a tight group linear.
+    A large bucket is dealt into parts, and each pair of parts makes a tile, or each part alone if
+    not ``across_parts``. Its largest component needs no comparison with itself, so it takes the
+    last parts, which face only the ``n_open`` first ones. That keeps a tight group linear.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("part", "ascending"), ("vec_id", "ascending")])
-        part, low, high = map(np.array, tile.select(["part", "low", "high"]))
-        n_low, first_high = np.count_nonzero(part == low), np.count_nonzero(part < high)
-        strips = (
-            (slice(first, min(first + _STRIP_ROWS, n_low)), slice(max(first, first_high), None))
-            for first in range(0, n_low, _STRIP_ROWS)
-        )
-        return compare_sketches(tile, "component_id", strips, threshold)
+        draw = np.random.default_rng([search.seed, tile["pass"][0].as_py(), 1])
+        limits = search.threshold, search.window, search.tile_recall
+        return search_sketches(tile.sort_by("vec_id"), *limits, draw)
 
-    keys = _sort_keys(vectors, passes, seed, "vec_id", "component_id", "sketch")
-    keys = keys.withColumn("bucket", F.shiftright("key", _KEY_BITS - bits))
+    ids = ["vec_id", "component_id"]
     crowded = materialize(
-        keys.groupBy(*_BUCKET, "component_id")
+        _bucketed(vectors, search, passes, *ids)
+        .groupBy(*_BUCKET, F.nullif("component_id", "vec_id").alias("joined"))
         .agg(F.count("*").alias("n"))
         .groupBy(*_BUCKET)
-        .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component_id")).alias("top"))
-        .where(f"total > {window} AND total > top.n")
         # Setting a component apart sends all other rows to one more tile, so it must be large.
-        .withColumn("settled", F.expr(f"if(top.n > {TILE_ROWS}, top.n, 0)"))
+        .agg(
+            F.expr("sum(n) AS total"),
+            F.expr(f"max(if(joined IS NOT NULL AND n > {TILE_ROWS}, (n, joined), NULL)) AS top"),
+        )
+        .where(f"total > {SKETCH_TILE_ROWS}")
         .selectExpr(
             *_BUCKET,
-            "if(settled > 0, top.component_id, NULL) AS largest",
-            f"ceil((total - settled) / {SKETCH_TILE_ROWS}) AS n_open",
-            f"ceil(settled / {SKETCH_TILE_ROWS}) AS n_settled",
+            "top.joined AS largest",
+            f"ceil((total - coalesce(top.n, 0)) / {SKETCH_TILE_ROWS}) AS n_open",
+            f"ceil(top.n / {SKETCH_TILE_ROWS}) AS n_settled",
         )
     )
-    draw = "xxhash64(vec_id)"
-    own = f"if(component_id = largest, n_open + pmod({draw}, n_settled), pmod({draw}, n_open))"
+    n_crowded = crowded.count()
+    lot = "xxhash64(pass, vec_id)"
+    own = f"if(component_id = largest, n_open + pmod({lot}, n_settled), pmod({lot}, n_open))"
     faced = "sequence(0, n_open + if(part < n_open, n_settled, 0) - 1)"
-    return (
-        lookup(keys, crowded, _BUCKET, ["vec_id"], "inner")
-        .withColumn("part", F.expr(own))
-        .selectExpr(*_BUCKET, "vec_id", "component_id", "sketch", "part", f"explode({faced}) other")
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("other")
-        .groupBy(*_BUCKET, "low", "high")
-        .applyInArrow(compare, PAIRS)
-    )
+
+    def pairs_of(wave: range) -> DataFrame:
+        sketches = _bucketed(vectors, search, wave, *ids, "sketch")
+        return materialize(
+            lookup(sketches, crowded, _BUCKET, ["vec_id"], n_rows=n_crowded)
+            .fillna({"n_open": 1, "n_settled": 0})
+            .where("n_open > 0")
+            .withColumn("part", F.expr(own))
+            .withColumn("other", F.expr(f"explode({faced})" if across_parts else "part"))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .select(*_BUCKET, "low", "high", *ids, "sketch")
+            .groupBy(*_BUCKET, "low", "high")
+            .applyInArrow(compare, PAIRS)
+        )
+
+    waves = (passes[n : n + PASSES_AT_ONCE] for n in range(0, len(passes), PASSES_AT_ONCE))
+    return reduce(DataFrame.union, map(pairs_of, waves))
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:

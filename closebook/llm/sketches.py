@@ -1,7 +1,7 @@
-"""Comparing vectors by sketches of one byte per component, with a bound on the error."""
+"""Searching a block of vectors by sketches of one byte per component, with a bound on the error."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from closebook.llm.batches import binaries, bounds_of, flat_bytes
 from closebook.llm.components import local_roots
 
 PAIRS = "vec_id bigint, other bigint, is_sure boolean"
+KEY_BITS = 63
 
 # More than single precision can add to the cosine of two sketches.
 _ROUNDING = 1e-4
@@ -22,40 +23,92 @@ def sketches_of(units: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return binaries(scaled[used], bounds_of(lengths)).cast(pa.binary())
 
 
-def compare_sketches(
-    rows: pa.Table, node_column: str, strips: Iterable[tuple[slice, slice]], threshold: float
+def random_signs(vectors: np.ndarray, bits: int, draw: np.random.Generator) -> np.ndarray:
+    """For each row, the signs of so many random projections, concatenated into one integer."""
+    planes = draw.normal(size=(vectors.shape[1], bits)).astype(vectors.dtype)
+    return (vectors @ planes > 0) @ (1 << np.arange(bits))
+
+
+def chance_to_agree(cosine: float, bits: float) -> float:
+    """How likely two vectors with this cosine are to share so many random signs."""
+    return (1 - math.acos(cosine) / math.pi) ** bits
+
+
+def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
+    """A pair meets if it agrees on as many leading bits as narrow the table down to a window."""
+    if n_vectors <= window:
+        return 1
+    meets = chance_to_agree(threshold, math.log2(n_vectors / window))
+    return math.ceil(math.log(1 - recall) / math.log1p(-meets))
+
+
+def search_sketches(
+    rows: pa.Table, threshold: float, window: int, recall: float, draw: np.random.Generator
 ) -> pa.Table:
-    """``PAIRS`` that stand for all links from the first rows of each strip to later second ones.
+    """``PAIRS`` that stand for the links among sketches of one length, each found with ``recall``.
 
-    Rows with the same ``node_column`` are known to be connected. Pairs that surely reach the
-    threshold are reduced to one per node. A pair that may or may not is given by its ``vec_id``,
-    unless sure ones have connected it.
+    The rows are sorted by fresh random signs as often as that takes, and compared with their
+    neighbours. Rows with the same ``component_id`` are known to be connected. Pairs that surely
+    reach the threshold are reduced to one per component. A pair that may or may not is given by
+    its ``vec_id``, unless sure ones have connected it.
     """
-    data, bounds = flat_bytes(rows["sketch"].combine_chunks())
-    lengths = np.diff(bounds)
-    sketches = np.zeros((len(rows), lengths.max()), np.float32)
-    sketches[np.arange(lengths.max()) < lengths[:, None]] = data.view(np.int8)
+    data, _ = flat_bytes(rows["sketch"].combine_chunks())
+    sketches = data.view(np.int8).reshape(len(rows), -1).astype(np.float32)
     norms = np.linalg.norm(sketches, axis=1)
     sketches /= norms[:, None]
     # Rounding moves each component by a half at most, which bounds the turn of each sketch.
-    turn = 2 * math.asin(min((np.sqrt(lengths) / 2 / norms).max(), 1))
+    turn = 2 * math.asin(min(math.sqrt(sketches.shape[1]) / 2 / norms.min(), 1))
     possible = math.cos(min(math.acos(threshold) + turn, math.pi)) - _ROUNDING
     certain = math.cos(max(math.acos(threshold) - turn, 0)) + _ROUNDING
 
-    nodes, node = np.unique(rows[node_column].to_numpy(), return_inverse=True)
-    root, doubtful = np.arange(len(nodes)), [np.zeros((2, 0), np.int64)]
-    for own, ahead in strips:
-        cosines = sketches[own] @ sketches[ahead].T
-        close = np.flatnonzero(cosines >= possible)
-        pairs = np.array(np.unravel_index(close, cosines.shape)) + [[own.start], [ahead.start]]
-        counts = np.less(*pairs) & np.equal(*lengths[pairs])
-        is_sure = cosines.ravel()[close] >= certain
-        root = local_roots(len(nodes), *root[node[pairs[:, counts & is_sure]]])[root]
-        doubtful.append(pairs[:, counts & np.not_equal(*root[node[pairs]])])
-
-    pairs = np.concatenate(doubtful, axis=1)
-    open_pairs = rows["vec_id"].to_numpy()[pairs[:, np.not_equal(*root[node[pairs]])]]
+    nodes, node = np.unique(rows["component_id"].to_numpy(), return_inverse=True)
+    root, doubtful = np.arange(len(nodes)), np.zeros((2, 0), np.int64)
+
+    def root_of(places: np.ndarray) -> np.ndarray:
+        return root[node[places]]
+
+    # Signs tell nothing about sketches that may stand at a right angle and still be linked.
+    depth = math.ceil(math.log2(max(len(rows) / window, 1))) if possible > 0 else 0
+    for _ in range(passes_needed(window << depth, possible, window, recall)):
+        found = [doubtful]
+        keys = random_signs(sketches, KEY_BITS, draw)
+        for own, ahead in _neighbours(keys, depth, window, root_of):
+            cosines = sketches[own] @ sketches[ahead].T
+            close = np.flatnonzero(cosines >= possible)
+            pairs = np.stack([own[close // len(ahead)], ahead[close % len(ahead)]])
+            if (apart := np.not_equal(*root_of(pairs))).any():
+                pairs, is_sure = pairs[:, apart], cosines.ravel()[close[apart]] >= certain
+                root = local_roots(len(nodes), *root_of(pairs[:, is_sure]))[root]
+                found.append(pairs[:, np.not_equal(*root_of(pairs))])
+        pairs = np.sort(np.concatenate(found, axis=1), axis=0)
+        doubtful = np.unique(pairs[:, np.not_equal(*root_of(pairs))], axis=1)
+
+    open_pairs = np.sort(rows["vec_id"].to_numpy()[doubtful], axis=0)
     links = np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
-    first, second = np.concatenate([links, np.sort(open_pairs, axis=0)], axis=1)
+    first, second = np.concatenate([links, open_pairs], axis=1)
     is_sure = np.arange(len(first)) < links.shape[1]
     return pa.table({"vec_id": first, "other": second, "is_sure": is_sure})
+
+
+def _neighbours(
+    keys: np.ndarray, depth: int, window: int, root_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strips of rows in the order of their keys, each with the rows to compare it with.
+
+    Every strip first meets itself and the next. Where more rows share the leading ``depth`` bits,
+    it then meets the rest of them, but for those that ``root_of`` has connected to it meanwhile.
+    """
+    order = np.argsort(keys, kind="stable")
+    for first in range(0, len(keys), window):
+        yield order[first : first + window], order[first : first + 2 * window]
+
+    leads = keys[order] >> (KEY_BITS - depth)
+    for end in range(window, len(keys) - window, window):
+        if leads[end - 1] == leads[end + window]:
+            own = order[max(end - window, leads.searchsorted(leads[end])) : end]
+            ahead = order[end + window : leads.searchsorted(leads[end], side="right")]
+            # If one component holds most of the strip, the median names it.
+            common = np.sort(root_of(own))[len(own) // 2]
+            is_common = root_of(own) == common
+            yield own[is_common], ahead[root_of(ahead) != common]
+            yield own[~is_common], ahead

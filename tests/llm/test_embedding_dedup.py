@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import embedding_dedup, queries
-from closebook.llm.embedding_dedup import link_embeddings, passes_needed
+from closebook.llm.embedding_dedup import link_embeddings
+from closebook.llm.sketches import passes_needed, search_sketches, sketches_of
 from tests.llm.corpus import by_id, components_by_hand
 
 RESULT = ("n_links", "component_id", "kept")
@@ -69,6 +72,45 @@ def test_pairs_in_a_crowd_far_larger_than_the_window_are_found(spark, as_if_huge
     assert by_id(found, *RESULT) == links_by_hand(vectors)
 
 
+def test_a_scouted_group_keeps_its_links_to_the_vectors_at_its_edge(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "SKETCH_TILE_ROWS", 100)
+    draw = np.random.default_rng(3)
+    centre, *lone = draw.normal(size=(200, 64))
+    tight = [turned(centre, 0.995, draw) for _ in range(600)]
+    edge = [turned(vector, 0.9501, draw) for vector in tight[:20]]
+    vectors = np.array(lone + edge + tight)
+    found = link_embeddings(embeddings(spark, enumerate(vectors.tolist())), window=8)
+    assert by_id(found, *RESULT) == links_by_hand(vectors)
+
+
+def searched(vectors, recall, window=16):
+    units, ids = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(len(vectors))
+    sketches = sketches_of(units, np.full(len(units), units.shape[1]))
+    block = pa.table({"vec_id": ids, "component_id": ids, "sketch": sketches})
+    return search_sketches(block, 0.95, window, recall, np.random.default_rng(0)).to_pydict()
+
+
+@pytest.mark.parametrize("recall", [0.8, 0.99])
+@pytest.mark.parametrize("mutual", [0.0, 0.7])
+def test_a_block_finds_the_share_of_its_links_that_is_asked_for(mutual, recall):
+    draw = np.random.default_rng(4)
+    mean = draw.normal(size=64)
+    lone = [turned(mean, math.sqrt(mutual), draw) for _ in range(1_000)]
+    found = searched(np.array(lone + [turned(vector, 0.9501, draw) for vector in lone]), recall)
+    pairs = list(zip(found["vec_id"], found["other"]))
+    assert set(pairs) <= {(n, n + 1_000) for n in range(1_000)}
+    assert len(pairs) == len(set(pairs)) >= recall * 1_000
+
+
+def test_a_block_gives_one_pair_per_member_of_a_tight_group():
+    draw = np.random.default_rng(5)
+    centre = draw.normal(size=64)
+    found = searched(np.array([turned(centre, 0.999, draw) for _ in range(2_000)]), 0.99)
+    assert found["vec_id"] == list(range(1, 2_000))
+    assert set(found["other"]) == {0} and all(found["is_sure"])
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1e-300, 0.0]), (23, [1.0, 0.0, 0.0])]
