@@ -114,8 +114,8 @@ def pack_documents(
         parts.insert(0, F.struct(prompt, F.lit(False).alias("bears_loss")))
     examples = docs.select("doc_id", F.array(parts).alias("parts"))
     # Each task leaves its last sequence unfilled, so a small table is given to few of them.
-    sizes = [size for (size,) in docs.select(F.octet_length(whole_text())).take(_PIECES_PER_BATCH)]
-    n_bytes = docs.count() * (1 + np.mean(sizes or [0]))
+    sizes = (F.sum(F.octet_length(name)) for name in ("text", prompt_column) if name)
+    n_bytes = sum(total or 0 for total in docs.agg(F.count("*"), *sizes).first())
     n_tasks = np.clip(n_bytes // (limits.tokens * _TASK_BYTES_PER_TOKEN), 1, 2**31 - 1)
     options = limits, keep_whole or bool(prompt_column), pool_size
     return pack_examples(examples.coalesce(int(n_tasks)), tokenizer_path, end_id, *options)

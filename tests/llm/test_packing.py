@@ -83,6 +83,15 @@ def test_texts_of_one_length_need_little_padding(spark, tokenizer_path, n_tokens
     assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id)").first()[0] > 0.98 * 2048
 
 
+@pytest.mark.parametrize("long, short", [("text", "question"), ("question", "text")])
+def test_a_table_that_begins_with_empty_texts_keeps_its_tasks(spark, tokenizer_path, long, short):
+    docs = spark.range(0, 400, 1, 4).selectExpr(
+        "id AS doc_id", f"if(id < 300, NULL, repeat(' a', 1000)) AS `{long}`", f"'' AS `{short}`"
+    )
+    pieces = pack_documents(docs, tokenizer_path, 1, Limits(64, 64, 64), prompt_column="question")
+    assert pieces.selectExpr("spark_partition_id()").distinct().count() == 4
+
+
 @pytest.mark.parametrize("keep_whole", [True, False])
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, encode, keep_whole):
     texts = ODD_TEXTS + [prose(n, 3 * n) for n in range(60)] + [prose(99, 40_000)]
