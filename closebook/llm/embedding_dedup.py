@@ -43,7 +43,9 @@ from closebook.operators.joins import lookup, possibly_among, salted_join, shuff
 from closebook.sources.scratch import materialize
 
 TILE_ROWS = 1024
-SKETCH_TILE_ROWS = 8 * TILE_ROWS
+# Each side of a tile of sketches has about so many rows, or fewer if they would exceed the bytes.
+SKETCH_TILE_ROWS = 32 * TILE_ROWS
+SKETCH_TILE_BYTES = 8 << 20
 # Every pass shuffles a copy of the sketches, so only this many run at a time.
 PASSES_AT_ONCE = 5
 
@@ -66,6 +68,7 @@ class _Search:
     recall: float
     seed: int
     n_buckets: int
+    tile_rows: float
     bits: int
 
     @property
@@ -82,7 +85,7 @@ class _Search:
     def copies_moved(self, at_angle: np.ndarray) -> float:
         """How often a sketch is shuffled: in each pass, once per tile that its bucket fills."""
         mates = at_angle @ np.linspace(1, 0, len(at_angle)) ** self.bits
-        return self.n_passes * (1 + mates / SKETCH_TILE_ROWS)
+        return self.n_passes * (1 + mates / self.tile_rows)
 
 
 def link_embeddings(
@@ -127,10 +130,12 @@ def link_embeddings(
             F.first("embedding").alias("embedding"),
         )
     )
-    n_vectors = vectors.count()
+    totals = vectors.selectExpr("count(*)", f"avg({_tile_rows('size(embedding)')})").first()
+    n_vectors, tile_rows = totals[0], totals[1] or 1
     # So many leading bits cut an evenly spread table into buckets that fit a task.
-    bits = math.ceil(math.log2(max(n_vectors / SKETCH_TILE_ROWS, 1 << _FEWEST_BITS)))
-    search = _Search(threshold, window, recall, seed, n_vectors // _BUCKET_ROWS + 1, bits)
+    bits = math.ceil(math.log2(max(n_vectors / tile_rows, 1 << _FEWEST_BITS)))
+    n_buckets = n_vectors // _BUCKET_ROWS + 1
+    search = _Search(threshold, window, recall, seed, n_buckets, tile_rows, bits)
     others = _components(vectors, n_vectors, search)
     membership = (
         others.selectExpr("explode(array(node, component_id)) AS vec_id", "component_id")
@@ -217,6 +222,11 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     return sure.union(doubtful.mapInArrow(verify, sure.schema))
 
 
+def _tile_rows(length: str) -> str:
+    """SQL for the number of sketches with that many components that fill one side of a tile."""
+    return f"least({SKETCH_TILE_ROWS}, ceil({SKETCH_TILE_BYTES} / {length}))"
+
+
 def _bucketed(vectors: DataFrame, search: _Search, passes: range, *kept: str) -> DataFrame:
     """Each vector's ``length`` and its ``bucket`` in every ``pass``, with ids or its ``sketch``."""
 
@@ -257,7 +267,7 @@ def _search_tiles(
         limits = search.threshold, search.window, search.tile_recall
         return search_sketches(tile.sort_by("vec_id"), *limits, draw)
 
-    ids = ["vec_id", "component_id"]
+    ids, tile_rows = ["vec_id", "component_id"], _tile_rows("length")
     crowded = materialize(
         _bucketed(vectors, search, passes, *ids)
         .groupBy(*_BUCKET, F.nullif("component_id", "vec_id").alias("joined"))
@@ -268,12 +278,12 @@ def _search_tiles(
             F.expr("sum(n) AS total"),
             F.expr(f"max(if(joined IS NOT NULL AND n > {TILE_ROWS}, (n, joined), NULL)) AS top"),
         )
-        .where(f"total > {SKETCH_TILE_ROWS}")
+        .where(f"total > {tile_rows}")
         .selectExpr(
             *_BUCKET,
             "top.joined AS largest",
-            f"ceil((total - coalesce(top.n, 0)) / {SKETCH_TILE_ROWS}) AS n_open",
-            f"ceil(top.n / {SKETCH_TILE_ROWS}) AS n_settled",
+            f"ceil((total - coalesce(top.n, 0)) / {tile_rows}) AS n_open",
+            f"ceil(top.n / {tile_rows}) AS n_settled",
         )
     )
     n_crowded = crowded.count()

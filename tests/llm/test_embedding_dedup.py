@@ -74,7 +74,7 @@ def test_pairs_in_a_crowd_far_larger_than_the_window_are_found(spark, as_if_huge
 
 def test_a_scouted_group_keeps_its_links_to_the_vectors_at_its_edge(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
-    monkeypatch.setattr(embedding_dedup, "SKETCH_TILE_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "SKETCH_TILE_BYTES", 100 * 64)
     draw = np.random.default_rng(3)
     centre, *lone = draw.normal(size=(200, 64))
     tight = [turned(centre, 0.995, draw) for _ in range(600)]
