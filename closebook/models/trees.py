@@ -1,30 +1,32 @@
 """Walk-forward gradient-boosted trees.
 
-Each fold fits MLlib's trees on all of its training rows. The candidate splits and the limits on
-extreme labels come from those rows too, so they suit any market and carry no knowledge of later
-data. A fitted model is kept as a list of leaves, which makes a forecast a plain expression.
+Each fold is fitted on all of its training rows. The candidate splits and the limits on extreme
+labels come from those rows too, so they suit any market and carry no knowledge of later data.
+
+A split depends on the rows only through their count and summed residual in each bin of each
+feature. The rows are therefore binned once, and one aggregation yields these sums for the next
+level of every fold and variant, so more models take no more passes. The trees follow the rules
+of MLlib's ``GBTRegressor``, which would read and cache the rows anew for each model.
 """
 
 import datetime
-import math
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.numeric import clip
 from closebook.models.walk_forward import training_sizes
 from closebook.operators.joins import calendar_sized
-from closebook.schemas import FEATURE_COLUMNS
+from closebook.schemas import BAR_KEY, FEATURE_COLUMNS
+from closebook.sources.scratch import materialize
 
-_CONCURRENT_FITS = 10
+_BLOCK_ROWS = 250_000
+_MIN_QUANTILE_ROWS = 10_000
+_N_FEATURES = len(FEATURE_COLUMNS)
 
 _BOUNDS = pa.list_(pa.float64())
 _LEAF = pa.struct({"above": _BOUNDS, "through": _BOUNDS, "value": pa.float64()})
@@ -37,6 +39,9 @@ _MODEL_SCHEMA = pa.schema(
     }
 )
 
+# The way to a node: at each split its feature, its last lower bin, and whether the way goes above.
+_Path = tuple[tuple[int, int, bool], ...]
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -54,68 +59,252 @@ class Trees:
     n_bins: int = 128
     extreme_share: float = 0.005
 
+    def __post_init__(self) -> None:
+        has_shape = self.n_trees >= 1 and self.depth >= 0 and self.n_bins >= 2
+        if not (has_shape and 0 < self.step <= 1 and 0 <= self.min_leaf_share < 0.5):
+            raise ValueError(f"Invalid settings: {self}.")
+
+
+@dataclass
+class _Fit:
+    """One model while it grows: its finished ``leaves``, and the ``nodes`` that may still split."""
+
+    variant: str
+    quarter: datetime.date
+    n_train: int
+    settings: Trees
+    limits: Sequence[float]
+    splits: Sequence[Sequence[float]]
+    n_trees: int = 0
+    leaves: list[tuple[_Path, float]] = field(default_factory=list)
+    current_leaves: list[tuple[_Path, float]] = field(default_factory=list)
+    nodes: list[_Path] = field(default_factory=lambda: [()])
+
+    def histograms(self, bins: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """The count and the summed residual of some rows, by feature, node and bin."""
+
+        def reach(path: _Path) -> np.ndarray:
+            inside = np.ones(len(labels), bool)
+            for feature, last, is_above in path:
+                inside &= (bins[feature] > last) if is_above else (bins[feature] <= last)
+            return inside
+
+        residuals = labels.clip(*self.limits)
+        for path, value in self.leaves:
+            residuals -= reach(path) * value
+        # Rows in no open node fall into a first run of bins, which is dropped.
+        width = self.settings.n_bins
+        starts = sum(reach(path) * (n * width) for n, path in enumerate(self.nodes, 1))
+        size = (len(self.nodes) + 1) * width
+        places = [starts + own for own in bins]
+        return np.array(
+            [[np.bincount(at, term, size)[width:] for at in places] for term in (None, residuals)]
+        )
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Split each open node where that lowers the squared error most, or make it a leaf."""
+        settings = self.settings
+        # The first tree fits the labels, and later ones the gradient, which is twice the residual.
+        scale = 2 * settings.step if self.n_trees else 1.0
+        fewest = max(settings.min_leaf_share * self.n_train, 1)
+        lower = histograms.reshape(2, _N_FEATURES, len(self.nodes), -1).cumsum(axis=-1)
+        nodes, self.nodes = self.nodes, []
+        for node, path in enumerate(nodes):
+            n, total = lower[:, :, node]
+            n_above, total_above = n[:, -1:] - n, total[:, -1:] - total
+            gap = total / np.maximum(n, 1) - total_above / np.maximum(n_above, 1)
+            gains = np.where(np.minimum(n, n_above) >= fewest, gap**2 * n * n_above, 0)
+            best = divmod(int(gains.argmax()), settings.n_bins)
+            if gains[best] <= 0 or not settings.depth:
+                self.current_leaves.append((path, scale * total[0, -1] / n[0, -1]))
+                continue
+            means = total[best] / n[best], total_above[best] / n_above[best]
+            for is_above, mean in zip((False, True), means, strict=True):
+                child = (*path, (*best, is_above))
+                if len(child) < settings.depth:
+                    self.nodes.append(child)
+                else:
+                    self.current_leaves.append((child, scale * mean))
+        if not self.nodes:
+            self.leaves, self.current_leaves = self.leaves + self.current_leaves, []
+            self.n_trees += 1
+            self.nodes = [()] if self.n_trees < settings.n_trees else []
+
+    def as_row(self) -> dict:
+        """Every leaf as the range of each feature that leads to it, and what it adds."""
+        leaves = []
+        for path, value in self.leaves:
+            above, through = [-np.inf] * _N_FEATURES, [np.inf] * _N_FEATURES
+            for feature, last, is_above in path:
+                (above if is_above else through)[feature] = self.splits[feature][last]
+            leaves.append({"above": above, "through": through, "value": value})
+        values = self.variant, self.quarter, self.n_train, leaves
+        return dict(zip(_MODEL_SCHEMA.names, values, strict=True))
+
 
 def fit_trees(samples: DataFrame, variants: Mapping[str, Trees] | None = None) -> DataFrame:
     """A model per ``variant`` and ``quarter`` that has enough earlier samples."""
-    spark = samples.sparkSession
     variants = variants or {"trees": Trees()}
-    sizes = training_sizes(samples)
-
-    def fit(task: tuple[str, datetime.date]) -> dict:
-        name, quarter = task
-        model = _boost(samples.where(F.col("end_quarter") < quarter), variants[name])
-        leaves = list(_leaves(model))
-        return {"variant": name, "quarter": quarter, "n_train": sizes[quarter], "leaves": leaves}
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        models = list(pool.map(inheritable_thread_target(spark)(fit), product(variants, sizes)))
-    return spark.createDataFrame(pa.Table.from_pylist(models, _MODEL_SCHEMA))
+    fits = []
+    if sizes := training_sizes(samples):
+        training = samples.where(F.col("end_quarter") < max(sizes))
+        limits = _label_limits(training, sizes, {v.extreme_share for v in variants.values()})
+        splits = _candidate_splits(training, sizes, {v.n_bins for v in variants.values()})
+        fits = [
+            _Fit(name, quarter, n, v, limits[quarter, v.extreme_share], splits[quarter, v.n_bins])
+            for (name, v), (quarter, n) in product(variants.items(), sizes.items())
+        ]
+        edges = [np.unique(np.concatenate(own)) for own in zip(*splits.values(), strict=True)]
+        blocks = materialize(_binned(training, edges))
+        while growing := [fit for fit in fits if fit.nodes]:
+            for fit, sums in zip(growing, _histograms(blocks, edges, growing), strict=True):
+                fit.grow(sums)
+    models = pa.Table.from_pylist([fit.as_row() for fit in fits], _MODEL_SCHEMA)
+    return samples.sparkSession.createDataFrame(models)
 
 
 def predict_trees(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add each variant's ``prediction`` by the model of the row's quarter; null without one."""
-    reached = " AND ".join(
-        f"{name} > leaf.above[{n}] AND {name} <= leaf.through[{n}]"
-        for n, name in enumerate(FEATURE_COLUMNS)
-    )
-    total = f"aggregate(leaves, 0d, (total, leaf) -> total + if({reached}, leaf.value, 0))"
+    # A few models per quarter. Rows carry only a model's number, and not all of its leaves.
+    table = models.toArrow()
+    leaves = table["leaves"].to_pylist()
+    numbered = table.drop_columns("leaves").append_column("_model", [np.arange(len(table))])
+
+    @F.arrow_udf("double")
+    def forecast(model: pa.Array, *features: pa.Array) -> pa.Array:
+        numbers = model.fill_null(-1).to_numpy()
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in features], float)
+        totals = np.zeros(len(numbers))
+        for number in np.unique(numbers[numbers >= 0]):
+            own = numbers == number
+            rows, total = values.compress(own, axis=1), 0.0
+            for leaf in leaves[number]:
+                above, through = np.array([leaf["above"], leaf["through"]])[:, :, None]
+                total += ((rows > above) & (rows <= through)).all(axis=0) * leaf["value"]
+            totals[own] = total
+        return pa.array(totals, mask=numbers < 0)
+
+    numbered = calendar_sized(samples.sparkSession.createDataFrame(numbered))
     return (
-        samples.join(calendar_sized(models), "quarter", "left")
-        .withColumn("prediction", F.expr(total))
-        .drop("leaves")
+        samples.join(numbered, "quarter", "left")
+        .withColumn("prediction", forecast("_model", *FEATURE_COLUMNS))
+        .drop("_model")
     )
 
 
-def _boost(training: DataFrame, settings: Trees) -> GBTRegressionModel:
-    shares = [float(settings.extreme_share), 1.0 - settings.extreme_share]
-    low, high = training.agg(F.percentile_approx("label", shares)).first()[0]
-    learner = GBTRegressor(
-        maxIter=settings.n_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.step,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        maxBins=settings.n_bins,
-        seed=0,
+def _label_limits(
+    training: DataFrame, quarters: Iterable[datetime.date], shares: Iterable[float]
+) -> dict:
+    """The range of labels that each quarter's model sees, for each extreme share."""
+    keys = list(product(quarters, shares))
+    ranges = (
+        F.percentile_approx(
+            F.when(F.col("end_quarter") < quarter, F.col("label")), [float(share), 1.0 - share]
+        )
+        for quarter, share in keys
+    )
+    return dict(zip(keys, training.agg(*ranges).first(), strict=True))
+
+
+def _candidate_splits(
+    training: DataFrame, sizes: Mapping[datetime.date, int], bin_counts: Iterable[int]
+) -> dict:
+    """The values at which each feature may be split, for each quarter and number of bins.
+
+    As in MLlib, the quantiles of a large fold are estimated from about ``n_bins`` squared of its
+    rows. A hash picks those, so they do not depend on how the rows are partitioned.
+    """
+    folds = [
+        {"quarter": quarter, "n_bins": n_bins, "share": max(n_bins**2, _MIN_QUANTILE_ROWS) / n}
+        for (quarter, n), n_bins in product(sizes.items(), bin_counts)
+    ]
+    folds = calendar_sized(training.sparkSession.createDataFrame(pa.Table.from_pylist(folds)))
+
+    def of_fold(rows: pa.Table) -> pa.Table:
+        n_bins = rows["n_bins"][0].as_py()
+        splits = [_even_splits(rows[name].to_numpy(), n_bins) for name in FEATURE_COLUMNS]
+        splits = pa.array([splits], pa.list_(_BOUNDS))
+        return rows.select(["quarter", "n_bins"])[:1].append_column("splits", splits)
+
+    draw = F.pmod(F.xxhash64(*BAR_KEY), F.lit(2**40)) / 2**40
+    found = (
+        training.select(*FEATURE_COLUMNS, "end_quarter", draw.alias("draw"))
+        .join(folds, F.expr("draw < share AND end_quarter < quarter"))
+        .groupBy("quarter", "n_bins")
+        .applyInArrow(of_fold, "quarter date, n_bins long, splits array<array<double>>")
+    )
+    return {(quarter, n_bins): splits for quarter, n_bins, splits in found.collect()}
+
+
+def _even_splits(values: np.ndarray, n_bins: int) -> list[float]:
+    """Midpoints between neighbouring values that make bins of about equal counts."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = ((distinct[:-1] + distinct[1:]) / 2).tolist()
+    if len(distinct) <= n_bins:
+        return midpoints
+    splits, seen = [], counts.cumsum().tolist()
+    target = stride = len(values) / n_bins
+    for midpoint, before, after in zip(midpoints, seen[:-1], seen[1:], strict=True):
+        if abs(before - target) < abs(after - target):
+            splits.append(midpoint)
+            target += stride
+    return splits
+
+
+def _binned(training: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """The rows in blocks of one ``end_quarter``, each feature as its place among ``edges``."""
+
+    def pack(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        quarters, labels, *features = (column.to_numpy() for column in rows.columns)
+        for quarter in np.unique(quarters):
+            own = quarters == quarter
+            places = [at.searchsorted(x[own]) for at, x in zip(edges, features, strict=True)]
+            block = quarter.item(), np.array(places, np.int32).tobytes(), labels[own].tobytes()
+            yield pa.record_batch([[part] for part in block], ["end_quarter", "places", "labels"])
+
+    def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= _BLOCK_ROWS:
+                yield from pack(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield from pack(pa.Table.from_batches(waiting))
+
+    rows = training.selectExpr("end_quarter", "double(label)", *FEATURE_COLUMNS)
+    return rows.mapInArrow(in_blocks, "end_quarter date, places binary, labels binary")
+
+
+def _histograms(
+    blocks: DataFrame, edges: Sequence[np.ndarray], fits: Sequence[_Fit]
+) -> list[np.ndarray]:
+    """Each model's :meth:`_Fit.histograms` over all of its training rows, from one pass."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = np.min_scalar_type(max(fit.settings.n_bins for fit in fits))
+        tops = [np.append(own, np.inf) for own in edges]
+        bin_of = [[b.astype(small) for b in map(np.searchsorted, f.splits, tops)] for f in fits]
+        totals = {}
+        for batch in batches:
+            for ended, places, labels in zip(*batch.columns, strict=True):
+                places = np.frombuffer(places.as_py(), np.int32).astype(np.intp)
+                places, labels = places.reshape(_N_FEATURES, -1), np.frombuffer(labels.as_py())
+                for number, fit in enumerate(fits):
+                    if ended.as_py() < fit.quarter:
+                        bins = list(map(np.take, bin_of[number], places))
+                        totals[number] = totals.get(number, 0) + fit.histograms(bins, labels)
+        for number, sums in totals.items():
+            columns = [np.full(sums.size, number), np.arange(sums.size), sums.ravel()]
+            yield pa.record_batch(columns, ["model", "cell", "total"])
+
+    # A few thousand sums per model, however many samples there are.
+    sums = (
+        blocks.mapInArrow(add_up, "model long, cell long, total double")
+        .groupBy("model", "cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
+        .sort_by("cell")
     )
-    features = array_to_vector(F.array(*FEATURE_COLUMNS)).alias("features")
-    return learner.fit(training.select(features, clip(F.col("label"), low, high).alias("label")))
-
-
-def _leaves(model: GBTRegressionModel) -> Iterator[dict]:
-    """Every leaf as the range of each feature that leads to it, and what it adds to a forecast."""
-
-    def below(lines: Iterator[str], above: list[float], through: list[float]) -> Iterator[tuple]:
-        # A node reads "Predict: 0.1", or "If (feature 2 <= 0.3)", a node, "Else ...", a node.
-        words = next(lines).rstrip(")").split()
-        if words[0] == "Predict:":
-            yield above, through, float(words[1])
-            return
-        n, split = int(words[2]), float(words[4])
-        yield from below(lines, above, [*through[:n], split, *through[n + 1 :]])
-        next(lines)
-        yield from below(lines, [*above[:n], split, *above[n + 1 :]], through)
-
-    anywhere = [-math.inf] * len(FEATURE_COLUMNS), [math.inf] * len(FEATURE_COLUMNS)
-    for tree, weight in zip(model.trees, model.treeWeights, strict=True):
-        for above, through, value in below(iter(tree.toDebugString.splitlines()[1:]), *anywhere):
-            yield {"above": above, "through": through, "value": weight * value}
+    models, totals = sums["model"].to_numpy(), sums["total"].to_numpy()
+    return [totals[models == number] for number in range(len(fits))]

@@ -19,7 +19,8 @@ from closebook.operators.keys import latest_rows
 from closebook.operators.strategies import allocate, with_baseline_flags
 from closebook.plans.studies import STUDY_METRICS
 from closebook.schemas import FEATURE_COLUMNS
-from closebook.sources.scratch import materialize
+from closebook.sources.layouts import in_folders
+from closebook.sources.scratch import materialize, materialize_in
 
 TRAIN_WINDOWS = {"expanding": None, "3m": 3, "6m": 6, "12m": 12}
 LINEAR_CANDIDATES = {
@@ -98,11 +99,13 @@ def trade_best_model(
             predicted = predict(scored, models.where(F.col("variant") == name))
             scored = predicted.select(*scored.columns, F.col("prediction").alias(name))
     columns = {name: f"{name}_weight" for name in (*linear, *trees)}
-    weighted = allocate(scored, {column: f"{name} > 0" for name, column in columns.items()})
-    forecast = F.coalesce(*columns).alias("forecast")
-    panel = materialize(weighted.select("ticker", "date", "close", forecast, *columns.values()))
+    # Every forecast is made once. Its sign is kept in Parquet, as most readers need few columns.
+    signs = ((F.col(name) > 0).alias(name) for name in columns)
+    scored = materialize_in(in_folders(), scored.select("ticker", "date", "close", *signs))
+    panel = allocate(scored, {column: name for name, column in columns.items()})
+    forecasts = scored.select("date", F.coalesce(*columns).alias("forecast"))
 
-    paper = backtest_panel(panel, columns, dates=_from_first(panel, "forecast"))
+    paper = backtest_panel(panel, columns, dates=_from_first(forecasts, "forecast"))
     winners = calendar_sized(materialize(_best_so_far(paper)))
     test_start = F.trunc("date", "quarter").alias("test_start")
     weight = F.coalesce(*(F.when(F.col("model") == name, F.col(c)) for name, c in columns.items()))
