@@ -41,6 +41,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
     "query",
     [
         "resume_backtests",
+        "backtest_signal_scores",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
