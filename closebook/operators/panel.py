@@ -10,6 +10,7 @@ from closebook.functions.numeric import finite
 from closebook.functions.rolling import history, so_far
 from closebook.operators.joins import broadcast_if_small, calendar_sized
 from closebook.operators.keys import unique_rows, verified_rows
+from closebook.operators.partitions import spread
 from closebook.schemas import BAR_KEY, VALUE_COLUMNS
 
 MAX_FILL_ROWS = 5
@@ -35,6 +36,11 @@ def closing_prices(bars: DataFrame) -> DataFrame:
     return clean_bars(bars.select(*BAR_KEY, "close"))
 
 
+def close_histories(bars: DataFrame) -> DataFrame:
+    """The :func:`closing_prices` in partitions of bounded size, for windows over each ticker."""
+    return spread(closing_prices(bars), ["ticker"], bars.count())
+
+
 def verified_bars(bars: DataFrame, *keep: str) -> DataFrame:
     """The clean panel reduced to the ``keep`` columns, with conflicts in any column failing."""
     return verified_rows(nullify_non_finite(bars), BAR_KEY, keep)

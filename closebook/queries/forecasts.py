@@ -7,10 +7,12 @@ from closebook.models.ridge import fit_ridge, predict_ridge
 from closebook.models.trees import fit_trees, predict_trees
 from closebook.models.walk_forward import describe_folds, prepare_samples
 from closebook.operators.features import with_features
+from closebook.operators.panel import close_histories
 from closebook.plans import forecasting
 from closebook.plans.managed import run_managed_forecast
 from closebook.queries.common import load_closes
 from closebook.schemas import BAR_KEY
+from closebook.sources.inputs import load
 from closebook.sources.scratch import scratch_folder
 
 
@@ -65,4 +67,4 @@ def risk_managed_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_samples(with_features(load_closes(spark, data_dir)))
+    return prepare_samples(with_features(close_histories(load(spark, data_dir, "daily_bars"))))

@@ -46,3 +46,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
     assert_spread(query, "operators.portfolios", "_legs")
+
+
+def test_training_samples_are_stored_in_small_parts(assert_spread):
+    assert_spread("walk_forward_boosted_trees", "queries.forecasts", "prepare_samples")
