@@ -43,6 +43,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "resume_backtests",
         "backtest_signal_scores",
         "backtest_optimized_weights",
+        "constraint_impact",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
