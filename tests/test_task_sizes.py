@@ -45,6 +45,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "backtest_optimized_weights",
         "constraint_impact",
         "backtest_supplied_weights",
+        "gross_and_net_returns",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
