@@ -46,6 +46,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "constraint_impact",
         "backtest_supplied_weights",
         "gross_and_net_returns",
+        "portfolio_positions",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
