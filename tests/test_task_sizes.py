@@ -47,6 +47,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "backtest_supplied_weights",
         "gross_and_net_returns",
         "portfolio_positions",
+        "portfolio_trades",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
