@@ -48,6 +48,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "gross_and_net_returns",
         "portfolio_positions",
         "portfolio_trades",
+        "profit_by_ticker",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
