@@ -49,6 +49,7 @@ def assert_spread(spark, awkward_dir, monkeypatch):
         "portfolio_positions",
         "portfolio_trades",
         "profit_by_ticker",
+        "realized_exposure",
     ],
 )
 def test_weights_are_priced_in_small_tasks(assert_spread, query):
