@@ -26,7 +26,7 @@ def audit_trades(trades: DataFrame, bars: DataFrame, max_age: int = MAX_FILL_ROW
     )
     excess = "greatest(abs(share_change) - volume, 0) * abs(price)"
     return (
-        join_latest_bar(trades.join(places, "date"), quotes, ["portfolio_id"])
+        join_latest_bar(trades.join(places, "date"), quotes, ["portfolio_id"], n_bars=bars.count())
         .groupBy("portfolio_id", "ticker", "slice")
         .agg(
             F.expr("sum(abs(trade_value)) AS traded_value"),

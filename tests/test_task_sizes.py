@@ -58,3 +58,7 @@ def test_weights_are_priced_in_small_tasks(assert_spread, query):
 
 def test_training_samples_are_stored_in_small_parts(assert_spread):
     assert_spread("walk_forward_boosted_trees", "queries.forecasts", "prepare_samples")
+
+
+def test_trades_meet_their_volumes_in_small_tasks(assert_spread):
+    assert_spread("tradability_audit", "operators.tradability", "join_latest_bar")
