@@ -11,6 +11,7 @@ from closebook.functions.rolling import history, so_far
 from closebook.operators.curves import MIN_DEVIATION, QUARTER_ROWS, with_drawdown, with_net_returns
 from closebook.operators.joins import calendar_sized, salt_busiest, shuffled
 from closebook.operators.keys import latest_rows
+from closebook.operators.partitions import spread
 
 ARCHIVED_RUN = ("run_id",)
 SCENARIO = ("run_id", "scenario")
@@ -46,6 +47,7 @@ def restated_curves(runs: DataFrame, records: DataFrame, costs_bps: Sequence[flo
         return F.product(factor).over(so_far("run_id"))
 
     growths = F.map_from_arrays(F.lit(list(scenarios)), F.array(*map(growth, scenarios.values())))
+    records = spread(records, ARCHIVED_RUN, records.count() * len(scenarios))
     restated = (
         usable_curves(runs.where(F.isnotnull(finite("cost_bps"))), records)
         .withColumn("growths", growths)

@@ -62,3 +62,7 @@ def test_training_samples_are_stored_in_small_parts(assert_spread):
 
 def test_trades_meet_their_volumes_in_small_tasks(assert_spread):
     assert_spread("tradability_audit", "operators.tradability", "join_latest_bar")
+
+
+def test_curves_are_restated_in_small_tasks(assert_spread):
+    assert_spread("standard_run_report", "plans.reports", "restated_curves")
