@@ -33,6 +33,7 @@ from closebook.functions.numeric import or_zero
 from closebook.functions.performance import simple_return
 from closebook.functions.rolling import history
 from closebook.operators.joins import broadcast_if_small
+from closebook.operators.partitions import spread
 from closebook.sources.scratch import materialize_measured
 
 DEFAULT_COST_BPS = 5.0
@@ -72,15 +73,19 @@ def settle(legs: DataFrame, sessions: DataFrame, run: Sequence[str]) -> DataFram
     """
     day_key = [*(name for name in run if name in legs.columns), "date"]
     legs = legs.selectExpr(*day_key, "weight", "held_weight", f"{_DRIFTED} AS drifted")
-    days, size = materialize_measured(_daily_totals(legs, sessions, run, day_key), n=F.count("*"))
+    days, size = materialize_measured(
+        _daily_totals(legs, sessions, run, day_key),
+        n=F.count("*"),
+        with_lots=F.expr(f"sum(1 + least(n_positions, {_LOTS + 2}))"),
+    )
+    days = days.drop("n_positions")
     schema = StructType([*days.schema, *(StructField(name, DoubleType()) for name in _AMOUNTS)])
 
     settled = []
     for _ in range(_MAX_PASSES):
         lots = _net_into_lots(legs, days, size["n"], run, day_key)
         books, worst = materialize_measured(
-            days.unionByName(lots, allowMissingColumns=True)
-            .repartition(*run)
+            spread(days.unionByName(lots, allowMissingColumns=True), run, size["with_lots"] or 0)
             .sortWithinPartitions(*run, "date", F.asc_nulls_last("first_turn"))
             .mapInArrow(_compound, schema),
             error=F.max("netting_error"),
@@ -108,6 +113,7 @@ def _daily_totals(
         "closed_out": "if(weight = 0, abs(drifted), 0)",
         "exposure": "abs(drifted)",
         "rough_turnover": "abs(weight - drifted)",
+        "n_positions": "int(weight != 0)",
     }
     totals = legs.groupBy(*day_key).agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
@@ -123,9 +129,9 @@ def _daily_totals(
     }
     # Totals reach their sessions by a window, in the same shuffle as the windows above.
     same_day = Window.partitionBy(*day_key)
+    both = sessions.unionByName(totals, allowMissingColumns=True)
     days = (
-        sessions.unionByName(totals, allowMissingColumns=True)
-        .repartition(*day_key[:-1])
+        spread(both, day_key[:-1], 2 * sessions.count())
         .withColumns({name: or_zero(F.max(name).over(same_day)) for name in sums})
         .where("is_rebalance IS NOT NULL")
     )

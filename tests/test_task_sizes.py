@@ -66,3 +66,7 @@ def test_trades_meet_their_volumes_in_small_tasks(assert_spread):
 
 def test_curves_are_restated_in_small_tasks(assert_spread):
     assert_spread("standard_run_report", "plans.reports", "restated_curves")
+
+
+def test_streamed_books_are_settled_in_small_tasks(assert_spread):
+    assert_spread("stream_portfolio_books", "operators.portfolios", "settle")
