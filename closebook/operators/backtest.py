@@ -16,6 +16,7 @@ from closebook.operators.joins import calendar_sized
 from closebook.operators.keys import require
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS, settle
 from closebook.operators.panel import closing_prices, trading_calendar
+from closebook.operators.partitions import spread
 from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ def backtest_panel(
     schedules: Sequence[str] = ("daily",),
     costs_bps: Sequence[float] = (DEFAULT_COST_BPS,),
     capital: float = DEFAULT_CAPITAL,
+    is_bucketed: bool = False,
 ) -> DataFrame:
     """Backtest each strategy under each schedule and cost, starting from ``capital`` in cash.
 
@@ -50,6 +52,8 @@ def backtest_panel(
         dates: A table whose ``date`` values are the sessions to run over; by default the
             panel's. Passing the raw bars spares a pass over the weights, and passing their
             later part starts the backtest there.
+        is_bucketed: Whether the panel is read from buckets of tickers, which then serve as the
+            tasks. Any other panel is shuffled into tasks of bounded size.
 
     Returns:
         The ledger of :func:`~closebook.operators.ledger.settle` and ``cumulative_net``, with a
@@ -67,6 +71,8 @@ def backtest_panel(
         "is_rebalance",
         F.lit(float(capital)).alias("opening_equity"),
     )
+    if not is_bucketed:
+        panel = spread(panel, ["ticker"], panel.count() * len(schedules))
     ledger = settle(materialize(_legs(panel, strategies, timetable)), sessions, RUN)
     return ledger.withColumn("cumulative_net", F.try_divide("equity", "opening_equity"))
 

@@ -17,7 +17,7 @@ from closebook.functions.names import named
 from closebook.functions.numeric import varies
 from closebook.operators.joins import calendar_sized
 from closebook.operators.keys import require
-from closebook.operators.panel import closing_prices
+from closebook.operators.panel import close_histories
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, ORIGIN_COLUMN
 from closebook.sources.scratch import materialize
@@ -80,7 +80,7 @@ def feature_panel(bars: DataFrame, *names: str) -> DataFrame:
     Strategies read their input twice, for each date's totals and then for the rows.
     """
     features = standard_features()
-    return materialize(closing_prices(bars).withColumns({name: features[name] for name in names}))
+    return materialize(close_histories(bars).withColumns({name: features[name] for name in names}))
 
 
 def repair_features(features: DataFrame, changed_bars: DataFrame) -> DataFrame:

@@ -61,7 +61,13 @@ def run_strategies(
     columns = {name: f"_weight_{index}" for index, name in enumerate(strategies)}
     panel = with_strategy_weights(features, {columns[name]: strategies[name] for name in columns})
     ledger = backtest_panel(
-        panel, columns, dates=features, schedules=[schedule], costs_bps=[cost_bps], capital=capital
+        panel,
+        columns,
+        dates=features,
+        schedules=[schedule],
+        costs_bps=[cost_bps],
+        capital=capital,
+        is_bucketed=True,
     )
 
     store = ResultStore(spark, results_path)

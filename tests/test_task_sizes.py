@@ -70,3 +70,7 @@ def test_curves_are_restated_in_small_tasks(assert_spread):
 
 def test_streamed_books_are_settled_in_small_tasks(assert_spread):
     assert_spread("stream_portfolio_books", "operators.portfolios", "settle")
+
+
+def test_schedules_are_traded_in_small_tasks(assert_spread):
+    assert_spread("backtest_rebalance_schedules", "operators.backtest", "_legs")
