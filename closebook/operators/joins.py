@@ -97,9 +97,16 @@ def salted_join(
     slice_by: Sequence[str],
     how: str = "left",
     demand: DataFrame | None = None,
+    load: int | None = None,
 ) -> DataFrame:
-    """Join by a shuffle in which no task gets much more than ``SLICE_ROWS`` rows of one key."""
+    """Join by a shuffle in which no task gets much more than ``SLICE_ROWS`` rows of one key.
+
+    Where the joined rows become wide, ``load`` says how many narrow rows they are worth in all,
+    and the tasks are sized by that.
+    """
     rows, table = salt_busiest(rows, table, key, slice_by, SLICE_ROWS, demand)
+    if load is not None:
+        rows, table = (spread(side, [*key, "slice"], load) for side in (rows, table))
     return rows.join(shuffled(table), [*key, "slice"], how).drop("slice")
 
 

@@ -14,6 +14,7 @@ from closebook.operators.joins import (
     with_totals,
 )
 from closebook.operators.panel import closing_prices, days_before, trading_calendar
+from closebook.operators.partitions import spread
 from closebook.operators.strategies import MIN_VOLATILITY
 from closebook.operators.weights import POSITION, SESSION, in_every_shard, in_own_shard
 from closebook.sources.scratch import materialize, materialize_measured
@@ -24,6 +25,9 @@ MAX_TILE_ASSETS = 256
 # A chi-squared statistic of one degree of freedom exceeds this one time in twenty by chance.
 CRITICAL_VALUE = 3.841
 
+# So many returns take about as much memory as a narrow row.
+_RETURNS_PER_ROW = 15
+
 
 def dot(left: str, right: str) -> Column:
     """The sum of the products of two arrays' elements."""
@@ -167,7 +171,7 @@ def _with_series(positions: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     absent = f"array_except(sequence(0, {n_days - 1}), known.day)"
     blanks = f"transform({absent}, n -> struct(n AS day, double(NULL) AS value))"
     series = (
-        closing_prices(possibly_among(bars, positions, "ticker"))
+        spread(closing_prices(possibly_among(bars, positions, "ticker")), ["ticker"], bars.count())
         .withColumn("previous", F.lag("close").over(history("ticker")))
         .where("close > 0 AND previous > 0")
         .join(places, "date")
@@ -177,4 +181,5 @@ def _with_series(positions: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     )
     placed = positions.join(places, "date").where(F.col("n_before") >= days)
     placed = placed.withColumn("has_next_day", F.col("n_through") < n_days)
-    return salted_join(placed, series, ["ticker"], SESSION)
+    load = positions.count() * max(days // _RETURNS_PER_ROW, 1)
+    return salted_join(placed, series, ["ticker"], SESSION, load=load)

@@ -74,3 +74,7 @@ def test_streamed_books_are_settled_in_small_tasks(assert_spread):
 
 def test_schedules_are_traded_in_small_tasks(assert_spread):
     assert_spread("backtest_rebalance_schedules", "operators.backtest", "_legs")
+
+
+def test_losses_are_summed_in_small_tasks(assert_spread):
+    assert_spread("portfolio_value_at_risk", "operators.risk", "_with_series")
