@@ -78,3 +78,7 @@ def test_schedules_are_traded_in_small_tasks(assert_spread):
 
 def test_losses_are_summed_in_small_tasks(assert_spread):
     assert_spread("portfolio_value_at_risk", "operators.risk", "_with_series")
+
+
+def test_losses_for_a_calibration_are_summed_in_small_tasks(assert_spread):
+    assert_spread("value_at_risk_calibration", "operators.risk", "_with_series")
