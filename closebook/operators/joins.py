@@ -125,18 +125,41 @@ def lookup(
     return salted_join(rows, table, key, slice_by, how, demand)
 
 
+def sized_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    slice_by: Sequence[str],
+    how: str = "left",
+    demand: DataFrame | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """A :func:`lookup` for narrow ``rows``, whose salted tasks are sized by the rows they sort."""
+    n_rows = table.count() if n_rows is None else n_rows
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return lookup(rows, table, key, slice_by, how, n_rows=n_rows)
+    demand = materialize(rows.groupBy(*key).count()) if demand is None else demand
+    load = n_rows + (demand.agg(F.sum("count")).first()[0] or 0)
+    return salted_join(rows, table, key, slice_by, how, demand, load)
+
+
 def with_totals(
-    rows: DataFrame, group: Sequence[str], slice_by: Sequence[str], **totals: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    slice_by: Sequence[str],
+    join: Callable[..., DataFrame] = lookup,
+    **totals: Column,
 ) -> DataFrame:
     """Attach aggregates over each row's ``group``, however large a share of the rows it holds.
 
     Adaptive execution does not split a join against an aggregate, so this is a :func:`lookup`.
+    For narrow rows, ``join`` may be :func:`sized_lookup`.
     """
     aggregates = (total.alias(name) for name, total in totals.items())
     per_group, size = materialize_measured(
         rows.groupBy(*group).agg(F.count("*").alias("count"), *aggregates), n_rows=F.count("*")
     )
-    joined = lookup(rows, per_group.drop("count"), group, slice_by, demand=per_group, **size)
+    joined = join(rows, per_group.drop("count"), group, slice_by, demand=per_group, **size)
     return joined.select(*rows.columns, *totals)
 
 

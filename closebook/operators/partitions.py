@@ -19,3 +19,14 @@ def spread(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
         return rows.repartition(*key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores * math.ceil(n_rows / TASK_ROWS / cores), *key)
+
+
+def spread_for_merge(rows: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Prepare an aggregate by a ``key`` that seldom repeats, over up to ``n_rows`` rows.
+
+    Merging before the shuffle saves next to nothing there, yet holds every key of a file split in
+    memory. A large table is therefore shuffled first, and one that fits a task is left as it is.
+    The rows are counted here unless the caller knows ``n_rows``.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows if n_rows <= TASK_ROWS else spread(rows, key, n_rows)

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from closebook.functions import rolling
 from closebook.functions.numeric import correlation, finite, varies
-from closebook.operators.joins import calendar_sized, join_next_bar, shuffled, with_totals
+from closebook.operators.joins import (
+    calendar_sized,
+    join_next_bar,
+    shuffled,
+    sized_lookup,
+    with_totals,
+)
 from closebook.operators.keys import latest_rows
+from closebook.operators.partitions import spread_for_merge
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
@@ -118,7 +125,7 @@ def quintile_returns(outcomes: DataFrame) -> DataFrame:
 def with_long_weights(scores: DataFrame) -> DataFrame:
     """Add ``long_weight``: positive scores scaled to sum to 1 per signal and date."""
     total = F.expr("sum(greatest(score, 0))")
-    return with_totals(scores, CROSS_SECTION, ["ticker"], _total=total).selectExpr(
+    return with_totals(scores, CROSS_SECTION, ["ticker"], sized_lookup, _total=total).selectExpr(
         *scores.columns, "if(score > 0, score / _total, 0) AS long_weight"
     )
 
@@ -149,13 +156,14 @@ def tradable_signal_weights(scores: DataFrame, bars: DataFrame) -> DataFrame:
 
     is_known = F.isnotnull(finite("score")) & F.expr("date(published_at) < trade_date")
     known = materialize(
-        scores.join(calendar_sized(next_sessions.where("trade_date IS NOT NULL")), "date")
+        spread_for_merge(scores, _SCORE_KEY)
+        .join(calendar_sized(next_sessions.where("trade_date IS NOT NULL")), "date")
         .groupBy(*_SCORE_KEY, "trade_date")
         .agg(F.max(F.when(is_known, F.struct(*_VERSION_ORDER)))["score"].alias("score"))
     )
-    session = ["signal_name", "trade_date"]
+    weighted, session = with_long_weights(known), ["signal_name", "trade_date"]
     return (
-        with_totals(with_long_weights(known), session, ["ticker"], newest=F.max("date"))
+        with_totals(weighted, session, ["ticker"], sized_lookup, newest=F.max("date"))
         .where("date = newest")
         .selectExpr("signal_name", "trade_date AS date", "ticker", "long_weight AS target_weight")
     )

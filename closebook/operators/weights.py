@@ -19,6 +19,7 @@ from closebook.operators.joins import (
 )
 from closebook.operators.keys import unique_rows
 from closebook.operators.panel import closing_prices
+from closebook.operators.partitions import spread_for_merge
 from closebook.operators.ranking import with_ranks
 from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
@@ -39,7 +40,8 @@ def clean_weights(weights: DataFrame) -> DataFrame:
 
 def quotes_for(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """The known closes, as ``price``, of the tickers that ``rows`` names."""
-    closes = closing_prices(possibly_among(bars, rows, "ticker"))
+    wanted = possibly_among(bars, rows, "ticker")
+    closes = closing_prices(spread_for_merge(wanted, BAR_KEY, bars.count()))
     return closes.where("close IS NOT NULL").selectExpr(*BAR_KEY, "close AS price")
 
 
