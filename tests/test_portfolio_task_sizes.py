@@ -1,11 +1,13 @@
 """No step of a portfolio backtest gives a task more rows because the tables are larger."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import joins, partitions
+from closebook.operators import joins, partitions, portfolios
 from closebook.operators.scores import tradable_signal_weights
-from closebook.operators.weights import quotes_for
+from closebook.operators.weights import clean_weights, quotes_for
 from tests.support.compare import assert_same_rows
 
 TASK_ROWS = 100
@@ -30,6 +32,11 @@ def weights(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def books(weights, bars):
+    return portfolios.backtest_portfolios(weights, bars)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """A function that lowers the limits until these tables count as large."""
@@ -60,6 +67,14 @@ def from_small_tasks(rows):
     return table.drop_columns("task")
 
 
+def input_of(module, name, job):
+    """Run a job up to one of its steps, and return the table that the step is given."""
+    with mock.patch.object(module, name, side_effect=InterruptedError) as step:
+        with pytest.raises(InterruptedError):
+            job()
+    return step.call_args.args[0]
+
+
 def test_repeated_bars_are_merged_in_small_tasks(assert_bounded, weights, bars):
     assert_bounded(lambda: quotes_for(weights, bars.union(bars)))
 
@@ -69,3 +84,17 @@ def test_versions_of_scores_are_merged_in_small_tasks(assert_bounded, bars):
         "'tone' AS signal_name", "ticker", "date", "close AS score", "date AS published_at"
     )
     assert_bounded(lambda: tradable_signal_weights(scores, bars))
+
+
+def test_repeated_weights_are_merged_in_small_tasks(assert_bounded, weights):
+    assert_bounded(lambda: clean_weights(weights.union(weights)))
+    conflict = weights.limit(1).withColumn("target_weight", F.lit(9.0))
+    with pytest.raises(Exception, match="Conflicting rows"):
+        clean_weights(weights.union(conflict)).collect()
+
+
+def test_weights_meet_their_schedule_in_small_tasks(assert_bounded, weights, bars):
+    def job():
+        portfolios.backtest_portfolios(weights, bars)
+
+    assert_bounded(lambda: input_of(portfolios, "_legs", job))
