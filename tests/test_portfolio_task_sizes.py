@@ -5,10 +5,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import joins, partitions, portfolios
+from closebook.operators import joins, ledger, partitions, portfolios
 from closebook.operators.scores import tradable_signal_weights
 from closebook.operators.weights import clean_weights, quotes_for
-from tests.support.compare import assert_same_rows
+from closebook.queries.portfolios import gross_and_net_returns
+from tests.support.compare import assert_same_rows, plan_of
 
 TASK_ROWS = 100
 
@@ -98,3 +99,23 @@ def test_weights_meet_their_schedule_in_small_tasks(assert_bounded, weights, bar
         portfolios.backtest_portfolios(weights, bars)
 
     assert_bounded(lambda: input_of(portfolios, "_legs", job))
+
+
+def test_positions_are_netted_in_a_stated_number_of_tasks(as_if_large, books, weights, bars):
+    as_if_large()
+    plans, net_into_lots = [], ledger._net_into_lots
+
+    def watched(*args):
+        lots = net_into_lots(*args)
+        plans.append(plan_of(lots))
+        return lots
+
+    with mock.patch.object(ledger, "_net_into_lots", watched):
+        settled = portfolios.backtest_portfolios(weights, bars).ledger
+    assert plans and all("REPARTITION_BY_NUM" in plan for plan in plans)
+    assert_same_rows(settled, books.ledger)
+
+
+def test_costs_are_accumulated_in_small_tasks(spark, assert_bounded, books):
+    with mock.patch("closebook.queries.portfolios._books", return_value=books):
+        assert_bounded(lambda: gross_and_net_returns(spark, "unused"))
