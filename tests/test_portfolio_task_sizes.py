@@ -119,3 +119,7 @@ def test_positions_are_netted_in_a_stated_number_of_tasks(as_if_large, books, we
 def test_costs_are_accumulated_in_small_tasks(spark, assert_bounded, books):
     with mock.patch("closebook.queries.portfolios._books", return_value=books):
         assert_bounded(lambda: gross_and_net_returns(spark, "unused"))
+
+
+def test_positions_are_valued_in_small_tasks(assert_bounded, books):
+    assert_bounded(books.positions)
