@@ -123,3 +123,7 @@ def test_costs_are_accumulated_in_small_tasks(spark, assert_bounded, books):
 
 def test_positions_are_valued_in_small_tasks(assert_bounded, books):
     assert_bounded(books.positions)
+
+
+def test_trades_are_valued_in_small_tasks(assert_bounded, books):
+    assert_bounded(books.trades)
