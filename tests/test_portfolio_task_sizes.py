@@ -127,3 +127,7 @@ def test_positions_are_valued_in_small_tasks(assert_bounded, books):
 
 def test_trades_are_valued_in_small_tasks(assert_bounded, books):
     assert_bounded(books.trades)
+
+
+def test_profits_are_reconciled_in_small_tasks(assert_bounded, books):
+    assert_bounded(books.profit_by_ticker)
