@@ -131,3 +131,7 @@ def test_trades_are_valued_in_small_tasks(assert_bounded, books):
 
 def test_profits_are_reconciled_in_small_tasks(assert_bounded, books):
     assert_bounded(books.profit_by_ticker)
+
+
+def test_exposures_meet_the_ledger_in_small_tasks(assert_bounded, books):
+    assert_bounded(books.exposures)
