@@ -171,7 +171,7 @@ def _with_series(positions: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     absent = f"array_except(sequence(0, {n_days - 1}), known.day)"
     blanks = f"transform({absent}, n -> struct(n AS day, double(NULL) AS value))"
     series = (
-        spread(closing_prices(possibly_among(bars, positions, "ticker")), ["ticker"], bars.count())
+        closing_prices(spread(possibly_among(bars, positions, "ticker"), ["ticker"], bars.count()))
         .withColumn("previous", F.lag("close").over(history("ticker")))
         .where("close > 0 AND previous > 0")
         .join(places, "date")

@@ -1,11 +1,12 @@
 """No step of a portfolio backtest gives a task more rows because the tables are larger."""
 
+import re
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import joins, ledger, partitions, portfolios
+from closebook.operators import joins, ledger, partitions, portfolios, risk
 from closebook.operators.scores import tradable_signal_weights
 from closebook.operators.weights import clean_weights, quotes_for
 from closebook.queries.portfolios import gross_and_net_returns
@@ -135,3 +136,11 @@ def test_profits_are_reconciled_in_small_tasks(assert_bounded, books):
 
 def test_exposures_meet_the_ledger_in_small_tasks(assert_bounded, books):
     assert_bounded(books.exposures)
+
+
+def test_bars_are_merged_in_the_small_tasks_that_build_their_returns(as_if_large, weights, bars):
+    expected = risk.calibration(risk.value_at_risk(weights, bars, days=4)).toArrow()
+    as_if_large()
+    calibrated = risk.calibration(risk.value_at_risk(weights, bars.union(bars), days=4))
+    assert not re.search(r"hashpartitioning\(ticker#\d+, date#", plan_of(calibrated))
+    assert_same_rows(calibrated, expected)
