@@ -12,7 +12,7 @@ from closebook.models.optimize import optimize
 from closebook.models.solvers import mean_variance
 from closebook.operators.backtest import backtest_panel
 from closebook.operators.curves import summarize_runs
-from closebook.operators.joins import lookup
+from closebook.operators.joins import lookup, sized_lookup
 from closebook.operators.ledger import DEFAULT_CAPITAL, DEFAULT_COST_BPS
 from closebook.operators.portfolios import backtest_portfolios
 from closebook.operators.risk import trailing_returns
@@ -99,7 +99,8 @@ def run_reoptimized(
     month = Window.partitionBy("portfolio_id", F.trunc("date", "month"))
     sessions = weights.select(*SESSION).distinct()
     sessions = materialize(sessions.withColumn("optimized_on", F.min("date").over(month)))
-    named = lookup(weights, sessions.where("date = optimized_on"), SESSION, ["ticker"], "left_semi")
+    first_dates = sessions.where("date = optimized_on")
+    named = sized_lookup(weights, first_dates, SESSION, ["ticker"], "left_semi")
     optimal = optimize(trailing_returns(named, bars), mean_variance, owner=SESSION)
     optimal = materialize(optimal.withColumnRenamed("date", "optimized_on"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closebook.operators import joins, ledger, partitions, portfolios, risk
 from closebook.operators.scores import tradable_signal_weights
 from closebook.operators.weights import clean_weights, quotes_for
+from closebook.plans import backtests
 from closebook.queries.portfolios import gross_and_net_returns
 from tests.support.compare import assert_same_rows, plan_of
 
@@ -81,7 +82,9 @@ def test_repeated_bars_are_merged_in_small_tasks(assert_bounded, weights, bars):
     assert_bounded(lambda: quotes_for(weights, bars.union(bars)))
 
 
-def test_versions_of_scores_are_merged_in_small_tasks(assert_bounded, bars):
+def test_versions_of_scores_are_merged_in_small_tasks(assert_bounded, bars, monkeypatch):
+    # A slice is a tenth of a task, as it is at full size.
+    monkeypatch.setattr(joins, "SLICE_ROWS", TASK_ROWS // 10)
     scores = bars.selectExpr(
         "'tone' AS signal_name", "ticker", "date", "close AS score", "date AS published_at"
     )
@@ -144,3 +147,10 @@ def test_bars_are_merged_in_the_small_tasks_that_build_their_returns(as_if_large
     calibrated = risk.calibration(risk.value_at_risk(weights, bars.union(bars), days=4))
     assert not re.search(r"hashpartitioning\(ticker#\d+, date#", plan_of(calibrated))
     assert_same_rows(calibrated, expected)
+
+
+def test_assets_to_optimize_are_picked_in_small_tasks(assert_bounded, weights, bars, tmp_path):
+    def job():
+        backtests.run_reoptimized(None, weights, bars, str(tmp_path))
+
+    assert_bounded(lambda: input_of(backtests, "trailing_returns", job))
