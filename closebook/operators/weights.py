@@ -15,6 +15,7 @@ from closebook.operators.joins import (
     lookup,
     possibly_among,
     shuffled,
+    sized_lookup,
     with_totals,
 )
 from closebook.operators.keys import unique_rows
@@ -106,9 +107,8 @@ def constrain(
         F.when(F.abs(weight) < min_weight, 0.0).otherwise(clip(weight, -max_weight, max_weight)),
     )
     excess = F.sum(F.abs(weight)) / max_gross
-    return with_totals(materialize(limited), SESSION, ["ticker"], excess=excess).selectExpr(
-        *POSITION, "target_weight / greatest(excess, 1) AS target_weight"
-    )
+    summed = with_totals(materialize(limited), SESSION, ["ticker"], sized_lookup, excess=excess)
+    return summed.selectExpr(*POSITION, "target_weight / greatest(excess, 1) AS target_weight")
 
 
 def redistribute(weights: DataFrame, cap: float = 0.25) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators import joins, ledger, partitions, portfolios, risk
 from closebook.operators.scores import tradable_signal_weights
-from closebook.operators.weights import clean_weights, quotes_for
+from closebook.operators.weights import clean_weights, constrain, quotes_for
 from closebook.plans import backtests
 from closebook.queries.portfolios import gross_and_net_returns
 from tests.support.compare import assert_same_rows, plan_of
@@ -154,3 +154,7 @@ def test_assets_to_optimize_are_picked_in_small_tasks(assert_bounded, weights, b
         backtests.run_reoptimized(None, weights, bars, str(tmp_path))
 
     assert_bounded(lambda: input_of(backtests, "trailing_returns", job))
+
+
+def test_leverage_is_capped_in_small_tasks(assert_bounded, weights):
+    assert_bounded(lambda: constrain(weights, max_gross=0.5))
