publish_panel_versions: describe later months in one pass

Symptom: Publishing read each stored version back up to twice and shuffled it each time.
Evidence: On the small input, joining each month to the one before made 53 of the 70.7 MB shuffled.
Fix: Fill all due months in one step, keep the rows that change, and count snapshots from those; only a run's first month is compared with storage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1420 s, shuffle 7.91 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 4.77 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 7955 -> 6399 s, shuffle 50.48 -> 20.62 GB, spill 0.00 -> 0.00 GB, read 54.19 -> 28.76 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 667 -> 667 MB; with hot keys, at 1 GB of input CPU 1595 -> 1186 s, shuffle 6.73 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 3.98 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 413 -> 413 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.rolling import history
 from closebook.operators import deliveries
 from closebook.operators.joins import shuffled
 from closebook.operators.keys import latest_rows
@@ -15,7 +16,7 @@ from closebook.plans.ingestion import as_universe
 from closebook.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
 from closebook.sources.files import Location
 from closebook.sources.layouts import Buckets
-from closebook.sources.scratch import materialize_in
+from closebook.sources.scratch import materialize, materialize_in
 from closebook.sources.table import Table
 
 _SNAPSHOT = (
@@ -78,11 +79,14 @@ class PanelVersions:
         universe = as_universe(self.spark, universe)
         buckets = Buckets.for_tickers(universe)
         wanted = deliveries.in_universe(deliveries.dated_deliveries(dated, start, end), universe)
-        revisions = materialize_in(buckets, _revisions(wanted, buckets))
+        revisions = materialize_in(buckets, _filled(_revisions(wanted, buckets), due, buckets))
+        later = materialize(_snapshots(revisions, due[1:])) if due[1:] else None
         for month in due:
             is_current = (F.col("month") <= month) & (F.col("replaced_in") > month)
-            panel = fill_short_gaps(revisions.where(is_current).select(*BAR_COLUMNS))
-            self._store(panel, buckets, month, previous)
+            panel = revisions.where(is_current).select(*BAR_COLUMNS)
+            # Rows may have landed since the last run, so only its stored panel tells what it knew.
+            snapshot = None if month == due[0] else later.where(F.col("version_month") == month)
+            self._store(panel, buckets, month, previous, snapshot)
             previous = month
         return due
 
@@ -92,14 +96,20 @@ class PanelVersions:
         buckets: Buckets,
         month: datetime.date,
         previous: datetime.date | None,
+        snapshot: DataFrame | None,
     ) -> None:
-        """A version counts only once its snapshot is stored too."""
+        """A version counts only once its snapshot is stored too.
+
+        Unless the ``snapshot`` is given, it is made by comparing with the ``previous`` version.
+        """
         table = Table(self.spark, self.path(month), layout=buckets)
 
-        def describe(written: DataFrame) -> None:
+        def compare(written: DataFrame) -> DataFrame:
             changes = _changes(written, self.read(previous) if previous else written.limit(0))
-            snapshot = changes.select(F.lit(month).alias("version_month"), "*")
-            table.report("snapshot").overwrite(snapshot)
+            return changes.select(F.lit(month).alias("version_month"), "*")
+
+        def describe(written: DataFrame) -> None:
+            table.report("snapshot").overwrite(compare(written) if snapshot is None else snapshot)
 
         table.overwrite(panel, check=describe)
 
@@ -116,18 +126,53 @@ def _revisions(dated: DataFrame, buckets: Buckets) -> DataFrame:
     )
 
 
-def _changes(panel: DataFrame, earlier: DataFrame) -> DataFrame:
+def _filled(revisions: DataFrame, months: list[datetime.date], buckets: Buckets) -> DataFrame:
+    """The revisions after filling: a row for each of the ``months`` that adds or alters a bar.
+
+    There are as many tasks for each month as there are buckets, so more months give no larger ones.
+    """
+    versions = _in_versions(revisions.repartition(buckets.count * len(months), "ticker"), months)
+    filled = fill_short_gaps(versions, along=history("ticker", "version_month"))
+    own = Window.partitionBy(*BAR_KEY).orderBy("version_month")
     values = F.struct(*VALUE_COLUMNS)
-    is_changed = ~values.eqNullSafe(F.col("earlier"))
+    following = F.lead("version_month").over(own)
     return (
-        panel.join(shuffled(earlier.select(*BAR_KEY, values.alias("earlier"))), [*BAR_KEY], "left")
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("close")).alias("n_missing_closes"),
-            F.max("date").alias("last_date"),
-            F.count_if(F.isnull("earlier")).alias("n_added"),
-            F.count_if(is_changed & F.isnotnull("earlier")).alias("n_revised"),
-            F.min(F.when(is_changed, F.col("date"))).alias("first_changed_date"),
+        filled.withColumn("earlier", F.lag(values).over(own))
+        .where(~values.eqNullSafe(F.col("earlier")))
+        .select(
+            *BAR_COLUMNS,
+            F.col("version_month").alias("month"),
+            F.coalesce(following, F.lit(datetime.date.max)).alias("replaced_in"),
+            F.isnull("earlier").alias("is_first"),
         )
     )
+
+
+def _in_versions(revisions: DataFrame, months: list[datetime.date]) -> DataFrame:
+    """Repeat a revision for each of the ``months`` in which it holds, as ``version_month``."""
+    repeated = revisions.withColumn("version_month", F.explode(F.lit(months)))
+    return repeated.where("month <= version_month AND version_month < replaced_in")
+
+
+def _snapshots(filled: DataFrame, months: list[datetime.date]) -> DataFrame:
+    """The snapshots of all ``months``, in one pass over the filled revisions."""
+    rows = _in_versions(filled, months).withColumn("is_changed", F.expr("month = version_month"))
+    return _tally(rows, "version_month", "ticker")
+
+
+def _changes(panel: DataFrame, earlier: DataFrame) -> DataFrame:
+    values = F.struct(*VALUE_COLUMNS)
+    earlier = shuffled(earlier.select(*BAR_KEY, values.alias("earlier")))
+    marks = {"is_first": F.isnull("earlier"), "is_changed": ~values.eqNullSafe(F.col("earlier"))}
+    return _tally(panel.join(earlier, [*BAR_KEY], "left").withColumns(marks), "ticker")
+
+
+def _tally(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("close")).alias("n_missing_closes"),
+        F.max("date").alias("last_date"),
+        F.expr("count_if(is_changed AND is_first) AS n_added"),
+        F.expr("count_if(is_changed AND NOT is_first) AS n_revised"),
+        F.expr("min(if(is_changed, date, NULL)) AS first_changed_date"),
+    )

@@ -7,7 +7,8 @@ import pytest
 from closebook.errors import MissingInputError
 from closebook.plans.features import store_features
 from closebook.plans.versions import PanelVersions
-from tests.support.compare import column
+from tests.support.compare import assert_same_rows, column
+from tests.support.effort import effort_of
 from tests.support.tables import at, day, delivery, frame
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime.date(2023, month, 1) for month in (1, 2, 3, 4))
@@ -43,6 +44,33 @@ def test_later_deliveries_never_alter_a_published_version(spark, tmp_path):
         versions.read(MARCH)
 
 
+def test_months_published_together_equal_those_published_one_by_one(spark, tmp_path):
+    rows = [fetched_in(JANUARY, 1, "A", 0, 1.0), fetched_in(JANUARY, 2, "A", 2, None)]
+    rows += [fetched_in(FEBRUARY, 3, "A", 1, 3.0), fetched_in(FEBRUARY, 4, "A", 0, 1.0)] * 2
+    rows += [fetched_in(MARCH, 5, "A", 1, float("nan")), fetched_in(MARCH, 6, "B", 0, None)]
+    rows += [fetched_in(MARCH, 7, None, 0, 1.0), fetched_in(MARCH, 8, "A", None, 1.0)]
+    delivered = frame(spark, "vendor_bars", rows)
+    together, singly = (PanelVersions(spark, str(tmp_path / name)) for name in ("all", "each"))
+    for month in together.publish(delivered, ["A", "B"]):
+        singly.publish(delivered, ["A", "B"], through=month)
+        assert_same_rows(together.read(month), singly.read(month))
+    expected = [
+        (JANUARY, "A", 2, 0, day(2), 2, 0, day(0)),
+        (FEBRUARY, "A", 3, 0, day(2), 1, 1, day(1)),
+        (MARCH, "A", 3, 0, day(2), 0, 2, day(1)),
+        (MARCH, "B", 1, 1, day(0), 1, 0, day(0)),
+    ]
+    assert sorted(together.snapshots().collect()) == expected
+    assert sorted(singly.snapshots().collect()) == expected
+
+
+def test_versions_are_not_read_back_to_be_compared(spark, tmp_path):
+    rows = [fetched_in(JANUARY, n, "A", n, 1.0) for n in range(200)]
+    rows += [fetched_in(month, 200 + month.month, "A", 0, 2.0) for month in (FEBRUARY, MARCH)]
+    delivered, versions = frame(spark, "vendor_bars", rows), PanelVersions(spark, str(tmp_path))
+    assert effort_of(spark, lambda: versions.publish(delivered, ["A"])).rows_read < 6 * 200
+
+
 def test_no_deliveries_give_no_versions(spark, tmp_path):
     versions = PanelVersions(spark, str(tmp_path / "versions"))
     assert versions.publish(frame(spark, "vendor_bars", []), ["A"]) == []
