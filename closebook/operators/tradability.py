@@ -1,10 +1,11 @@
 """How much of a backtest's trading a real market would not have allowed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import calendar_sized, join_latest_bar, possibly_among
 from closebook.operators.panel import MAX_FILL_ROWS, clean_bars, days_before, trading_calendar
+from closebook.operators.partitions import spread
 from closebook.schemas import BAR_KEY
 from closebook.sources.scratch import materialize
 
@@ -14,24 +15,31 @@ def audit_trades(trades: DataFrame, bars: DataFrame, max_age: int = MAX_FILL_ROW
 
     A price is *carried* if the trade's date has no close, and *stale* if the close used lies more
     than ``max_age`` calendar dates back. At a fresh price, shares beyond the bar's volume are
-    *over volume*; a null or negative volume sets no limit.
+    *over volume*; a null or negative volume sets no limit. A trade's value is its
+    ``share_change`` times its ``price``.
     """
-    trades = materialize(trades)
-    places = calendar_sized(materialize(days_before(trades, trading_calendar(bars))))
+    trades = materialize(trades.select("portfolio_id", *BAR_KEY, "price", "share_change"))
+    # Each trade brings the first date that is not stale for it, so the bars need no day numbers.
+    oldest = F.min("date").over(Window.orderBy("n_through").rangeBetween(-max_age, 0))
+    limits = days_before(trades, trading_calendar(bars)).select("date", oldest.alias("fresh_from"))
+    dated = trades.join(calendar_sized(materialize(limits)), "date")
+    n_bars = bars.count()
+    wanted = possibly_among(bars, trades, "ticker").select(*BAR_KEY, "close", "volume")
+    # Bars seldom repeat, so merging them before the shuffle would only add checksums to each row.
     quotes = (
-        clean_bars(possibly_among(bars, trades, "ticker").select(*BAR_KEY, "close", "volume"))
-        .where("close IS NOT NULL")
-        .join(places, "date")
-        .selectExpr(*BAR_KEY, "volume", "date AS quoted_on", "n_through AS quoted_no")
+        clean_bars(spread(wanted, BAR_KEY, n_bars))
+        .where("close IS NOT NULL AND date IS NOT NULL")
+        .selectExpr(*BAR_KEY, "volume", "date AS quoted_on")
     )
     excess = "greatest(abs(share_change) - volume, 0) * abs(price)"
     return (
-        join_latest_bar(trades.join(places, "date"), quotes, ["portfolio_id"], n_bars=bars.count())
+        join_latest_bar(dated, quotes, ["portfolio_id"], n_bars=n_bars)
+        .withColumn("trade_value", F.expr("share_change * price"))
         .groupBy("portfolio_id", "ticker", "slice")
         .agg(
             F.expr("sum(abs(trade_value)) AS traded_value"),
             F.expr("sum(if(quoted_on < date, abs(trade_value), 0)) AS carried_value"),
-            F.expr(f"sum(if(n_through - quoted_no > {max_age}, abs(trade_value), 0)) stale_value"),
+            F.expr("sum(if(quoted_on < fresh_from, abs(trade_value), 0)) AS stale_value"),
             F.expr(f"sum(if(quoted_on = date AND volume >= 0, {excess}, 0)) AS over_volume_value"),
         )
         .drop("slice")
