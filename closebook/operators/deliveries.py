@@ -3,11 +3,13 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import trading_date
+from closebook.functions.names import columns_of, named
 from closebook.functions.numeric import finite
+from closebook.functions.rolling import history
 from closebook.operators.joins import lookup
 from closebook.operators.keys import latest_rows
 from closebook.operators.panel import nullify_non_finite
@@ -90,12 +92,17 @@ def tickers_without_data(universe: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def panel_changes(panel: DataFrame, versions: DataFrame) -> DataFrame:
+def panel_changes(panel: DataFrame, versions: DataFrame, in_place: bool = False) -> DataFrame:
     """The bars that the delivered ``versions`` add to a panel or alter in it.
 
     A delivered null never erases a stored value. ``action`` is ``inserted`` or ``updated``, and
     ``moves_close`` tells whether the bar is new or its close differs.
+
+    ``in_place`` gives the whole panel instead, partitioned by ticker. The bars that move a close
+    are marked ``is_changed`` and are null in any further column; all others are as stored.
     """
+    if in_place:
+        return _with_moved_closes(panel, versions)
     stored = panel.select(*BAR_KEY, F.struct(*VALUE_COLUMNS).alias("stored"))
     merged = versions.join(stored, list(BAR_KEY), "left").selectExpr(
         *BAR_KEY, *(f"coalesce({c}, stored.{c}) AS {c}" for c in VALUE_COLUMNS), "stored"
@@ -108,6 +115,30 @@ def panel_changes(panel: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def _with_moved_closes(panel: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sort each delivered bar right after the stored one, and merge the two into one row."""
+    delivered = versions.select(*BAR_COLUMNS, F.lit(True).alias("_delivered"))
+    both = panel.withColumn("_delivered", F.lit(False)).unionByName(
+        delivered, allowMissingColumns=True
+    )
+    rows = history("ticker").orderBy("date", "_delivered")
+    was_stored = F.lag("date").over(rows).eqNullSafe(F.col("date"))
+    differs = F.isnotnull("close") & ~F.lag("close").over(rows).eqNullSafe(F.col("close"))
+    is_changed = F.col("_delivered") & (~was_stored | differs)
+
+    def merged(name: str) -> Column:
+        stored = F.when(was_stored, F.lag(named(name)).over(rows))
+        new = F.coalesce(named(name), stored) if name in VALUE_COLUMNS else named(name)
+        return F.when(is_changed, new).when(F.col("_delivered"), stored).otherwise(named(name))
+
+    values = {name: merged(name) for name in panel.columns if name not in BAR_KEY}
+    return (
+        both.withColumns({**values, "is_changed": is_changed, "_next": F.lead("date").over(rows)})
+        .where("_next IS DISTINCT FROM date")
+        .select(*columns_of(panel), "is_changed")
+    )
+
+
 def with_broken_rules(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """Each delivered bar once and unchanged, with the names of the rules it breaks."""
     listed = universe.select("ticker").distinct().withColumn("is_listed", F.lit(True))

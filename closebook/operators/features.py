@@ -83,28 +83,35 @@ def feature_panel(bars: DataFrame, *names: str) -> DataFrame:
     return materialize(close_histories(bars).withColumns({name: features[name] for name in names}))
 
 
-def repair_features(features: DataFrame, changed_bars: DataFrame) -> DataFrame:
+def repair_features(features: DataFrame, changed_bars: DataFrame | None = None) -> DataFrame:
     """The feature rows that new or corrected bars make necessary.
 
     These are each changed ticker's rows from its earliest change on, with the values that a
     full rebuild would give. Of the stored ``features``, this needs only those rows and the
-    ``LOOKBACK_ROWS`` before them.
+    ``LOOKBACK_ROWS`` before them. Without ``changed_bars``, the changes are already in place
+    among the ``features``, marked by ``is_changed``.
     """
-    extras = set(features.columns) - {*changed_bars.columns, *FEATURE_COLUMNS}
+    columns = features.drop("is_changed").columns if changed_bars is None else features.columns
+    undelayed = (*BAR_COLUMNS, ORIGIN_COLUMN) if changed_bars is None else changed_bars.columns
+    extras = set(columns) - {*undelayed, *FEATURE_COLUMNS}
     if extras:
         raise ValueError(f"The delayed columns {sorted(extras)} need a full feature build.")
+    merged = features if changed_bars is None else _with_changes(features, changed_bars)
+    is_stale = F.max("is_changed").over(rolling.so_far("ticker"))
+    rebuilt = merged.withColumns({**standard_features(), "is_stale": is_stale})
+    return rebuilt.where("is_stale").select(*columns)
+
+
+def _with_changes(features: DataFrame, changed_bars: DataFrame) -> DataFrame:
     stored = features.select(*changed_bars.columns)
     # A changed bar sorts right after the stored bar that it replaces.
     versions = rolling.history("ticker").orderBy("date", "is_changed")
-    merged = (
+    return (
         stored.withColumn("is_changed", F.lit(False))
         .unionByName(changed_bars.withColumn("is_changed", F.lit(True)))
         .withColumn("next_date", F.lead("date").over(versions))
         .where("next_date IS DISTINCT FROM date")
     )
-    is_stale = F.max("is_changed").over(rolling.so_far("ticker"))
-    rebuilt = merged.withColumns({**standard_features(), "is_stale": is_stale})
-    return rebuilt.where("is_stale").select(*features.columns)
 
 
 def indicators(panel: DataFrame, lookbacks: Sequence[int] = (5, 20, 60, 200)) -> DataFrame:

@@ -15,7 +15,7 @@ from closebook.operators.joins import broadcast_if_small
 from closebook.operators.panel import clean_bars, select_ticker, verified_bars
 from closebook.operators.pruning import WantedKeys
 from closebook.plans.notices import store_figures
-from closebook.schemas import BAR_COLUMNS, BAR_KEY, FEATURE_COLUMNS, ORIGIN_COLUMN
+from closebook.schemas import BAR_KEY, FEATURE_COLUMNS
 from closebook.sources.layouts import RECENT, recent_apart
 from closebook.sources.panels import buckets_like, read_panel
 from closebook.sources.scratch import materialize, materialize_measured
@@ -89,11 +89,8 @@ def refresh_stored_features(
     table = Table(delivered.sparkSession, features_path, BAR_KEY, REFRESHABLE, made_by="features")
     dated = deliveries.dated_deliveries(delivered, start)
     versions = materialize(deliveries.latest_versions(dated))
-    stored = stored_context(table, versions)
-    changed = deliveries.panel_changes(stored, versions).where("moves_close").select(*BAR_COLUMNS)
-    if ORIGIN_COLUMN in stored.columns:
-        changed = changed.withColumn(ORIGIN_COLUMN, F.lit(None).cast("bigint"))
-    return table.upsert(repair_features(stored, changed))
+    merged = deliveries.panel_changes(stored_context(table, versions), versions, in_place=True)
+    return table.upsert(repair_features(merged))
 
 
 def stored_context(table: Table, arriving: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from closebook.plans.panel import merge_deliveries
 from closebook.schemas import FEATURE_COLUMNS
 from closebook.sources.table import Table
 from tests.support.compare import assert_same_rows, column
+from tests.support.effort import effort_of
 from tests.support.tables import bar, closes, day, delivery, frame
 
 
@@ -103,6 +104,32 @@ def test_a_refresh_equals_a_rebuild_of_the_merged_panel(spark, tmp_path):
     assert_same_rows(read_features(spark, refreshed), store_features(spark, panel, rebuilt))
 
 
+def test_a_refresh_reads_an_old_history_once(spark, tmp_path):
+    panel, stored = str(tmp_path / "panel"), str(tmp_path / "features")
+    frame(spark, "daily_bars", [bar("A", n, 50.0) for n in range(1_000)]).write.parquet(panel)
+    store_features(spark, panel, stored, refreshable=True)
+    delivered = frame(spark, "vendor_bars", [delivery(1, "A", 3, 9.0)])
+    assert effort_of(spark, lambda: refresh_stored_features(delivered, stored)).rows_read < 1_500
+
+
+def test_a_refresh_applies_only_the_bars_that_move_a_close(spark, tmp_path):
+    panel, stored = str(tmp_path / "panel"), str(tmp_path / "features")
+    bars = frame(spark, "daily_bars", [bar("A", n, 5.0) for n in range(5)])
+    bars.selectExpr("*", "7L AS file_id").write.parquet(panel)
+    store_features(spark, panel, stored, refreshable=True)
+    rows = [delivery(1, "A", 1, 6.0), delivery(2, "A", 2, None), delivery(3, "A", 3, 5.0)] * 2
+    rows += [delivery(4, "A", 5, None), delivery(5, "A", None, 1.0), delivery(6, None, 6, 2.0)]
+    delivered = frame(spark, "vendor_bars", rows)
+    delivered = delivered.withColumn("open", delivered.open + 1).replace(100, None, "volume")
+    written = refresh_stored_features(delivered, stored).orderBy("date")
+    assert written.select("ticker", "date", "open", "close", "volume", "file_id").collect() == [
+        ("A", day(1), 7, 6, 100, None),
+        *[("A", day(n), 5, 5, 100, 7) for n in (2, 3, 4)],
+        ("A", day(5), None, None, None, None),
+        (None, day(6), 3, 2, None, None),
+    ]
+
+
 def test_delayed_extra_columns_cannot_be_repaired(spark):
     panel = closes(spark, A=[1, 2])
     with pytest.raises(ValueError, match="score"):
